@@ -145,6 +145,12 @@ def table_totals(label: str = "label") -> list[Column]:
     return [F.count("*").alias("n_test"), F.count_if(F.col(label) == 1).alias("n_positive")]
 
 
+def hit_summary(ranking: DataFrame, k: int, label: str = "label") -> DataFrame:
+    """One row on a table with ``rank_no``: the hits in its top ``k``, and its totals."""
+    hits = F.count_if((F.col("rank_no") <= k) & (F.col(label) == 1))
+    return ranking.agg(hits.alias("hits"), (hits / k).alias("hit_ratio"), *table_totals(label))
+
+
 def with_hits(top: DataFrame, k: int, label: str = "label") -> DataFrame:
     """Repeat ``hits`` and ``hit_ratio`` on each row of a top-``k`` list.
 

@@ -14,3 +14,7 @@ AGENCY_SCORES = ("ext_score_a", "ext_score_b", "ext_score_c")
 TOP_K = 300
 # Folds for cross-validating boosted trees.
 FOLDS = 4
+
+# The length of a complete vector in ``measurements`` and in ``embeddings``.
+MEASUREMENT_SIZE = 30
+EMBEDDING_SIZE = 64
