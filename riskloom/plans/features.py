@@ -36,10 +36,15 @@ def read_cohort(spark: SparkSession, data_dir: str, as_of: date) -> Population:
     return Population.of_cohort(read_table(spark, data_dir, "cohort"), as_of)
 
 
+def read_labels(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    """The ``label`` of each customer whose outcome after ``as_of`` is known."""
+    outcomes = read_table(spark, data_dir, "outcomes")
+    return labelled_snapshots(outcomes.filter(F.col(AS_OF) == date_literal(as_of)))
+
+
 def read_labelled(spark: SparkSession, data_dir: str, as_of: date) -> Population:
-    """The customers whose outcome after ``as_of`` is known, with their ``label``."""
-    outcomes = read_table(spark, data_dir, "outcomes").filter(F.col(AS_OF) == date_literal(as_of))
-    return Population.of_snapshots(labelled_snapshots(outcomes)).on(as_of)
+    """Those customers as a population that passes their ``label`` on."""
+    return Population.of_snapshots(read_labels(spark, data_dir, as_of)).on(as_of)
 
 
 def with_all_features(spark: SparkSession, data_dir: str, population: Population) -> DataFrame:

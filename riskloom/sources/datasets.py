@@ -31,6 +31,12 @@ def replace_partitions(frame: DataFrame, path: str, partition_by: str) -> DataFr
     return frame.sparkSession.read.schema(frame.schema).parquet(path).to(frame.schema.toNullable())
 
 
+def newest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row along ``order``. As an aggregate, it thins out before the shuffle."""
+    winner = F.max_by(F.struct("*"), F.struct(*order))
+    return rows.groupBy(*keys).agg(winner.alias("_row")).select("_row.*")
+
+
 class KeyedTable:
     """A Parquet table with one row per key, changed by numbered upserts.
 
@@ -91,5 +97,4 @@ class KeyedTable:
         return live
 
     def _newest_rows(self, rows: DataFrame) -> DataFrame:
-        winner = F.max_by(F.struct("*"), F.struct(*self.newest, self._VERSION))
-        return rows.groupBy(*self.keys).agg(winner.alias("_row")).select("_row.*")
+        return newest_rows(rows, self.keys, [*self.newest, self._VERSION])

@@ -1 +1,9 @@
-"""Streams."""
+"""Results that stay current as rows arrive.
+
+Each module has two layers. A function such as ``maintain_features`` takes any streaming DataFrame
+and returns a writer for the caller to give a checkpoint and a trigger. A ``stream_*`` job runs it
+over one of the standard tables, replayed as a stream, and returns what ends up stored.
+
+No stream here has a watermark: a row counts however late it comes. Every sink writes under its
+batch number, so a batch that runs again after a failure replaces its own output.
+"""
