@@ -95,7 +95,7 @@ def event_fates(events: DataFrame, cohort: DataFrame, as_of: date, spec: Feature
         F.when(entity.isNull(), "no_customer")
         .when(F.col(spec.time).isNull(), "no_time")
         .when(~builder.has_happened(spec, date_literal(as_of)), "future")
-        .when(builder.is_since(spec, as_of - timedelta(max(spec.windows))), "in_window")
+        .when(builder.is_since(spec, as_of - timedelta(spec.longest_window)), "in_window")
         .otherwise("history_only")
     )
     identity = F.col(spec.tiebreak) if spec.tiebreak else F.struct("*")

@@ -12,11 +12,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DecimalType, StringType
 
 from riskloom.functions.dates import as_date, date_literal, parse_iso_date
-from riskloom.functions.sql import quoted
-from riskloom.operators.features.population import Population
+from riskloom.functions.sql import double_array, quoted
+from riskloom.operators.features.population import Dates, Population
 from riskloom.operators.features.spec import (
     AS_OF,
     RATIO_GUARD,
@@ -27,14 +27,13 @@ from riskloom.operators.features.spec import (
 )
 from riskloom.operators.joins import join_groups
 
-# Sums keep the amount's own type, so decimal amounts add up exactly and in any order.
 _AGGREGATES = {
-    "min": "min({0})",
-    "max": "max({0})",
-    "sum": "sum({0})",
-    "avg": "try_divide(CAST(sum({0}) AS DOUBLE), count({0}))",
-    "stddev": "stddev_samp({0})",
-    "count": "count({0})",
+    "min": "min({units}){to_amount}",
+    "max": "max({units}){to_amount}",
+    "sum": "sum({units}){to_amount}",
+    "avg": "try_divide(double(sum({units})), count({units})){to_amount}",
+    "stddev": "stddev_samp({units}){to_amount}",
+    "count": "count({units})",
 }
 
 
@@ -42,16 +41,17 @@ def build_features(events: DataFrame, population: Population, spec: FeatureSpec)
     """The population's rows, each with its features as of its own ``prt_dt``."""
     spec = spec.resolve(events.columns)
     observed = observe(events, population, spec)
-    windows = window_statistics(observed, spec, population.first_date)
-    return assemble(population.spine, windows, history_statistics(observed, spec), spec)
+    windows = window_statistics(observed, spec, population.dates)
+    return assemble(population, windows, history_statistics(observed, spec, population.dates), spec)
 
 
 def build_active_features(events: DataFrame, as_of: date | str, spec: FeatureSpec) -> DataFrame:
     """Features for every entity and segment that has an event by ``as_of``."""
-    spec, as_of = spec.resolve(events.columns), as_date(as_of)
-    observed = observe_all(events, as_of, spec)
-    windows = window_statistics(observed, spec, as_of)
-    return _widen(history_statistics(observed, spec), [*spec.keys, AS_OF], windows, spec)
+    spec, dates = spec.resolve(events.columns), Dates.only(as_date(as_of))
+    observed = observe_all(events, dates.last, spec)
+    history = history_statistics(observed, spec, dates)
+    rows = _attach_windows(history, window_statistics(observed, spec, dates), spec, dates)
+    return name_features(rows, [*spec.keys, AS_OF], spec)
 
 
 def prepare(events: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -78,8 +78,8 @@ def is_since(spec: FeatureSpec, day: date) -> Column:
 
 
 def observe(events: DataFrame, population: Population, spec: FeatureSpec) -> DataFrame:
-    """The population's events, each with every ``prt_dt`` on which it can be seen."""
-    past = prepare(events, spec).filter(has_happened(spec, date_literal(population.last_date)))
+    """Events, each with every ``prt_dt`` on which it can be seen. See ``Population.narrow``."""
+    past = prepare(events, spec).filter(has_happened(spec, date_literal(population.dates.last)))
     return population.with_dates(past).filter(has_happened(spec, F.col(AS_OF)))
 
 
@@ -103,46 +103,68 @@ def in_each_window(observed: DataFrame, spec: FeatureSpec) -> DataFrame:
     return observed.withColumn(WINDOW, F.expr(f"explode({holding})"))
 
 
-def within_reach(observed: DataFrame, spec: FeatureSpec, first_date: date) -> DataFrame:
-    """Drop events older than the longest window of the earliest observation date."""
-    return observed.filter(is_since(spec, first_date - timedelta(max(spec.windows, default=0))))
+class Units:
+    """Decimal amounts as doubles that count their smallest unit.
 
+    Whole numbers add up exactly in a double, in any order, up to 2^53: that is 900 billion at four
+    decimals, and beyond it sums only round as doubles do. Spark aggregates doubles about four
+    times as fast as wide decimals.
 
-def window_aggregates(spec: FeatureSpec) -> list[Column]:
+    ``sql`` gives each amount's ``units`` column, and the text that turns units back ``to_amount``.
+    """
+
+    def __init__(self, events: DataFrame, spec: FeatureSpec) -> None:
+        self._columns, self.sql = [], {}
+        for amount in spec.amounts:
+            kind, name = events.schema[amount].dataType, quoted(f"_{amount}_units")
+            value, to_amount = f"double({quoted(amount)})", ""
+            if isinstance(kind, DecimalType) and spec.keep_decimals:
+                value = quoted(amount)
+            elif isinstance(kind, DecimalType):
+                value, to_amount = f"rint({value} * 1e{kind.scale}D)", f" / 1e{kind.scale}D"
+            self._columns.append(f"{value} AS {name}")
+            self.sql[amount] = {"units": name, "to_amount": to_amount}
+
+    def add_to(self, events: DataFrame) -> DataFrame:
+        return events.selectExpr("*", *self._columns)
+
+
+def window_aggregates(spec: FeatureSpec, units: Units) -> list[Column]:
     """Aggregates over a window's events, and over one ``unique_*`` marker per distinct value."""
     amounts = [
-        f"{_AGGREGATES[statistic].format(quoted(amount))} AS {quoted(name)}"
+        f"{_AGGREGATES[statistic].format(**units.sql[amount])} AS {quoted(name)}"
         for name, (statistic, amount) in spec.amount_statistics.items()
     ]
     markers = [f"count({name}) AS {name}" for name in map(quoted, spec.distinct_counts)]
     return [F.expr(aggregate) for aggregate in amounts + markers]
 
 
+def ratio(numerator: str, denominator: str) -> str:
+    return f"try_divide(double({numerator}), double({denominator}) + {RATIO_GUARD}D)"
+
+
 def with_ratios(statistics: DataFrame, spec: FeatureSpec) -> DataFrame:
-    quotients = {
-        name: F.expr(f"try_divide(double({quoted(top)}), double({quoted(base)}) + {RATIO_GUARD}D)")
-        for name, top, base in spec.ratios
-    }
-    return statistics.withColumns(quotients)
-
-
-def window_statistics(observed: DataFrame, spec: FeatureSpec, first_date: date) -> DataFrame:
-    """One row per key, date and window that holds an event. Types and nulls are kept."""
-    recent = within_reach(observed, spec, first_date)
-    group = [*spec.keys, AS_OF, WINDOW]
-    rows = in_each_window(recent, spec).selectExpr(*map(quoted, [*group, *spec.amounts]))
+    quotients = (f"{ratio(quoted(a), quoted(b))} AS {quoted(name)}" for name, a, b in spec.ratios)
+    return statistics.selectExpr("*", *quotients)
+
+
+def window_statistics(observed: DataFrame, spec: FeatureSpec, dates: Dates) -> DataFrame:
+    """One row per key and window that holds an event. Nulls are kept."""
+    keys, units = dates.keys(spec), Units(observed, spec)
+    recent = observed.filter(is_since(spec, dates.first - timedelta(spec.longest_window)))
+    rows = in_each_window(units.add_to(recent), spec)
     for column, marker in zip(spec.distinct, spec.distinct_counts):
         # A value is in a window if its latest sighting is, so one row per value serves them all.
         sightings = (
             recent.filter(F.col(column).isNotNull())
-            .groupBy(*spec.keys, AS_OF, column)
-            .agg(F.max(spec.time).alias(spec.time))
+            .groupBy(*keys, column)
+            .agg(F.max(spec.time).alias(spec.time), F.lit(True).alias(marker))
         )
-        markers = in_each_window(sightings, spec).select(*group, F.lit(True).alias(marker))
-        rows = rows.unionByName(markers, allowMissingColumns=True)
+        markers = in_each_window(dates.stamp(sightings), spec)
+        rows = rows.unionByName(markers.select(*keys, WINDOW, marker), allowMissingColumns=True)
     if not spec.window_statistics:
-        return rows.select(*group).distinct()
-    return with_ratios(rows.groupBy(*group).agg(*window_aggregates(spec)), spec)
+        return rows.select(*keys, WINDOW).distinct()
+    return with_ratios(rows.groupBy(*keys, WINDOW).agg(*window_aggregates(spec, units)), spec)
 
 
 def latest_event(spec: FeatureSpec) -> Column:
@@ -151,14 +173,13 @@ def latest_event(spec: FeatureSpec) -> Column:
     return F.max(F.struct(*fields)).alias("latest")
 
 
-def describe_latest(latest: DataFrame, spec: FeatureSpec) -> DataFrame:
+def describe_latest(latest: DataFrame, spec: FeatureSpec, dates: Dates) -> DataFrame:
     """Unpack ``latest`` into ``last_time``, ``last_interval`` and the all-history statistics."""
     time = f"latest.{quoted(spec.time)}"
     interval = f"datediff({time}, {AS_OF})"
     sign = "-" if spec.recency == "elapsed" else "+"
-    return latest.selectExpr(
-        *map(quoted, spec.keys),
-        AS_OF,
+    return dates.stamp(latest).selectExpr(
+        "* EXCEPT (latest)",
         f"{time} AS last_time",
         f"{interval} AS last_interval",
         *(f"latest.{quoted(name)} AS {quoted('last_' + name)}" for name in spec.latest),
@@ -166,53 +187,64 @@ def describe_latest(latest: DataFrame, spec: FeatureSpec) -> DataFrame:
     )
 
 
-def history_statistics(observed: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """One row per key and date with any event: what its latest event says."""
-    return describe_latest(observed.groupBy(*spec.keys, AS_OF).agg(latest_event(spec)), spec)
+def history_statistics(observed: DataFrame, spec: FeatureSpec, dates: Dates) -> DataFrame:
+    """One row per key with any event: what its latest event says."""
+    return describe_latest(observed.groupBy(*dates.keys(spec)).agg(latest_event(spec)), spec, dates)
 
 
 def assemble(
-    spine: DataFrame, windows: DataFrame | None, history: DataFrame, spec: FeatureSpec
+    population: Population, windows: DataFrame | None, history: DataFrame, spec: FeatureSpec
 ) -> DataFrame:
     """Put window and history statistics side by side on the spine, named and filled."""
-    history = history.select(*spec.keys, AS_OF, *spec.history_statistics)
-    return _widen(_attach(spine, history, spec), spine.columns, windows, spec)
+    spine, dates = population.spine, population.dates
+    rows = attach(spine, history.select(*dates.keys(spec), *spec.history_statistics), spec, dates)
+    return name_features(_attach_windows(rows, windows, spec, dates), spine.columns, spec)
 
 
-def _attach(rows: DataFrame, statistics: DataFrame, spec: FeatureSpec) -> DataFrame:
-    keys = [*spec.keys, AS_OF]
-    # Plain equality reuses the aggregates' partitioning, but would lose a null segment.
+def attach(rows: DataFrame, statistics: DataFrame, spec: FeatureSpec, dates: Dates) -> DataFrame:
+    """Left-join aggregated statistics. They arrive partitioned and sorted, so merging is cheap."""
     if spec.segments:
-        return join_groups(rows, statistics, keys, "left")
-    return rows.join(statistics, keys, "left")
+        return join_groups(rows, statistics.hint("merge"), dates.keys(spec), "left")
+    return rows.join(statistics.hint("merge"), dates.keys(spec), "left")
 
 
-def _widen(
-    rows: DataFrame, leading: list[str], windows: DataFrame | None, spec: FeatureSpec
+def block_name(window: int) -> str:
+    """The column that holds one window's statistics as an array, in the spec's order."""
+    return f"_block_{window}"
+
+
+def _attach_windows(
+    rows: DataFrame, windows: DataFrame | None, spec: FeatureSpec, dates: Dates
 ) -> DataFrame:
-    """Add one column per window and statistic to ``rows``, which hold the history statistics."""
-    counts = set(spec.count_statistics)
-    fill = "NULL" if spec.fill is None else f"double('{spec.fill}')"
+    if not (spec.windows and spec.window_statistics):
+        return rows
+    keys = dates.keys(spec)
+    blocks = [f"first(b) FILTER (WHERE {WINDOW} = {w}) AS {block_name(w)}" for w in spec.windows]
+    # A key's few rows lie in different partitions, so combining them before the shuffle is futile.
+    packed = (
+        windows.select(*keys, WINDOW, F.expr(f"{double_array(spec.window_statistics)} AS b"))
+        .repartition(*keys)
+        .groupBy(*keys)
+        .agg(*map(F.expr, blocks))
+    )
+    return attach(rows, packed, spec, dates)
 
-    def typed(statistic: str) -> str:
-        name = quoted(statistic)
-        return name if statistic in counts else f"nanvl(double({name}), NULL)"
+
+def name_features(rows: DataFrame, leading: list[str], spec: FeatureSpec) -> DataFrame:
+    """Spread window blocks and history statistics into named and filled feature columns."""
+    counts = set(spec.count_statistics)
+    fill = "NULL" if spec.fill is None else f"{float(spec.fill)}D"
 
     def feature(value: str, statistic: str, window: int | None) -> str:
-        default = "0L" if statistic in counts else fill
-        return f"coalesce({value}, {default}) AS {quoted(spec.feature_name(statistic, window))}"
-
-    features = []
-    if spec.windows and spec.window_statistics:
-        block = ", ".join(f"{typed(s)} AS {quoted(s)}" for s in spec.window_statistics)
-        blocks = [f"first(IF({WINDOW} = {w}, block, NULL), true) AS _{w}" for w in spec.windows]
-        packed = (
-            windows.withColumn("block", F.expr(f"struct({block})"))
-            .groupBy(*spec.keys, AS_OF)
-            .agg(*map(F.expr, blocks))
-        )
-        rows = _attach(rows, packed, spec)
-        for window in spec.windows:
-            features += [feature(f"_{window}.{quoted(s)}", s, window) for s in spec.window_statistics]
-    features += [feature(typed(s), s, None) for s in spec.history_statistics]
+        name = quoted(spec.feature_name(statistic, window))
+        if statistic in counts:
+            return f"coalesce(CAST({value} AS BIGINT), 0L) AS {name}"
+        return f"coalesce(nanvl({value}, {fill}), {fill}) AS {name}"
+
+    features = [
+        feature(f"get({block_name(window)}, {position})", statistic, window)
+        for window in spec.windows
+        for position, statistic in enumerate(spec.window_statistics)
+    ]
+    features += [feature(f"double({quoted(s)})", s, None) for s in spec.history_statistics]
     return rows.selectExpr(*map(quoted, leading), *features)

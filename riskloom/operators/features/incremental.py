@@ -4,37 +4,38 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import date_literal
 from riskloom.functions.sql import quoted
 from riskloom.operators.features import builder
 from riskloom.operators.features.population import Population
-from riskloom.operators.features.spec import AS_OF, WINDOW, FeatureSpec
+from riskloom.operators.features.spec import AS_OF, FeatureSpec
 from riskloom.sources import folders
 from riskloom.sources.datasets import KeyedTable
 
 # What is kept of one day's amounts; ``spread`` is the sum of squared distances from their mean.
 _DAILY = {
-    "min": "min({0})",
-    "max": "max({0})",
-    "sum": "sum({0})",
-    "count": "count({0})",
-    "mean": "try_divide(double(sum({0})), count({0}))",
-    "spread": "var_pop({0}) * count({0})",
+    "min": "min({units})",
+    "max": "max({units})",
+    "sum": "sum({units})",
+    "count": "count({units})",
+    "spread": "var_pop({units}) * count({units})",
 }
-# How days combine into a window. Measuring from the window's mean, ``centre``, avoids the
-# cancellation that a sum of squares would suffer.
+# How the days that a window holds combine. ``shift`` is a day's mean less that of the member's
+# newest day, which lies in every window: plain sums of squares would cancel out for large amounts.
 _COMBINED = {
-    "min": "min({min})",
-    "max": "max({max})",
-    "sum": "sum({sum})",
-    "count": "sum({count})",
-    "avg": "try_divide(double(sum({sum})), sum({count}))",
+    "min": "min({min}) {held} {to_amount}",
+    "max": "max({max}) {held} {to_amount}",
+    "sum": "sum({sum}) {held} {to_amount}",
+    "count": "sum({count}) {held}",
+    "avg": "try_divide(sum({sum}) {held}, sum({count}) {held}) {to_amount}",
     "stddev": """
-        CASE WHEN sum({count}) < 2 THEN NULL WHEN min({min}) = max({max}) THEN 0D
-        ELSE sqrt(sum({spread} + {count} * pow({mean} - {centre}, 2)) / (sum({count}) - 1)) END""",
+        sqrt(try_divide(
+            abs(sum({spread} + {count} * {shift} * {shift}) {held}
+                - try_divide(pow(sum({count} * {shift}) {held}, 2), sum({count}) {held})),
+            sum({count}) {held} - 1)) {to_amount}""",
 }
 
 
@@ -52,9 +53,8 @@ def merge_late_events(
         adjusted, so merging the same late rows twice changes nothing.
     """
     spec = spec.resolve(events.columns)
-    touched = Population.of_members(
-        builder.observe(late, population, spec), population.last_date, spec.entity
-    )
+    seen = builder.observe(late, population, spec).select(spec.entity).distinct()
+    touched = Population.of_members(population.trim(seen), population.dates.last, spec.entity)
     rebuilt = builder.build_features(events, touched, spec)
     table.upsert(rebuilt.withColumn("refreshed", F.lit(True)), version)
 
@@ -86,11 +86,17 @@ class RollingFeatures:
             raise ValueError(f"cannot go back to {day}: the state has reached {days[-1]}")
         earlier = [stored for stored in days if stored < day]
         spec, population = self.spec.resolve(events.columns), self.population.on(day)
-        added = _summarise(events, population, spec, after=max(earlier, default=None))
+        observed = builder.observe(events, population, spec)
+        if earlier:
+            unseen = ~builder.has_happened(spec, date_literal(earlier[-1]))
+            observed = observed.filter(builder.is_since(spec, earlier[-1]) & unseen)
+        units = builder.Units(observed, spec)
+        added = _summarise(observed, day, spec, units)
         if day not in days:
             added.write.mode("overwrite").parquet(self._state_path(day))
         state = self.spark.read.schema(added.schema).parquet(*map(self._state_path, [*earlier, day]))
-        _snapshot(state, population, spec).drop(AS_OF).write.mode("overwrite").parquet(target)
+        snapshot = _snapshot(state, population, spec, units)
+        snapshot.drop(AS_OF).write.mode("overwrite").parquet(target)
 
     def snapshots(self) -> DataFrame:
         """All stored snapshots."""
@@ -106,48 +112,48 @@ class RollingFeatures:
         return [day for day in days if folders.is_complete(self.spark, self._state_path(day))]
 
 
-def _summarise(
-    events: DataFrame, population: Population, spec: FeatureSpec, after: date | None
-) -> DataFrame:
-    """Daily summaries of the events that have come into view since the observation ``after``."""
-    observed = builder.observe(events, population, spec)
-    if after is not None:
-        unseen = ~builder.has_happened(spec, date_literal(after))
-        observed = observed.filter(builder.is_since(spec, after) & unseen)
-    # Days that no window will hold again matter only for the latest event, and share one row.
-    expired = population.last_date - timedelta(max(spec.windows, default=0) + 1)
-    day = F.greatest(F.col(spec.time).cast("date"), date_literal(expired)).alias(spec.time)
+def _summarise(observed: DataFrame, day: date, spec: FeatureSpec, units: builder.Units) -> DataFrame:
+    """One row per member and calendar day. Days that no window will hold again share one."""
+    expired = date_literal(day - timedelta(spec.longest_window + 1))
+    calendar_day = F.greatest(F.col(spec.time).cast("date"), expired).alias("day")
     parts = [
-        F.expr(f"{aggregate.format(quoted(amount))} AS {quoted(f'{part}_{amount}')}")
+        F.expr(f"{aggregate.format(**units.sql[amount])} AS {quoted(f'{part}_{amount}')}")
         for amount in spec.amounts
         for part, aggregate in _DAILY.items()
     ]
-    return observed.groupBy(*spec.keys, day).agg(builder.latest_event(spec), *parts)
+    days = units.add_to(observed).groupBy(*spec.keys, calendar_day)
+    return days.agg(builder.latest_event(spec), *parts)
 
 
-def _snapshot(state: DataFrame, population: Population, spec: FeatureSpec) -> DataFrame:
+def _snapshot(
+    state: DataFrame, population: Population, spec: FeatureSpec, units: builder.Units
+) -> DataFrame:
     """The feature table from daily summaries, of which no member has more than two per day."""
-    days = state.withColumn(AS_OF, date_literal(population.last_date))
-    latest = days.groupBy(*spec.keys, AS_OF).agg(F.max("latest").alias("latest"))
-
-    parts = {
-        amount: {part: quoted(f"{part}_{amount}") for part in [*_DAILY, "centre"]}
-        for amount in spec.amounts
-    }
-    whole = Window.partitionBy(*spec.keys, WINDOW)
-    centres = {
-        f"centre_{amount}": F.try_divide(
-            F.sum(part["sum"]).over(whole).cast("double"), F.sum(part["count"]).over(whole)
-        )
-        for amount, part in parts.items()
-    }
-    combined = [
-        F.expr(f"{_COMBINED[statistic].format(**parts[amount])} AS {quoted(name)}")
-        for name, (statistic, amount) in spec.amount_statistics.items()
-    ]
-    windows = None
-    if combined:
-        recent = builder.within_reach(days, spec, population.last_date).repartition(*spec.keys)
-        rows = builder.in_each_window(recent, spec).withColumns(centres)
-        windows = builder.with_ratios(rows.groupBy(*spec.keys, AS_OF, WINDOW).agg(*combined), spec)
-    return builder.assemble(population.spine, windows, builder.describe_latest(latest, spec), spec)
+    dates, member = population.dates, Window.partitionBy(*spec.keys)
+    sql, shifts = {}, {}
+    for amount in spec.amounts:
+        sql[amount] = {part: quoted(f"{part}_{amount}") for part in [*_DAILY, "shift"]}
+        mean = F.expr("try_divide({sum}, {count})".format(**sql[amount]))
+        newest = F.max_by(mean, F.when(mean.isNotNull(), F.col("day"))).over(member)
+        shifts[f"shift_{amount}"] = mean - newest
+
+    def block(window: int) -> Column:
+        values = {
+            name: _COMBINED[statistic].format(
+                held=f"FILTER (WHERE age <= {window})", **sql[amount], **units.sql[amount]
+            )
+            for name, (statistic, amount) in spec.amount_statistics.items()
+        }
+        ratios = [builder.ratio(values[top], values[base]) for _, top, base in spec.ratios]
+        statistics = ", ".join(f"double({value})" for value in [*values.values(), *ratios])
+        return F.expr(f"array({statistics}) AS {builder.block_name(window)}")
+
+    members = (
+        state.withColumn("age", F.datediff(date_literal(dates.last), "day"))
+        .withColumns(shifts)
+        .groupBy(*spec.keys)
+        .agg(F.max("latest").alias("latest"), *map(block, spec.windows))
+    )
+    described = builder.describe_latest(members, spec, dates).drop(AS_OF)
+    rows = builder.attach(population.spine, described, spec, dates)
+    return builder.name_features(rows, population.spine.columns, spec)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import as_date, date_literal
+from riskloom.functions.numeric import is_labelled
 from riskloom.operators import joins
-from riskloom.operators.features.spec import AS_OF
-from riskloom.sources.folders import pin
+from riskloom.operators.features.spec import AS_OF, FeatureSpec
+from riskloom.sources.folders import pin_measured
 
 CUSTOMERS_PER_PARTITION = 100_000
 
@@ -20,51 +22,75 @@ class CohortError(ValueError):
     """The cohort is not one snapshot taken on the observation date."""
 
 
+class Dates(NamedTuple):
+    """The range of a build's observation dates."""
+
+    first: date
+    last: date
+
+    @classmethod
+    def only(cls, day: date) -> Dates:
+        return cls(day, day)
+
+    @property
+    def is_single(self) -> bool:
+        return self.first == self.last
+
+    def keys(self, spec: FeatureSpec) -> list[str]:
+        """What to group and join by. A constant among the keys would cost extra shuffles."""
+        return spec.keys if self.is_single else [*spec.keys, AS_OF]
+
+    def stamp(self, rows: DataFrame) -> DataFrame:
+        """Give ``prt_dt`` to rows that do not have it as a key."""
+        return rows.withColumn(AS_OF, date_literal(self.last)) if self.is_single else rows
+
+
 @dataclass(frozen=True)
 class Population:
     """The rows of a feature table before it has any features.
 
     :param spine: one row per output row: the entity, its ``prt_dt`` and any columns to pass on
     :param size: the number of those rows, which decides whether they may be broadcast
+    :param fingerprint: a hash of the members, by which stored work is recognised as theirs
     """
 
     spine: DataFrame
     entity: str
     size: int
-    first_date: date
-    last_date: date
+    fingerprint: int | None
+    dates: Dates = Dates.only(date(1970, 1, 1))
 
     @classmethod
     def of_cohort(cls, cohort: DataFrame, as_of: date | str, entity: str = "cust_id") -> Population:
         """A cohort's distinct members. Fails unless its one snapshot date is ``as_of``."""
         as_of = as_date(as_of)
-        snapshots = (
-            cohort.groupBy(F.col(AS_OF).cast("string").alias("day"))
-            .agg(F.count_distinct(entity).alias("members"))
-            .take(2)
-        )
-        days = [snapshot.day for snapshot in snapshots]
-        if days != [as_of.isoformat()]:
-            found = f"has rows dated {days}" if days else "is empty"
-            raise CohortError(f"expected one snapshot of {as_of}, but the cohort {found}")
-        spine = cohort.select(entity).distinct().withColumn(AS_OF, date_literal(as_of))
-        return cls(spine, entity, snapshots[0].members, as_of, as_of)
+        stray = F.expr(f"max(nullif(nvl({AS_OF}, 'no date'), '{as_of}'))")
+        rows = cohort.select(entity, F.col(AS_OF).cast("string")).distinct()
+        population, found = cls._measure(rows, entity, stray=stray)
+        if population.size == 0:
+            raise CohortError("the cohort is empty")
+        if found["stray"] is not None:
+            raise CohortError(f"the cohort must be dated {as_of}, but has {found['stray']!r}")
+        return population.on(as_of)
 
     @classmethod
     def of_members(cls, rows: DataFrame, as_of: date | str, entity: str = "cust_id") -> Population:
         """The distinct entities of any table, observed on ``as_of`` whatever dates it holds."""
-        as_of = as_date(as_of)
-        members = pin(rows.select(entity).distinct())
-        spine = members.withColumn(AS_OF, date_literal(as_of))
-        return cls(spine, entity, members.count(), as_of, as_of)
+        population, _ = cls._measure(rows.select(entity).distinct(), entity)
+        return population.on(as_date(as_of))
 
     @classmethod
     def of_snapshots(cls, snapshots: DataFrame, entity: str = "cust_id") -> Population:
         """Rows that each bring their own ``prt_dt``. Their other columns are passed on."""
-        spine = pin(snapshots)
-        size, first, last = spine.agg(F.count("*"), F.min(AS_OF), F.max(AS_OF)).first()
-        unused = date(1970, 1, 1)
-        return cls(spine, entity, size, first or unused, last or unused)
+        population, found = cls._measure(snapshots, entity, first=F.min(AS_OF), last=F.max(AS_OF))
+        if population.size == 0:
+            return population
+        return replace(population, dates=Dates(found["first"], found["last"]))
+
+    @classmethod
+    def _measure(cls, rows: DataFrame, entity: str, **extra: Column) -> tuple[Population, dict]:
+        spine, found = pin_measured(rows, fingerprint=F.bit_xor(F.xxhash64(entity)), **extra)
+        return cls(spine, entity, found["rows"], found["fingerprint"]), found
 
     @property
     def partitions(self) -> int:
@@ -73,36 +99,45 @@ class Population:
 
     def on(self, as_of: date) -> Population:
         """The same members, observed on another date."""
-        spine = self.spine.withColumn(AS_OF, date_literal(as_of))
-        return replace(self, spine=spine, first_date=as_of, last_date=as_of)
+        dates = Dates.only(as_of)
+        return replace(self, spine=dates.stamp(self.spine), dates=dates)
 
-    def restrict(self, events: DataFrame) -> DataFrame:
-        """The members' events."""
-        return self._join(events, self.spine.select(self.entity), "left_semi")
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """The members' rows."""
+        return self._join(rows, self.spine.select(self.entity), "left_semi")
 
-    def narrow(self, stream: DataFrame) -> DataFrame:
-        """Drop other entities' rows early if that takes no shuffle, or else keep them.
+    def narrow(self, events: DataFrame) -> DataFrame:
+        """Drop other entities' events if that takes no shuffle, and otherwise keep them for now.
 
-        A stream cannot be probed for heavy keys, so it is better aggregated before a shuffled join.
+        Shuffling raw events to meet a large population would bring a heavy entity's together. They
+        are better aggregated first, and the others dropped afterwards, by ``trim`` or a join.
         """
-        return self.restrict(stream) if self.size <= joins.BROADCAST_ROWS else stream
+        return self.restrict(events) if self._is_small else events
+
+    def trim(self, aggregated: DataFrame) -> DataFrame:
+        """Drop what ``narrow`` kept, from a table that now has only a few rows per entity."""
+        if self._is_small:
+            return aggregated
+        return aggregated.join(self.spine.select(self.entity), self.entity, "left_semi")
 
     def with_dates(self, events: DataFrame) -> DataFrame:
-        """The members' events, once for each ``prt_dt`` on which the member is observed."""
-        if self.first_date == self.last_date:
-            members = self.narrow(events) if events.isStreaming else self.restrict(events)
-            return members.withColumn(AS_OF, date_literal(self.last_date))
+        """Narrowed events, once for each ``prt_dt`` on which their entity is observed."""
+        if self.dates.is_single:
+            return self.dates.stamp(self.narrow(events))
         dates = self.spine.groupBy(self.entity).agg(F.collect_set(AS_OF).alias("_dates"))
         dated = self._join(events, dates, "inner")
         return dated.withColumn(AS_OF, F.explode("_dates")).drop("_dates")
 
-    def _join(self, events: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+    @property
+    def _is_small(self) -> bool:
+        return self.size <= joins.BROADCAST_ROWS
+
+    def _join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
         return joins.join_lookup(
-            events, lookup, [self.entity], how, lookup_rows=self.size, match_nulls=False
+            rows, lookup, [self.entity], how, lookup_rows=self.size, match_nulls=False
         )
 
 
 def labelled_snapshots(outcomes: DataFrame, entity: str = "cust_id") -> DataFrame:
     """One row per entity and date with a known outcome; where reports disagree, 1 wins."""
-    known = outcomes.filter(F.col("label").isin(0, 1))
-    return known.groupBy(entity, AS_OF).agg(F.max("label").alias("label"))
+    return outcomes.filter(is_labelled()).groupBy(entity, AS_OF).agg(F.max("label").alias("label"))

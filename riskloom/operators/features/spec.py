@@ -61,6 +61,8 @@ class FeatureSpec:
     :param recency: ``elapsed`` scores ``366 / (1 + days since the latest event)``. ``signed``
         counts those days as negative, so it is undefined for the day before the observation date.
     :param fill: the value of missing and undefined features; ``None`` keeps them null
+    :param keep_decimals: keep minima, maxima and sums in window blocks as decimals, at a few
+        times the cost
     """
 
     prefix: str
@@ -79,6 +81,7 @@ class FeatureSpec:
     whole_day: bool = False
     recency: Literal["signed", "elapsed"] = "signed"
     fill: float | None = 0.0
+    keep_decimals: bool = False
 
     def __post_init__(self) -> None:
         if unknown := set(self.statistics) - set(STATISTICS):
@@ -113,6 +116,10 @@ class FeatureSpec:
     def keys(self) -> list[str]:
         return [self.entity, *self.segments]
 
+    @property
+    def longest_window(self) -> int:
+        return max(self.windows, default=0)
+
     @property
     def amount_statistics(self) -> dict[str, tuple[str, str]]:
         """The (statistic, amount) behind each name such as ``min_real_prncp``."""

@@ -5,24 +5,25 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskloom.operators.features import builder
 from riskloom.operators.features.population import Population
 from riskloom.operators.features.spec import (
+    AS_OF,
     LOANS,
     MAX_WINDOW,
     TRANSACTIONS,
     WINDOW,
     FeatureSpec,
-    period_name,
 )
 from riskloom.session import run_together
 from riskloom.sources import folders
+from riskloom.sources.datasets import replace_partitions
 
 log = logging.getLogger(__name__)
 
@@ -43,10 +44,14 @@ class StagedBuild:
         self.spark = events.sparkSession
         if not folders.is_folder(self.spark, staging):
             raise FileNotFoundError(f"the staging folder {staging} does not exist")
+        if not population.dates.is_single:
+            raise ValueError("a staged build is for a single observation date")
         self.spec = spec.resolve(events.columns)
         self.events = events
         self.population = population
+        self.dates = population.dates
         self.staging = staging
+        self._windows_path = folders.join(staging, f"{spec.prefix}_windows")
 
     @property
     def periods(self) -> list[int | None]:
@@ -54,7 +59,9 @@ class StagedBuild:
         return [*self.spec.windows, None]
 
     def block_path(self, period: int | None) -> str:
-        return folders.join(self.staging, f"{self.spec.prefix}_{period_name(period)}")
+        if period is None:
+            return folders.join(self.staging, f"{self.spec.prefix}_history")
+        return folders.join(self._windows_path, f"{WINDOW}={period}")
 
     def unfinished(self) -> list[int | None]:
         """The periods whose block is missing, half written or made for another build."""
@@ -66,17 +73,16 @@ class StagedBuild:
         :param require_events: fail, before anything is written, if a window holds no event
         """
         observed = builder.observe(self.events, self.population, self.spec)
-        blocks = {}
-        if None in periods:
-            blocks[None] = builder.history_statistics(observed, self.spec)
-        if windows := tuple(window for window in self.spec.windows if window in periods):
-            spec = replace(self.spec, windows=windows)
-            rows = folders.pin(builder.window_statistics(observed, spec, self.population.first_date))
-            blocks |= {window: rows.filter(F.col(WINDOW) == window) for window in windows}
+        spec = replace(self.spec, windows=tuple(w for w in self.spec.windows if w in periods))
+        if require_events and spec.windows:
             # Windows are nested: if the shortest holds an event, they all do.
-            if require_events and blocks[windows[0]].isEmpty():
-                raise EmptyWindowError(f"no cohort event in the last {windows[0]} days")
-        run_together(self.spark, [partial(self._write, *block) for block in blocks.items()])
+            shortest = spec.windows[0]
+            recent = observed.filter(builder.is_since(spec, self.dates.last - timedelta(shortest)))
+            if self.population.trim(recent.select(spec.entity).distinct()).isEmpty():
+                raise EmptyWindowError(f"no cohort event in the last {shortest} days")
+        writes = [partial(self._write_windows, observed, spec)] if spec.windows else []
+        writes += [partial(self._write_history, observed)] if None in periods else []
+        run_together(self.spark, writes)
 
     def resume(self) -> None:
         """Stage what an earlier run left undone, and leave its finished blocks untouched."""
@@ -84,7 +90,9 @@ class StagedBuild:
 
     def window_blocks(self) -> DataFrame:
         """All window blocks as one long table, with the schema found in the files."""
-        return self.spark.read.parquet(*map(self.block_path, self.spec.windows))
+        reader = self.spark.read.option("basePath", self._windows_path)
+        blocks = reader.parquet(*map(self.block_path, self.spec.windows))
+        return blocks.select(*self.spec.keys, WINDOW, *self.spec.window_statistics)
 
     def wide_table(self) -> DataFrame:
         """The feature table, assembled from the stored blocks."""
@@ -92,25 +100,43 @@ class StagedBuild:
         log.info("%d features: %s", len(names), ", ".join(names))
         windows = self.window_blocks() if self.spec.windows else None
         history = self.spark.read.parquet(self.block_path(None))
-        return builder.assemble(self.population.spine, windows, history, self.spec)
+        return builder.assemble(self.population, windows, history, self.spec)
 
-    def _manifest(self) -> dict:
+    def _manifest(self, block: str) -> dict:
+        """What a finished block of this build records: what it was made for, and its files."""
         return {
-            "dates": [str(self.population.first_date), str(self.population.last_date)],
-            "members": self.population.size,
+            "as_of": str(self.dates.last),
+            "members": self.population.fingerprint,
             "spec": repr(replace(self.spec, windows=())),
+            "files": [name for name in folders.list_names(self.spark, block) if name != MANIFEST],
         }
 
     def _is_finished(self, period: int | None) -> bool:
         path = self.block_path(period)
-        stored = folders.read_json(self.spark, folders.join(path, MANIFEST))
-        return stored == self._manifest() and folders.is_complete(self.spark, path)
-
-    def _write(self, period: int | None, block: DataFrame) -> None:
+        return folders.read_json(self.spark, folders.join(path, MANIFEST)) == self._manifest(path)
+
+    def _sized(self, statistics: DataFrame) -> DataFrame:
+        members = self.population.trim(statistics.drop(AS_OF))
+        return members.repartition(self.population.partitions, *self.spec.keys)
+
+    def _write_history(self, observed: DataFrame) -> None:
+        block = self._sized(builder.history_statistics(observed, self.spec, self.dates))
+        block.write.mode("overwrite").parquet(self.block_path(None))
+        self._mark_finished(None)
+
+    def _write_windows(self, observed: DataFrame, spec: FeatureSpec) -> None:
+        blocks = self._sized(builder.window_statistics(observed, spec, self.dates))
+        written = Observation()
+        watched = blocks.observe(written, F.collect_set(WINDOW).alias("windows"))
+        replace_partitions(watched, self._windows_path, WINDOW)
+        for window in spec.windows:
+            if window not in written.get["windows"]:
+                blocks.drop(WINDOW).limit(0).write.mode("overwrite").parquet(self.block_path(window))
+            self._mark_finished(window)
+
+    def _mark_finished(self, period: int | None) -> None:
         path = self.block_path(period)
-        sized = block.repartition(self.population.partitions, *self.spec.keys)
-        sized.write.mode("overwrite").parquet(path)
-        folders.write_json(self.spark, folders.join(path, MANIFEST), self._manifest())
+        folders.write_json(self.spark, folders.join(path, MANIFEST), self._manifest(path))
 
 
 def build_loan_features(

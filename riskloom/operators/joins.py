@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import quoted
-from riskloom.sources.folders import pin
+from riskloom.sources.folders import pin_measured
 from riskloom.sources.tables import small_table
 
 # Lookups hold a key and a few numbers per row, so this many rows are some tens of megabytes.
@@ -49,8 +49,8 @@ def join_lookup(
     if not keys:
         return _attach_constants(rows, lookup)
     if lookup_rows is None:
-        lookup = pin(lookup)
-        lookup_rows = lookup.count()
+        lookup, measured = pin_measured(lookup)
+        lookup_rows = measured["rows"]
     if lookup_rows <= BROADCAST_ROWS:
         lookup = F.broadcast(lookup)
     else:

@@ -24,7 +24,7 @@ from riskloom.functions.vectors import to_lists, to_matrix
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.neighbors.cells import Cells
 from riskloom.session import ship_package, shuffle_partitions, task_slots
-from riskloom.sources.folders import pin
+from riskloom.sources.folders import pin, pin_measured
 
 # The aim for a cell's size, and the sizes beyond which a cell or its visitors are split up.
 CELL_ROWS = 512
@@ -57,11 +57,13 @@ def nearest_neighbors(
     copy_no = F.row_number().over(Window.partitionBy("vector", "fold").orderBy("id"))
     useful = known.withColumn("copy_no", copy_no).filter(F.col("copy_no") <= k)
     # The aliases let Spark tell the two sides apart when both are the same table.
-    known = pin(useful.select(*[F.col(name).alias(name) for name in known.columns]))
+    useful = useful.select(*[F.col(name).alias(name) for name in known.columns])
+    known, shape = pin_measured(useful, dimensions=F.max(F.size("vector")))
     id_type, label_type = (known.schema[name].dataType.simpleString() for name in ("id", "label"))
     found_type = f"ARRAY<STRUCT<distance: DOUBLE, neighbor_id: {id_type}, neighbor_label: {label_type}>>"
     found = queries.selectExpr("id", "label", "fold", f"CAST(NULL AS {found_type}) AS found")
-    if cells := _fit_cells(known, k):
+    if shape["rows"]:
+        cells = _fit_cells(known, shape["rows"], shape["dimensions"], k)
         found = _search(queries, known, cells, k, slack, found.schema.toNullable())
 
     nearest_first = Window.partitionBy("id").orderBy(F.asc_nulls_last("distance"), "neighbor_id")
@@ -73,11 +75,8 @@ def nearest_neighbors(
     )
 
 
-def _fit_cells(known: DataFrame, k: int) -> Cells | None:
+def _fit_cells(known: DataFrame, size: int, dimensions: int, k: int) -> Cells:
     """Cells from a bounded sample; enough of them to occupy the cluster, each well above ``k``."""
-    size, dimensions = known.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if size == 0:
-        return None
     cell_rows = max(4 * k, 64, min(CELL_ROWS, size / task_slots(known.sparkSession)))
     most_cells = SAMPLE_NUMBERS / dimensions / SAMPLE_ROWS_PER_CELL
     depth = max(1, int(math.log2(min(size / cell_rows, most_cells))))
@@ -126,10 +125,10 @@ def _meet(
     schema: StructType,
 ) -> DataFrame:
     """Run ``search`` on each block and its visitors. A block in demand is copied to more tasks."""
-    crowded = pin(_crowded(visitors, TASK_QUERIES))
+    crowded, measured = pin_measured(_crowded(visitors, TASK_QUERIES))
     dealt = visitors.withColumn("part", F.lit(0))
     copied = placed.withColumn("part", F.lit(0))
-    if in_demand := crowded.count():
+    if in_demand := measured["rows"]:
         join = partial(join_lookup, lookup=crowded, keys=["block"], how="left", lookup_rows=in_demand)
         dealt = join(visitors).withColumn("part", F.expr("pmod(xxhash64(id), nvl(parts, 1))"))
         copied = join(placed).withColumn("part", F.expr("explode(sequence(0L, nvl(parts, 1) - 1))"))
@@ -142,7 +141,8 @@ def _meet(
 
     tasks = shuffle_partitions(visitors.sparkSession)
     dealt, copied = (
-        side.repartition(tasks, "block", "part").groupBy("block", "part") for side in (dealt, copied)
+        side.drop("parts").repartition(tasks, "block", "part").groupBy("block", "part")
+        for side in (dealt, copied)
     )
     return dealt.cogroup(copied).applyInArrow(run, schema)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import is_finite
 from riskloom.operators.joins import join_groups, join_lookup
-from riskloom.sources.folders import pin
+from riskloom.sources.folders import pin, pin_measured
 
 GRID_POINTS = 100
 # The grid extends this many bandwidths beyond the data.
@@ -85,9 +85,9 @@ def density_curves(
     """
     rows = frame.filter(is_finite(value)).select(*by, F.col(value).cast("double").alias("x"))
     shapes = rows.groupBy(*by).agg(F.count("*").alias("n_rows"), *_grid_shape("x", 1, points))
-    shapes = pin(shapes.filter("x_h > 0"))
+    shapes, measured = pin_measured(shapes.filter("x_h > 0"))
     masses = (
-        join_lookup(rows, shapes, by, lookup_rows=shapes.count() if by else 1)
+        join_lookup(rows, shapes, by, lookup_rows=measured["rows"])
         .groupBy(*shapes.columns, F.col("x").alias("x_pool") if exact else _pool("x"))
         .agg((F.min("x") if exact else F.avg("x")).alias("x"), F.count("*").alias("mass"))
     )

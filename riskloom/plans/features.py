@@ -44,15 +44,15 @@ def read_labels(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
 
 def read_labelled(spark: SparkSession, data_dir: str, as_of: date) -> Population:
     """Those customers as a population that passes their ``label`` on."""
-    return Population.of_snapshots(read_labels(spark, data_dir, as_of)).on(as_of)
+    return Population.of_snapshots(read_labels(spark, data_dir, as_of))
 
 
 def with_all_features(spark: SparkSession, data_dir: str, population: Population) -> DataFrame:
-    """The population with its 218 repayment and 38 transaction features."""
+    """A population of one date, with its 218 repayment and 38 transaction features."""
     loans = builder.build_features(read_table(spark, data_dir, "loan_events"), population, LOANS)
-    members = replace(population, spine=population.spine.select("cust_id", AS_OF))
+    members = replace(population, spine=population.spine.select("cust_id"))
     txns = builder.build_features(read_table(spark, data_dir, "txn_events"), members, TRANSACTIONS)
-    return loans.join(txns, ["cust_id", AS_OF])
+    return loans.join(txns.hint("merge"), "cust_id")
 
 
 def deliver_by_window(wide: DataFrame, spec: FeatureSpec, workdir: str) -> DataFrame:
@@ -108,10 +108,11 @@ def loan_window_blocks(
     """Stage the repayment statistics of each window and read them back, exact and unfilled."""
     events = read_table(spark, data_dir, "loan_events")
     workdir = workdir or work_folder(spark, "loan-blocks")
-    build = StagedBuild(events, read_cohort(spark, data_dir, as_of), LOANS, workdir)
+    spec = replace(LOANS, keep_decimals=True)
+    build = StagedBuild(events, read_cohort(spark, data_dir, as_of), spec, workdir)
     build.stage(build.spec.windows)
     # Subtraction widens a decimal by one digit; report shortfalls in the ledger's own types.
-    blocks = build.window_blocks().drop(AS_OF)
+    blocks = build.window_blocks()
     types = dict(blocks.dtypes)
     return blocks.withColumns(
         {
@@ -163,9 +164,9 @@ def txn_type_features(
 ) -> DataFrame:
     """Build the transaction features for each kind of transaction that a cohort customer makes."""
     cohort = Population.of_members(read_table(spark, data_dir, "cohort"), as_of)
-    events = cohort.restrict(read_table(spark, data_dir, "txn_events"))
+    events = cohort.narrow(read_table(spark, data_dir, "txn_events"))
     spec = replace(TRANSACTIONS, segments=("txn_type",))
-    return builder.build_active_features(events, as_of, spec)
+    return cohort.trim(builder.build_active_features(events, as_of, spec))
 
 
 def customer_feature_table(

@@ -46,8 +46,9 @@ KNN_ACCURACY_BY_K = f"""
     GROUP BY k"""
 
 KNN_TUNE_THEN_CLASSIFY = f"""
+    WITH best AS MATERIALIZED (FROM ({KNN_ACCURACY_BY_K}) ORDER BY is_best DESC LIMIT 1)
     SELECT id, (avg(vote) > 0.5)::INT AS predicted, k, accuracy AS cv_accuracy
-    FROM {_ranked(_UNKNOWN, _KNOWN, 49)} JOIN ({KNN_ACCURACY_BY_K}) ON is_best AND place <= k
+    FROM {_ranked(_UNKNOWN, _KNOWN, 49)} JOIN best ON place <= k
     GROUP BY id, k, accuracy"""
 
 

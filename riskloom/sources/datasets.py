@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql import quoted
 from riskloom.sources import folders
 
 
@@ -33,8 +34,10 @@ def replace_partitions(frame: DataFrame, path: str, partition_by: str) -> DataFr
 
 def newest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row along ``order``. As an aggregate, it thins out before the shuffle."""
-    winner = F.max_by(F.struct("*"), F.struct(*order))
-    return rows.groupBy(*keys).agg(winner.alias("_row")).select("_row.*")
+    others = ", ".join(quoted(name) for name in rows.columns if name not in keys)
+    winner = F.max_by(F.expr(f"struct({others})"), F.struct(*order))
+    columns = (quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns)
+    return rows.groupBy(*keys).agg(winner.alias("_row")).selectExpr(*columns)
 
 
 class KeyedTable:

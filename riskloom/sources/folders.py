@@ -7,7 +7,8 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -109,6 +110,13 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def pin_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Pin ``frame``, and take its number of ``rows`` and any other aggregates on the way."""
+    observation = Observation()
+    named = [column.alias(name) for name, column in aggregates.items()]
+    return pin(frame.observe(observation, F.count("*").alias("rows"), *named)), observation.get
+
+
 class RollingCheckpoint:
     """The state of an iterative job: checkpointed against executor loss, cached for speed.
 

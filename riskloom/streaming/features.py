@@ -43,22 +43,27 @@ def _first_sightings(stream: DataFrame) -> DataFrame:
 
 def feature_store(spark: SparkSession, path: str, spec: FeatureSpec) -> KeyedTable:
     """The table that ``maintain_features`` updates: one row per entity and period."""
-    return KeyedTable(spark, path, [*spec.keys, AS_OF, WINDOW])
+    return KeyedTable(spark, path, [*spec.keys, WINDOW])
 
 
 def maintain_features(
     events: DataFrame, population: Population, spec: FeatureSpec, table: KeyedTable
 ) -> DataStreamWriter:
     """After each batch, upsert the features of every entity and period that it touched."""
+    if not population.dates.is_single:
+        raise ValueError("a feature stream is for a single observation date")
     spec = spec.resolve(events.columns)
     observed, group = builder.observe(events, population, spec), table.keys
+    units = builder.Units(observed, spec)
+    observed = units.add_to(observed)
     windowed = builder.in_each_window(observed, spec)
     rows = windowed.unionByName(observed.withColumn(WINDOW, F.lit(ALL_HISTORY)))
     for column, marker in zip(spec.distinct, spec.distinct_counts):
         new = _first_sightings(windowed.select(*group, column).dropna(subset=column))
         markers = new.select(*group, F.lit(True).alias(marker))
         rows = rows.unionByName(markers, allowMissingColumns=True)
-    running = rows.groupBy(*group).agg(*builder.window_aggregates(spec), builder.latest_event(spec))
+    aggregates = [*builder.window_aggregates(spec, units), builder.latest_event(spec)]
+    running = rows.groupBy(*group).agg(*aggregates)
     writer = builder.with_ratios(running, spec).writeStream
     return writer.outputMode("update").foreachBatch(table.upsert)
 
@@ -66,9 +71,9 @@ def maintain_features(
 def current_features(table: KeyedTable, population: Population, spec: FeatureSpec) -> DataFrame:
     """The wide feature table as of the last stored batch."""
     stored = table.read()
-    history = builder.describe_latest(stored.filter(F.col(WINDOW) == ALL_HISTORY), spec)
-    windows = stored.filter(F.col(WINDOW) != ALL_HISTORY)
-    return builder.assemble(population.spine, windows, history, spec)
+    is_history = F.col(WINDOW) == ALL_HISTORY
+    history = builder.describe_latest(stored.filter(is_history), spec, population.dates)
+    return builder.assemble(population, stored.filter(~is_history), history, spec)
 
 
 def maintain_weekly_lookback(
@@ -78,13 +83,15 @@ def maintain_weekly_lookback(
     spec = spec.resolve(events.columns)
     day = f"date({quoted(spec.time)})"
     weeks = ", ".join(map(str, range(days // 7 + 1)))
+    events = builder.prepare(events, spec)
+    units = builder.Units(events, spec)
     running = (
-        builder.prepare(events, spec)
+        units.add_to(events)
         .withColumn("_week", F.expr(f"explode(array({weeks}))"))
         .withColumn(AS_OF, F.expr(f"{day} + (6 - weekday({day}) + 7 * _week)"))
         .filter(builder.has_happened(spec, F.col(AS_OF)) & F.expr(f"{day} >= {AS_OF} - {days}"))
         .groupBy(*spec.keys, AS_OF)
-        .agg(*builder.window_aggregates(spec))
+        .agg(*builder.window_aggregates(spec, units))
     )
     return running.writeStream.outputMode("update").foreachBatch(table.upsert)
 
@@ -132,5 +139,5 @@ def stream_txn_weekly_lookback(
 
     replay(spark, data_dir, "txn_events", workdir, writer)
     doubles = set(TRANSACTIONS.window_statistics) - set(TRANSACTIONS.count_statistics)
-    stored = table.read().join(cohort.spine.select("cust_id"), "cust_id", "left_semi")
+    stored = cohort.trim(table.read())
     return stored.withColumns({name: F.expr(f"nvl(double({name}), 0)") for name in doubles})
