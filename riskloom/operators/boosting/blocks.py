@@ -6,22 +6,23 @@ however the rows are partitioned and in whatever order tasks finish or are run a
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import cache, lru_cache
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from riskloom.operators.boosting import trees
 from riskloom.operators.boosting.params import TreeParams
 from riskloom.operators.boosting.trees import MARGIN_UNITS, Proposal, Router, Splits, Tree
 
-# A row's gradient and hessian, in these units, share one double, so one ``bincount`` adds both.
+# A row's gradient and hessian, in whole units, share one double, so one ``bincount`` adds both.
 # Over a block the hessians stay within the low 26 bits and the whole within a double's 53.
 BLOCK_ROWS = 8192
-GRADIENT_UNITS = 2**14 - 1
-HESSIAN_UNITS = 4 * (2**13 - 1)
 HESSIAN_BITS = 26
+# Sums over this many blocks still fit 32 bits, which halves what tasks send.
+BLOCKS_PER_SUM = 16
 # Beyond this margin, gradient and hessian no longer change by a unit.
 FLAT_MARGIN = 11 * MARGIN_UNITS
 
@@ -67,12 +68,19 @@ class Tally(NamedTuple):
     keys: np.ndarray
     counts: np.ndarray
 
+    @classmethod
+    def of(cls, keys: np.ndarray) -> Tally:
+        return cls(*np.unique(keys, return_counts=True)).astype(np.int32)
+
+    def astype(self, kind: type) -> Tally:
+        return Tally(self.keys, self.counts.astype(kind))
+
     def __add__(self, other: Tally) -> Tally:
         keys = np.concatenate([self.keys, other.keys])
         order = keys.argsort(kind="stable")
         keys, counts = keys[order], np.concatenate([self.counts, other.counts])[order]
         starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
-        return Tally(keys[starts], np.add.reduceat(counts, starts))
+        return Tally(keys[starts], np.add.reduceat(counts, starts, dtype=counts.dtype))
 
     def scores(self) -> Scores:
         margins, is_positive = self.keys >> 1, (self.keys & 1).astype(bool)
@@ -107,22 +115,61 @@ def add_up(total: Measurement | None, part: Measurement) -> Measurement:
     return part if total is None else {name: total[name] + part[name] for name in part}
 
 
+def widened(part: Measurement) -> Measurement:
+    """The same sums in 64 bits, to which any number of blocks can be added."""
+    return {name: sums.astype(np.int64) for name, sums in part.items()}
+
+
 @cache
 def _gradient_table() -> np.ndarray:
     """The packed log-loss gradient and hessian of every ``2 * margin + label``."""
     p = trees.probability(np.arange(-FLAT_MARGIN, FLAT_MARGIN + 1))[:, None]
-    gradient = np.rint((p - [0, 1]) * GRADIENT_UNITS)
-    hessian = np.maximum(np.rint(p * (1 - p) * HESSIAN_UNITS), 1)
+    gradient = np.rint((p - [0, 1]) * trees.GRADIENT_UNITS)
+    hessian = np.maximum(np.rint(p * (1 - p) * trees.HESSIAN_UNITS), 1)
     return (gradient * 2**HESSIAN_BITS + hessian).ravel()
 
 
 def _unpack(packed: np.ndarray) -> np.ndarray:
-    whole = packed.astype(np.int64)
-    return np.stack([whole >> HESSIAN_BITS, whole & (2**HESSIAN_BITS - 1)])
+    whole, sums = packed.astype(np.int64), np.empty((2, *packed.shape), np.int32)
+    sums[0], sums[1] = whole >> HESSIAN_BITS, whole & (2**HESSIAN_BITS - 1)
+    return sums
+
 
+class Block(NamedTuple):
+    """At most ``BLOCK_ROWS`` binned rows. ``keys`` are hashes of their ids."""
 
-def _in_natural_units(sums: np.ndarray) -> np.ndarray:
-    return sums / np.reshape([GRADIENT_UNITS, HESSIAN_UNITS], (2,) + (1,) * (sums.ndim - 1))
+    codes: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    keys: np.ndarray
+
+    @classmethod
+    def of(cls, codes: np.ndarray, labels: pa.Array, folds: pa.Array, keys: pa.Array) -> Block:
+        narrow = labels.to_numpy().astype(np.int8), folds.to_numpy().astype(np.int16)
+        return cls(codes, *narrow, keys.to_numpy().astype(np.uint32))
+
+    def add_trees(self, margins: np.ndarray, new_trees: Sequence[Sequence[Tree]]) -> np.ndarray:
+        """Each model's margins after its new trees."""
+        router = Router(self.codes)
+        return np.array([own + router.margins(some) for own, some in zip(margins, new_trees)])
+
+    def measure(
+        self, requests: Iterable[Request], margins: Iterable[np.ndarray], widths: Sequence[int]
+    ) -> Iterator[Measurement]:
+        """This block's share of the sums that each model asks for, given its stored margins."""
+        router, without_fold = Router(self.codes), cache(partial(_TrainingRows, self))
+        for request, stored in zip(requests, margins):
+            training = without_fold(request.held_out)
+            keys = 2 * (stored + router.margins(request.new_trees)) + self.labels
+            sides = {"train": keys.take(training.rows), "valid": keys.take(training.others)}
+            sums = {side: Tally.of(sides[side]) for side in request.tallies}
+            weights = training.weights(sides["train"], request)
+            if request.closing is not None:
+                leaves = training.router.leaves(request.closing)
+                sums["leaves"] = _unpack(np.bincount(leaves, weights, len(request.closing) + 1))
+            if request.growing:
+                sums |= training.histograms(weights, request.growing, widths)
+            yield sums
 
 
 class _TrainingRows:
@@ -131,84 +178,58 @@ class _TrainingRows:
     def __init__(self, block: Block, held_out: int | None) -> None:
         self.rows = np.flatnonzero(block.folds != held_out)
         self.others = np.flatnonzero(block.folds == held_out)
-        self.keys = block.keys[self.rows]
-        codes = np.ascontiguousarray(block.codes[:, self.rows])
-        self.codes = codes.astype(np.intp)
-        # Similar models often arrive at the same splits.
-        self.leaves = lru_cache(1024)(Router(codes).leaves)
-
-    def sample(self, params: TreeParams, step: int) -> np.ndarray:
-        """Which rows a step uses: a multiply-shift hash of their keys, so no state is needed."""
-        multiplier = np.random.SeedSequence([params.seed, step]).generate_state(1)[0] | 1
-        return self.keys * multiplier < params.subsample * 2**32
-
-
-class Block:
-    """At most ``BLOCK_ROWS`` binned rows."""
-
-    def __init__(
-        self, codes: np.ndarray, labels: np.ndarray, folds: np.ndarray, keys: np.ndarray
-    ) -> None:
-        self.codes, self.labels, self.folds, self.keys = codes, labels, folds, keys
-        self._leaves = lru_cache(1024)(Router(codes).leaves)
-        self._training: dict[int | None, _TrainingRows] = {}
-
-    def add_trees(self, margins: np.ndarray, new_trees: Iterable[Tree]) -> np.ndarray:
-        for splits, values in new_trees:
-            margins = margins + np.array(values, np.int32).take(self._leaves(splits))
-        return margins
-
-    def measure(self, request: Request, margins: np.ndarray, width: int) -> Measurement:
-        """This block's share of the sums that one model asks for, given its stored margins."""
-        if request.held_out not in self._training:
-            self._training[request.held_out] = _TrainingRows(self, request.held_out)
-        training = self._training[request.held_out]
-        keys = 2 * self.add_trees(margins, request.new_trees) + self.labels
-        sides = {"train": keys[training.rows], "valid": keys[training.others]}
-        sums = {side: Tally(*np.unique(sides[side], return_counts=True)) for side in request.tallies}
-
-        clipped = (sides["train"] >> 1).clip(-FLAT_MARGIN, FLAT_MARGIN) + FLAT_MARGIN
-        weights = _gradient_table().take(2 * clipped + (sides["train"] & 1))
+        self.keys = block.keys.take(self.rows)
+        self.router = Router(block.codes.take(self.rows, axis=1))
+        self.codes = self.router.codes.astype(np.intp)
+
+    def weights(self, keys: np.ndarray, request: Request) -> np.ndarray:
+        """The packed gradients, with zeros for the rows that this step's sample leaves out."""
+        clipped = np.minimum(np.maximum((keys >> 1) + FLAT_MARGIN, 0), 2 * FLAT_MARGIN)
+        weights = _gradient_table().take(2 * clipped + (keys & 1))
         if request.params.subsample < 1:
-            weights *= training.sample(request.params, request.step)
-        if request.closing is not None:
-            leaves = training.leaves(request.closing)
-            sums["leaves"] = _unpack(np.bincount(leaves, weights, len(request.closing) + 1))
-        if request.growing:
-            sums |= _histograms(training, weights, request.growing, width)
-        return sums
-
-
-def _histograms(
-    training: _TrainingRows, weights: np.ndarray, growing: tuple[Growth, ...], width: int
-) -> Measurement:
-    """Sums per open leaf, feature and bin. Rows in other leaves go to a spare node at the end."""
-    nodes = sum(len(growth.open_leaves) for growth in growing)
-    offsets, first = np.empty((len(growing), len(weights)), np.intp), 0
-    for tree_offsets, (_, splits, open_leaves) in zip(offsets, growing):
-        node_of_leaf = np.full(len(splits) + 1, nodes)
-        node_of_leaf[list(open_leaves)] = np.arange(first, first + len(open_leaves))
-        tree_offsets[:] = (node_of_leaf * width).take(training.leaves(splits))
-        first += len(open_leaves)
-
-    weights, cells, used = np.tile(weights, len(growing)), np.empty_like(offsets), nodes * width
-    packed = np.empty((nodes, len(training.codes), width))
-    for feature, codes in enumerate(training.codes):
-        np.add(offsets, codes, cells)
-        packed[:, feature] = np.bincount(cells.ravel(), weights, used)[:used].reshape(nodes, width)
-    node_rows = np.bincount(offsets.ravel(), minlength=used)[:used:width]
-    return {"histograms": _unpack(packed), "node_rows": node_rows}
-
-
-def conclude(request: Request, totals: Measurement) -> Findings:
+            # A multiply-shift hash of the row keys, so that sampling needs no state.
+            seeds = np.random.SeedSequence([request.params.seed, request.step])
+            draws = self.keys * (seeds.generate_state(1)[0] | 1)
+            weights *= draws < int(request.params.subsample * 2**32)
+        return weights
+
+    def histograms(
+        self, weights: np.ndarray, growing: Sequence[Growth], widths: Sequence[int]
+    ) -> Measurement:
+        """Sums per open leaf and bin, with the features' bins side by side.
+
+        Rows that share a leaf in every growing tree form a group. Groups are few, so it pays to
+        sum each row into its group just once, and then the groups into the leaves.
+        """
+        leaves = np.array([self.router.leaves(tree.splits) for tree in growing])
+        order = np.lexsort(leaves)
+        leaves = leaves.take(order, axis=1)
+        starts_group = np.ones(len(order), bool)
+        starts_group[1:] = (leaves[:, 1:] != leaves[:, :-1]).any(axis=0)
+        groups = np.empty(len(order), np.intp)
+        groups[order] = starts_group.cumsum() - 1
+        holds = np.concatenate(
+            [np.equal.outer(t.open_leaves, of) for t, of in zip(growing, leaves[:, starts_group])],
+            dtype=float,
+        )
+
+        offsets = {width: groups * width for width in set(widths)}
+        packed = [
+            holds @ np.bincount(offsets[width] + codes, weights, holds.shape[1] * width).reshape(-1, width)
+            for codes, width in zip(self.codes, widths)
+        ]
+        node_rows = (holds @ np.bincount(groups)).astype(np.int32)
+        return {"histograms": _unpack(np.hstack(packed)), "node_rows": node_rows}
+
+
+def conclude(request: Request, totals: Measurement, widths: tuple[int, ...]) -> Findings:
     """Turn a model's sums over all rows into leaf values, split proposals and scores."""
     params, values, proposals = request.params, None, []
     if request.closing is not None:
-        values = trees.leaf_values(_in_natural_units(totals["leaves"]), params)
+        values = trees.leaf_values(totals["leaves"], params)
     if request.growing:
-        histograms = _in_natural_units(totals["histograms"])
-        masks = [trees.sampled_features(g.number, histograms.shape[2], params) for g in request.growing]
-        allowed = np.repeat(masks, [len(g.open_leaves) for g in request.growing], axis=0)
+        masks = [trees.sampled_features(t.number, len(widths), params) for t in request.growing]
+        allowed = np.repeat(masks, [len(t.open_leaves) for t in request.growing], axis=0)
         rows = totals["node_rows"] * params.subsample
-        proposals = trees.propose_splits(histograms, rows, allowed, params)
+        proposals = trees.propose_splits(totals["histograms"], widths, rows, allowed, params)
     return Findings(values, proposals, {side: totals[side].scores() for side in request.tallies})

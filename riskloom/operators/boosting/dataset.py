@@ -85,9 +85,9 @@ class Bins:
         return cls(tuple(thinned(found.get(feature, [])) for feature in range(features)))
 
     @property
-    def width(self) -> int:
-        """The most bins that any feature has."""
-        return max(map(len, self.edges)) + 2
+    def widths(self) -> tuple[int, ...]:
+        """How many bins each feature has."""
+        return tuple(len(edges) + 2 for edges in self.edges)
 
     def encode(self, vectors: pa.Array) -> np.ndarray:
         """Bin numbers, with one row per feature. Infinite values fall into the outer bins."""

@@ -43,11 +43,7 @@ def probabilities(spark: SparkSession, models: Sequence[BoostedModel]) -> Column
     @F.arrow_udf("array<double>")
     def boosted_probabilities(vectors: pa.Array) -> pa.Array:
         router = Router(first.bins.encode(vectors))
-        margins = np.empty((len(models), len(vectors)), np.int32)
-        for own, model in zip(margins, models):
-            own[:] = model.base
-            for tree in model.trees:
-                own += router.margins(tree)
+        margins = np.array([model.base + router.margins(model.trees) for model in models])
         return to_lists(probability(margins).T.ravel(), np.full(len(vectors), len(models)))
 
     return boosted_probabilities(first.features.column())

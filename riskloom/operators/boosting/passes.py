@@ -2,7 +2,7 @@
 
 Binned rows are packed into blocks, the blocks dealt into stripes, and the models into teams. A
 partition holds one stripe for one team, with each row's current margin under each of the team's
-models. A pass sends out only trees and brings back only sums, whose size does not depend on the
+models. A pass sends out only trees and brings back only sums, whose size does not grow with the
 number of rows.
 """
 
@@ -10,52 +10,47 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
-from itertools import count
+from itertools import count, islice
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from riskloom.operators.boosting.blocks import (
     BLOCK_ROWS,
+    BLOCKS_PER_SUM,
     Block,
     Findings,
     Measurement,
     Request,
     add_up,
     conclude,
+    widened,
 )
 from riskloom.operators.boosting.dataset import Bins, TrainingSet
 from riskloom.operators.boosting.trees import Tree
 from riskloom.session import ship_package, task_slots
 from riskloom.sources.folders import RollingCheckpoint
 
-# Bounds on one partition: at most 2^17 rows times 256 margins of 4 bytes, or 128 MiB.
-STRIPE_ROWS = 16 * BLOCK_ROWS
+# Bounds on one partition: about 2^17 rows times 256 margins of 4 bytes, or 128 MiB.
+STRIPE_ROWS = BLOCKS_PER_SUM * BLOCK_ROWS
 TEAM_MODELS = 256
-# No task adds up more than this many parts of one model's sums.
+# A further task pays for starting it if it gets this many (row, feature, model) cells.
+CELLS_PER_TASK = 600_000
+# No task adds up more than this many stripes' sums for one model.
 FAN_IN = 32
-# Sums up to this size are fetched directly, which saves the pass a shuffle.
-FETCH_BYTES = 24 * 2**20
+# Histograms up to this size are fetched directly, which saves the pass a shuffle.
+FETCH_BYTES = 12 * 2**20
 
-Batches = Iterator[pa.RecordBatch]
-
-_ARRAYS = {"codes": np.uint8, "labels": np.int8, "folds": np.int16, "keys": np.uint32}
-_ARRAYS["margins"] = np.int32
-
-
-def _schema(numbers: Iterable[str], blobs: Iterable[str]) -> StructType:
-    fields = [StructField(name, LongType()) for name in numbers]
-    return StructType(fields + [StructField(name, BinaryType()) for name in blobs])
-
-
-_BLOCKS = _schema(["stripe", "team"], _ARRAYS)
-_MESSAGES = _schema(["stripe", "model"], ["content"])
+# Between tasks, arrays travel pickled. The key says which partition or model they belong to.
+_PARCELS = StructType().add("key", IntegerType()).add("content", BinaryType())
+Parcels = Iterator[tuple[int, Any]]
 
 
 class Layout(NamedTuple):
@@ -64,11 +59,14 @@ class Layout(NamedTuple):
     teams: int
 
     @classmethod
-    def choose(cls, models: int, rows: int, slots: int) -> Layout:
-        """Keep partitions within their bounds, then use any task slots that are still free.
+    def choose(cls, models: int, rows: int, features: int, slots: int) -> Layout:
+        """Keep partitions within their bounds, then fill task slots as far as the work warrants.
 
         More teams come first: unlike more stripes, they add nothing to what is shuffled.
         """
+        # However few the rows, a model costs as much as about half a block of them.
+        cells = models * features * (rows + BLOCK_ROWS // 2)
+        slots = min(slots, math.ceil(cells / CELLS_PER_TASK))
         stripes = max(2, math.ceil(rows / STRIPE_ROWS))
         teams = min(models, max(math.ceil(models / TEAM_MODELS), slots // stripes))
         tasks = slots * math.ceil(stripes * teams / slots)
@@ -78,6 +76,14 @@ class Layout(NamedTuple):
         return range(team, self.models, self.teams)
 
 
+class Tile(NamedTuple):
+    """A block of rows, and its margins under each model of a team."""
+
+    models: range
+    block: Block
+    margins: np.ndarray
+
+
 class Passes:
     """The partitioned rows and margins of a set of models that are numbered from 0."""
 
@@ -86,132 +92,106 @@ class Passes:
         ship_package(spark)
         self.bins = data.bins
         self.slots = task_slots(spark)
-        self.layout = layout = Layout.choose(models, data.size, self.slots)
+        self.layout = layout = Layout.choose(models, data.size, len(data.bins.edges), self.slots)
         block_rows = min(BLOCK_ROWS, math.ceil(data.size / layout.stripes))
-        blocks = data.rows.mapInArrow(partial(_pack, data.bins, layout, block_rows), _BLOCKS)
-        place = F.expr(f"int(stripe * {layout.teams} + team)")
+        pack = partial(_pack, data.bins, layout, block_rows)
+        tiles = data.rows.mapInArrow(lambda rows: _send(pack(rows)), _PARCELS)
         self._state = RollingCheckpoint()
-        self._state.advance(blocks.repartitionById(layout.stripes * layout.teams, place))
+        self._state.advance(tiles.repartitionById(layout.stripes * layout.teams, "key"))
 
     def run(self, requests: Mapping[int, Request]) -> dict[int, Findings]:
         """Measure every block, add up each model's sums and draw its conclusions."""
-        sealed = _seal(requests)
-        sums = self._state.frame.mapInArrow(
-            partial(_measure, sealed, self.layout, self.bins.width), _MESSAGES
-        )
-        parts = self.layout.stripes
+        widths, (_, parts, teams) = self.bins.widths, self.layout
+        sealed = _Sealed(requests)
+        sums = _map(self._state.frame, partial(_measure, sealed, widths))
         while parts > FAN_IN:
             parts = math.ceil(parts / FAN_IN)
-            tasks = max(parts, min(self.slots, parts * len(requests)))
-            merged = sums.withColumn("stripe", F.col("stripe") % parts)
-            sums = merged.repartition(tasks, "stripe", "model").mapInArrow(_merge, _MESSAGES)
+            target = F.expr(f"int(spark_partition_id() DIV {teams} % {parts} * {teams} + key % {teams})")
+            gathered = sums.withColumn("target", target).repartitionById(parts * teams, "target")
+            sums = _map(gathered, _merge)
 
-        if parts * sum(map(self._bytes_at_most, requests.values())) <= FETCH_BYTES:
-            return dict(_findings(requests, sums.toArrow().to_batches()))
-        tasks = max(self.layout.teams, min(self.slots, len(requests)))
-        by_model = sums.repartitionById(tasks, F.expr("int(model)"))
-        answers = by_model.mapInArrow(partial(_conclude, sealed), _MESSAGES).toArrow()
-        return {model: findings for _, model, findings in _received(answers.to_batches())}
+        nodes = sum(len(tree.open_leaves) for r in requests.values() for tree in r.growing)
+        if 8 * parts * nodes * sum(widths) <= FETCH_BYTES:
+            return dict(_conclude(requests, widths, _receive(sums.toArrow().to_batches())))
+        by_model = sums.repartitionById(max(teams, min(self.slots, len(requests))), "key")
+        findings = _map(by_model, partial(_conclude, sealed, widths))
+        return dict(_receive(findings.toArrow().to_batches()))
 
     def store_margins(self, new_trees: Mapping[int, tuple[Tree, ...]]) -> None:
         """Add trees to the stored margins, so that later passes need not replay them."""
-        add = partial(_add_trees, _seal(new_trees), self.layout)
-        self._state.advance(self._state.frame.mapInArrow(add, _BLOCKS))
+        self._state.advance(_map(self._state.frame, partial(_add_trees, _Sealed(new_trees))))
 
     def close(self) -> None:
         self._state.close()
 
-    def _bytes_at_most(self, request: Request) -> int:
-        nodes = sum(len(growth.open_leaves) for growth in request.growing)
-        return 16 * nodes * len(self.bins.edges) * self.bins.width
-
 
-def _seal(by_model: Mapping[int, Any]) -> dict[int, bytes]:
-    """Pickle each model's part on its own, so that a task opens only those of its team."""
-    return {model: pickle.dumps(content) for model, content in by_model.items()}
+class _Sealed(dict):
+    """Content by model, pickled separately so that a task opens only what it looks up."""
 
+    def __init__(self, by_model: Mapping[int, Any]) -> None:
+        self.pickled = {model: pickle.dumps(content) for model, content in by_model.items()}
 
-def _message(stripe: int, model: int, content: Any) -> pa.RecordBatch:
-    return pa.record_batch([[stripe], [model], [pickle.dumps(content, 5)]], _MESSAGES.names)
+    def __missing__(self, model: int) -> Any:
+        self[model] = pickle.loads(self.pickled[model]) if model in self.pickled else None
+        return self[model]
 
 
-def _received(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, Any]]:
-    for batch in batches:
-        for stripe, model, content in zip(*batch.columns):
-            yield stripe.as_py(), model.as_py(), pickle.loads(content.as_buffer())
+def _send(parcels: Parcels) -> Iterator[pa.RecordBatch]:
+    while some := [(key, pickle.dumps(content, 5)) for key, content in islice(parcels, 8)]:
+        keys, contents = zip(*some)
+        columns = [pa.array(keys, pa.int32()), pa.array(contents, pa.binary())]
+        yield pa.record_batch(columns, _PARCELS.names)
 
 
-def _block_row(stripe: int, team: int, block: Block, margins: np.ndarray) -> pa.RecordBatch:
-    arrays = (block.codes, block.labels, block.folds, block.keys, margins)
-    blobs = [[a.astype(kind, copy=False).tobytes()] for a, kind in zip(arrays, _ARRAYS.values())]
-    return pa.record_batch([[stripe], [team], *blobs], _BLOCKS.names)
+def _receive(batches: Iterable[pa.RecordBatch]) -> Parcels:
+    for batch in batches:
+        for key, content in zip(batch["key"].to_pylist(), batch["content"]):
+            yield key, pickle.loads(content.as_buffer())
 
 
-def _stored_blocks(batches: Batches) -> Iterator[tuple[int, int, Block, np.ndarray]]:
-    for batch in batches:
-        for stripe, team, *blobs in zip(*batch.columns):
-            codes, labels, folds, keys, margins = (
-                np.frombuffer(blob.as_buffer(), kind) for blob, kind in zip(blobs, _ARRAYS.values())
-            )
-            block = Block(codes.reshape(-1, len(labels)), labels, folds, keys)
-            yield stripe.as_py(), team.as_py(), block, margins.reshape(-1, len(labels))
+def _map(parcels: DataFrame, step: Callable[[Parcels], Parcels]) -> DataFrame:
+    return parcels.mapInArrow(lambda batches: _send(step(_receive(batches))), _PARCELS)
 
 
-def _pack(bins: Bins, layout: Layout, block_rows: int, batches: Batches) -> Batches:
+def _pack(bins: Bins, layout: Layout, block_rows: int, rows: Iterator[pa.RecordBatch]) -> Parcels:
     turns = count(TaskContext.get().partitionId())
-    for batch in batches:
+    for batch in rows:
         pieces = math.ceil(len(batch) / block_rows)
         for piece, turn in zip(range(pieces), turns):
-            rows = batch[piece * len(batch) // pieces : (piece + 1) * len(batch) // pieces]
-            columns = (rows[name].to_numpy() for name in ("label", "fold", "key"))
-            block = Block(bins.encode(rows["vector"]), *columns)
+            some = batch[piece * len(batch) // pieces : (piece + 1) * len(batch) // pieces]
+            block = Block.of(bins.encode(some["vector"]), some["label"], some["fold"], some["key"])
             for team in range(layout.teams):
-                margins = np.zeros((len(layout.members(team)), len(rows)), np.int32)
-                yield _block_row(turn % layout.stripes, team, block, margins)
+                models = layout.members(team)
+                tile = Tile(models, block, np.zeros((len(models), 1), np.int32))
+                yield turn % layout.stripes * layout.teams + team, tile
 
 
-def _add_trees(sealed: Mapping[int, bytes], layout: Layout, batches: Batches) -> Batches:
-    for stripe, team, block, margins in _stored_blocks(batches):
-        updated = [
-            block.add_trees(own, pickle.loads(sealed[model])) if model in sealed else own
-            for model, own in zip(layout.members(team), margins)
-        ]
-        yield _block_row(stripe, team, block, np.array(updated))
+def _add_trees(new_trees: _Sealed, tiles: Parcels) -> Parcels:
+    for key, tile in tiles:
+        margins = tile.block.add_trees(tile.margins, [new_trees[m] or () for m in tile.models])
+        yield key, tile._replace(margins=margins)
 
 
-def _measure(sealed: Mapping[int, bytes], layout: Layout, width: int, batches: Batches) -> Batches:
-    requests: dict[int, Request] = {}
+def _measure(requests: _Sealed, widths: tuple[int, ...], tiles: Parcels) -> Parcels:
     totals: dict[int, Measurement] = {}
-    for stripe, team, block, margins in _stored_blocks(batches):
-        for model, own in zip(layout.members(team), margins):
-            if model in sealed:
-                if model not in requests:
-                    requests[model] = pickle.loads(sealed[model])
-                part = block.measure(requests[model], own, width)
-                totals[model] = add_up(totals.get(model), part)
-    for model, total in totals.items():
-        yield _message(stripe, model, total)
-
-
-def _merge(batches: Batches) -> Batches:
-    totals: dict[tuple[int, int], Measurement] = {}
-    for stripe, model, part in _received(batches):
-        totals[stripe, model] = add_up(totals.get((stripe, model)), part)
-    for (stripe, model), total in totals.items():
-        yield _message(stripe, model, total)
-
-
-def _findings(
-    requests: Mapping[int, Request | bytes], batches: Iterable[pa.RecordBatch]
-) -> Iterator[tuple[int, Findings]]:
+    for blocks, (_, tile) in enumerate(tiles, 1):
+        asked = {m: own for m, own in zip(tile.models, tile.margins) if requests[m] is not None}
+        parts = tile.block.measure([requests[m] for m in asked], asked.values(), widths)
+        for model, part in zip(asked, parts):
+            totals[model] = add_up(totals.get(model), part)
+        if blocks % BLOCKS_PER_SUM == 0:
+            yield from totals.items()
+            totals = {}
+    yield from totals.items()
+
+
+def _merge(parts: Parcels) -> Parcels:
     totals: dict[int, Measurement] = {}
-    for _, model, part in _received(batches):
-        totals[model] = add_up(totals.get(model), part)
-    for model, total in totals.items():
-        request = requests[model]
-        yield model, conclude(pickle.loads(request) if isinstance(request, bytes) else request, total)
+    for model, part in parts:
+        totals[model] = add_up(totals[model], part) if model in totals else widened(part)
+    yield from totals.items()
 
 
-def _conclude(sealed: Mapping[int, bytes], batches: Batches) -> Batches:
-    for model, findings in _findings(sealed, batches):
-        yield _message(0, model, findings)
+def _conclude(requests: Mapping[int, Request], widths: tuple[int, ...], parts: Parcels) -> Parcels:
+    for model, total in _merge(parts):
+        yield model, conclude(requests[model], total, widths)

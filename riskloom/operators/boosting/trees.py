@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterable, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +14,9 @@ from riskloom.operators.boosting.params import TreeParams
 # Leaf values are whole multiples of 1 / MARGIN_UNITS in log-odds. Scores therefore add up exactly,
 # and take few enough distinct values to be tallied for an exact AUC after every tree.
 MARGIN_UNITS = 8192
+# Gradients and hessians are summed as whole numbers too: this many stand for 1.
+GRADIENT_UNITS = 2**14 - 1
+HESSIAN_UNITS = 4 * (2**13 - 1)
 # No leaf may have less hessian than this, nor step further than this before the learning rate.
 MIN_HESSIAN = 1e-3
 MAX_STEP = 10.0
@@ -35,31 +40,43 @@ class Proposal(NamedTuple):
 
 
 class Router:
-    """Finds the leaves of a batch of binned rows. Trees repeat rules, so each is tested once."""
+    """Finds the leaves of a batch of binned rows.
+
+    Trees repeat rules, and similar models repeat whole trees, so recent answers are remembered.
+    """
+
+    REMEMBERED = 2048
 
     def __init__(self, codes: np.ndarray) -> None:
         self.codes = codes
-        self._goes_right: dict[Rule, np.ndarray] = {}
+        self._known: dict[Rule | Splits, np.ndarray] = {}
+
+    def margins(self, trees: Iterable[Tree]) -> np.ndarray:
+        """Each row's sum of leaf values."""
+        total = np.zeros(self.codes.shape[1], np.int32)
+        for splits, values in trees:
+            total += np.array(values, np.int32).take(self.leaves(splits))
+        return total
 
     def leaves(self, splits: Splits) -> np.ndarray:
-        holds = np.empty((len(splits) + 1, self.codes.shape[1]), bool)
+        if (known := self._known.get(splits)) is not None:
+            return known
+        if len(self._known) > self.REMEMBERED:
+            self._known.clear()
+        holds = np.ones((len(splits) + 1, self.codes.shape[1]), bool)
         members = list(holds)
-        members[0][:] = True
         for moved, (leaf, rule) in zip(members[1:], splits):
-            right = self._goes_right.get(rule)
-            if right is None:
-                right = self._goes_right[rule] = self._test(rule)
-            np.logical_and(members[leaf], right, moved)
+            np.logical_and(members[leaf], self._goes_right(rule), moved)
             members[leaf] ^= moved
-        return (holds.view(np.uint8) * np.arange(len(holds), dtype=np.uint8)[:, None]).max(axis=0)
+        numbers = np.arange(len(holds), dtype=np.uint8)[:, None]
+        return self._known.setdefault(splits, (holds.view(np.uint8) * numbers).max(axis=0))
 
-    def margins(self, tree: Tree) -> np.ndarray:
-        return np.array(tree.values, np.int32).take(self.leaves(tree.splits))
-
-    def _test(self, rule: Rule) -> np.ndarray:
+    def _goes_right(self, rule: Rule) -> np.ndarray:
+        if (known := self._known.get(rule)) is not None:
+            return known
         feature, threshold, missing_right = rule
         codes = self.codes[feature]
-        return (codes > threshold) | (codes == 0) if missing_right else codes > threshold
+        return self._known.setdefault(rule, (codes > threshold) | ((codes == 0) & missing_right))
 
 
 class Draft:
@@ -103,50 +120,65 @@ class Draft:
         )
 
 
-def _worth(gradient: np.ndarray, hessian: np.ndarray, params: TreeParams) -> np.ndarray:
-    """Twice the loss that the best value for a leaf with these sums would save."""
-    if params.reg_alpha:
-        gradient = np.maximum(np.abs(gradient) - params.reg_alpha, 0)
-    return gradient * gradient / (hessian + (params.reg_lambda + 1e-15))
-
-
 def sampled_features(tree_number: int, features: int, params: TreeParams) -> np.ndarray:
     """A mask of the features that one tree may split on."""
-    if params.colsample_bytree == 1:
-        return np.ones(features, bool)
     drawn = max(1, round(features * params.colsample_bytree))
-    return np.random.default_rng([params.seed, tree_number]).permutation(features) < drawn
+    return _feature_order(params.seed, tree_number, features) < drawn
+
+
+@lru_cache(256)
+def _feature_order(seed: int, tree_number: int, features: int) -> np.ndarray:
+    return np.random.default_rng([seed, tree_number]).permutation(features)
+
+
+def _worth(sums: np.ndarray, params: TreeParams) -> np.ndarray:
+    """The loss that the best value for a leaf with these sums would save, up to a fixed factor."""
+    gradient, hessian = sums
+    if params.reg_alpha:
+        penalty = params.reg_alpha * GRADIENT_UNITS
+        gradient = gradient - gradient.clip(-penalty, penalty)
+    return gradient * gradient / (hessian + (params.reg_lambda * HESSIAN_UNITS + 1e-12))
 
 
 def propose_splits(
-    histograms: np.ndarray, rows: np.ndarray, allowed: np.ndarray, params: TreeParams
+    histograms: np.ndarray,
+    widths: Sequence[int],
+    rows: np.ndarray,
+    allowed: np.ndarray,
+    params: TreeParams,
 ) -> list[Proposal | None]:
     """The best split of each node.
 
-    :param histograms: gradient and hessian sums, shaped (2, nodes, features, bins)
+    :param histograms: gradient and hessian sums, shaped (2, nodes, bins of all features)
+    :param widths: how many of those bins each feature has
     :param rows: each node's row count
     :param allowed: which features each node may use, shaped (nodes, features)
     """
-    running = histograms.cumsum(axis=-1)[:, :, None]
-    total, missing = running[..., :1, -1:], running[..., :1]
-    left = np.concatenate([running, running - missing], axis=2) if missing.any() else running
+    features = np.repeat(np.arange(len(widths)), widths)
+    first_bins = (np.cumsum(widths) - widths)[features]
+    # Each feature's bins add up to the node's total, so one running sum serves them all.
+    running = histograms.cumsum(axis=-1)
+    total = running[..., widths[0] - 1, None]
+    left = (running - total * features).astype(float)[:, :, None]
+    if (missing := histograms.take(first_bins, axis=-1)[:, :, None]).any():
+        left = np.concatenate([left, left - missing], axis=2)
+    total = total.astype(float)[..., None]
     right = total - left
-    share = params.min_child_samples / np.maximum(rows, 1)[:, None, None, None]
-    least = np.maximum(total[1] * share * (1 - 1e-9), MIN_HESSIAN)
-    possible = (np.minimum(left[1], right[1]) >= least) & allowed[:, None, :, None]
-    worth = ((_worth(*left, params) + _worth(*right, params)) * possible).reshape(len(rows), -1)
+
+    share = params.min_child_samples / np.maximum(rows, 1)[:, None, None]
+    least = np.maximum(total[1] * share * (1 - 1e-9), MIN_HESSIAN * HESSIAN_UNITS)
+    possible = (np.minimum(left[1], right[1]) >= least) & allowed.take(features, axis=1)[:, None]
+    worth = ((_worth(left, params) + _worth(right, params)) * possible).reshape(len(rows), -1)
     best = worth.argmax(axis=1)
-    gains = worth[np.arange(len(rows)), best] - _worth(*total, params).ravel() * (1 + 1e-12)
-    sides, features, bins = (part.tolist() for part in np.unravel_index(best, possible.shape[1:]))
-    return [
-        Proposal(gain, (feature, threshold, side == 1)) if gain > 0 else None
-        for gain, side, feature, threshold in zip(gains.tolist(), sides, features, bins)
-    ]
+    gains = worth[np.arange(len(rows)), best] - _worth(total, params).ravel() * (1 + 1e-12)
+    sides, bins = np.divmod(best, len(features))
+    rules = zip(features[bins].tolist(), (bins - first_bins[bins]).tolist(), (sides == 1).tolist())
+    return [Proposal(gain, rule) if gain > 0 else None for gain, rule in zip(gains.tolist(), rules)]
 
 
 def leaf_values(sums: np.ndarray, params: TreeParams) -> tuple[int, ...]:
     """Each leaf's penalised Newton step, from gradient and hessian sums shaped (2, leaves)."""
-    gradient, hessian = sums
+    gradient, hessian = sums[0] / GRADIENT_UNITS, sums[1] / HESSIAN_UNITS
     shrunk = np.sign(gradient) * np.maximum(np.abs(gradient) - params.reg_alpha, 0)
     steps = -shrunk / np.maximum(hessian + params.reg_lambda, MIN_HESSIAN)
     scaled = steps.clip(-MAX_STEP, MAX_STEP) * params.learning_rate * MARGIN_UNITS

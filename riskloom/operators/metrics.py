@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.numeric import is_finite
 from riskloom.operators.joins import join_groups, join_lookup
 from riskloom.operators.ordering import (
     SLICE,
@@ -19,6 +20,7 @@ from riskloom.operators.ordering import (
     running_totals,
     top_k,
 )
+from riskloom.operators.reshape import COLUMN_NO, melt, row_per_column
 from riskloom.sources.folders import pin
 
 # A probability above this predicts class 1.
@@ -107,6 +109,13 @@ def approximate_roc_auc(
     )
 
 
+def screen_features(labelled: DataFrame, columns: Sequence[str], label: str = "label") -> DataFrame:
+    """The class sizes and approximate AUC of each ``feature``, over its finite values."""
+    values = melt(labelled, columns, [label]).filter(is_finite("value"))
+    areas = approximate_roc_auc(values, "value", label, [COLUMN_NO])
+    return row_per_column(areas, columns, "feature", ["n_positive", "n_negative"])
+
+
 def roc_curve(
     scored: DataFrame, score: str = "pred", label: str = "label", by: Sequence[str] = ()
 ) -> DataFrame:

@@ -59,3 +59,9 @@ def holdout(
     share = Fraction(test_share).limit_denominator(100_000)
     rule = f"IF((_r - 1) * {share.denominator} < _n * {share.numerator}, 'test', 'train')"
     return _deal(frame, [random_key(seed, id_col), id_col], None, "side", rule)
+
+
+def train_and_valid(frame: DataFrame, id_col: str = "id") -> tuple[DataFrame, DataFrame]:
+    """The two sides of the default hold-out split, as two tables."""
+    rows = holdout(frame, id_col=id_col)
+    return rows.filter("side = 'train'").drop("side"), rows.filter("side = 'test'").drop("side")

@@ -20,8 +20,7 @@ from riskloom.operators.reshape import (
     name_columns,
     row_per_column,
 )
-from riskloom.plans.features import read_labelled
-from riskloom.plans.scores import read_labelled_rows
+from riskloom.plans.inputs import read_labelled, read_labelled_rows, read_members
 from riskloom.plans.settings import NOT_FEATURES, OBSERVATION_DATE, TRAINING_DATE
 from riskloom.sources.tables import read_table
 
@@ -39,7 +38,7 @@ def loan_feature_catalog(
     spark: SparkSession, data_dir: str, as_of: date = OBSERVATION_DATE
 ) -> DataFrame:
     """List the 218 repayment features with their coverage, range and mean over the cohort."""
-    cohort = Population.of_members(read_table(spark, data_dir, "cohort"), as_of)
+    cohort = read_members(spark, data_dir, as_of)
     return columns.value_ranges(*_event_features(spark, data_dir, "loan_events", cohort))
 
 
@@ -69,7 +68,7 @@ def txn_feature_correlations(
     spark: SparkSession, data_dir: str, as_of: date = OBSERVATION_DATE
 ) -> DataFrame:
     """Correlate every pair of transaction features, to show which windows repeat each other."""
-    cohort = Population.of_members(read_table(spark, data_dir, "cohort"), as_of)
+    cohort = read_members(spark, data_dir, as_of)
     pairs = columns.pair_correlations(*_event_features(spark, data_dir, "txn_events", cohort))
     return pairs.select("feature_x", "feature_y", "correlation")
 
@@ -88,14 +87,7 @@ def model_input_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen all application features in one scan, by their AUC to within 0.001."""
     rows = read_labelled_rows(spark, data_dir)
-    return screen_features(rows, feature_columns(rows, NOT_FEATURES))
-
-
-def screen_features(labelled: DataFrame, names: list[str]) -> DataFrame:
-    """The class sizes and approximate AUC of each named column."""
-    values = melt(labelled, names, ["label"]).filter(is_finite("value"))
-    areas = metrics.approximate_roc_auc(values, "value", "label", [COLUMN_NO])
-    return row_per_column(areas, names, "feature", ["n_positive", "n_negative"])
+    return metrics.screen_features(rows, feature_columns(rows, NOT_FEATURES))
 
 
 def feature_densities_approx(spark: SparkSession, data_dir: str) -> DataFrame:

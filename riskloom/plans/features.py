@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.dates import date_literal
 from riskloom.operators.features import audit, builder, layouts
 from riskloom.operators.features.incremental import RollingFeatures, merge_late_events
-from riskloom.operators.features.population import Population, labelled_snapshots
+from riskloom.operators.features.population import Dates, Population, labelled_snapshots
 from riskloom.operators.features.spec import AS_OF, LOANS, RECENCY, TRANSACTIONS, FeatureSpec
 from riskloom.operators.features.staging import (
     StagedBuild,
@@ -20,6 +20,7 @@ from riskloom.operators.features.staging import (
     build_transaction_features,
 )
 from riskloom.operators.joins import join_lookup
+from riskloom.plans.inputs import read_cohort, read_members, with_all_features
 from riskloom.plans.settings import OBSERVATION_DATE
 from riskloom.sources.datasets import KeyedTable, replace_partitions, store
 from riskloom.sources.folders import join, work_folder
@@ -31,30 +32,6 @@ log = logging.getLogger(__name__)
 POSTING_CUTOFF = datetime(2024, 6, 30, 6)
 
 
-def read_cohort(spark: SparkSession, data_dir: str, as_of: date) -> Population:
-    """The cohort, checked to be one snapshot of ``as_of``."""
-    return Population.of_cohort(read_table(spark, data_dir, "cohort"), as_of)
-
-
-def read_labels(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    """The ``label`` of each customer whose outcome after ``as_of`` is known."""
-    outcomes = read_table(spark, data_dir, "outcomes")
-    return labelled_snapshots(outcomes.filter(F.col(AS_OF) == date_literal(as_of)))
-
-
-def read_labelled(spark: SparkSession, data_dir: str, as_of: date) -> Population:
-    """Those customers as a population that passes their ``label`` on."""
-    return Population.of_snapshots(read_labels(spark, data_dir, as_of))
-
-
-def with_all_features(spark: SparkSession, data_dir: str, population: Population) -> DataFrame:
-    """A population of one date, with its 218 repayment and 38 transaction features."""
-    loans = builder.build_features(read_table(spark, data_dir, "loan_events"), population, LOANS)
-    members = replace(population, spine=population.spine.select("cust_id"))
-    txns = builder.build_features(read_table(spark, data_dir, "txn_events"), members, TRANSACTIONS)
-    return loans.join(txns.hint("merge"), "cust_id")
-
-
 def deliver_by_window(wide: DataFrame, spec: FeatureSpec, workdir: str) -> DataFrame:
     """Store the wide table as ``<prefix>_features`` and return it with one row per window."""
     return layouts.row_per_window(store(wide, join(workdir, f"{spec.prefix}_features")), spec)
@@ -163,7 +140,7 @@ def txn_type_features(
     spark: SparkSession, data_dir: str, as_of: date = OBSERVATION_DATE
 ) -> DataFrame:
     """Build the transaction features for each kind of transaction that a cohort customer makes."""
-    cohort = Population.of_members(read_table(spark, data_dir, "cohort"), as_of)
+    cohort = read_members(spark, data_dir, as_of)
     events = cohort.narrow(read_table(spark, data_dir, "txn_events"))
     spec = replace(TRANSACTIONS, segments=("txn_type",))
     return cohort.trim(builder.build_active_features(events, as_of, spec))
@@ -234,7 +211,7 @@ def txn_features_late_upsert(
     Only the customers that those rows touch are rebuilt and written; they are ``refreshed``.
     """
     events = read_table(spark, data_dir, "txn_events")
-    cohort = Population.of_members(read_table(spark, data_dir, "cohort"), cutoff.date())
+    cohort = read_members(spark, data_dir, cutoff.date())
     path = join(workdir or work_folder(spark, "late-upsert"), "txn_features")
     table = KeyedTable(spark, path, ["cust_id"])
     on_time = F.expr(f"posted_tm <= TIMESTAMP_NTZ '{cutoff}'")
@@ -254,7 +231,7 @@ def txn_features_roll_forward(
 ) -> DataFrame:
     """Advance the transaction features day by day up to ``as_of``, reading each event once."""
     events = read_table(spark, data_dir, "txn_events")
-    cohort = Population.of_members(read_table(spark, data_dir, "cohort"), as_of)
+    cohort = read_members(spark, data_dir, as_of)
     rolling = RollingFeatures(cohort, TRANSACTIONS, workdir or work_folder(spark, "roll-forward"))
     for days_back in reversed(range(days)):
         rolling.advance(events, as_of - timedelta(days_back))
@@ -263,7 +240,7 @@ def txn_features_roll_forward(
 
 def loan_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the principal, interest and penalty left unpaid on each of the cohort's entries."""
-    cohort = Population.of_members(read_table(spark, data_dir, "cohort"), OBSERVATION_DATE)
+    cohort = read_members(spark, data_dir)
     events = cohort.restrict(read_table(spark, data_dir, "loan_events"))
     spec = LOANS.resolve(events.columns)
     shortfalls = [difference.name for difference in spec.differences]
@@ -279,7 +256,8 @@ def latest_customer_state(
     def latest(table: str, spec: FeatureSpec, time_name: str) -> DataFrame:
         events = read_table(spark, data_dir, table)
         spec = spec.resolve(events.columns)
-        return builder.history_statistics(builder.observe_all(events, as_of, spec), spec).select(
+        observed = builder.observe_all(events, as_of, spec)
+        return builder.history_statistics(observed, spec, Dates.only(as_of)).select(
             "cust_id",
             F.col("last_time").alias(time_name),
             *(f"last_{name}" for name in spec.latest),

@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import is_finite_vector, is_labelled
-from riskloom.operators import metrics, splits
+from riskloom.functions.numeric import is_labelled
+from riskloom.operators import metrics
 from riskloom.operators.boosting import validation
 from riskloom.operators.boosting.dataset import Features, TrainingSet
 from riskloom.operators.boosting.model import load_models, predict, save_models
@@ -27,7 +27,8 @@ from riskloom.operators.boosting.validation import (
 )
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.search import TrialLog, trial_table
-from riskloom.plans.scores import read_labelled_rows
+from riskloom.operators.splits import train_and_valid
+from riskloom.plans.inputs import read_labelled_rows, read_measurements
 from riskloom.plans.settings import FOLDS, MEASUREMENT_SIZE, NOT_FEATURES, TOP_K
 from riskloom.session import run_together
 from riskloom.sources.datasets import store
@@ -50,18 +51,6 @@ OUTCOME_COLUMNS = "n_valid BIGINT, n_correct BIGINT, accuracy DOUBLE, is_best BO
 MEASUREMENT_FEATURES = Features.of_vector("features", MEASUREMENT_SIZE)
 
 
-def read_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The specimens whose readings are complete."""
-    usable = is_finite_vector("features", MEASUREMENT_SIZE)
-    return read_table(spark, data_dir, "measurements").filter(usable)
-
-
-def train_and_valid(labelled: DataFrame, id_col: str = "id") -> tuple[DataFrame, DataFrame]:
-    """A random four fifths of the rows, and the other fifth."""
-    rows = splits.holdout(labelled, id_col=id_col)
-    return rows.filter("side = 'train'").drop("side"), rows.filter("side = 'test'").drop("side")
-
-
 def fit_application_folds(
     spark: SparkSession, data_dir: str, params: TreeParams, stratified: bool = False, **options
 ) -> FoldModels:

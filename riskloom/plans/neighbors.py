@@ -19,7 +19,8 @@ from riskloom.operators.neighbors.classify import (
 )
 from riskloom.operators.search import TrialLog, trial_table
 from riskloom.operators.splits import ordered_folds
-from riskloom.plans.models import FOLD_PARAMS, read_measurements
+from riskloom.plans.inputs import read_measurements
+from riskloom.plans.models import FOLD_PARAMS
 from riskloom.plans.settings import EMBEDDING_SIZE, MEASUREMENT_SIZE
 from riskloom.session import run_together
 from riskloom.sources.folders import join, work_folder

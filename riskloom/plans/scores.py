@@ -5,22 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import is_finite, is_labelled
+from riskloom.functions.numeric import is_finite
 from riskloom.operators import bootstrap, metrics, splits
 from riskloom.operators.joins import join_groups
 from riskloom.operators.ordering import best_first, rank_by_score, top_k
 from riskloom.operators.reshape import COLUMN_NO, melt, name_columns, row_per_column
+from riskloom.plans.inputs import read_labelled_rows
 from riskloom.plans.settings import AGENCY_SCORES, FOLDS, TOP_K
 from riskloom.sources.tables import read_table, small_table
 
 CUTOFFS = (300, 3_000, 30_000, 300_000)
 
 
-def read_labelled_rows(spark: SparkSession, data_dir: str, table: str = "model_train") -> DataFrame:
-    """The applications whose outcome is known."""
-    return read_table(spark, data_dir, table).filter(is_labelled())
-
-
 def _agency_scores(applications: DataFrame) -> DataFrame:
     """One row per application and agency that gave it a usable score, as ``value``."""
     return melt(applications, AGENCY_SCORES, keep=["id", "label"]).filter(is_finite("value"))

@@ -19,12 +19,12 @@ from riskloom.operators.features import builder
 from riskloom.operators.features.population import Population
 from riskloom.operators.features.spec import AS_OF, LOANS, TRANSACTIONS, WINDOW, FeatureSpec
 from riskloom.plans.features import deliver_by_window
+from riskloom.plans.inputs import read_members
 from riskloom.plans.settings import OBSERVATION_DATE
 from riskloom.session import ship_package
 from riskloom.sources.datasets import KeyedTable
 from riskloom.sources.folders import join, work_folder
 from riskloom.sources.replay import replay
-from riskloom.sources.tables import read_table
 
 # Stands for all history in ``window_days``.
 ALL_HISTORY = -1
@@ -99,7 +99,7 @@ def maintain_weekly_lookback(
 def _replay_features(
     spark: SparkSession, data_dir: str, source: str, spec: FeatureSpec, workdir: str, as_of: date
 ) -> DataFrame:
-    cohort = Population.of_members(read_table(spark, data_dir, "cohort"), as_of)
+    cohort = read_members(spark, data_dir, as_of)
     table = feature_store(spark, join(workdir, "running_features"), spec)
     replay(spark, data_dir, source, workdir, lambda rows: maintain_features(rows, cohort, spec, table))
     return current_features(table, cohort, spec)
@@ -130,7 +130,7 @@ def stream_txn_weekly_lookback(
 ) -> DataFrame:
     """Keep each cohort customer's 30-day transaction statistics for every Sunday current."""
     workdir = workdir or work_folder(spark, "stream-weekly")
-    cohort = Population.of_members(read_table(spark, data_dir, "cohort"), OBSERVATION_DATE)
+    cohort = read_members(spark, data_dir)
     table = KeyedTable(spark, join(workdir, "weekly_lookback"), ["cust_id", AS_OF])
 
     def writer(events: DataFrame) -> DataStreamWriter:

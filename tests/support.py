@@ -7,6 +7,7 @@ import os
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -66,5 +67,18 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     assert_same_table(actual, run_sql(sql, folder))
 
 
+def files_under(folder: str | Path) -> dict[str, int]:
+    """Every file below a folder, with the time it was last written."""
+    return {str(p): p.stat().st_mtime_ns for p in Path(folder).rglob("*") if p.is_file()}
+
+
+def brute_force_auc(scores, labels) -> float:
+    """The AUC by looking at every (positive, negative) pair; other labels are ignored."""
+    scores, labels = np.asarray(scores, float), np.asarray(labels, float)
+    usable = np.isfinite(scores)
+    gaps = scores[usable & (labels == 1), None] - scores[usable & (labels == 0)]
+    return float((np.sign(gaps).mean() + 1) / 2)
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
