@@ -23,7 +23,10 @@ def is_finite(*columns: str) -> Column:
 def is_finite_vector(column: str, size: int) -> Column:
     """True where an array holds exactly ``size`` numbers, none null, NaN or infinite."""
     name = quoted(column)
-    return F.expr(f"size({name}) = {size} AND forall({name}, x -> abs(x) < double('Infinity'))")
+    # Unlike ``forall``, these compile. The last test is null if any element is.
+    return F.expr(f"""
+        size({name}) = {size} AND array_min({name}) > double('-Infinity')
+        AND array_max({name}) < double('Infinity') AND NOT array_contains({name}, double('NaN'))""")
 
 
 def is_labelled(label: str = "label") -> Column:

@@ -54,7 +54,8 @@ def nearest_neighbors(
         raise ValueError("k must be at least 1, and the slack must not be negative")
     ship_package(known.sparkSession)
     # Among copies of a vector the lowest ids come first, so a fold's further copies are never used.
-    copy_no = F.row_number().over(Window.partitionBy("vector", "fold").orderBy("id"))
+    copies = Window.partitionBy(F.xxhash64("vector"), "fold", "vector")
+    copy_no = F.row_number().over(copies.orderBy("id"))
     useful = known.withColumn("copy_no", copy_no).filter(F.col("copy_no") <= k)
     # The aliases let Spark tell the two sides apart when both are the same table.
     useful = useful.select(*[F.col(name).alias(name) for name in known.columns])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import is_finite
@@ -12,21 +12,33 @@ from riskloom.functions.randomness import random_uniform
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.ordering import row_numbers, top_k
 
+# Up to this many copies of one row are each given a waiting time.
+LEGION = 50_000
+
 
 def sample_rows(frame: DataFrame, size: int, by: Sequence[str] = (), seed: int = 0) -> DataFrame:
     """Draw up to ``size`` rows from each group, uniformly and without replacement.
 
     Adds ``pick_no`` and the group's size, ``n_rows``. Every row gets a random waiting time, and the
-    earliest are drawn. Copies of a row cannot be told apart by a hash, so they are counted and
-    their times generated in rising order; at most ``size`` of them can matter.
+    earliest are drawn. A hash cannot tell copies of a row apart, so they are counted and numbered.
     """
     columns = frame.columns
-    gap = -F.log(random_uniform(seed, "_copy", *columns)) / F.expr("_copies - _copy + 1")
+    key, copies, copy = F.col("_key"), F.col("_copies"), F.col("_copy")
+
+    def wait(number: Column) -> Column:
+        return -F.log(random_uniform(seed, key, number))
+
+    # Of very many copies only the first ``size`` can be drawn. Their times are made in rising
+    # order: the next of n copies arrives n times as soon as a single one would.
+    is_legion = copies > max(size, LEGION)
+    in_order = F.aggregate(
+        F.sequence(F.lit(1), copy), F.lit(0.0), lambda time, n: time + wait(n) / (copies - n + 1)
+    )
     timed = (
         frame.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_copy", F.expr(f"explode(sequence(1L, least(_copies, {size})))"))
-        .withColumn("_wait", F.sum(gap).over(Window.partitionBy(*columns).orderBy("_copy")))
+        .agg(F.count("*").alias("_copies"), F.xxhash64(*columns).alias("_key"))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.when(is_legion, size).otherwise(copies))))
+        .withColumn("_wait", F.when(is_legion, in_order).otherwise(wait(copy)))
     )
     picks = top_k(timed, ["_wait", *columns], size, by, name="pick_no")
     others = [name for name in columns if name not in by]

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import is_finite
 from riskloom.operators import metrics
 from riskloom.operators.features.builder import build_features
 from riskloom.operators.features.population import Population

@@ -6,10 +6,9 @@ a batch depends on its own size and not on the history before it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,26 +20,15 @@ from riskloom.operators.features.spec import AS_OF, LOANS, TRANSACTIONS, WINDOW,
 from riskloom.plans.features import deliver_by_window
 from riskloom.plans.inputs import read_members
 from riskloom.plans.settings import OBSERVATION_DATE
-from riskloom.session import ship_package
 from riskloom.sources.datasets import KeyedTable
 from riskloom.sources.folders import join, work_folder
-from riskloom.sources.replay import replay
+from riskloom.sources.replay import Replay
+from riskloom.streaming.deduplicate import first_sightings
 
 # Stands for all history in ``window_days``.
 ALL_HISTORY = -1
 
 
-def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.column_names, False).aggregate([]).to_batches()
-
-
-def _first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once. Tasks thin out repeats first, as streaming deduplication does not."""
-    ship_package(stream.sparkSession)
-    return stream.mapInArrow(_distinct_in_batch, stream.schema.toNullable()).dropDuplicates()
-
-
 def feature_store(spark: SparkSession, path: str, spec: FeatureSpec) -> KeyedTable:
     """The table that ``maintain_features`` updates: one row per entity and period."""
     return KeyedTable(spark, path, [*spec.keys, WINDOW])
@@ -59,7 +47,8 @@ def maintain_features(
     windowed = builder.in_each_window(observed, spec)
     rows = windowed.unionByName(observed.withColumn(WINDOW, F.lit(ALL_HISTORY)))
     for column, marker in zip(spec.distinct, spec.distinct_counts):
-        new = _first_sightings(windowed.select(*group, column).dropna(subset=column))
+        values = windowed.select(*group, column).dropna(subset=column)
+        new = first_sightings(values, values.columns)
         markers = new.select(*group, F.lit(True).alias(marker))
         rows = rows.unionByName(markers, allowMissingColumns=True)
     aggregates = [*builder.window_aggregates(spec, units), builder.latest_event(spec)]
@@ -101,7 +90,8 @@ def _replay_features(
 ) -> DataFrame:
     cohort = read_members(spark, data_dir, as_of)
     table = feature_store(spark, join(workdir, "running_features"), spec)
-    replay(spark, data_dir, source, workdir, lambda rows: maintain_features(rows, cohort, spec, table))
+    writer = partial(maintain_features, population=cohort, spec=spec, table=table)
+    Replay(spark, data_dir, source, workdir).run(writer)
     return current_features(table, cohort, spec)
 
 
@@ -137,7 +127,7 @@ def stream_txn_weekly_lookback(
         amounts = cohort.narrow(events.filter("txt_amt IS NOT NULL"))
         return maintain_weekly_lookback(amounts, TRANSACTIONS, days, table)
 
-    replay(spark, data_dir, "txn_events", workdir, writer)
+    Replay(spark, data_dir, "txn_events", workdir).run(writer)
     doubles = set(TRANSACTIONS.window_statistics) - set(TRANSACTIONS.count_statistics)
     stored = cohort.trim(table.read())
     return stored.withColumns({name: F.expr(f"nvl(double({name}), 0)") for name in doubles})

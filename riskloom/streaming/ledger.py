@@ -7,62 +7,35 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from riskloom.session import run_together
+from riskloom.session import run_together, shuffle_partitions
 from riskloom.sources import folders
 from riskloom.sources.datasets import KeyedTable, newest_rows
-from riskloom.sources.replay import replay
-from riskloom.sources.tables import STREAM_SCHEMAS, small_table
+from riskloom.sources.replay import Replay
+from riskloom.streaming.deduplicate import first_sightings
 
-LANDED = "landed"
-STATUS = f"""
-    CASE WHEN cust_id IS NULL THEN 'no_customer' WHEN event_tm IS NULL THEN 'no_time'
-    ELSE '{LANDED}' END"""
+IS_COMPLETE = "cust_id IS NOT NULL AND event_tm IS NOT NULL"
+# A file holds the rows of one date within a run of 2^20 ids: few files, and none of them huge.
+ID_RUN_BITS = 20
 
 
-class Landing:
-    """An event table partitioned by ``event_dt``, and a quarantine for rows that cannot go there.
+def _append_once(events: DataFrame, id_col: str, path: str, *partition_by: str) -> DataStreamWriter:
+    """Spark's file sink logs what each batch wrote, so readers never see a batch twice."""
+    dated = first_sightings(events, [id_col]).withColumn("event_dt", F.expr("date(event_tm)"))
+    tasks = shuffle_partitions(events.sparkSession)
+    grouped = dated.repartition(tasks, *partition_by, F.shiftright(id_col, ID_RUN_BITS))
+    return grouped.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+
+
+def land(events: DataFrame, id_col: str, path: str) -> DataStreamWriter:
+    """Append each event with a customer and a time, once, to a table partitioned by its date."""
+    return _append_once(events.filter(IS_COMPLETE), id_col, path, "event_dt")
 
-    The stored rows themselves record which ids have been seen. Copies share their date, so a batch
-    is compared only with the ids on its own dates, and no state grows with the stream. The same
-    check makes a repeated batch add just the rows that its first try did not store.
-    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, id_col: str) -> None:
-        self.spark = spark
-        self.id_col = id_col
-        self.events_path = folders.join(folder, "events")
-        self.quarantine_path = folders.join(folder, "quarantine")
-        self._schema = StructType.fromDDL(f"{schema}, status STRING, event_dt DATE")
-
-    def land(self, events: DataFrame) -> DataStreamWriter:
-        marked = events.selectExpr("*", f"{STATUS} AS status", "date(event_tm) AS event_dt")
-        return marked.writeStream.foreachBatch(lambda batch, _: self._store(batch))
-
-    def stored(self) -> DataFrame:
-        """All stored rows, landed or set aside, with their ``status`` and ``event_dt``."""
-        landed = self._read(self.events_path).withColumn("status", F.lit(LANDED))
-        return landed.unionByName(self._read(self.quarantine_path))
-
-    def _read(self, path: str) -> DataFrame:
-        if not folders.exists(self.spark, path):
-            return small_table(self.spark, [], self._schema.toDDL())
-        return self.spark.read.schema(self._schema).parquet(path)
-
-    def _store(self, batch: DataFrame) -> None:
-        first, last = batch.agg(F.min("event_dt"), F.max("event_dt")).first()
-        day = F.col("event_dt")
-        seen = self.stored().filter(day.between(first, last) | day.isNull()).select(self.id_col)
-        new = folders.pin(batch.dropDuplicates([self.id_col]).join(seen, self.id_col, "left_anti"))
-        # Rebalancing gives a date one file, but still splits a very busy date over several tasks.
-        landed = new.filter(F.col("status") == LANDED).drop("status").hint("rebalance", "event_dt")
-        set_aside = new.filter(F.col("status") != LANDED).hint("rebalance")
-        writes = [
-            partial(landed.write.parquet, self.events_path, "append", partitionBy="event_dt"),
-            partial(set_aside.write.parquet, self.quarantine_path, "append"),
-        ]
-        run_together(self.spark, writes)
+def quarantine(events: DataFrame, id_col: str, path: str) -> DataStreamWriter:
+    """Append each of the other events, once, with the ``status`` that says what it lacks."""
+    status = F.expr("IF(cust_id IS NULL, 'no_customer', 'no_time') AS status")
+    return _append_once(events.filter(f"NOT ({IS_COMPLETE})").select("*", status), id_col, path)
 
 
 def maintain_latest(events: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -83,10 +56,18 @@ def stream_txn_landing(spark: SparkSession, data_dir: str, workdir: str | None =
     Returns what was stored, summed up by status and date.
     """
     workdir = workdir or folders.work_folder(spark, "stream-landing")
-    landing = Landing(spark, workdir, STREAM_SCHEMAS["txn_events"], "txn_id")
-    replay(spark, data_dir, "txn_events", workdir, landing.land)
+    source = Replay(spark, data_dir, "txn_events", workdir)
+
+    def stored(writer, name: str) -> DataFrame:
+        path = folders.join(workdir, name)
+        source.run(partial(writer, id_col="txn_id", path=path), name)
+        return spark.read.schema(f"{source.schema}, status STRING, event_dt DATE").parquet(path)
+
+    streams = [partial(stored, land, "events"), partial(stored, quarantine, "quarantine")]
+    landed, set_aside = run_together(spark, streams)
     return (
-        landing.stored()
+        landed.withColumn("status", F.lit("landed"))
+        .unionByName(set_aside)
         .groupBy("status", "event_dt")
         .agg(
             F.count("*").alias("n_rows"),
@@ -108,5 +89,5 @@ def stream_latest_balance(
         entries = events.select("cust_id", "event_id", "loan_id", "event_tm", "prncp_bal")
         return maintain_latest(entries.dropna(subset=["cust_id", "event_tm"]), table)
 
-    replay(spark, data_dir, "loan_events", workdir, writer)
+    Replay(spark, data_dir, "loan_events", workdir).run(writer)
     return table.read()

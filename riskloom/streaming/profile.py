@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskloom.functions.numeric import is_finite
 from riskloom.sources.datasets import KeyedTable
 from riskloom.sources.folders import join, work_folder
-from riskloom.sources.replay import replay
+from riskloom.sources.replay import Replay
 
 
 def binned_means(rows: DataFrame, x: str, y: str, width: float, by: Sequence[str]) -> DataFrame:
@@ -42,5 +42,5 @@ def stream_bill_profile(
         named = profile.withColumnsRenamed({"n_values": "n_tips", "mean": "mean_tip"})
         return named.writeStream.outputMode("update").foreachBatch(table.upsert)
 
-    replay(spark, data_dir, "bills", workdir, writer)
+    Replay(spark, data_dir, "bills", workdir).run(writer)
     return table.read()

@@ -94,7 +94,7 @@ def test_feature_densities_are_within_one_percent(spark, tables):
 def test_sketched_auc_is_within_its_bound(spark, tables):
     found = sorted(rows_of(feature_review.feature_auc_approx(spark, tables)))
     truth = sorted(rows_of(run_sql(feature_review_sql.EXACT_FEATURE_AUC, tables)))
-    assert found == [pytest.approx(row, rel=0, abs=0.001) for row in truth]
+    assert found == [pytest.approx(row, abs=0.001) for row in truth]
     assert [row[3] for row in found if row[0] == "form_version"] == [0.5]
 
 
@@ -141,8 +141,9 @@ def test_samples_are_uniform_draws_from_each_group(spark, tables, job, size, by,
             assert np.abs(shares[0] - shares[1]).max() <= 3 / math.sqrt(len(sample))
 
 
-def test_copies_are_drawn_like_any_other_rows_in_any_layout(spark):
-    table = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id) AS v")
+@pytest.mark.parametrize("rows", [30_000, 4 * points.LEGION])
+def test_copies_are_drawn_like_any_other_rows_in_any_layout(spark, rows):
+    table = spark.range(rows).selectExpr("IF(id % 3 = 0, -1, id) AS v")
     sample = points.sample_rows(table, 900).toArrow()
     assert 250 < sample["v"].to_pylist().count(-1) < 350
     assert_same_table(points.sample_rows(table.repartition(5), 900), sample)

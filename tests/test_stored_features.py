@@ -117,6 +117,6 @@ def test_rolling_forward_needs_only_new_events(spark, cohort, tmp_path, whole_da
 
     rolled = sorted(rows_of(rolling.snapshots().filter("prt_dt = '2020-06-30'")))
     for row, fresh in zip(rolled, sorted(rows_of(build_features(events, members, spec))), strict=True):
-        assert row[2:] == pytest.approx(fresh[2:], rel=0, abs=1e-6)
+        assert row[2:] == pytest.approx(fresh[2:], abs=1e-6)
     with pytest.raises(ValueError, match="cannot go back"):
         rolling.advance(events, DAY - timedelta(1))

@@ -30,7 +30,7 @@ each_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_job_matches_sql(spark, tmp_path, job):
     tables = data_dir("sf0.001")
     assert_matches_sql(job(spark, tables, str(tmp_path)), JOBS[job], tables)
-    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) >= 3
+    assert {"0", "1", "2"} <= {batch.name for batch in tmp_path.glob("checkpoints/*/commits/*")}
 
 
 @each_job
@@ -66,7 +66,7 @@ def test_streamed_predictions_equal_batch_scoring_with_the_stored_models(spark,
     scoring.stream_model_scoring(spark, awkward, str(tmp_path), params)
     models = load_models(spark, str(tmp_path / "models.json"))
     # Forget that the last batch was committed, and come back with other settings.
-    for commit in (tmp_path / "checkpoint" / "commits").glob("*2*"):
+    for commit in tmp_path.glob("checkpoints/*/commits/*2*"):
         commit.unlink()
     stored = files_under(tmp_path / "predictions")
     streamed = scoring.stream_model_scoring(spark, awkward, str(tmp_path), FOLD_PARAMS)
