@@ -1,9 +1,8 @@
 """The Spark job behind boosting: one pass over the rows that answers many models' requests.
 
-Binned rows are packed into blocks, the blocks dealt into stripes, and the models into teams. A
-partition holds one stripe for one team, with each row's current margin under each of the team's
-models. A pass sends out only trees and brings back only sums, whose size does not grow with the
-number of rows.
+Rows are hashed into stripes and models dealt into teams. A partition holds one stripe for one
+team: blocks of binned rows, with each row's current margin under each of the team's models. A pass
+sends out only trees and brings back only sums, whose size does not grow with the number of rows.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
-from itertools import count, islice
+from itertools import islice
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -38,11 +37,13 @@ from riskloom.operators.boosting.trees import Tree
 from riskloom.session import ship_package, task_slots
 from riskloom.sources.folders import RollingCheckpoint
 
-# Bounds on one partition: about 2^17 rows times 256 margins of 4 bytes, or 128 MiB.
-STRIPE_ROWS = BLOCKS_PER_SUM * BLOCK_ROWS
+# Bounds on one partition.
+PARTITION_BYTES = 128 * 2**20
 TEAM_MODELS = 256
 # A further task pays for starting it if it gets this many (row, feature, model) cells.
 CELLS_PER_TASK = 600_000
+# With this many rows in a stripe, measuring them far outweighs sending their sums.
+AMPLE_ROWS = 100_000
 # No task adds up more than this many stripes' sums for one model.
 FAN_IN = 32
 # Histograms up to this size are fetched directly, which saves the pass a shuffle.
@@ -62,15 +63,16 @@ class Layout(NamedTuple):
     def choose(cls, models: int, rows: int, features: int, slots: int) -> Layout:
         """Keep partitions within their bounds, then fill task slots as far as the work warrants.
 
-        More teams come first: unlike more stripes, they add nothing to what is shuffled.
+        Each stripe adds to the sums that are shuffled, and each team to the copies of the rows.
         """
         # However few the rows, a model costs as much as about half a block of them.
         cells = models * features * (rows + BLOCK_ROWS // 2)
         slots = min(slots, math.ceil(cells / CELLS_PER_TASK))
-        stripes = max(2, math.ceil(rows / STRIPE_ROWS))
-        teams = min(models, max(math.ceil(models / TEAM_MODELS), slots // stripes))
-        tasks = slots * math.ceil(stripes * teams / slots)
-        return cls(models, max(stripes, min(tasks // teams, rows // BLOCK_ROWS)), teams)
+        teams = min(models, max(math.ceil(models / TEAM_MODELS), slots // max(2, rows // AMPLE_ROWS)))
+        row_bytes = features + 8 + 4 * math.ceil(models / teams)
+        stripes = max(2, math.ceil(rows * row_bytes / PARTITION_BYTES))
+        whole_waves = slots * math.ceil(stripes * teams / slots)
+        return cls(models, max(stripes, min(whole_waves // teams, rows // BLOCK_ROWS)), teams)
 
     def members(self, team: int) -> range:
         return range(team, self.models, self.teams)
@@ -93,11 +95,14 @@ class Passes:
         self.bins = data.bins
         self.slots = task_slots(spark)
         self.layout = layout = Layout.choose(models, data.size, len(data.bins.edges), self.slots)
-        block_rows = min(BLOCK_ROWS, math.ceil(data.size / layout.stripes))
-        pack = partial(_pack, data.bins, layout, block_rows)
-        tiles = data.rows.mapInArrow(lambda rows: _send(pack(rows)), _PARCELS)
+        stripe = F.expr(f"int(pmod(key, {layout.stripes}))")
+        pack = partial(_pack, data.bins, layout)
+        tiles = data.rows.repartitionById(layout.stripes, stripe)
+        tiles = tiles.mapInArrow(lambda rows: _send(pack(rows)), _PARCELS)
+        if layout.teams > 1:
+            tiles = tiles.repartitionById(layout.stripes * layout.teams, "key")
         self._state = RollingCheckpoint()
-        self._state.advance(tiles.repartitionById(layout.stripes * layout.teams, "key"))
+        self._state.advance(tiles)
 
     def run(self, requests: Mapping[int, Request]) -> dict[int, Findings]:
         """Measure every block, add up each model's sums and draw its conclusions."""
@@ -106,9 +111,9 @@ class Passes:
         sums = _map(self._state.frame, partial(_measure, sealed, widths))
         while parts > FAN_IN:
             parts = math.ceil(parts / FAN_IN)
-            target = F.expr(f"int(spark_partition_id() DIV {teams} % {parts} * {teams} + key % {teams})")
-            gathered = sums.withColumn("target", target).repartitionById(parts * teams, "target")
-            sums = _map(gathered, _merge)
+            part = f"spark_partition_id() DIV {teams} % {parts}"
+            addressed = sums.withColumn("target", F.expr(f"int({part} * {teams} + key % {teams})"))
+            sums = _map(addressed.repartitionById(parts * teams, "target"), _merge)
 
         nodes = sum(len(tree.open_leaves) for r in requests.values() for tree in r.growing)
         if 8 * parts * nodes * sum(widths) <= FETCH_BYTES:
@@ -153,17 +158,24 @@ def _map(parcels: DataFrame, step: Callable[[Parcels], Parcels]) -> DataFrame:
     return parcels.mapInArrow(lambda batches: _send(step(_receive(batches))), _PARCELS)
 
 
-def _pack(bins: Bins, layout: Layout, block_rows: int, rows: Iterator[pa.RecordBatch]) -> Parcels:
-    turns = count(TaskContext.get().partitionId())
-    for batch in rows:
-        pieces = math.ceil(len(batch) / block_rows)
-        for piece, turn in zip(range(pieces), turns):
-            some = batch[piece * len(batch) // pieces : (piece + 1) * len(batch) // pieces]
-            block = Block.of(bins.encode(some["vector"]), some["label"], some["fold"], some["key"])
-            for team in range(layout.teams):
-                models = layout.members(team)
-                tile = Tile(models, block, np.zeros((len(models), 1), np.int32))
-                yield turn % layout.stripes * layout.teams + team, tile
+def _full_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    rest = None
+    for batch in batches:
+        rest = pa.table(batch) if rest is None else pa.concat_tables([rest, pa.table(batch)])
+        while len(rest) > BLOCK_ROWS:
+            yield rest[:BLOCK_ROWS]
+            rest = rest[BLOCK_ROWS:]
+    if rest:
+        yield rest
+
+
+def _pack(bins: Bins, layout: Layout, stripe: Iterator[pa.RecordBatch]) -> Parcels:
+    first_partition = TaskContext.get().partitionId() * layout.teams
+    for rows in _full_blocks(stripe):
+        block = Block.of(bins.encode(rows["vector"]), rows["label"], rows["fold"], rows["key"])
+        for team in range(layout.teams):
+            models = layout.members(team)
+            yield first_partition + team, Tile(models, block, np.zeros((len(models), 1), np.int32))
 
 
 def _add_trees(new_trees: _Sealed, tiles: Parcels) -> Parcels:
@@ -179,9 +191,8 @@ def _measure(requests: _Sealed, widths: tuple[int, ...], tiles: Parcels) -> Parc
         parts = tile.block.measure([requests[m] for m in asked], asked.values(), widths)
         for model, part in zip(asked, parts):
             totals[model] = add_up(totals.get(model), part)
-        if blocks % BLOCKS_PER_SUM == 0:
-            yield from totals.items()
-            totals = {}
+        if blocks == BLOCKS_PER_SUM:
+            totals = {model: widened(total) for model, total in totals.items()}
     yield from totals.items()
 
 

@@ -42,7 +42,7 @@ FOLD_PARAMS = TreeParams(learning_rate=0.15, tree_limit=60, num_leaves=8, max_de
 SAMPLED_PARAMS = replace(FOLD_PARAMS, subsample=0.9, colsample_bytree=0.8, seed=0)
 # Tuning jobs screen their settings at this many trees. For a full run, pass the ``tree_limit`` of
 # ``GRID_PARAMS`` or ``SEARCH_PARAMS``, and let early stopping end each model.
-SCREENING_TREES = 30
+SCREENING_TREES = 20
 
 SETTING_COLUMNS = """
     learning_rate DOUBLE, reg_alpha DOUBLE, reg_lambda DOUBLE, num_leaves INT,

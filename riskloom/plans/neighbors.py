@@ -28,8 +28,8 @@ from riskloom.sources.tables import read_table
 
 NEIGHBORS = 5
 FOLDS = 5
-# The approximate jobs skip cells that could bring a neighbour closer by at most this share.
-SLACK = 1.0
+# In the approximate jobs, a neighbour may be further away than the true one by this share.
+SLACK = 0.5
 
 
 def _known_and_unknown(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -58,7 +58,7 @@ def knn_classify_approx(
 ) -> DataFrame:
     """Label the unlabelled specimens from nearly nearest neighbours, visiting fewer cells."""
     voted = classify(*_known_and_unknown(spark, data_dir), k, slack)
-    return voted.select("id", "neighbor_ids", "predicted")
+    return voted.selectExpr("id", "neighbor_ids", "nvl(predicted, 0) AS predicted")
 
 
 def knn_accuracy_by_k(spark: SparkSession, data_dir: str) -> DataFrame:

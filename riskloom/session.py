@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from threading import Lock
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,6 +23,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -62,7 +64,7 @@ def ship_package(spark: SparkSession) -> None:
             with zipfile.ZipFile(content, "w") as archive:
                 for module in package.rglob("*.py"):
                     archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-            path = folders.join(folders.work_folder(spark, "package"), "riskloom-modules.zip")
+            path = folders.join(folders.work_folder(spark, "package"), f"riskloom-{uuid4().hex}.zip")
             folders.write_file(spark, path, content.getvalue())
             context.addPyFile(path)
         _shipped_to.add(context.applicationId)

@@ -116,7 +116,8 @@ def test_validation_scores_are_exact_and_stop_the_boosting(table, data, arrays):
 def test_models_depend_neither_on_the_layout_nor_on_cached_state(table, data, monkeypatch):
     candidates = [Candidate(replace(SMALL, subsample=0.7, colsample_bytree=0.5), (0, 1, 2))]
     expected = fit_all(data, candidates, Stopping("auc", 50))
-    for name, value in {"STRIPE_ROWS": 300, "TEAM_MODELS": 2, "FAN_IN": 2, "FETCH_BYTES": -1}.items():
+    as_on_a_cluster = {"PARTITION_BYTES": 6000, "TEAM_MODELS": 2, "FAN_IN": 2, "FETCH_BYTES": -1}
+    for name, value in as_on_a_cluster.items():
         monkeypatch.setattr(passes, name, value)
     monkeypatch.setattr(training, "PASSES_PER_STORE", (2, 2))
     run = passes.Passes.run
@@ -130,6 +131,13 @@ def test_models_depend_neither_on_the_layout_nor_on_cached_state(table, data, mo
     assert fit_all(scattered, candidates, Stopping("auc", 50)) == expected
 
 
+@pytest.mark.parametrize(("models", "rows"), [(1, 100), (4, 10**11), (864, 30_000), (864, 10**9)])
+def test_no_partition_holds_all_rows_or_outgrows_its_bound(models, rows):
+    _, stripes, teams = passes.Layout.choose(models, rows, features=200, slots=4000)
+    assert stripes >= 2 and teams <= models
+    assert rows / stripes * (200 + 4 * models / teams) <= passes.PARTITION_BYTES
+
+
 def test_trees_keep_to_their_limits_and_samples(data):
     params = replace(SMALL, num_leaves=5, max_depth=None, colsample_bytree=0.5)
     (model,) = fit_all(data, [Candidate(params)])[0].models
