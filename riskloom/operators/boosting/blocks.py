@@ -213,11 +213,10 @@ class _TrainingRows:
             dtype=float,
         )
 
-        offsets = {width: groups * width for width in set(widths)}
-        packed = [
-            holds @ np.bincount(offsets[width] + codes, weights, holds.shape[1] * width).reshape(-1, width)
-            for codes, width in zip(self.codes, widths)
-        ]
+        offsets, packed = {width: groups * width for width in set(widths)}, []
+        for codes, width in zip(self.codes, widths):
+            by_group = np.bincount(offsets[width] + codes, weights, holds.shape[1] * width)
+            packed.append(holds @ by_group.reshape(-1, width))
         node_rows = (holds @ np.bincount(groups)).astype(np.int32)
         return {"histograms": _unpack(np.hstack(packed)), "node_rows": node_rows}
 

@@ -67,13 +67,13 @@ class Bins:
         steps = 8 * max_bins
         ranks = ", ".join(f"{step / steps}D" for step in range(1, steps))
         # With an accuracy above the row count the sketch is exact, whatever the row order.
-        quantiles = f"array_distinct(percentile_approx(value, array({ranks}), {9 * EDGE_SAMPLE_ROWS}))"
+        quantiles = F.expr(f"percentile_approx(value, array({ranks}), {9 * EDGE_SAMPLE_ROWS})")
         found = dict(
             rows.filter(random_uniform(0, "key") < EDGE_SAMPLE_ROWS / size)
             .selectExpr("posexplode(vector) AS (feature, value)")
             .filter(is_finite("value"))
             .groupBy("feature")
-            .agg(F.expr(quantiles))
+            .agg(F.array_distinct(quantiles))
             .collect()
         )
 

@@ -68,7 +68,8 @@ class Layout(NamedTuple):
         # However few the rows, a model costs as much as about half a block of them.
         cells = models * features * (rows + BLOCK_ROWS // 2)
         slots = min(slots, math.ceil(cells / CELLS_PER_TASK))
-        teams = min(models, max(math.ceil(models / TEAM_MODELS), slots // max(2, rows // AMPLE_ROWS)))
+        spare_slots = slots // max(2, rows // AMPLE_ROWS)
+        teams = min(models, max(math.ceil(models / TEAM_MODELS), spare_slots))
         row_bytes = features + 8 + 4 * math.ceil(models / teams)
         stripes = max(2, math.ceil(rows * row_bytes / PARTITION_BYTES))
         whole_waves = slots * math.ceil(stripes * teams / slots)

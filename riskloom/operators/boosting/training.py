@@ -69,13 +69,14 @@ class _Booster:
         drafts, params = self.drafts, self.params
         if len(drafts) < min(params.overlap, params.tree_limit - self.finished):
             drafts.append(Draft(self.finished + len(drafts), params))
+        growing = (draft for draft in drafts if draft.open_leaves)
         return Request(
             params,
             self.held_out,
             new_trees=tuple(self.unstored),
             step=self.finished,
             closing=drafts[0].splits if drafts and not drafts[0].open_leaves else None,
-            growing=tuple(Growth(d.number, d.splits, d.open_leaves) for d in drafts if d.open_leaves),
+            growing=tuple(Growth(tree.number, tree.splits, tree.open_leaves) for tree in growing),
             tallies=tuple(side for side, seen in self.scores.items() if len(seen) < self.finished),
         )
 

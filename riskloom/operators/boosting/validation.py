@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from itertools import product
 from typing import NamedTuple
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import is_labelled
+from riskloom.functions.sql import quoted
 from riskloom.operators import splits
 from riskloom.operators.boosting.dataset import MAX_BINS, Features, TrainingSet
 from riskloom.operators.boosting.model import BoostedModel, predict, probabilities
@@ -78,8 +79,10 @@ def folded_set(
     Features are all columns but the excluded ones; id, label and fold are never among them.
     """
     features = Features.of_columns(table, [*exclude, id_col, label, "fold"])
-    labelled = table.filter(is_labelled(label)).drop(*(set(exclude) - {id_col, label}))
-    rows = splits.shuffled_folds(labelled, folds, id_col=id_col, stratify=label if stratified else None)
+    kept = [id_col, label, *features.names]
+    labelled = table.filter(is_labelled(label)).select(*map(quoted, kept))
+    stratify = label if stratified else None
+    rows = splits.shuffled_folds(labelled, folds, id_col=id_col, stratify=stratify)
     options = {"label": label, "id_col": id_col, "max_bins": max_bins}
     return rows, TrainingSet.prepare(rows, features, F.col("fold"), **options)
 
@@ -162,7 +165,7 @@ def kfold_score(
 
     The ranking keeps the test table's columns other than the features; it needs no label.
     """
-    rows, data = folded_set(train, folds, list(exclude), label, stratified, id_col=id_col)
+    rows, data = folded_set(train, folds, exclude, label, stratified, id_col=id_col)
     shapes = (data.size, len(train.columns)), (test.count(), len(test.columns))
     log.info("training table: %s rows by columns; test table: %s", *shapes)
     fitted = FoldModels.fit(rows, data, folds, params)
@@ -201,7 +204,7 @@ def grid_cv(
 
     A setting's fold models stop together, when their mean AUC no longer rises.
     """
-    _, data = folded_set(table, folds, list(exclude), label, stratified=True, id_col=id_col)
+    _, data = folded_set(table, folds, exclude, label, stratified=True, id_col=id_col)
     combinations = list(product(*grid.values()))
     settings = [replace(params, **dict(zip(grid, values))) for values in combinations]
     distinct = list(dict.fromkeys(setting.effective() for setting in settings))
@@ -215,9 +218,10 @@ def grid_cv(
         (position + 1, *values, params.tree_limit, fit.best_round, auc, position == best)
         for position, (values, fit, auc) in enumerate(zip(combinations, fits, aucs))
     ]
-    types = {name: "DOUBLE" if isinstance(getattr(GRID_PARAMS, name), float) else "INT" for name in grid}
-    schema = f"""setting_no INT, {", ".join(f"{name} {kind}" for name, kind in types.items())},
-                 tree_limit INT, best_round INT, auc_mean DOUBLE, is_best BOOLEAN"""
+    whole_numbers = {field.name for field in fields(TreeParams) if field.type != "float"}
+    tuned = ", ".join(f"{name} {'INT' if name in whole_numbers else 'DOUBLE'}" for name in grid)
+    outcome = "tree_limit INT, best_round INT, auc_mean DOUBLE, is_best BOOLEAN"
+    schema = f"setting_no INT, {tuned}, {outcome}"
     return GridResult(small_table(table.sparkSession, rows, schema), settings[best], aucs[best])
 
 

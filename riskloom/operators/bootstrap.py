@@ -49,75 +49,94 @@ def _resampled_sums(
     return random.multinomial(sizes, counts / rows) @ values
 
 
-def _chunks(
+def _each_chunk(
     keys: pa.Array, values: pa.Array, counts: pa.Array
 ) -> Iterator[tuple[np.random.Generator, np.ndarray, np.ndarray]]:
     for key, chunk_values, chunk_counts in zip(keys.to_pylist(), values, counts):
         yield _generator(key), chunk_values.values.to_numpy(), chunk_counts.values.to_numpy()
 
 
-def mean_bands(
-    frame: DataFrame,
-    value: str,
-    by: Sequence[str],
-    resamples: int = RESAMPLES,
-    level: float = LEVEL,
-    seed: int = 0,
-) -> DataFrame:
-    """Each group's ``n_rows``, ``mean`` and the band ``ci_low`` to ``ci_high`` around that mean.
+def _in_chunks(frame: DataFrame, value: str, by: Sequence[str], seed: int) -> DataFrame:
+    """Each group's distinct ``_values`` and their ``_counts``, as arrays of bounded length.
 
-    Values must be finite. A single row has no band.
+    ``_chunk`` is null for a group that fits into one row.
     """
-    ship_package(frame.sparkSession)
+    counts = pin(frame.groupBy(*by, F.col(value).cast("double").alias("_value")).count())
+    chunk_counts = F.ceil(F.count("*") / CHUNK_VALUES).alias("_chunks")
+    large = counts.groupBy(*by).agg(chunk_counts).filter("_chunks > 1")
+    tally = "sort_array(collect_list(struct(_value, count)))"
+    return (
+        join_lookup(counts, large, by, "left")
+        .withColumn("_chunk", F.expr("pmod(xxhash64(_value), _chunks)"))
+        .repartition(shuffle_partitions(frame.sparkSession), *by, "_chunk")
+        .groupBy(*by, "_chunk")
+        .agg(
+            F.expr(f"{tally}._value AS _values"),
+            F.expr(f"{tally}.count AS _counts"),
+            F.expr(f"aggregate({tally}, 0D, (total, t) -> total + t._value * t.count) AS _sum"),
+            F.expr("sum(count) AS n_rows"),
+            random_key(seed, *by, "_chunk").alias("_key"),
+        )
+    )
+
 
+def _bands_of_whole_groups(groups: DataFrame, resamples: int, level: float) -> DataFrame:
     @F.arrow_udf("array<double>")
     def band(keys: pa.Array, values: pa.Array, counts: pa.Array) -> pa.Array:
         means = np.empty((len(keys), resamples))
-        for row, (random, v, c) in zip(means, _chunks(keys, values, counts)):
+        for row, (random, v, c) in zip(means, _each_chunk(keys, values, counts)):
             row[:] = _resampled_sums(random, v, c, np.full(resamples, c.sum())) / c.sum()
+        means.sort(axis=1)
         return pa.array(np.quantile(means, _tails(level), axis=1).T.tolist())
 
+    groups = groups.withColumn("mean", F.expr("_sum / n_rows"))
+    flat = F.expr("IF(n_rows > 1, array(mean, mean), NULL)")
+    constant = groups.filter("size(_values) = 1").withColumn("_band", flat)
+    varied = groups.filter("size(_values) > 1")
+    return constant.union(varied.withColumn("_band", band("_key", "_values", "_counts")))
+
+
+def _bands_of_chunked_groups(
+    chunks: DataFrame, by: Sequence[str], resamples: int, level: float
+) -> DataFrame:
     @F.arrow_udf("array<array<double>>")
     def sums_and_sizes(keys: pa.Array, values: pa.Array, counts: pa.Array) -> pa.Array:
         drawn = []
-        for random, v, c in _chunks(keys, values, counts):
+        for random, v, c in _each_chunk(keys, values, counts):
             sizes = random.poisson(c.sum(), resamples)
             drawn.append(np.column_stack([_resampled_sums(random, v, c, sizes), sizes]).tolist())
         return pa.array(drawn)
 
-    counts = frame.groupBy(*by, F.col(value).cast("double").alias("_value")).count()
-    chunk_counts = F.ceil(F.count("*") / CHUNK_VALUES).alias("_chunks")
-    large = counts.groupBy(*by).agg(chunk_counts).filter("_chunks > 1")
-    chunks = pin(
-        join_lookup(counts, large, by, "left")
-        .withColumn("_chunk", F.expr("pmod(xxhash64(_value), _chunks)"))
-        .repartition(shuffle_partitions(frame.sparkSession), *by, "_chunk")
-        .groupBy(*by, "_chunk")
-        .agg(F.expr("sort_array(collect_list(struct(_value, count))) AS _tally"))
-        .withColumn("n_rows", F.expr("aggregate(_tally, 0L, (n, t) -> n + t.count)"))
-        .withColumn("_sum", F.expr("aggregate(_tally, 0D, (s, t) -> s + t._value * t.count)"))
-    )
-    tally = (random_key(seed, *by, "_chunk"), "_tally._value", "_tally.count")
-    whole = chunks.filter("_chunk IS NULL").withColumn("mean", F.expr("_sum / n_rows"))
-    constant = whole.filter("size(_tally) = 1").withColumn(
-        "_band", F.expr("IF(n_rows > 1, array(mean, mean), NULL)")
-    )
-    varied = whole.filter("size(_tally) > 1").withColumn("_band", band(*tally))
-
-    parts = chunks.filter("_chunk IS NOT NULL")
-    merged_bands = (
-        parts.select(*by, F.posexplode(sums_and_sizes(*tally)).alias("_resample", "_drawn"))
+    draws = F.posexplode(sums_and_sizes("_key", "_values", "_counts")).alias("_resample", "_drawn")
+    bands = (
+        chunks.select(*by, draws)
         .groupBy(*by, "_resample")
         .agg(F.expr("try_divide(sum(_drawn[0]), sum(_drawn[1])) AS _mean"))
         .groupBy(*by)
         .agg(F.percentile("_mean", _tails(level)).alias("_band"))
     )
-    merged_means = parts.groupBy(*by).agg(
-        F.expr("sum(_sum) / sum(n_rows) AS mean"), F.expr("sum(n_rows) AS n_rows")
-    )
+    totals = F.expr("sum(_sum) / sum(n_rows) AS mean"), F.expr("sum(n_rows) AS n_rows")
+    return join_groups(chunks.groupBy(*by).agg(*totals), bands, by)
+
+
+def mean_bands(
+    frame: DataFrame,
+    value: str,
+    by: Sequence[str],
+    resamples: int = RESAMPLES,
+    level: float = LEVEL,
+    seed: int = 0,
+) -> DataFrame:
+    """Each group's ``n_rows``, ``mean`` and the band ``ci_low`` to ``ci_high`` around that mean.
+
+    Values must be finite. A single row has no band.
+    """
+    ship_package(frame.sparkSession)
+    chunks = pin(_in_chunks(frame, value, by, seed))
+    whole = _bands_of_whole_groups(chunks.filter("_chunk IS NULL"), resamples, level)
+    chunked = _bands_of_chunked_groups(chunks.filter("_chunk IS NOT NULL"), by, resamples, level)
     columns = [*by, "n_rows", "mean", F.expr("_band[0] AS ci_low"), F.expr("_band[1] AS ci_high")]
-    merged = join_groups(merged_means, merged_bands, by)
-    return constant.select(*columns).union(varied.select(*columns)).union(merged.select(*columns))
+    return whole.select(*columns).union(chunked.select(*columns))
 
 
 def _resample_slice(

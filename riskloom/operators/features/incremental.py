@@ -94,7 +94,8 @@ class RollingFeatures:
         added = _summarise(observed, day, spec, units)
         if day not in days:
             added.write.mode("overwrite").parquet(self._state_path(day))
-        state = self.spark.read.schema(added.schema).parquet(*map(self._state_path, [*earlier, day]))
+        parts = map(self._state_path, [*earlier, day])
+        state = self.spark.read.schema(added.schema).parquet(*parts)
         snapshot = _snapshot(state, population, spec, units)
         snapshot.drop(AS_OF).write.mode("overwrite").parquet(target)
 
@@ -112,7 +113,9 @@ class RollingFeatures:
         return [day for day in days if folders.is_complete(self.spark, self._state_path(day))]
 
 
-def _summarise(observed: DataFrame, day: date, spec: FeatureSpec, units: builder.Units) -> DataFrame:
+def _summarise(
+    observed: DataFrame, day: date, spec: FeatureSpec, units: builder.Units
+) -> DataFrame:
     """One row per member and calendar day. Days that no window will hold again share one."""
     expired = date_literal(day - timedelta(spec.longest_window + 1))
     calendar_day = F.greatest(F.col(spec.time).cast("date"), expired).alias("day")

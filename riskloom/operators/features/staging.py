@@ -131,7 +131,8 @@ class StagedBuild:
         replace_partitions(watched, self._windows_path, WINDOW)
         for window in spec.windows:
             if window not in written.get["windows"]:
-                blocks.drop(WINDOW).limit(0).write.mode("overwrite").parquet(self.block_path(window))
+                empty = blocks.drop(WINDOW).limit(0)
+                empty.write.mode("overwrite").parquet(self.block_path(window))
             self._mark_finished(window)
 
     def _mark_finished(self, period: int | None) -> None:

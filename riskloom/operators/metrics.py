@@ -213,5 +213,6 @@ def hit_ratios(
     return (
         join_groups(totals.select("*", each_cutoff), taken, [*by, "k"], "left")
         .fillna(0, ["n_taken", "hits"])
-        .select(*by, "k", "n_taken", "hits", F.expr("hits / k AS hit_ratio"), "n_test", "n_positive")
+        .withColumn("hit_ratio", F.expr("hits / k"))
+        .select(*by, "k", "n_taken", "hits", "hit_ratio", "n_test", "n_positive")
     )

@@ -1,5 +1,5 @@
 """Nearest-neighbour search and classification, without comparing all pairs.
 
 ``cells`` divides the vector space, ``search`` sends each query only to the cells that can hold one
-of its neighbours, and ``classify`` turns the neighbours into votes.
+of its neighbours, ``compare`` measures the distances there, and ``classify`` counts the votes.
 """

@@ -9,7 +9,7 @@ bounded number of queries, and passes on at most k candidates for each.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -23,18 +23,19 @@ from riskloom.functions.randomness import random_uniform
 from riskloom.functions.vectors import to_lists, to_matrix
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.neighbors.cells import Cells
+from riskloom.operators.neighbors.compare import nearest_in_block, places_in_runs, slabs
 from riskloom.session import ship_package, shuffle_partitions, task_slots
 from riskloom.sources.folders import pin, pin_measured
 
-# The aim for a cell's size, and the sizes beyond which a cell or its visitors are split up.
+# The aim for a cell's size. Smaller cells mean fewer comparisons, but more cells to visit.
 CELL_ROWS = 512
+CELL_ROWS_PER_NEIGHBOR = 20
+# The sizes beyond which a cell, or the queries that visit a block, are split up.
 BLOCK_ROWS = 4096
 TASK_QUERIES = 8192
 # Cells are fitted to a sample of this many rows per cell, and of this many numbers at most.
 SAMPLE_ROWS_PER_CELL = 16
 SAMPLE_NUMBERS = 2**25
-# Queries are compared with a block this many at a time.
-SLAB_QUERIES = 256
 
 
 def nearest_neighbors(
@@ -61,8 +62,8 @@ def nearest_neighbors(
     useful = useful.select(*[F.col(name).alias(name) for name in known.columns])
     known, shape = pin_measured(useful, dimensions=F.max(F.size("vector")))
     id_type, label_type = (known.schema[name].dataType.simpleString() for name in ("id", "label"))
-    found_type = f"ARRAY<STRUCT<distance: DOUBLE, neighbor_id: {id_type}, neighbor_label: {label_type}>>"
-    found = queries.selectExpr("id", "label", "fold", f"CAST(NULL AS {found_type}) AS found")
+    candidate = f"STRUCT<distance: DOUBLE, neighbor_id: {id_type}, neighbor_label: {label_type}>"
+    found = queries.selectExpr("id", "label", "fold", f"CAST(NULL AS ARRAY<{candidate}>) AS found")
     if shape["rows"]:
         cells = _fit_cells(known, shape["rows"], shape["dimensions"], k)
         found = _search(queries, known, cells, k, slack, found.schema.toNullable())
@@ -78,7 +79,8 @@ def nearest_neighbors(
 
 def _fit_cells(known: DataFrame, size: int, dimensions: int, k: int) -> Cells:
     """Cells from a bounded sample; enough of them to occupy the cluster, each well above ``k``."""
-    cell_rows = max(4 * k, 64, min(CELL_ROWS, size / task_slots(known.sparkSession)))
+    roomy = max(CELL_ROWS, CELL_ROWS_PER_NEIGHBOR * k)
+    cell_rows = max(roomy / 8, min(roomy, size / task_slots(known.sparkSession)))
     most_cells = SAMPLE_NUMBERS / dimensions / SAMPLE_ROWS_PER_CELL
     depth = max(1, int(math.log2(min(size / cell_rows, most_cells))))
     share = SAMPLE_ROWS_PER_CELL * 2**depth / size
@@ -116,7 +118,8 @@ def _search(
 
 def _crowded(rows: DataFrame, limit: int) -> DataFrame:
     """The blocks with more than ``limit`` rows, and into how many ``parts`` to split each."""
-    return rows.groupBy("block").agg(F.ceil(F.count("*") / limit).alias("parts")).filter("parts > 1")
+    parts = F.ceil(F.count("*") / limit).alias("parts")
+    return rows.groupBy("block").agg(parts).filter("parts > 1")
 
 
 def _meet(
@@ -129,8 +132,8 @@ def _meet(
     crowded, measured = pin_measured(_crowded(visitors, TASK_QUERIES))
     dealt = visitors.withColumn("part", F.lit(0))
     copied = placed.withColumn("part", F.lit(0))
-    if in_demand := measured["rows"]:
-        join = partial(join_lookup, lookup=crowded, keys=["block"], how="left", lookup_rows=in_demand)
+    if size := measured["rows"]:
+        join = partial(join_lookup, lookup=crowded, keys=["block"], how="left", lookup_rows=size)
         dealt = join(visitors).withColumn("part", F.expr("pmod(xxhash64(id), nvl(parts, 1))"))
         copied = join(placed).withColumn("part", F.expr("explode(sequence(0L, nvl(parts, 1) - 1))"))
     arrow_schema = to_arrow_schema(schema)
@@ -154,12 +157,12 @@ def _search_home(
     """Add what the block holds, the ``bound`` that this gives, and the blocks left to visit."""
     vectors = to_matrix(queries["vector"], cells.dimensions)
     unbounded = np.full(len(queries), np.inf)
-    found, bounds = _nearest_in_block(vectors, queries["fold"].to_numpy(), unbounded, block, k)
+    found, bounds = nearest_in_block(vectors, queries["fold"].to_numpy(), unbounded, block, k)
     visits = []
-    for slab in _slabs(len(queries)):
+    for slab in slabs(len(queries)):
         rows, near = cells.within(vectors[slab], bounds[slab] / (1 + slack))
         rows, blocks = np.repeat(rows, shards[near]), np.repeat(near, shards[near])
-        blocks += len(cells) * _places_in_runs(shards[near])
+        blocks += len(cells) * places_in_runs(shards[near])
         others = blocks != queries["block"][0].as_py()
         visits.append(to_lists(blocks[others], np.bincount(rows, others).astype(int)))
     added = {"found": found, "bound": bounds, "visits": pa.chunked_array(visits)}
@@ -170,70 +173,5 @@ def _search_elsewhere(dimensions: int, k: int, queries: pa.Table, block: pa.Tabl
     """The queries for which the block holds something within their bound, and what it holds."""
     vectors = to_matrix(queries["vector"], dimensions)
     folds, bounds = queries["fold"].to_numpy(), queries["bound"].to_numpy()
-    found, _ = _nearest_in_block(vectors, folds, bounds, block, k)
+    found, _ = nearest_in_block(vectors, folds, bounds, block, k)
     return queries.append_column("found", found).filter(found.value_lengths().to_numpy() > 0)
-
-
-def _slabs(size: int) -> Iterator[slice]:
-    return (slice(start, start + SLAB_QUERIES) for start in range(0, size, SLAB_QUERIES))
-
-
-def _places_in_runs(lengths: np.ndarray) -> np.ndarray:
-    """0, 1, 2, ... within each of consecutive runs of the given lengths."""
-    return np.arange(lengths.sum()) - np.repeat(lengths.cumsum() - lengths, lengths)
-
-
-def _nearest_in_block(
-    vectors: np.ndarray, folds: np.ndarray, bounds: np.ndarray, block: pa.Table, k: int
-) -> tuple[pa.ListArray, np.ndarray]:
-    """Each query's up to ``k`` nearest rows within its bound, and the bound that they tighten."""
-    block = block.sort_by("id")
-    known = to_matrix(block["vector"], vectors.shape[1])
-    rows, columns = _shortlist(vectors, folds, bounds, known, block["fold"].to_numpy(), k)
-    # Summed term by term, a pair's distance is the same in every block, so ties are real ties.
-    squares = np.zeros(len(rows))
-    for ours, theirs in zip(np.ascontiguousarray(vectors.T), np.ascontiguousarray(known.T)):
-        squares += (ours.take(rows) - theirs.take(columns)) ** 2
-    distances = np.sqrt(squares)
-
-    order = np.lexsort((distances, rows))
-    places = _places_in_runs(np.bincount(rows, minlength=len(vectors)))
-    order = order[(places < k) & (distances[order] <= bounds[rows[order]])]
-    rows, columns, distances = rows[order], columns[order], distances[order]
-    lengths = np.bincount(rows, minlength=len(vectors))
-    tightened = bounds.copy()
-    tightened[lengths == k] = distances[lengths.cumsum()[lengths == k] - 1]
-    details = [block[name].combine_chunks().take(columns) for name in ("id", "label")]
-    names = ["distance", "neighbor_id", "neighbor_label"]
-    return to_lists(pa.StructArray.from_arrays([distances, *details], names), lengths), tightened
-
-
-def _shortlist(
-    vectors: np.ndarray,
-    folds: np.ndarray,
-    bounds: np.ndarray,
-    known: np.ndarray,
-    known_folds: np.ndarray,
-    k: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The (query, known) pairs that may be among the nearest, in rising order.
-
-    A matrix product estimates all distances quickly; the cut allows for its rounding error.
-    """
-    if len(known) == 0:
-        return np.empty(0, np.intp), np.empty(0, np.intp)
-    vectors, known = vectors - known[0], known - known[0]
-    own_norms, known_norms = (vectors**2).sum(axis=1), (known**2).sum(axis=1)
-    limits, errors = bounds**2 - own_norms, 1e-12 * (own_norms + known_norms.max())
-    pairs = []
-    for slab in _slabs(len(vectors)):
-        # Squared distances, less the query's own squared norm.
-        estimates = (-2 * vectors[slab]) @ known.T
-        estimates += known_norms
-        eligible = folds[slab, None] != known_folds
-        cut = limits[slab]
-        if len(known) > k and np.isinf(cut).any():
-            cut = np.partition(np.where(eligible, estimates, np.inf), k - 1, axis=1)[:, k - 1]
-        eligible &= estimates <= (cut + errors[slab])[:, None]
-        pairs.append(np.flatnonzero(eligible) + slab.start * len(known))
-    return np.divmod(np.concatenate(pairs), len(known))

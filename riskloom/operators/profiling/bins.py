@@ -98,7 +98,8 @@ def joint_bins(frame: DataFrame, x: str, y: str, bins: int = MAX_BINS) -> DataFr
     """The occupied cells of a 2-D histogram, with both marginal counts and the correlation."""
     points = frame.filter(is_finite(x, y)).select(F.col(x).alias("x"), F.col(y).alias("y"))
     shape = pair_statistics(points.groupBy()).first()
-    across, up = Axis("x", shape.x_min, shape.x_max, bins), Axis("y", shape.y_min, shape.y_max, bins)
+    across = Axis("x", shape.x_min, shape.x_max, bins)
+    up = Axis("y", shape.y_min, shape.y_max, bins)
     return (
         points.groupBy(across.number.alias("x_bin"), up.number.alias("y_bin"))
         .agg(F.count("*").alias("n_rows"))

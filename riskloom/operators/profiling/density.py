@@ -44,7 +44,8 @@ def _point(axis: str) -> str:
 
 
 def _pool(axis: str) -> Column:
-    return F.expr(f"floor(({axis} - {axis}_start) / {axis}_h * {POOLS_PER_BANDWIDTH}) AS {axis}_pool")
+    bandwidths = f"({axis} - {axis}_start) / {axis}_h"
+    return F.expr(f"floor({bandwidths} * {POOLS_PER_BANDWIDTH}) AS {axis}_pool")
 
 
 def _smooth(masses: DataFrame, axis: str, points: int, reach: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,37 +14,48 @@ from riskloom.operators.joins import join_lookup
 from riskloom.operators.ordering import row_numbers, top_k
 
 # Up to this many copies of one row are each given a waiting time.
-LEGION = 50_000
+MANY_COPIES = 50_000
 
 
-def sample_rows(frame: DataFrame, size: int, by: Sequence[str] = (), seed: int = 0) -> DataFrame:
-    """Draw up to ``size`` rows from each group, uniformly and without replacement.
+def _with_waiting_times(frame: DataFrame, size: int, seed: int) -> DataFrame:
+    """Give rows independent, exponentially distributed times, as ``_wait``.
 
-    Adds ``pick_no`` and the group's size, ``n_rows``. Every row gets a random waiting time, and the
-    earliest are drawn. A hash cannot tell copies of a row apart, so they are counted and numbered.
+    A hash cannot tell copies of a row apart, so they are counted and numbered. Of very many copies
+    only the earliest ``size`` can be drawn, and just their times are made, in rising order: the
+    next of n copies arrives n times as soon as a single one would.
     """
-    columns = frame.columns
-    key, copies, copy = F.col("_key"), F.col("_copies"), F.col("_copy")
+    copies, copy = F.col("_copies"), F.col("_copy")
 
     def wait(number: Column) -> Column:
-        return -F.log(random_uniform(seed, key, number))
+        return -F.log(random_uniform(seed, "_key", number))
 
-    # Of very many copies only the first ``size`` can be drawn. Their times are made in rising
-    # order: the next of n copies arrives n times as soon as a single one would.
-    is_legion = copies > max(size, LEGION)
+    are_many = copies > max(size, MANY_COPIES)
+    numbers = F.sequence(F.lit(1), F.when(are_many, size).otherwise(copies))
     in_order = F.aggregate(
         F.sequence(F.lit(1), copy), F.lit(0.0), lambda time, n: time + wait(n) / (copies - n + 1)
     )
-    timed = (
-        frame.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"), F.xxhash64(*columns).alias("_key"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.when(is_legion, size).otherwise(copies))))
-        .withColumn("_wait", F.when(is_legion, in_order).otherwise(wait(copy)))
+    return (
+        frame.groupBy(*frame.columns)
+        .agg(F.count("*").alias("_copies"), F.xxhash64(*frame.columns).alias("_key"))
+        .withColumn("_copy", F.explode(numbers))
+        .select(*frame.columns, F.when(are_many, in_order).otherwise(wait(copy)).alias("_wait"))
     )
-    picks = top_k(timed, ["_wait", *columns], size, by, name="pick_no")
-    others = [name for name in columns if name not in by]
+
+
+def sample_rows(frame: DataFrame, size: int, by: Sequence[str] = (), seed: int = 0) -> DataFrame:
+    """Draw up to ``size`` rows from each group, uniformly and without replacement.
+
+    Adds ``pick_no`` and the group's size, ``n_rows``. The same rows and seed give the same draw.
+    """
     sizes = frame.groupBy(*by).agg(F.count("*").alias("n_rows"))
-    return join_lookup(picks.select(*by, "pick_no", *others), sizes, by)
+    # Only about this many of a group's earliest rows are sorted. By the Chernoff bound, the chance
+    # that they number fewer than ``size`` is below 1e-17.
+    plenty = math.ceil(size + 12 * math.sqrt(size) + 72)
+    is_early = f"IF(n_rows > {plenty}, _wait <= -log1p(-{plenty} / n_rows), true)"
+    early = join_lookup(_with_waiting_times(frame, size, seed), sizes, by).filter(is_early)
+    picks = top_k(early, ["_wait", *frame.columns], size, by, name="pick_no")
+    others = [name for name in frame.columns if name not in by]
+    return picks.select(*by, "pick_no", *others, "n_rows")
 
 
 def line_means(frame: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:

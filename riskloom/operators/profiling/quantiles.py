@@ -34,7 +34,8 @@ def _interpolate(
     estimates = []
     for name, probability in probabilities.items():
         place = f"((n_total - 1) * {float(probability)}D)"
-        lower, upper = (f"min(value) FILTER (WHERE n_through > {f}{place})" for f in ("floor", "ceil"))
+        lower = f"min(value) FILTER (WHERE n_through > floor{place})"
+        upper = f"min(value) FILTER (WHERE n_through > ceil{place})"
         estimate = f"{lower} + max({place} - floor{place}) * ({upper} - {lower})"
         estimates.append(F.expr(estimate).alias(name))
     summary = cumulative.groupBy(*by).agg(F.max("n_total").alias("n_rows"), *estimates)

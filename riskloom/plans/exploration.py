@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import is_finite
 from riskloom.operators import bootstrap, ordering
 from riskloom.operators.profiling import bins, density, points, quantiles
+from riskloom.operators.reshape import COLUMN_NO, melt, name_columns
 from riskloom.plans.feature_review import feature_pair_bins, feature_pair_correlations
 from riskloom.session import run_together
 from riskloom.sources.datasets import store
@@ -58,6 +59,13 @@ def bill_tip_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return density.joint_density(_bills(spark, data_dir), "total_bill", "tip")
 
 
+def bill_tip_margin_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the two curves in the margins of the joint density, over the same complete rows."""
+    measures = ["total_bill", "tip"]
+    values = melt(_bill_points(spark, data_dir), measures)
+    return name_columns(density.density_curves(values, "value", [COLUMN_NO]), measures, "measure")
+
+
 def bill_scatter_sample(
     spark: SparkSession, data_dir: str, size: int = 2000, seed: int = 0
 ) -> DataFrame:
@@ -76,8 +84,8 @@ def smoker_strip_sample(
     spark: SparkSession, data_dir: str, size: int = 500, seed: int = 0
 ) -> DataFrame:
     """Sample the bill totals of each smoker category for a strip plot."""
-    totals = _bills(spark, data_dir).filter(is_finite("total_bill"))
-    return points.sample_rows(totals.select("smoker", "bill_id", "total_bill"), size, ["smoker"], seed)
+    totals = _bills(spark, data_dir).select("smoker", "bill_id", "total_bill")
+    return points.sample_rows(totals.filter(is_finite("total_bill")), size, ["smoker"], seed)
 
 
 def smoker_swarm_bins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +131,7 @@ CHARTS = {
         bill_density,
         bill_tip_joint_bins,
         bill_tip_density,
+        bill_tip_margin_densities,
         feature_pair_bins,
         feature_pair_correlations,
     ),

@@ -43,7 +43,8 @@ def densities_by(group: str, rows: str) -> str:
 
 
 BILL_PREVIEW = """
-    SELECT (row_number() OVER (ORDER BY bill_id))::INT AS row_no, * FROM bills QUALIFY row_no <= 5"""
+    SELECT (row_number() OVER (ORDER BY bill_id))::INT AS row_no, *
+    FROM bills QUALIFY row_no <= 5"""
 
 BILL_HISTOGRAM = f"""
     WITH shape AS (
@@ -51,7 +52,8 @@ BILL_HISTOGRAM = f"""
                2 * (quantile_cont(value, 0.75) - quantile_cont(value, 0.25)) / pow(n, 1 / 3) AS h,
                IF(hi = lo, 1, least(50, IF(h = 0, floor(sqrt(n)), ceil((hi - lo) / h))))::INT AS b
         FROM {_TOTALS} HAVING n > 0)
-    SELECT bin_no, lo + bin_no * (hi - lo) / b AS bin_lo, lo + (bin_no + 1) * (hi - lo) / b AS bin_hi,
+    SELECT bin_no, lo + bin_no * (hi - lo) / b AS bin_lo,
+           lo + (bin_no + 1) * (hi - lo) / b AS bin_hi,
            count(value) AS n_rows, n_rows / nullif(n * (hi - lo) / b, 0) AS density
     FROM (SELECT *, unnest(range(b))::INT AS bin_no FROM shape)
     LEFT JOIN {_TOTALS} ON bin_no = {bin_of("value", "lo", "hi", "b")}
@@ -61,6 +63,10 @@ BILL_DENSITY = f"""
     SELECT point_no, x, bandwidth, IF(density < 1e-12, 0, density) AS density
     FROM ({densities_by("whole", f"(SELECT true AS whole, value FROM {_TOTALS})")})"""
 
+BILL_TIP_MARGIN_DENSITIES = densities_by(
+    "measure", f"(FROM {_POINTS} UNPIVOT (value FOR measure IN (total_bill, tip)))"
+)
+
 BILL_TIP_JOINT_BINS = f"""
     SELECT x_bin, y_bin, x0 + x_bin * (x1 - x0) / 50 AS x_lo, y0 + y_bin * (y1 - y0) / 50 AS y_lo,
            count(*) AS n_rows, (sum(count(*)) OVER (PARTITION BY x_bin))::BIGINT AS x_total,
@@ -68,7 +74,8 @@ BILL_TIP_JOINT_BINS = f"""
            IF(x0 < x1 AND y0 < y1, r, NULL) AS correlation
     FROM (SELECT *, {bin_of("total_bill", "x0", "x1", 50)} AS x_bin,
                  {bin_of("tip", "y0", "y1", 50)} AS y_bin
-          FROM (SELECT total_bill, tip, min(total_bill) OVER () AS x0, max(total_bill) OVER () AS x1,
+          FROM (SELECT total_bill, tip,
+                       min(total_bill) OVER () AS x0, max(total_bill) OVER () AS x1,
                        min(tip) OVER () AS y0, max(tip) OVER () AS y1,
                        corr(total_bill, tip) OVER () AS r
                 FROM {_POINTS}))

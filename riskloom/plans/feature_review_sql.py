@@ -88,7 +88,8 @@ FEATURE_PAIR_CORRELATIONS = f"""
 
 # The true values that ``feature_auc_approx`` and ``feature_densities_approx`` estimate.
 EXACT_FEATURE_AUC = f"""
-    SELECT feature, coalesce(n_positive, 0) AS n_positive, coalesce(n_negative, 0) AS n_negative, auc
+    SELECT feature, coalesce(n_positive, 0) AS n_positive,
+           coalesce(n_negative, 0) AS n_negative, auc
     FROM {_NAMES} LEFT JOIN {auc_by("feature", _LABELLED_VALUES)} USING (feature)"""
 
 EXACT_FEATURE_DENSITIES = densities_by("feature, label", _LABELLED_VALUES)

@@ -13,7 +13,14 @@ from riskloom.functions.dates import date_literal
 from riskloom.operators.features import audit, builder, layouts
 from riskloom.operators.features.incremental import RollingFeatures, merge_late_events
 from riskloom.operators.features.population import Dates, Population, labelled_snapshots
-from riskloom.operators.features.spec import AS_OF, LOANS, RECENCY, TRANSACTIONS, FeatureSpec
+from riskloom.operators.features.spec import (
+    AS_OF,
+    LOANS,
+    MAX_WINDOW,
+    RECENCY,
+    TRANSACTIONS,
+    FeatureSpec,
+)
 from riskloom.operators.features.staging import (
     StagedBuild,
     build_loan_features,
@@ -46,10 +53,20 @@ def loan_features(
     """
     workdir = workdir or work_folder(spark, "loan-features")
     events = read_table(spark, data_dir, "loan_events")
-    wide = build_loan_features(events, read_table(spark, data_dir, "cohort"), as_of, staging=workdir)
+    cohort = read_table(spark, data_dir, "cohort")
+    wide = build_loan_features(events, cohort, as_of, staging=workdir)
     return deliver_by_window(wide, LOANS.resolve(events.columns), workdir)
 
 
+def loan_features_wide(
+    spark: SparkSession, data_dir: str, as_of: date = OBSERVATION_DATE, max_window: int = MAX_WINDOW
+) -> DataFrame:
+    """Give the repayment features as a model takes them: one row per customer, nothing stored."""
+    events = read_table(spark, data_dir, "loan_events")
+    spec = LOANS.resolve(events.columns, max_window)
+    return builder.build_features(events, read_cohort(spark, data_dir, as_of), spec)
+
+
 def txn_features(
     spark: SparkSession, data_dir: str, workdir: str | None = None, as_of: date = OBSERVATION_DATE
 ) -> DataFrame:
@@ -177,8 +194,8 @@ def txn_feature_backfill(
 ) -> DataFrame:
     """Build the transaction features of all requested runs together, one partition per run.
 
-    Runs with a faulty sample are skipped and listed in ``invalid_runs``. Runs that share a
-    customer and a date share the work.
+    Runs with a faulty sample are skipped and logged, and every verdict is stored in
+    ``run_verdicts``. Runs that share a customer and a date share the work.
     """
     workdir = workdir or work_folder(spark, "backfill")
     members = read_table(spark, data_dir, "sample_members")

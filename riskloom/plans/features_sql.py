@@ -34,7 +34,8 @@ _EXPORT = f"""(
 
 
 def _min_max_sum(amounts: Sequence[str]) -> dict[str, str]:
-    return {f"{s}_{a}": f"({s}({a}) {{held}})::DOUBLE" for a in amounts for s in ("min", "max", "sum")}
+    statistics = ("min", "max", "sum")
+    return {f"{s}_{a}": f"({s}({a}) {{held}})::DOUBLE" for a in amounts for s in statistics}
 
 
 def _last(amount: str) -> dict[str, str]:
@@ -103,7 +104,8 @@ def _by_window(
     key: str = "cust_id",
 ) -> str:
     columns = [
-        f"{_value(statistic, 's.window_days')} AS {name}{'' if '{held}' in statistic else '_AllDays'}"
+        f"{_value(statistic, 's.window_days')} AS {name}"
+        + ("" if "{held}" in statistic else "_AllDays")
         for name, statistic in statistics.items()
     ]
     windowed = f"(SELECT *, unnest({list(windows)}) AS window_days FROM {spine})"
@@ -135,6 +137,8 @@ def feature_values(wide: str) -> str:
 
 LOAN_FEATURES = _by_window(_LOAN, COHORT, LEDGER)
 
+LOAN_FEATURES_WIDE = wide_loan_features(COHORT)
+
 LEGACY_LOAN_FEATURES = _by_window(_LEGACY, COHORT, _EXPORT, _WINDOWS[:4])
 
 PER_LOAN_FEATURES = _by_window(
@@ -183,7 +187,8 @@ LABELLED_LOAN_FEATURES = _by_statistic(wide_loan_features(LABELLED), "cust_id, p
 _REQUESTS = """(
     SELECT DISTINCT run_id, cust_id, watch_time AS prt_dt, max_window
     FROM sample_members m JOIN sample_runs USING (run_id)
-    QUALIFY bool_and(m.prt_dt IS NOT DISTINCT FROM watch_time::VARCHAR) OVER (PARTITION BY run_id))"""
+    QUALIFY bool_and(m.prt_dt IS NOT DISTINCT FROM watch_time::VARCHAR)
+        OVER (PARTITION BY run_id))"""
 TXN_FEATURE_BACKFILL = f"""
     SELECT run_id, cust_id, prt_dt,
            {", ".join(f"IF(max_window >= {w}, COLUMNS('_{w}Days$'), NULL)" for w in _WINDOWS)},

@@ -166,7 +166,10 @@ def boosted_grid_cv(
 
 
 def grid_best_then_rank(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, tree_limit: int = SCREENING_TREES
+    spark: SparkSession,
+    data_dir: str,
+    workdir: str | None = None,
+    tree_limit: int = SCREENING_TREES,
 ) -> DataFrame:
     """Pick the best grid setting, then rank the test table with fold models that use it.
 
@@ -205,7 +208,10 @@ def boosted_search(
 
 
 def boosted_search_resume(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, tree_limit: int = SCREENING_TREES
+    spark: SparkSession,
+    data_dir: str,
+    workdir: str | None = None,
+    tree_limit: int = SCREENING_TREES,
 ) -> DataFrame:
     """Run a search of 20 trials in two attempts; the second finds the first ten in the log."""
     train, valid = train_and_valid(read_measurements(spark, data_dir).filter(is_labelled()))

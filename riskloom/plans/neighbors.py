@@ -108,7 +108,8 @@ def knn_versus_boosted(
     folded = _known_in_folds(spark, data_dir)
 
     def by_neighbors() -> DataFrame:
-        return classify_out_of_fold(folded, k).selectExpr("id", "nvl(predicted, 0) AS knn_predicted")
+        voted = classify_out_of_fold(folded, k)
+        return voted.selectExpr("id", "nvl(predicted, 0) AS knn_predicted")
 
     def by_trees() -> DataFrame:
         features = Features.of_vector("vector", MEASUREMENT_SIZE)

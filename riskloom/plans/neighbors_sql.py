@@ -25,7 +25,8 @@ def _ranked(queries: str, known: str, k: int) -> str:
 _MEASUREMENTS = _usable("measurements", "id", "features", 30)
 _KNOWN = _folded(f"(FROM {_MEASUREMENTS} WHERE label IN (0, 1))")
 _UNKNOWN = f"(SELECT *, 0 AS fold FROM {_MEASUREMENTS} WHERE label IS NULL)"
-_EMBEDDINGS = _folded(f"(FROM {_usable('embeddings', 'vec_id', 'embedding', 64)} WHERE label NOTNULL)")
+_EMBEDDINGS = _usable("embeddings", "vec_id", "embedding", 64)
+_CLASSED_EMBEDDINGS = _folded(f"(FROM {_EMBEDDINGS} WHERE label IS NOT NULL)")
 
 KNN_CLASSIFY = f"""
     SELECT id, (avg(vote) > 0.5)::INT AS predicted, sum(vote)::INT AS votes_for_1,
@@ -60,7 +61,7 @@ def _out_of_fold_votes(rows: str, id_name: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY count(vote) DESC, vote) = 1"""
 
 
-KNN_MULTICLASS_OOF = _out_of_fold_votes(_EMBEDDINGS, "vec_id")
+KNN_MULTICLASS_OOF = _out_of_fold_votes(_CLASSED_EMBEDDINGS, "vec_id")
 
 # The neighbours' side of ``knn_versus_boosted``.
 MEASUREMENT_OOF_VOTES = f"""

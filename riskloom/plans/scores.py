@@ -97,7 +97,8 @@ def score_hit_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = scores.withColumn("value", F.when(is_finite("value"), F.col("value")))
     found = metrics.hit_ratios(scores, CUTOFFS, [COLUMN_NO], "value")
     lines = [(number, k) for number in range(len(AGENCY_SCORES)) for k in CUTOFFS]
-    report = small_table(spark, lines, f"{COLUMN_NO} INT, k INT").join(found, [COLUMN_NO, "k"], "left")
+    every_line = small_table(spark, lines, f"{COLUMN_NO} INT, k INT")
+    report = every_line.join(found, [COLUMN_NO, "k"], "left")
     return name_columns(report.fillna(0), AGENCY_SCORES, "score_name")
 
 

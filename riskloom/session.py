@@ -64,7 +64,7 @@ def ship_package(spark: SparkSession) -> None:
             with zipfile.ZipFile(content, "w") as archive:
                 for module in package.rglob("*.py"):
                     archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-            path = folders.join(folders.work_folder(spark, "package"), f"riskloom-{uuid4().hex}.zip")
+            path = folders.join(folders.work_folder(spark, "package"), f"{uuid4().hex}.zip")
             folders.write_file(spark, path, content.getvalue())
             context.addPyFile(path)
         _shipped_to.add(context.applicationId)

@@ -16,7 +16,8 @@ STREAM_LATEST_BALANCE = """
     QUALIFY row_number() OVER (PARTITION BY cust_id ORDER BY event_tm DESC, event_id DESC) = 1"""
 
 STREAM_TXN_WEEKLY_LOOKBACK = """
-    SELECT cust_id, prt_dt, max(txt_amt)::DOUBLE AS max_txt_amt, min(txt_amt)::DOUBLE AS min_txt_amt,
+    SELECT cust_id, prt_dt,
+           max(txt_amt)::DOUBLE AS max_txt_amt, min(txt_amt)::DOUBLE AS min_txt_amt,
            sum(txt_amt)::DOUBLE AS sum_txt_amt, avg(txt_amt) AS avg_txt_amt,
            coalesce(stddev_samp(txt_amt), 0) AS stddev_txt_amt, count(*) AS count_txt_amt
     FROM (SELECT *, event_tm::DATE + unnest(range(31))::INT AS prt_dt FROM txn_events

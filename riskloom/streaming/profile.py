@@ -26,7 +26,11 @@ def binned_means(rows: DataFrame, x: str, y: str, width: float, by: Sequence[str
     return (
         rows.filter(is_finite(x))
         .groupBy(*by, (whole_steps * width).alias("bin_lo"))
-        .agg(F.count("*").alias("n_rows"), F.count(value).alias("n_values"), F.avg(value).alias("mean"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count(value).alias("n_values"),
+            F.avg(value).alias("mean"),
+        )
     )
 
 

@@ -153,7 +153,8 @@ class _Maker(random.Random):
             sex, smoker = self.maybe("f", "m", "F"), self.maybe("no", "yes", "yes", "no ")
             meal = self.maybe("café", "café")
             rows.append((number, total, tip, sex, smoker, self.maybe("sun"), meal, self.maybe(2)))
-        return self.with_copies([*rows, (500, 7.0, 1.0, "m", "once", "mon", "lunch", 1)], heavy=True)
+        rows.append((500, 7.0, 1.0, "m", "once", "mon", "lunch", 1))
+        return self.with_copies(rows, heavy=True)
 
 
 TABLES = (

@@ -15,7 +15,7 @@ from riskloom.operators.boosting.training import Candidate, fit_all
 from riskloom.operators.boosting.trees import GRADIENT_UNITS, MARGIN_UNITS
 from riskloom.operators.boosting.validation import folded_set, grid_cv, kfold_score
 from riskloom.sources.tables import small_table
-from tests.support import brute_force_auc
+from tests.support import brute_force_auc, rows_of
 
 FEATURES = Features(("a", "b", "c", "constant"))
 SMALL = TreeParams(learning_rate=0.3, tree_limit=6, num_leaves=6, max_depth=3)
@@ -59,12 +59,13 @@ def plain_boosting(x, y, edges, params: TreeParams) -> np.ndarray:
     def worth(rows):
         return shrunk(rows) ** 2 / (h[rows].sum() + params.reg_lambda)
 
-    def options(place, rows):
-        for values, cuts in zip(x.T, edges):
+    def options(place, rows, depth):
+        least = h[rows].mean() * params.min_child_samples
+        for values, cuts in zip(x.T, edges) if depth != params.max_depth else ():
             for cut in cuts:
                 for right in (rows & (values > cut), rows & ~(values <= cut)):
                     left = rows & ~right
-                    if min(h[left].sum(), h[right].sum()) >= h[rows].mean() * params.min_child_samples:
+                    if min(h[left].sum(), h[right].sum()) >= least:
                         yield worth(left) + worth(right) - worth(rows), place, left, right
 
     margins = np.full(len(y), np.log(y.mean() / (1 - y.mean())))
@@ -73,19 +74,20 @@ def plain_boosting(x, y, edges, params: TreeParams) -> np.ndarray:
         g, h = p - y, p * (1 - p)
         leaves = [(np.ones(len(y), bool), 0)]
         while len(leaves) < params.num_leaves:
-            shallow = [(n, rows) for n, (rows, depth) in enumerate(leaves) if depth != params.max_depth]
-            found = [option for leaf in shallow for option in options(*leaf)]
+            found = [option for n, leaf in enumerate(leaves) for option in options(n, *leaf)]
             _, place, left, right = max(found, key=lambda option: option[0])
             depth = leaves.pop(place)[1] + 1
             leaves += [(left, depth), (right, depth)]
         for rows, _ in leaves:
-            margins[rows] -= params.learning_rate * shrunk(rows) / (h[rows].sum() + params.reg_lambda)
+            step = -shrunk(rows) / (h[rows].sum() + params.reg_lambda)
+            margins[rows] += params.learning_rate * step
     return 1 / (1 + np.exp(-margins))
 
 
 def test_without_overlap_the_trees_are_those_of_plain_boosting(table, data, arrays):
     strict = replace(SMALL, tree_limit=3, overlap=1)
-    settings = [strict, replace(strict, reg_alpha=3.0, reg_lambda=9.0), replace(strict, max_depth=None)]
+    penalised = replace(strict, reg_alpha=3.0, reg_lambda=9.0)
+    settings = [strict, penalised, replace(strict, max_depth=None)]
     for fit in fit_all(data, [Candidate(params) for params in settings]):
         expected = plain_boosting(*arrays[:2], data.bins.edges, fit.params)
         np.testing.assert_allclose(scores_of(table, fit.models), expected, atol=2e-4)
@@ -149,11 +151,13 @@ def test_trees_keep_to_their_limits_and_samples(data):
 def test_a_full_block_of_extreme_gradients_is_summed_exactly():
     size = blocks.BLOCK_ROWS
     keys = pa.array(np.random.default_rng(0).integers(2**62, size=size))
-    block = blocks.Block.of(np.ones((1, size), np.uint8), pa.array([1] * size), pa.array([0] * size), keys)
+    ones = pa.array([1] * size)
+    block = blocks.Block.of(np.ones((1, size), np.uint8), labels=ones, folds=ones, keys=keys)
     whole = blocks.Request(SMALL, None, (), 0, closing=(), growing=(), tallies=())
     sampled = whole._replace(params=replace(SMALL, subsample=0.9))
     margins = np.full((2, size), -40 * MARGIN_UNITS, np.int32)
-    everything, sample = (sums["leaves"].ravel() for sums in block.measure([whole, sampled], margins, [2]))
+    measured = block.measure([whole, sampled], margins, widths=[2])
+    everything, sample = (sums["leaves"].ravel() for sums in measured)
     assert everything.tolist() == [-size * GRADIENT_UNITS, size]
     assert sample[1] / size == pytest.approx(0.9, abs=0.01)
 
@@ -179,7 +183,7 @@ def test_random_labels_cannot_be_learned_and_scoring_needs_no_label(table):
 def test_a_single_class_and_empty_folds_give_undefined_scores(table):
     rows = table.filter("label = 0").limit(2)
     result = grid_cv(rows, 3, grid={"max_depth": (1, 2)}, params=replace(SMALL, tree_limit=2))
-    assert [(row.auc_mean, row.is_best) for row in result.scores.collect()] == [(None, True), (None, False)]
+    assert rows_of(result.scores.select("auc_mean", "is_best")) == [(None, True), (None, False)]
 
 
 def test_unusable_input_is_refused(table):

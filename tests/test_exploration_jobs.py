@@ -19,6 +19,7 @@ JOBS = {
     exploration.bill_histogram: exploration_sql.BILL_HISTOGRAM,
     exploration.bill_density: exploration_sql.BILL_DENSITY,
     exploration.bill_tip_joint_bins: exploration_sql.BILL_TIP_JOINT_BINS,
+    exploration.bill_tip_margin_densities: exploration_sql.BILL_TIP_MARGIN_DENSITIES,
     exploration.smoker_swarm_bins: exploration_sql.SMOKER_SWARM_BINS,
     exploration.smoker_box_stats: exploration_sql.SMOKER_BOX_STATS,
     exploration.smoker_box_outliers: exploration_sql.SMOKER_BOX_OUTLIERS,
@@ -126,7 +127,8 @@ def test_samples_are_uniform_draws_from_each_group(spark, tables, job, size, by,
     def groups(frame: pd.DataFrame) -> dict:
         return dict(list(frame.groupby([str(list(row)) for row in frame[by].to_numpy()])))
 
-    samples, wholes = groups(job(spark, tables).toPandas()), groups(run_sql(source, tables).to_pandas())
+    samples = groups(job(spark, tables).toPandas())
+    wholes = groups(run_sql(source, tables).to_pandas())
     assert samples.keys() == wholes.keys()
     for sample, whole in ((samples[group], wholes[group]) for group in wholes):
         assert sorted(sample.pick_no) == list(range(1, min(size, len(whole)) + 1))
@@ -141,7 +143,7 @@ def test_samples_are_uniform_draws_from_each_group(spark, tables, job, size, by,
             assert np.abs(shares[0] - shares[1]).max() <= 3 / math.sqrt(len(sample))
 
 
-@pytest.mark.parametrize("rows", [30_000, 4 * points.LEGION])
+@pytest.mark.parametrize("rows", [30_000, 4 * points.MANY_COPIES])
 def test_copies_are_drawn_like_any_other_rows_in_any_layout(spark, rows):
     table = spark.range(rows).selectExpr("IF(id % 3 = 0, -1, id) AS v")
     sample = points.sample_rows(table, 900).toArrow()

@@ -60,8 +60,8 @@ def test_elapsed_recency_without_filling(spark, transactions):
 @pytest.mark.parametrize(("whole_day", "total"), [(False, 6), (True, 14)])
 def test_the_observation_day_ends_at_midnight_unless_asked(spark, whole_day, total):
     midnight, tick, week = datetime(2020, 6, 30), timedelta(microseconds=1), timedelta(7)
-    times = [midnight - week - tick, midnight - week, midnight, midnight + tick, datetime(2020, 7, 1)]
-    rows = [(1, time, 2**place) for place, time in enumerate(times)]
+    offsets = [-week - tick, -week, timedelta(0), tick, timedelta(1)]
+    rows = [(1, midnight + offset, 2**place) for place, offset in enumerate(offsets)]
     events = small_table(spark, rows, "cust_id BIGINT, event_tm TIMESTAMP_NTZ, txt_amt INT")
     wide = build_active_features(events, DAY, replace(TRANSACTIONS, whole_day=whole_day))
     assert wide.first().txn_sum_txt_amt_7Days == total
@@ -85,7 +85,7 @@ def test_a_cohort_must_be_one_snapshot_of_the_observation_date(spark, days):
     ("dropped", "max_window", "count"),
     [((), 366, 218), ((), 60, 110), ((), 6, 2), (("prncp_bal",), 366, 193)],
 )
-def test_features_follow_the_columns_and_the_window_limit(spark, awkward, dropped, max_window, count):
+def test_features_follow_columns_and_window_limit(spark, awkward, dropped, max_window, count):
     events = read_table(spark, awkward, "loan_events").drop(*dropped)
     spec = LOANS.resolve(events.columns, max_window)
     assert len(spec.feature_names) == count
@@ -118,8 +118,9 @@ EVENTS = st.tuples(
 def test_windows_hold_exactly_their_own_events(spark, rows, partitions):
     events = aged(spark, rows).repartition(partitions)
     for row in build_features(events, cohort_of(spark, 1, 2), TRANSACTIONS).collect():
+        own = [(age, v) for c, age, v in rows if c == row.cust_id and v is not None]
         for days in WINDOWS:
-            held = [v for c, age, v in rows if c == row.cust_id and 0 <= age <= days and v is not None]
+            held = [v for age, v in own if 0 <= age <= days]
             spread = float(stdev(held)) if len(held) > 1 else 0
             assert row[f"txn_count_txt_amt_{days}Days"] == len(held)
             assert row[f"txn_sum_txt_amt_{days}Days"] == float(sum(held))

@@ -7,6 +7,7 @@ from tests.support import assert_matches_sql, rows_of, run_sql
 
 JOBS = {
     features.loan_features: features_sql.LOAN_FEATURES,
+    features.loan_features_wide: features_sql.LOAN_FEATURES_WIDE,
     features.txn_features: features_sql.TXN_FEATURES,
     features.loan_features_resume: features_sql.LOAN_FEATURES,
     features.loan_window_blocks: features_sql.LOAN_WINDOW_BLOCKS,

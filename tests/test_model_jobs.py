@@ -2,6 +2,7 @@
 
 import math
 import shutil
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -144,17 +145,18 @@ def test_a_resumed_search_keeps_its_stored_trials(spark, supplied, tmp_path):
     assert files_under(tmp_path) == stored
 
 
-def test_the_winner_is_judged_on_the_test_table_also_after_a_restart(spark, supplied, test, tmp_path):
+def test_the_winner_is_judged_alike_after_a_restart(spark, supplied, test, tmp_path):
     result = models.boosted_search_then_test(spark, supplied, str(tmp_path), trials=4)
     scored = result.toPandas()
     assert_beats_the_agency(scored, test)
     known = scored.dropna(subset="label")
-    assert list(set(scored.test_accuracy)) == [pytest.approx((known.predicted == known.label).mean())]
+    np.testing.assert_allclose(scored.test_accuracy, (known.predicted == known.label).mean())
     assert_same_table(models.boosted_search_then_test(spark, supplied, str(tmp_path), 4), result)
 
 
 def assert_ranks_the_cohort(ranking: pd.DataFrame, folder: str) -> None:
-    assert sorted(ranking.cust_id) == sorted(set(pd.read_parquet(f"{folder}/cohort.parquet").cust_id))
+    cohort = pd.read_parquet(f"{folder}/cohort.parquet")
+    assert sorted(ranking.cust_id) == sorted(set(cohort.cust_id))
     assert_ranked(ranking, "cust_id")
     assert brute_force_auc(ranking.pred, ranking.label) >= 0.6
 
@@ -164,14 +166,15 @@ def test_events_to_ranking(spark, supplied):
 
 
 def test_a_stopped_study_redoes_only_its_missing_steps(spark, supplied, tmp_path):
-    ranking = studies.events_to_model_study(spark, supplied, str(tmp_path), trials=2).toArrow()
+    study = partial(studies.events_to_model_study, spark, supplied, str(tmp_path))
+    ranking = study(trials=2).toArrow()
     assert_ranks_the_cohort(ranking.to_pandas(), supplied)
     assert len(pd.read_parquet(tmp_path / "feature_profile")) == 256
     (tmp_path / "ranking" / "_SUCCESS").unlink()
     shutil.rmtree(tmp_path / "trial_results")
     kept = files_under(tmp_path).items() - files_under(tmp_path / "ranking").items()
 
-    assert_same_table(studies.events_to_model_study(spark, supplied, str(tmp_path), trials=2), ranking)
+    assert_same_table(study(trials=2), ranking)
     assert kept < files_under(tmp_path).items()
     with pytest.raises(ValueError, match="other settings"):
-        studies.events_to_model_study(spark, supplied, str(tmp_path), trials=3)
+        study(trials=3)

@@ -92,7 +92,8 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, supplied):
 
 
 def test_approximate_accuracy_is_close_at_every_k(spark, supplied, true_accuracy):
-    found = neighbors.knn_accuracy_by_k_approx(spark, supplied).toPandas().set_index("k").sort_index()
+    found = neighbors.knn_accuracy_by_k_approx(spark, supplied).toPandas()
+    found = found.set_index("k").sort_index()
     assert ((found.accuracy - true_accuracy).abs() <= 0.005 + 3 / found.n_rows).all()
     assert list(found.index[found.is_best]) == [found.accuracy.idxmax()]
 

@@ -35,8 +35,8 @@ def test_running_totals(rows, by):
 
 @pytest.mark.parametrize("by", [[], ["g"]])
 def test_top_k_cuts_before_it_shuffles(rows, by):
-    order = [F.desc("v"), "id"]
-    ranked = rows.withColumn("rank_no", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    order, group = [F.desc("v"), "id"], Window.partitionBy(*by)
+    ranked = rows.withColumn("rank_no", F.row_number().over(group.orderBy(*order)))
     top = top_k(rows, order, 9, by)
     assert_same_table(top, ranked.filter("rank_no <= 9"))
     assert ("row_number(), 9, Partial" if by else "TakeOrderedAndProject") in physical_plan(top)

@@ -116,7 +116,8 @@ def test_rolling_forward_needs_only_new_events(spark, cohort, tmp_path, whole_da
     assert files_under(tmp_path) == stored
 
     rolled = sorted(rows_of(rolling.snapshots().filter("prt_dt = '2020-06-30'")))
-    for row, fresh in zip(rolled, sorted(rows_of(build_features(events, members, spec))), strict=True):
+    rebuilt = sorted(rows_of(build_features(events, members, spec)))
+    for row, fresh in zip(rolled, rebuilt, strict=True):
         assert row[2:] == pytest.approx(fresh[2:], abs=1e-6)
     with pytest.raises(ValueError, match="cannot go back"):
         rolling.advance(events, DAY - timedelta(1))

@@ -46,9 +46,10 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, awkward, t
 
         return foreach_batch(writer, store_then_fail)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataStreamWriter, "foreachBatch", failing_after_the_second)
-        job(spark, awkward, str(tmp_path))
+        with pytest.raises(StreamingQueryException, match="made up"):
+            job(spark, awkward, str(tmp_path))
     assert_matches_sql(job(spark, awkward, str(tmp_path)), JOBS[job], awkward)
 
 
