@@ -177,9 +177,8 @@ TXN_TYPE_FEATURES = _select(
     same="e.cust_id = s.cust_id AND e.txn_type IS NOT DISTINCT FROM s.txn_type",
 )
 
-CUSTOMER_FEATURE_TABLE = _by_statistic(
-    f"FROM ({wide_loan_features(COHORT)}) JOIN ({TXN_FEATURES}) USING (cust_id, prt_dt)",
-    "cust_id, prt_dt",
+CUSTOMER_FEATURE_TABLE = " UNION ALL ".join(
+    _by_statistic(wide, "cust_id, prt_dt") for wide in (LOAN_FEATURES_WIDE, TXN_FEATURES)
 )
 
 LABELLED_LOAN_FEATURES = _by_statistic(wide_loan_features(LABELLED), "cust_id, prt_dt, label")

@@ -151,7 +151,7 @@ class _Maker(random.Random):
             total = self.reading(total if number % 40 else 900.0)
             tip = self.reading(self.randrange(40) / 4)
             sex, smoker = self.maybe("f", "m", "F"), self.maybe("no", "yes", "yes", "no ")
-            meal = self.maybe("café", "café")
+            meal = self.maybe("café", "cafe\N{COMBINING ACUTE ACCENT}")
             rows.append((number, total, tip, sex, smoker, self.maybe("sun"), meal, self.maybe(2)))
         rows.append((500, 7.0, 1.0, "m", "once", "mon", "lunch", 1))
         return self.with_copies(rows, heavy=True)

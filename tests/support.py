@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable, Mapping
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.session import run_together
 
 
 def data_dir(scale: str) -> str:
@@ -67,6 +71,19 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     assert_same_table(actual, run_sql(sql, folder))
 
 
+def assert_all_match_sql(spark: SparkSession, jobs: Mapping[Callable, str], folder: str) -> None:
+    """Run the jobs side by side in one session, and compare each with its SQL."""
+
+    def check(job: Callable) -> None:
+        try:
+            assert_matches_sql(job(spark, folder), jobs[job], folder)
+        except Exception as error:
+            error.add_note(f"in {job.__name__}")
+            raise
+
+    run_together(spark, [partial(check, job) for job in jobs])
+
+
 def files_under(folder: str | Path) -> dict[str, int]:
     """Every file below a folder, with the time it was last written."""
     return {str(p): p.stat().st_mtime_ns for p in Path(folder).rglob("*") if p.is_file()}

@@ -12,7 +12,14 @@ from riskloom.operators.profiling import bins, density, points, quantiles
 from riskloom.plans import exploration, exploration_sql, feature_review, feature_review_sql
 from riskloom.plans.exploration import CHARTS, FACETS
 from riskloom.sources.tables import small_table
-from tests.support import assert_matches_sql, assert_same_table, data_dir, rows_of, run_sql
+from tests.support import (
+    assert_all_match_sql,
+    assert_matches_sql,
+    assert_same_table,
+    data_dir,
+    rows_of,
+    run_sql,
+)
 
 JOBS = {
     exploration.bill_preview: exploration_sql.BILL_PREVIEW,
@@ -40,8 +47,13 @@ def numbers(spark, values):
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_matches_sql(spark, tables, job):
-    assert_matches_sql(job(spark, tables), JOBS[job], tables)
+@pytest.mark.usefixtures("as_if_large")
+def test_job_matches_sql_on_awkward_tables(spark, awkward, job):
+    assert_matches_sql(job(spark, awkward), JOBS[job], awkward)
+
+
+def test_jobs_match_sql_on_the_supplied_tables(spark, supplied):
+    assert_all_match_sql(spark, JOBS, supplied)
 
 
 @pytest.mark.parametrize(

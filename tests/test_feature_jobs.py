@@ -3,7 +3,7 @@
 import pytest
 
 from riskloom.plans import features, features_sql, input_checks, input_checks_sql
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.support import assert_all_match_sql, assert_matches_sql, rows_of, run_sql
 
 JOBS = {
     features.loan_features: features_sql.LOAN_FEATURES,
@@ -29,8 +29,13 @@ JOBS = {
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_matches_sql(spark, tables, job):
-    assert_matches_sql(job(spark, tables), JOBS[job], tables)
+@pytest.mark.usefixtures("as_if_large")
+def test_job_matches_sql_on_awkward_tables(spark, awkward, job):
+    assert_matches_sql(job(spark, awkward), JOBS[job], awkward)
+
+
+def test_jobs_match_sql_on_the_supplied_tables(spark, supplied):
+    assert_all_match_sql(spark, JOBS, supplied)
 
 
 def test_daily_coverage_is_close_to_the_true_counts(spark, tables):

@@ -9,7 +9,7 @@ from riskloom.operators.neighbors.cells import Cells
 from riskloom.operators.neighbors.classify import accuracy_by_k, classify, classify_out_of_fold
 from riskloom.plans import neighbors, neighbors_sql
 from riskloom.sources.tables import small_table
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.support import assert_all_match_sql, assert_matches_sql, rows_of, run_sql
 
 JOBS = {
     neighbors.knn_classify: neighbors_sql.KNN_CLASSIFY,
@@ -26,8 +26,13 @@ def true_accuracy(supplied):
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_matches_sql(spark, tables, job):
-    assert_matches_sql(job(spark, tables), JOBS[job], tables)
+@pytest.mark.usefixtures("as_if_large")
+def test_job_matches_sql_on_awkward_tables(spark, awkward, job):
+    assert_matches_sql(job(spark, awkward), JOBS[job], awkward)
+
+
+def test_jobs_match_sql_on_the_supplied_tables(spark, supplied):
+    assert_all_match_sql(spark, JOBS, supplied)
 
 
 def test_cells_within_a_radius_miss_no_point_but_rule_out_most():

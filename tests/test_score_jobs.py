@@ -8,7 +8,14 @@ import pytest
 from riskloom.operators import bootstrap, metrics, splits
 from riskloom.plans import scores, scores_sql
 from riskloom.sources.tables import small_table
-from tests.support import assert_matches_sql, assert_same_table, brute_force_auc, rows_of, run_sql
+from tests.support import (
+    assert_all_match_sql,
+    assert_matches_sql,
+    assert_same_table,
+    brute_force_auc,
+    rows_of,
+    run_sql,
+)
 
 JOBS = {
     scores.score_auc: scores_sql.SCORE_AUC,
@@ -23,8 +30,13 @@ LABELLED_IDS = "SELECT id, label FROM model_train WHERE label IN (0, 1)"
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_matches_sql(spark, tables, job):
-    assert_matches_sql(job(spark, tables), JOBS[job], tables)
+@pytest.mark.usefixtures("as_if_large")
+def test_job_matches_sql_on_awkward_tables(spark, awkward, job):
+    assert_matches_sql(job(spark, awkward), JOBS[job], awkward)
+
+
+def test_jobs_match_sql_on_the_supplied_tables(spark, supplied):
+    assert_all_match_sql(spark, JOBS, supplied)
 
 
 def test_auc_and_hits_of_a_small_list(spark):

@@ -1,6 +1,7 @@
 """Streams must end where a batch job would, even if they fail on the way."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -12,7 +13,7 @@ from riskloom.plans import features_sql
 from riskloom.plans.models import FOLD_PARAMS
 from riskloom.sources.tables import read_table
 from riskloom.streaming import features, final_results_sql, ledger, profile, scoring
-from tests.support import assert_matches_sql, assert_same_table, data_dir, files_under
+from tests.support import assert_all_match_sql, assert_matches_sql, assert_same_table, files_under
 
 JOBS = {
     features.stream_txn_features: features_sql.TXN_FEATURES,
@@ -23,17 +24,22 @@ JOBS = {
     scoring.stream_top_300: final_results_sql.STREAM_TOP_300,
     profile.stream_bill_profile: final_results_sql.STREAM_BILL_PROFILE,
 }
-each_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+FILE_SINKS = {ledger.stream_txn_landing}
 
 
-@each_job
-def test_job_matches_sql(spark, tmp_path, job):
-    tables = data_dir("sf0.001")
-    assert_matches_sql(job(spark, tables, str(tmp_path)), JOBS[job], tables)
-    assert {"0", "1", "2"} <= {batch.name for batch in tmp_path.glob("checkpoints/*/commits/*")}
+def forget_the_last_commit(workdir: Path) -> None:
+    """Leave the streams as if they had stopped just after storing their third and last batch."""
+    commits = list(workdir.glob("checkpoints/*/commits/*2*"))
+    assert commits
+    for commit in commits:
+        commit.unlink()
+
 
+def test_jobs_match_sql_on_the_supplied_tables(spark, supplied):
+    assert_all_match_sql(spark, JOBS, supplied)
 
-@each_job
+
+@pytest.mark.parametrize("job", [j for j in JOBS if j not in FILE_SINKS], ids=lambda j: j.__name__)
 @pytest.mark.usefixtures("as_if_large")
 def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, awkward, tmp_path, job):
     foreach_batch = DataStreamWriter.foreachBatch
@@ -53,8 +59,11 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, awkward, t
     assert_matches_sql(job(spark, awkward, str(tmp_path)), JOBS[job], awkward)
 
 
-def test_landed_rows_are_unchanged_and_the_rest_is_set_aside(spark, awkward, tmp_path):
+def test_rows_land_once_and_unchanged_and_the_rest_is_set_aside(spark, awkward, tmp_path):
     ledger.stream_txn_landing(spark, awkward, str(tmp_path))
+    forget_the_last_commit(tmp_path)
+    summary = ledger.stream_txn_landing(spark, awkward, str(tmp_path))
+    assert_matches_sql(summary, final_results_sql.STREAM_TXN_LANDING, awkward)
     sql = """SELECT DISTINCT *, event_tm::DATE AS event_dt FROM txn_events
              WHERE cust_id IS NOT NULL AND event_tm IS NOT NULL"""
     assert_matches_sql(spark.read.parquet(str(tmp_path / "events")), sql, awkward)
@@ -66,9 +75,7 @@ def test_streamed_predictions_equal_batch_scoring_with_the_stored_models(spark,
     params = replace(FOLD_PARAMS, tree_limit=5)
     scoring.stream_model_scoring(spark, awkward, str(tmp_path), params)
     models = load_models(spark, str(tmp_path / "models.json"))
-    # Forget that the last batch was committed, and come back with other settings.
-    for commit in tmp_path.glob("checkpoints/*/commits/*2*"):
-        commit.unlink()
+    forget_the_last_commit(tmp_path)
     stored = files_under(tmp_path / "predictions")
     streamed = scoring.stream_model_scoring(spark, awkward, str(tmp_path), FOLD_PARAMS)
     batch = predict(read_table(spark, awkward, "model_test"), models)
