@@ -8,7 +8,8 @@ every setting at once.
 
 * ``dataset``: features, their bins and the training rows
 * ``trees``: the shape of a tree, and the choice of splits and leaf values from summed gradients
-* ``blocks`` and ``passes``: what a task measures, and the Spark job around it
+* ``blocks`` and ``tally``: what a task measures
+* ``passes``: the Spark job around that
 * ``training``: the loop over passes, with early stopping
 * ``model``: scoring and storing fitted models
 * ``validation``: fold models, grid cross-validation and guided tuning

@@ -15,6 +15,7 @@ import pyarrow as pa
 
 from riskloom.operators.boosting import trees
 from riskloom.operators.boosting.params import TreeParams
+from riskloom.operators.boosting.tally import Scores, Tally
 from riskloom.operators.boosting.trees import MARGIN_UNITS, Proposal, Router, Splits, Tree
 
 # A row's gradient and hessian, in whole units, share one double, so one ``bincount`` adds both.
@@ -52,51 +53,10 @@ class Request(NamedTuple):
     growing: tuple[Growth, ...]
     tallies: tuple[str, ...]
 
-
-class Scores(NamedTuple):
-    """A model's quality on some rows. Measures that those rows do not define are NaN."""
-
-    rows: int
-    correct: int
-    log_loss: float
-    auc: float
-
-
-class Tally(NamedTuple):
-    """How many rows have each (margin, label), the two packed as ``2 * margin + label``."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def of(cls, keys: np.ndarray) -> Tally:
-        return cls(*np.unique(keys, return_counts=True)).astype(np.int32)
-
-    def astype(self, kind: type) -> Tally:
-        return Tally(self.keys, self.counts.astype(kind))
-
-    def __add__(self, other: Tally) -> Tally:
-        keys = np.concatenate([self.keys, other.keys])
-        order = keys.argsort(kind="stable")
-        keys, counts = keys[order], np.concatenate([self.counts, other.counts])[order]
-        starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
-        return Tally(keys[starts], np.add.reduceat(counts, starts, dtype=counts.dtype))
-
-    def scores(self) -> Scores:
-        margins, is_positive = self.keys >> 1, (self.keys & 1).astype(bool)
-        counts = self.counts.astype(float)
-        positives, negatives = counts * is_positive, counts * ~is_positive
-        # At one margin the negatives sort just before the positives, and count half.
-        ties = (positives[1:] * negatives[:-1]) @ (margins[1:] == margins[:-1])
-        wins = positives @ negatives.cumsum() - ties / 2
-        losses = np.logaddexp(0, np.where(is_positive, -margins, margins) / MARGIN_UNITS)
-        rows, pairs = int(self.counts.sum()), positives.sum() * negatives.sum()
-        return Scores(
-            rows,
-            correct=int(self.counts @ ((margins > 0) == is_positive)),
-            log_loss=float(counts @ losses / rows) if rows else np.nan,
-            auc=float(wins / pairs) if pairs else np.nan,
-        )
+    def answer_bytes(self, rows: float, bins: int) -> float:
+        """Roughly the most that its sums over this many rows can take up."""
+        nodes = sum(len(tree.open_leaves) for tree in self.growing)
+        return 8 * (nodes * bins + len(self.tallies) * min(rows, 4 * FLAT_MARGIN))
 
 
 # Sums by name: ``leaves``, ``histograms``, ``node_rows``, ``valid`` and ``train``, as requested.
@@ -117,7 +77,8 @@ def add_up(total: Measurement | None, part: Measurement) -> Measurement:
 
 def widened(part: Measurement) -> Measurement:
     """The same sums in 64 bits, to which any number of blocks can be added."""
-    return {name: sums.astype(np.int64) for name, sums in part.items()}
+    arrays = (name for name in part if not isinstance(part[name], Tally))
+    return part | {name: part[name].astype(np.int64) for name in arrays}
 
 
 @cache

@@ -46,7 +46,7 @@ CELLS_PER_TASK = 600_000
 AMPLE_ROWS = 100_000
 # No task adds up more than this many stripes' sums for one model.
 FAN_IN = 32
-# Histograms up to this size are fetched directly, which saves the pass a shuffle.
+# Sums up to this size are fetched directly, which saves the pass a shuffle.
 FETCH_BYTES = 12 * 2**20
 
 # Between tasks, arrays travel pickled. The key says which partition or model they belong to.
@@ -94,6 +94,7 @@ class Passes:
         spark = data.rows.sparkSession
         ship_package(spark)
         self.bins = data.bins
+        self.rows = data.size
         self.slots = task_slots(spark)
         self.layout = layout = Layout.choose(models, data.size, len(data.bins.edges), self.slots)
         stripe = F.expr(f"int(pmod(key, {layout.stripes}))")
@@ -116,8 +117,8 @@ class Passes:
             addressed = sums.withColumn("target", F.expr(f"int({part} * {teams} + key % {teams})"))
             sums = _map(addressed.repartitionById(parts * teams, "target"), _merge)
 
-        nodes = sum(len(tree.open_leaves) for r in requests.values() for tree in r.growing)
-        if 8 * parts * nodes * sum(widths) <= FETCH_BYTES:
+        rows, bins = self.rows / parts, sum(widths)
+        if parts * sum(r.answer_bytes(rows, bins) for r in requests.values()) <= FETCH_BYTES:
             return dict(_conclude(requests, widths, _receive(sums.toArrow().to_batches())))
         by_model = sums.repartitionById(max(teams, min(self.slots, len(requests))), "key")
         findings = _map(by_model, partial(_conclude, sealed, widths))

@@ -11,11 +11,12 @@ from itertools import islice
 from statistics import fmean
 from typing import NamedTuple
 
-from riskloom.operators.boosting.blocks import BLOCK_ROWS, Findings, Growth, Request, Scores
+from riskloom.operators.boosting.blocks import BLOCK_ROWS, Findings, Growth, Request
 from riskloom.operators.boosting.dataset import TrainingSet
 from riskloom.operators.boosting.model import BoostedModel
 from riskloom.operators.boosting.params import Stopping, TreeParams
 from riskloom.operators.boosting.passes import Passes
+from riskloom.operators.boosting.tally import Scores
 from riskloom.operators.boosting.trees import MARGIN_UNITS, Draft, Tree
 
 # Storing the margins costs a job and a checkpoint; not storing them makes every pass replay the

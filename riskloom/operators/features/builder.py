@@ -107,7 +107,7 @@ class Units:
     """Decimal amounts as doubles that count their smallest unit.
 
     Whole numbers add up exactly in a double, in any order, up to 2^53: that is 900 billion at four
-    decimals, and beyond it sums only round as doubles do. Spark aggregates doubles about four
+    decimals, and beyond it sums are as precise as doubles. Spark aggregates doubles about four
     times as fast as wide decimals.
 
     ``sql`` gives each amount's ``units`` column, and the text that turns units back ``to_amount``.
