@@ -76,7 +76,8 @@ def folded_set(
 ) -> tuple[DataFrame, TrainingSet]:
     """A table's labelled rows with a shuffled ``fold``, and the training set made from them.
 
-    Features are all columns but the excluded ones; id, label and fold are never among them.
+    Features are all columns but the excluded ones; id, label and fold are never among them. The
+    table is scanned several times, so one that is costly to compute should be stored or pinned.
     """
     features = Features.of_columns(table, [*exclude, id_col, label, "fold"])
     kept = [id_col, label, *features.names]

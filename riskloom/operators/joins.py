@@ -47,7 +47,7 @@ def join_lookup(
     :param how: ``inner``, ``left``, ``left_semi`` or ``left_anti``
     """
     if not keys:
-        return _attach_constants(rows, lookup)
+        return _attach_constants(rows, lookup, how)
     if lookup_rows is None:
         lookup, measured = pin_measured(lookup)
         lookup_rows = measured["rows"]
@@ -61,13 +61,13 @@ def join_lookup(
     return rows.join(lookup, list(keys), how).drop("_salt")
 
 
-def _attach_constants(rows: DataFrame, totals: DataFrame) -> DataFrame:
+def _attach_constants(rows: DataFrame, totals: DataFrame, how: str) -> DataFrame:
     found = totals.first()
     constants = {
         field.name: F.lit(found and found[field.name]).cast(field.dataType)
         for field in totals.schema
     }
-    return rows.withColumns(constants).filter(F.lit(found is not None))
+    return rows.withColumns(constants).filter(F.lit(found is not None or how == "left"))
 
 
 def _salt_heavy_keys(
@@ -80,9 +80,9 @@ def _salt_heavy_keys(
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     shares = F.ceil(F.count("*") / (PROBE_FRACTION * ROWS_PER_SHARE))
     heavy = (
-        rows.select(key_hash.alias("_key"))
+        rows.select(key_hash.alias("_heavy"))
         .sample(PROBE_FRACTION, seed=0)
-        .groupBy("_key")
+        .groupBy("_heavy")
         .agg(shares.alias("_shares"))
         .filter("_shares > 1")
         .orderBy(F.desc("_shares"))
@@ -91,9 +91,9 @@ def _salt_heavy_keys(
     )
 
     def with_shares(frame: DataFrame) -> DataFrame:
-        table = small_table(frame.sparkSession, heavy, "_key BIGINT, _shares BIGINT")
-        found = frame.join(F.broadcast(table), key_hash == F.col("_key"), "left")
-        return found.drop("_key").fillna({"_shares": 1})
+        table = small_table(frame.sparkSession, heavy, "_heavy BIGINT, _shares BIGINT")
+        found = frame.join(F.broadcast(table), key_hash == F.col("_heavy"), "left")
+        return found.drop("_heavy").fillna({"_shares": 1})
 
     # Salting by map task spreads exact copies too, which a hash of the row would keep together.
     dealt = with_shares(rows).withColumn("_salt", F.spark_partition_id() % F.col("_shares"))

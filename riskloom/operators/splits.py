@@ -1,26 +1,60 @@
 """Folds and hold-out splits of exact sizes.
 
-Membership depends only on the ids and the seed, never on the order or layout of the input.
+Membership depends only on the ids, which must be unique, and on the seed; never on the order or
+layout of the input.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.randomness import random_key
-from riskloom.operators.ordering import Order, row_numbers
+from riskloom.operators.joins import join_lookup
+from riskloom.operators.ordering import row_numbers
 
 FOLD_SEED = 2020
 HOLDOUT_SEED = 0
+# Random keys are counted in 2^16 buckets, which they fill evenly.
+BUCKET_BITS = 16
 
 
-def _deal(frame: DataFrame, order: Order, stratify: str | None, name: str, rule: str) -> DataFrame:
-    """Add the column ``name``, by a ``rule`` over a row's place ``_r`` among its class's ``_n``."""
-    placed = row_numbers(frame, order, [stratify] if stratify else [], name="_r", total="_n")
-    return placed.withColumn(name, F.expr(rule)).drop("_r", "_n")
+def _random_runs(
+    frame: DataFrame, shares: Sequence[Fraction], id_col: str, by: Sequence[str], seed: int
+) -> DataFrame:
+    """Add ``_run``: in a random order, run i + 1 starts after ``ceil(n * shares[i])`` rows.
+
+    The table is neither sorted nor shuffled. Counting its keys by bucket shows which bucket each
+    run starts in, ranking just those buckets gives the starting keys, and a row's run is the number
+    of starting keys that its own has reached.
+    """
+    keyed = frame.withColumn("_key", random_key(seed, id_col))
+    keys = keyed.select(*by, "_key", F.shiftright("_key", 64 - BUCKET_BITS).alias("_bucket"))
+    group, size = Window.partitionBy(*by), F.col("count")
+    before = F.sum(size).over(group.orderBy("_bucket")) - size
+    places = (f"(_n * {s.numerator} + {s.denominator - 1}) DIV {s.denominator}" for s in shares)
+    borders = (
+        keys.groupBy(*by, "_bucket")
+        .count()
+        .withColumns({"_n": F.sum(size).over(group), "_before": before})
+        .withColumn("_place", F.expr(f"explode(array({', '.join(places)}))"))
+        .filter("_place - _before BETWEEN 0 AND count - 1")
+        .select(*by, "_bucket", "_place", "_before")
+    )
+    rank = F.row_number().over(Window.partitionBy(*by, "_bucket", "_place").orderBy("_key"))
+    starts = (
+        join_lookup(keys, borders, [*by, "_bucket"])
+        .withColumn("_rank", rank)
+        .filter("_before + _rank - 1 = _place")
+        .groupBy(*by)
+        .agg(F.collect_list("_key").alias("_starts"))
+    )
+    reached = " + ".join(f"IF(_key >= get(_starts, {i}), 1, 0)" for i in range(len(shares)))
+    placed = join_lookup(keyed, starts, by, "left").withColumn("_run", F.expr(reached))
+    return placed.drop("_key", "_starts")
 
 
 def _check_folds(folds: int) -> None:
@@ -38,8 +72,9 @@ def shuffled_folds(
 ) -> DataFrame:
     """Add a random ``fold`` from 1. Sizes differ by at most one, per class if stratified."""
     _check_folds(folds)
-    order = [random_key(seed, id_col), id_col]
-    return _deal(frame, order, stratify, "fold", f"int((_r - 1) % {folds} + 1)")
+    shares = [Fraction(fold, folds) for fold in range(1, folds)]
+    runs = _random_runs(frame, shares, id_col, [stratify] if stratify else [], seed)
+    return runs.withColumn("fold", F.expr("_run + 1")).drop("_run")
 
 
 def ordered_folds(
@@ -47,7 +82,8 @@ def ordered_folds(
 ) -> DataFrame:
     """Add ``fold`` by cutting the rows, or each class, into equal runs of rising id."""
     _check_folds(folds)
-    return _deal(frame, [id_col], stratify, "fold", f"int({folds} * (_r - 1) DIV _n + 1)")
+    placed = row_numbers(frame, [id_col], [stratify] if stratify else [], name="_r", total="_n")
+    return placed.withColumn("fold", F.expr(f"int({folds} * (_r - 1) DIV _n + 1)")).drop("_r", "_n")
 
 
 def holdout(
@@ -56,9 +92,8 @@ def holdout(
     """Add ``side``: ``test`` for a random ``ceil(n * test_share)`` rows, else ``train``."""
     if not 0 < test_share < 1:
         raise ValueError(f"the test share must lie between 0 and 1, not at {test_share}")
-    share = Fraction(test_share).limit_denominator(100_000)
-    rule = f"IF((_r - 1) * {share.denominator} < _n * {share.numerator}, 'test', 'train')"
-    return _deal(frame, [random_key(seed, id_col), id_col], None, "side", rule)
+    runs = _random_runs(frame, [Fraction(test_share).limit_denominator(100_000)], id_col, [], seed)
+    return runs.withColumn("side", F.expr("IF(_run = 0, 'test', 'train')")).drop("_run")
 
 
 def train_and_valid(frame: DataFrame, id_col: str = "id") -> tuple[DataFrame, DataFrame]:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
 from typing import TypeVar
@@ -28,6 +29,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_resizing = Lock()
 _shipped_to: set[str] = set()
 _shipping = Lock()
 
@@ -48,7 +51,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
     Adaptive execution merges partitions by size, which would starve such stages of tasks.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS_SETTING))
+
+
+@contextmanager
+def at_most_shuffle_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Lower the setting for a moment. A stream that starts meanwhile keeps the lower value."""
+    with _resizing:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(_PARTITIONS_SETTING, min(usual, limit))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, usual)
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.session import run_together, shuffle_partitions
+from riskloom.session import run_together
 from riskloom.sources import folders
 from riskloom.sources.datasets import KeyedTable, newest_rows
 from riskloom.sources.replay import Replay
@@ -22,8 +22,7 @@ ID_RUN_BITS = 20
 def _append_once(events: DataFrame, id_col: str, path: str, *partition_by: str) -> DataStreamWriter:
     """Spark's file sink logs what each batch wrote, so readers never see a batch twice."""
     dated = first_sightings(events, [id_col]).withColumn("event_dt", F.expr("date(event_tm)"))
-    tasks = shuffle_partitions(events.sparkSession)
-    grouped = dated.repartition(tasks, *partition_by, F.shiftright(id_col, ID_RUN_BITS))
+    grouped = dated.repartition(*partition_by, F.shiftright(id_col, ID_RUN_BITS))
     return grouped.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
 
 

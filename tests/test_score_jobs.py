@@ -88,6 +88,15 @@ def test_the_holdout_is_an_exact_random_fifth(spark, tables):
     assert abs((held[1:] & held[:-1]).sum() - len(held) / 25) <= math.sqrt(len(held))
 
 
+@pytest.mark.parametrize("rows", [1, 3, 300_001])
+def test_split_sizes_are_exact_at_any_size(spark, rows):
+    ids = spark.range(rows).selectExpr("string(id) AS id", "nullif(id % 2, 0) AS label")
+    counts = splits.shuffled_folds(ids, 4, stratify="label").groupBy("label", "fold").count()
+    for _, sizes in counts.toPandas().groupby("label", dropna=False)["count"]:
+        assert np.ptp(np.pad(sizes, (0, 4 - len(sizes)))) <= 1
+    assert splits.holdout(ids).filter("side = 'test'").count() == math.ceil(rows / 5)
+
+
 def test_splits_depend_on_the_seed_but_not_on_the_layout(spark):
     ids = spark.range(500)
     dealt = sorted(rows_of(splits.shuffled_folds(ids, 4)))
