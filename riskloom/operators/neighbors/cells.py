@@ -2,12 +2,38 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.randomness import random_uniform
+from riskloom.functions.vectors import to_matrix
+from riskloom.session import ship_package
 
 # Cells are cut along this many principal axes at most.
 MAX_AXES = 16
+# Every task gets the cuts, which take 9 bytes per cell: 72 MiB at this depth.
+MAX_DEPTH = 23
+# One sample decides this many levels of cuts at most, with this many rows per resulting cell.
+LEVELS_PER_SAMPLE = 10
+SAMPLE_ROWS_PER_CELL = 16
+
+
+def _halve(points: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cuts that halve the points repeatedly, each part along the axis on which it varies most."""
+    cut_axis, cut_value = np.zeros(2**levels, np.int8), np.zeros(2**levels)
+    parts = {1: points}
+    for node in range(1, 2**levels):
+        part = parts.pop(node)
+        if len(part):
+            cut_axis[node] = part.var(axis=0).argmax()
+            cut_value[node] = np.median(part[:, cut_axis[node]])
+        above = part[:, cut_axis[node]] > cut_value[node]
+        parts[2 * node], parts[2 * node + 1] = part[~above], part[above]
+    return cut_axis, cut_value
 
 
 @dataclass(frozen=True)
@@ -24,21 +50,11 @@ class Cells:
     cut_value: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, depth: int) -> Cells:
-        """Halve the sample ``depth`` times, each part along the axis on which it varies most."""
+    def fit(cls, sample: np.ndarray, levels: int) -> Cells:
         centre = sample.mean(axis=0)
         centred = sample - centre
         axes = np.linalg.eigh(centred.T @ centred)[1][:, -MAX_AXES:]
-        cut_axis, cut_value = np.zeros(2**depth, np.intp), np.zeros(2**depth)
-        parts = {1: centred @ axes}
-        for node in range(1, 2**depth):
-            points = parts.pop(node)
-            if len(points):
-                cut_axis[node] = points.var(axis=0).argmax()
-                cut_value[node] = np.median(points[:, cut_axis[node]])
-            above = points[:, cut_axis[node]] > cut_value[node]
-            parts[2 * node], parts[2 * node + 1] = points[~above], points[above]
-        return cls(centre, axes, cut_axis, cut_value)
+        return cls(centre, axes, *_halve(centred @ axes, levels))
 
     def __len__(self) -> int:
         return len(self.cut_axis)
@@ -55,6 +71,15 @@ class Cells:
             nodes = 2 * nodes + (points[rows, self.cut_axis[nodes]] > self.cut_value[nodes])
         return nodes - len(self)
 
+    def column(self, vector: str) -> Column:
+        """``containing`` as a column."""
+
+        @F.arrow_udf("long")
+        def cell_of(vectors: pa.Array) -> pa.Array:
+            return pa.array(self.containing(to_matrix(vectors, self.dimensions)))
+
+        return cell_of(vector)
+
     def within(self, vectors: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All (row, cell) pairs in which the cell comes within the row's radius, by rising row."""
         centred = vectors - self.centre
@@ -75,3 +100,44 @@ class Cells:
             squared_gaps = np.concatenate([squared_gaps, beyond[reached]])
         order = rows.argsort(kind="stable")
         return rows[order], nodes[order] - len(self)
+
+
+def fit_cells(points: DataFrame, size: int, dimensions: int, depth: int) -> Cells:
+    """Divide ``size`` rows of ``id`` and ``vector`` into ``2 ** depth`` cells.
+
+    A small sample gives the axes and the first cuts. After that, tasks cut up each cell on its own.
+    """
+
+    def sample(levels: int) -> DataFrame:
+        share = SAMPLE_ROWS_PER_CELL * 2**levels / size
+        return points.filter(random_uniform(0, "id") < share).select("vector")
+
+    ship_package(points.sparkSession)
+    depth, done = min(depth, MAX_DEPTH), min(depth, LEVELS_PER_SAMPLE)
+    first = to_matrix(sample(done).toArrow()["vector"], dimensions)
+    cells = Cells.fit(first if len(first) else np.zeros((1, dimensions)), done)
+    while done < depth:
+        levels = min(depth - done, LEVELS_PER_SAMPLE)
+        done += levels
+        cells = _subdivide(cells, sample(done), levels)
+    return cells
+
+
+def _subdivide(cells: Cells, sample: DataFrame, levels: int) -> Cells:
+    def cut(rows: pa.Table) -> pa.Table:
+        points = (to_matrix(rows["vector"], cells.dimensions) - cells.centre) @ cells.axes
+        axes, values = _halve(points, levels)
+        return pa.table({"cell": rows["cell"][:1], "cut_axis": [axes], "cut_value": [values]})
+
+    by_cell = sample.withColumn("cell", cells.column("vector")).groupBy("cell")
+    schema = "cell BIGINT, cut_axis ARRAY<TINYINT>, cut_value ARRAY<DOUBLE>"
+    subtrees = by_cell.applyInArrow(cut, schema).toArrow()
+
+    def extended(name: str) -> np.ndarray:
+        """In heap order, a level of the whole tree is that level of each subtree in turn."""
+        upper = getattr(cells, name)
+        lower = np.zeros((len(cells), 2**levels), upper.dtype)
+        lower[subtrees["cell"].to_numpy()] = to_matrix(subtrees[name], 2**levels)
+        return np.concatenate([upper, *(lower[:, 2**n : 2 * 2**n].ravel() for n in range(levels))])
+
+    return replace(cells, cut_axis=extended("cut_axis"), cut_value=extended("cut_value"))

@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.functions.randomness import random_uniform
 from riskloom.functions.vectors import to_lists, to_matrix
 from riskloom.operators.joins import join_lookup
-from riskloom.operators.neighbors.cells import Cells
+from riskloom.operators.neighbors.cells import Cells, fit_cells
 from riskloom.operators.neighbors.compare import nearest_in_block, places_in_runs, slabs
-from riskloom.session import ship_package, shuffle_partitions, task_slots
+from riskloom.session import shuffle_partitions, task_slots
 from riskloom.sources.folders import pin, pin_measured
 
 # The aim for a cell's size. Smaller cells mean fewer comparisons, but more cells to visit.
@@ -33,9 +32,8 @@ CELL_ROWS_PER_NEIGHBOR = 20
 # The sizes beyond which a cell, or the queries that visit a block, are split up.
 BLOCK_ROWS = 4096
 TASK_QUERIES = 8192
-# Cells are fitted to a sample of this many rows per cell, and of this many numbers at most.
-SAMPLE_ROWS_PER_CELL = 16
-SAMPLE_NUMBERS = 2**25
+
+_OWN_PART = "pmod(xxhash64(id), nvl(parts, 1))"
 
 
 def nearest_neighbors(
@@ -53,7 +51,6 @@ def nearest_neighbors(
     """
     if k < 1 or slack < 0:
         raise ValueError("k must be at least 1, and the slack must not be negative")
-    ship_package(known.sparkSession)
     # Among copies of a vector the lowest ids come first, so a fold's further copies are never used.
     copies = Window.partitionBy(F.xxhash64("vector"), "fold", "vector")
     copy_no = F.row_number().over(copies.orderBy("id"))
@@ -65,7 +62,8 @@ def nearest_neighbors(
     candidate = f"STRUCT<distance: DOUBLE, neighbor_id: {id_type}, neighbor_label: {label_type}>"
     found = queries.selectExpr("id", "label", "fold", f"CAST(NULL AS ARRAY<{candidate}>) AS found")
     if shape["rows"]:
-        cells = _fit_cells(known, shape["rows"], shape["dimensions"], k)
+        depth = _depth(shape["rows"], k, task_slots(known.sparkSession))
+        cells = fit_cells(known, shape["rows"], shape["dimensions"], depth)
         found = _search(queries, known, cells, k, slack, found.schema.toNullable())
 
     nearest_first = Window.partitionBy("id").orderBy(F.asc_nulls_last("distance"), "neighbor_id")
@@ -77,38 +75,36 @@ def nearest_neighbors(
     )
 
 
-def _fit_cells(known: DataFrame, size: int, dimensions: int, k: int) -> Cells:
-    """Cells from a bounded sample; enough of them to occupy the cluster, each well above ``k``."""
+def _depth(size: int, k: int, slots: int) -> int:
+    """How often to halve the known rows: enough to occupy the cluster, leaving well above ``k``."""
     roomy = max(CELL_ROWS, CELL_ROWS_PER_NEIGHBOR * k)
-    cell_rows = max(roomy / 8, min(roomy, size / task_slots(known.sparkSession)))
-    most_cells = SAMPLE_NUMBERS / dimensions / SAMPLE_ROWS_PER_CELL
-    depth = max(1, int(math.log2(min(size / cell_rows, most_cells))))
-    share = SAMPLE_ROWS_PER_CELL * 2**depth / size
-    sample = known.filter(random_uniform(0, "id") < share).select("vector").toArrow()
-    points = to_matrix(sample["vector"], dimensions) if len(sample) else np.zeros((1, dimensions))
-    return Cells.fit(points, depth)
+    cell_rows = max(roomy / 8, min(roomy, size / slots))
+    return max(1, int(math.log2(size / cell_rows)))
+
+
+def _in_blocks(known: DataFrame, cells: Cells) -> tuple[DataFrame, np.ndarray]:
+    """The known rows with their ``block``, and the number of blocks of each cell.
+
+    Cell c has the blocks c, c + len(cells), c + 2 * len(cells) and so on.
+    """
+    placed = known.withColumn("block", cells.column("vector"))
+    crowded, size = _crowded(placed, BLOCK_ROWS)
+    shards = np.ones(len(cells), np.int32)
+    if size:
+        listed = crowded.toArrow()
+        shards[listed["block"].to_numpy()] = listed["parts"].to_numpy()
+        placed = join_lookup(placed, crowded, ["block"], "left", lookup_rows=size)
+        placed = placed.withColumn("block", F.expr(f"block + {len(cells)} * {_OWN_PART}"))
+    return placed.drop("parts"), shards
 
 
 def _search(
     queries: DataFrame, known: DataFrame, cells: Cells, k: int, slack: float, schema: StructType
 ) -> DataFrame:
     """Lists of candidates, as ``found``, that together hold each query's nearest rows."""
-
-    @F.arrow_udf("long")
-    def cell_of(vectors: pa.Array) -> pa.Array:
-        return pa.array(cells.containing(to_matrix(vectors, cells.dimensions)))
-
-    # Cell c has the blocks c, c + len(cells), c + 2 * len(cells) and so on.
-    placed = known.withColumn("block", cell_of("vector"))
-    shards = np.ones(len(cells), np.intp)
-    for cell, parts in _crowded(placed, BLOCK_ROWS).collect():
-        shards[cell] = parts
-    if shards.max() > 1:
-        shard = F.pmod(F.xxhash64("id"), F.lit(shards)[F.col("block")])
-        placed = placed.withColumn("block", F.col("block") + len(cells) * shard)
-
+    placed, shards = _in_blocks(known, cells)
     extras = StructType.fromDDL("vector ARRAY<DOUBLE>, bound DOUBLE, visits ARRAY<BIGINT>")
-    homes = queries.withColumn("block", cell_of("vector"))
+    homes = queries.withColumn("block", cells.column("vector"))
     search_home = partial(_search_home, cells, shards, k, slack)
     at_home = pin(_meet(homes, placed, search_home, StructType(schema.fields + extras.fields)))
     visits = at_home.withColumn("block", F.explode("visits")).drop("found", "visits")
@@ -116,10 +112,11 @@ def _search(
     return at_home.select(*schema.names).union(elsewhere)
 
 
-def _crowded(rows: DataFrame, limit: int) -> DataFrame:
-    """The blocks with more than ``limit`` rows, and into how many ``parts`` to split each."""
+def _crowded(rows: DataFrame, limit: int) -> tuple[DataFrame, int]:
+    """The blocks with more than ``limit`` rows, each with its number of ``parts``; and how many."""
     parts = F.ceil(F.count("*") / limit).alias("parts")
-    return rows.groupBy("block").agg(parts).filter("parts > 1")
+    crowded, measured = pin_measured(rows.groupBy("block").agg(parts).filter("parts > 1"))
+    return crowded, measured["rows"]
 
 
 def _meet(
@@ -129,12 +126,12 @@ def _meet(
     schema: StructType,
 ) -> DataFrame:
     """Run ``search`` on each block and its visitors. A block in demand is copied to more tasks."""
-    crowded, measured = pin_measured(_crowded(visitors, TASK_QUERIES))
+    crowded, size = _crowded(visitors, TASK_QUERIES)
     dealt = visitors.withColumn("part", F.lit(0))
     copied = placed.withColumn("part", F.lit(0))
-    if size := measured["rows"]:
+    if size:
         join = partial(join_lookup, lookup=crowded, keys=["block"], how="left", lookup_rows=size)
-        dealt = join(visitors).withColumn("part", F.expr("pmod(xxhash64(id), nvl(parts, 1))"))
+        dealt = join(visitors).withColumn("part", F.expr(_OWN_PART))
         copied = join(placed).withColumn("part", F.expr("explode(sequence(0L, nvl(parts, 1) - 1))"))
     arrow_schema = to_arrow_schema(schema)
 

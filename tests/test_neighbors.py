@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from riskloom.operators.neighbors import search
-from riskloom.operators.neighbors.cells import Cells
+from riskloom.operators.neighbors.cells import fit_cells
 from riskloom.operators.neighbors.classify import accuracy_by_k, classify, classify_out_of_fold
 from riskloom.plans import neighbors, neighbors_sql
 from riskloom.sources.tables import small_table
@@ -35,9 +35,14 @@ def test_jobs_match_sql_on_the_supplied_tables(spark, supplied):
     assert_all_match_sql(spark, JOBS, supplied)
 
 
-def test_cells_within_a_radius_miss_no_point_but_rule_out_most():
+def test_cells_are_even_and_a_radius_misses_no_point_but_rules_out_most(spark, monkeypatch):
+    monkeypatch.setattr("riskloom.operators.neighbors.cells.LEVELS_PER_SAMPLE", 3)
     points = np.random.default_rng(0).normal(size=(4000, 20)) * 0.4 ** np.arange(20)
-    cells, queries = Cells.fit(points[:1500], depth=7), points[-200:]
+    table = small_table(spark, enumerate(points.tolist()), "id BIGINT, vector ARRAY<DOUBLE>")
+    cells, queries = fit_cells(table, *points.shape, depth=7), points[-200:]
+    sizes = np.bincount(cells.containing(points))
+    assert len(sizes) == 128 and 0 < sizes.min() and sizes.max() < 2 * sizes.mean()
+
     distances = np.linalg.norm(queries[:, None] - points, axis=2)
     radii = np.sort(distances)[:, 10]
     visited = set(zip(*cells.within(queries, radii)))
