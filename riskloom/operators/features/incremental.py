@@ -13,7 +13,7 @@ from riskloom.operators.features import builder
 from riskloom.operators.features.population import Population
 from riskloom.operators.features.spec import AS_OF, FeatureSpec
 from riskloom.sources import folders
-from riskloom.sources.datasets import KeyedTable
+from riskloom.sources.datasets import KeyedTable, overwriting
 
 # What is kept of one day's amounts; ``spread`` is the sum of squared distances from their mean.
 _DAILY = {
@@ -93,11 +93,11 @@ class RollingFeatures:
         units = builder.Units(observed, spec)
         added = _summarise(observed, day, spec, units)
         if day not in days:
-            added.write.mode("overwrite").parquet(self._state_path(day))
+            overwriting(added).parquet(self._state_path(day))
         parts = map(self._state_path, [*earlier, day])
         state = self.spark.read.schema(added.schema).parquet(*parts)
         snapshot = _snapshot(state, population, spec, units)
-        snapshot.drop(AS_OF).write.mode("overwrite").parquet(target)
+        overwriting(snapshot.drop(AS_OF)).parquet(target)
 
     def snapshots(self) -> DataFrame:
         """All stored snapshots."""

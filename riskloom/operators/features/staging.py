@@ -23,7 +23,7 @@ from riskloom.operators.features.spec import (
 )
 from riskloom.session import run_together
 from riskloom.sources import folders
-from riskloom.sources.datasets import replace_partitions
+from riskloom.sources.datasets import overwriting, replace_partitions
 
 log = logging.getLogger(__name__)
 
@@ -121,7 +121,7 @@ class StagedBuild:
 
     def _write_history(self, observed: DataFrame) -> None:
         block = self._sized(builder.history_statistics(observed, self.spec, self.dates))
-        block.write.mode("overwrite").parquet(self.block_path(None))
+        overwriting(block).parquet(self.block_path(None))
         self._mark_finished(None)
 
     def _write_windows(self, observed: DataFrame, spec: FeatureSpec) -> None:
@@ -131,8 +131,7 @@ class StagedBuild:
         replace_partitions(watched, self._windows_path, WINDOW)
         for window in spec.windows:
             if window not in written.get["windows"]:
-                empty = blocks.drop(WINDOW).limit(0)
-                empty.write.mode("overwrite").parquet(self.block_path(window))
+                overwriting(blocks.drop(WINDOW).limit(0)).parquet(self.block_path(window))
             self._mark_finished(window)
 
     def _mark_finished(self, period: int | None) -> None:

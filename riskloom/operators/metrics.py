@@ -120,7 +120,7 @@ def roc_curve(
     scored: DataFrame, score: str = "pred", label: str = "label", by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per distinct score: what happens if that ``threshold`` or more predicts class 1."""
-    counts = class_counts(scored, score, label, by)
+    counts = pin(range_slices(class_counts(scored, score, label, by), [*by, F.desc(score)]))
     return running_totals(counts, [F.desc(score)], ["positives", "negatives"], by).select(
         *by,
         F.col(score).alias("threshold"),

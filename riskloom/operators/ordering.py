@@ -69,14 +69,15 @@ def row_numbers(
 
 
 def running_totals(
-    frame: DataFrame, order: Order, weights: Sequence[str], by: Sequence[str] = ()
+    sliced: DataFrame, order: Order, weights: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add up each weight along ``order``, which must be unique within a group.
 
     For a weight ``w``, ``w_through`` is the sum up to and including the row, and ``w_total`` the
     sum over its group.
+
+    :param sliced: pinned ``range_slices`` along ``by`` and then ``order``
     """
-    sliced = pin(range_slices(frame, [*by, *order]))
     group = Window.partitionBy(*by)
     inside = Window.partitionBy(SLICE, *by)
     so_far = inside.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import is_finite
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.metrics import SKETCH_ACCURACY
-from riskloom.operators.ordering import running_totals
+from riskloom.operators.ordering import range_slices, running_totals
+from riskloom.sources.folders import pin
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 # Whiskers reach this many box heights beyond the box (Tukey, 1977).
@@ -23,13 +24,13 @@ WHISKER_REACH = 1.5
 FENCE_TOLERANCE = 1e-9
 
 
-def _cumulative_counts(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+def _sliced_counts(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     values = frame.filter(is_finite(value)).groupBy(*by, F.col(value).cast("double").alias("value"))
-    return running_totals(values.agg(F.count("*").alias("n")), ["value"], ["n"], by)
+    return pin(range_slices(values.agg(F.count("*").alias("n")), [*by, "value"]))
 
 
 def _interpolate(
-    cumulative: DataFrame, probabilities: Mapping[str, float], by: Sequence[str]
+    counts: DataFrame, probabilities: Mapping[str, float], by: Sequence[str]
 ) -> DataFrame:
     estimates = []
     for name, probability in probabilities.items():
@@ -38,6 +39,7 @@ def _interpolate(
         upper = f"min(value) FILTER (WHERE n_through > ceil{place})"
         estimate = f"{lower} + max({place} - floor{place}) * ({upper} - {lower})"
         estimates.append(F.expr(estimate).alias(name))
+    cumulative = running_totals(counts, ["value"], ["n"], by)
     summary = cumulative.groupBy(*by).agg(F.max("n_total").alias("n_rows"), *estimates)
     return summary.filter("n_rows > 0")
 
@@ -46,7 +48,7 @@ def quantiles(
     frame: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
     """Each group's ``n_rows`` and named quantiles, interpolated at sorted place ``(n - 1) * p``."""
-    return _interpolate(_cumulative_counts(frame, value, by), probabilities, by)
+    return _interpolate(_sliced_counts(frame, value, by), probabilities, by)
 
 
 def _side(value: str) -> Column:
@@ -72,9 +74,8 @@ def _add_whiskers(weighted: DataFrame, boxes: DataFrame, by: Sequence[str]) -> D
 
 def box_stats(frame: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Each group's size, exact quartiles, whiskers and number of outliers, from one scan."""
-    cumulative = _cumulative_counts(frame, value, by)
-    boxes = _interpolate(cumulative, QUARTILES, by)
-    return _add_whiskers(cumulative.select(*by, "value", "n"), boxes, by)
+    counts = _sliced_counts(frame, value, by)
+    return _add_whiskers(counts, _interpolate(counts, QUARTILES, by), by)
 
 
 def approximate_box_stats(frame: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:

@@ -5,16 +5,21 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import quoted
 from riskloom.sources import folders
 
 
+def overwriting(frame: DataFrame) -> DataFrameWriter:
+    """A writer for results. These are mostly measures, on which dictionaries waste time."""
+    return frame.write.mode("overwrite").option("parquet.enable.dictionary", "false")
+
+
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Overwrite the dataset at ``path`` and return its rows as stored."""
-    frame.write.mode("overwrite").parquet(path)
+    overwriting(frame).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -27,7 +32,7 @@ def store_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -
 
 def replace_partitions(frame: DataFrame, path: str, partition_by: str) -> DataFrame:
     """Replace the partitions that ``frame`` has rows for, keep the others, return the table."""
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = overwriting(frame).option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).to(frame.schema.toNullable())
 
@@ -76,7 +81,7 @@ class KeyedTable:
         if len(earlier) >= self.max_parts:
             rows = self._newest_rows(self.spark.read.parquet(*earlier).unionByName(rows))
             kind = "whole"
-        rows.write.mode("overwrite").parquet(folders.join(self.path, f"{version:019d}-{kind}"))
+        overwriting(rows).parquet(folders.join(self.path, f"{version:019d}-{kind}"))
 
     def exists(self) -> bool:
         return bool(self._live_parts())

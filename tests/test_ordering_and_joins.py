@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.joins import join_groups, join_lookup
 from riskloom.operators.ordering import SLICE, range_slices, row_numbers, running_totals, top_k
+from riskloom.sources.folders import pin
 from tests.support import assert_same_table, physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -30,7 +31,8 @@ def test_row_numbers(rows, by):
 def test_running_totals(rows, by):
     rows, group = rows.fillna(0, "v"), Window.partitionBy(*by)
     sums = {"v_through": F.sum("v").over(group.orderBy("id")), "v_total": F.sum("v").over(group)}
-    assert_same_table(running_totals(rows, ["id"], ["v"], by), rows.withColumns(sums))
+    sliced = pin(range_slices(rows, [*by, "id"]))
+    assert_same_table(running_totals(sliced, ["id"], ["v"], by), rows.withColumns(sums))
 
 
 @pytest.mark.parametrize("by", [[], ["g"]])
