@@ -9,9 +9,37 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskloom.cli import jobs, options_of
 from riskloom.operators.boosting.validation import GRID
 from riskloom.plans import models, studies
-from tests.support import assert_same_table, brute_force_auc, data_dir, files_under
+from riskloom.session import run_together
+from tests.support import brute_force_auc, files_under
+
+MODULES = (models.__name__, studies.__name__)
+JOBS = {name: job for name, job in jobs().items() if job.__module__ in MODULES}
+
+
+@pytest.fixture(scope="module")
+def workdirs(tmp_path_factory):
+    return tmp_path_factory.mktemp("model-jobs")
+
+
+@pytest.fixture(scope="module")
+def run(spark, supplied, workdirs):
+    """Runs a job by name with its default settings, always in the same work folder."""
+
+    def run_job(name: str, **options) -> pd.DataFrame:
+        if "workdir" in options_of(JOBS[name]):
+            options["workdir"] = str(workdirs / name)
+        return JOBS[name](spark, supplied, **options).toPandas()
+
+    return run_job
+
+
+@pytest.fixture(scope="module")
+def results(spark, run):
+    """Every job's result. A job alone leaves most cores idle, so they run side by side."""
+    return dict(zip(JOBS, run_together(spark, [partial(run, name) for name in JOBS])))
 
 
 @pytest.fixture(scope="module")
@@ -51,57 +79,65 @@ def assert_sound_trials(trials: pd.DataFrame) -> None:
     assert trials.accuracy.max() >= 0.75
 
 
-def test_a_stored_model_scores_the_test_table(spark, supplied, test):
-    scored = models.boosted_fit_and_score(spark, supplied).toPandas()
+def assert_same_rows(found: pd.DataFrame, expected: pd.DataFrame) -> None:
+    key = expected.columns[0]
+    assert found.set_index(key).sort_index().equals(expected.set_index(key).sort_index())
+
+
+def test_a_stored_model_scores_the_test_table(results, test):
+    scored = results["boosted_fit_and_score"]
     assert_beats_the_agency(scored, test)
     assert (scored.predicted == (scored.pred > 0.5)).all()
 
 
-def test_auc_curves(spark, supplied, train):
-    curves = models.boosted_auc_curves(spark, supplied).toPandas()
+def test_auc_curves(results, train):
+    curves = results["boosted_auc_curves"]
     assert set(curves.fold) == {1, 2, 3, 4}
     for _, curve in curves.groupby("fold"):
         assert_stopped_in_time(curve, curve.valid_auc, 50)
     assert curves.valid_auc[curves.is_best].mean() > brute_force_auc(train.ext_score_a, train.label)
 
 
-def test_logloss_curve(spark, supplied):
-    curve = models.boosted_logloss_curve(spark, supplied).toPandas()
+def test_logloss_curve(results):
+    curve = results["boosted_logloss_curve"]
     assert_stopped_in_time(curve, -curve.valid_loss, 20)
     assert curve.valid_loss.min() < 0.5 and curve.train_loss.is_monotonic_decreasing
 
 
-def test_out_of_fold_predictions(spark, supplied, train):
-    scored = models.oof_predictions(spark, supplied).toPandas()
+def test_out_of_fold_predictions(results, train):
+    scored = results["oof_predictions"]
     assert_beats_the_agency(scored, train)
     assert np.ptp(pd.crosstab(scored.fold, scored.label).to_numpy(), axis=0).max() <= 1
     for _, fold in scored.groupby("fold"):
-        assert list(set(fold.fold_auc)) == [pytest.approx(brute_force_auc(fold.pred, fold.label))]
+        np.testing.assert_allclose(fold.fold_auc, brute_force_auc(fold.pred, fold.label))
 
 
-def test_importance_on_awkward_rows(spark, awkward):
-    ranked = models.kfold_feature_importance(spark, awkward).toPandas().set_index("feature")
-    assert (ranked.filter(like="splits_").sum(axis=1) == ranked.importance).all()
-    ordered = ranked.sort_values(["importance", "feature"], ascending=[False, True])
-    assert list(ordered.rank_no) == list(range(1, 15))
-    assert ranked.importance["utilization"] == 0 < ranked.importance.max()
+def test_importance_also_on_awkward_rows(spark, results, awkward):
+    usual = results["kfold_feature_importance"]
+    odd = models.kfold_feature_importance(spark, awkward).toPandas()
+    for table, uninformative in ((usual, "form_version"), (odd, "utilization")):
+        ranked = table.set_index("feature")
+        assert (ranked.filter(like="splits_").sum(axis=1) == ranked.importance).all()
+        ordered = ranked.sort_values(["importance", "feature"], ascending=[False, True])
+        assert list(ordered.rank_no) == list(range(1, 15))
+        assert ranked.importance[uninformative] == 0 < ranked.importance.max()
 
 
-def test_kfold_ranking_and_its_reports(spark, supplied, train, test, tmp_path):
-    ranking = models.kfold_test_ranking(spark, supplied, str(tmp_path)).toPandas()
+def test_kfold_ranking_and_its_reports(results, workdirs, train, test):
+    ranking, folder = results["kfold_test_ranking"], workdirs / "kfold_test_ranking"
     assert_beats_the_agency(ranking, test)
     assert_ranked(ranking)
     np.testing.assert_allclose(ranking.pred, ranking.filter(like="pred_").mean(axis=1))
-    assert_beats_the_agency(pd.read_parquet(tmp_path / "out_of_fold"), train)
-    splits = pd.read_parquet(tmp_path / "importance").filter(like="splits_")
+    assert_beats_the_agency(pd.read_parquet(folder / "out_of_fold"), train)
+    splits = pd.read_parquet(folder / "importance").filter(like="splits_")
     assert splits.shape == (14, 4) and (splits > 0).sum().min() >= 3
     hits = ranking.label[ranking.rank_no <= 300].sum()
-    summary = pd.read_parquet(tmp_path / "hit_summary").to_numpy().tolist()
+    summary = pd.read_parquet(folder / "hit_summary").to_numpy().tolist()
     assert summary == [[hits, hits / 300, len(test), test.label.sum()]]
 
 
-def test_hit_report(spark, supplied, test):
-    top = models.kfold_hit_report(spark, supplied).toPandas()
+def test_hit_report(results, test):
+    top = results["kfold_hit_report"]
     assert_ranked(top)
     totals = top[["hits", "hit_ratio", "n_test", "n_positive"]].drop_duplicates()
     hits, positives = top.label.sum(), test.label.sum()
@@ -109,72 +145,67 @@ def test_hit_report(spark, supplied, test):
     assert len(top) == 300 and hits / 300 >= 2 * positives / len(test)
 
 
-def test_the_grid_lists_every_setting_in_order(spark):
-    scores = models.boosted_grid_cv(spark, data_dir("sf0.001"), tree_limit=3).toPandas()
+def test_the_grid_lists_every_setting_and_each_one_matters(results, train):
+    scores = results["boosted_grid_cv"]
     assert list(scores[list(GRID)].itertuples(index=False)) == sorted(product(*GRID.values()))
-    assert list(scores.setting_no) == list(range(1, 217)) and scores.best_round.between(1, 3).all()
+    assert list(scores.setting_no) == list(range(1, 217))
+    assert scores.best_round.between(1, scores.tree_limit).all()
     assert list(scores.index[scores.is_best]) == [scores.auc_mean.idxmax()]
+    assert scores.auc_mean.max() > brute_force_auc(train.ext_score_a, train.label)
+    for name in GRID:
+        others = [other for other in GRID if other != name]
+        assert scores.groupby(others).auc_mean.nunique().max() > 1, f"{name} has no effect"
 
 
-def test_the_best_grid_setting_ranks_the_test_table(spark, supplied, train, test, tmp_path):
-    ranking = models.grid_best_then_rank(spark, supplied, str(tmp_path)).toPandas()
+def test_the_best_grid_setting_ranks_the_test_table(results, workdirs, test):
+    ranking, scores = results["grid_best_then_rank"], results["boosted_grid_cv"]
     assert_beats_the_agency(ranking, test)
     assert_ranked(ranking)
-    scores, repeated = pd.read_parquet(tmp_path / "grid_scores"), [*GRID, "tree_limit", "auc_mean"]
+    repeated = [*GRID, "tree_limit", "auc_mean"]
     assert (ranking[repeated].to_numpy() == scores[scores.is_best][repeated].to_numpy()).all()
-    assert scores.auc_mean.max() > brute_force_auc(train.ext_score_a, train.label)
-    for name in GRID:
-        others = [other for other in GRID if other != name]
-        assert scores.groupby(others).auc_mean.nunique().max() > 1, f"{name} has no effect"
+    assert_same_rows(pd.read_parquet(workdirs / "grid_best_then_rank" / "grid_scores"), scores)
 
 
-def test_guided_search(spark, supplied):
-    trials = models.boosted_search(spark, supplied).toPandas()
+def test_guided_search(results, supplied):
+    trials = results["boosted_search"]
     assert_sound_trials(trials)
     specimens = pd.read_parquet(f"{supplied}/measurements.parquet").dropna()
     usable = sum(len(vector) == 30 and np.isfinite(vector).all() for vector in specimens.features)
     assert len(trials) == 100 and set(trials.n_valid) == {math.ceil(usable / 5)}
 
 
-def test_a_resumed_search_keeps_its_stored_trials(spark, supplied, tmp_path):
-    trials = models.boosted_search_resume(spark, supplied, str(tmp_path)).toPandas()
+def test_a_resumed_search_keeps_its_stored_trials(results, run, workdirs):
+    trials, stored = results["boosted_search_resume"], files_under(workdirs)
     assert_sound_trials(trials)
     assert list(trials.attempt) == [1] * 10 + [2] * 10
-    stored = files_under(tmp_path)
-    assert models.boosted_search_resume(spark, supplied, str(tmp_path)).toPandas().equals(trials)
-    assert files_under(tmp_path) == stored
+    assert_same_rows(run("boosted_search_resume"), trials)
+    assert files_under(workdirs) == stored
 
 
-def test_the_winner_is_judged_alike_after_a_restart(spark, supplied, test, tmp_path):
-    result = models.boosted_search_then_test(spark, supplied, str(tmp_path), trials=4)
-    scored = result.toPandas()
+def test_the_winner_is_judged_alike_after_a_restart(results, run, test):
+    scored = results["boosted_search_then_test"]
     assert_beats_the_agency(scored, test)
     known = scored.dropna(subset="label")
     np.testing.assert_allclose(scored.test_accuracy, (known.predicted == known.label).mean())
-    assert_same_table(models.boosted_search_then_test(spark, supplied, str(tmp_path), 4), result)
+    assert_same_rows(run("boosted_search_then_test"), scored)
 
 
-def assert_ranks_the_cohort(ranking: pd.DataFrame, folder: str) -> None:
-    cohort = pd.read_parquet(f"{folder}/cohort.parquet")
+@pytest.mark.parametrize("job", ["events_to_ranking", "events_to_model_study"])
+def test_the_whole_cohort_is_ranked_from_raw_events(results, supplied, job):
+    ranking, cohort = results[job], pd.read_parquet(f"{supplied}/cohort.parquet")
     assert sorted(ranking.cust_id) == sorted(set(cohort.cust_id))
     assert_ranked(ranking, "cust_id")
     assert brute_force_auc(ranking.pred, ranking.label) >= 0.6
 
 
-def test_events_to_ranking(spark, supplied):
-    assert_ranks_the_cohort(studies.events_to_ranking(spark, supplied).toPandas(), supplied)
-
-
-def test_a_stopped_study_redoes_only_its_missing_steps(spark, supplied, tmp_path):
-    study = partial(studies.events_to_model_study, spark, supplied, str(tmp_path))
-    ranking = study(trials=2).toArrow()
-    assert_ranks_the_cohort(ranking.to_pandas(), supplied)
-    assert len(pd.read_parquet(tmp_path / "feature_profile")) == 256
-    (tmp_path / "ranking" / "_SUCCESS").unlink()
-    shutil.rmtree(tmp_path / "trial_results")
-    kept = files_under(tmp_path).items() - files_under(tmp_path / "ranking").items()
+def test_a_stopped_study_redoes_only_its_missing_steps(results, run, workdirs):
+    folder = workdirs / "events_to_model_study"
+    assert len(pd.read_parquet(folder / "feature_profile")) == 256
+    (folder / "ranking" / "_SUCCESS").unlink()
+    shutil.rmtree(folder / "trial_results")
+    kept = files_under(folder).items() - files_under(folder / "ranking").items()
 
-    assert_same_table(study(trials=2), ranking)
-    assert kept < files_under(tmp_path).items()
+    assert_same_rows(run("events_to_model_study"), results["events_to_model_study"])
+    assert kept < files_under(folder).items()
     with pytest.raises(ValueError, match="other settings"):
-        study(trials=3)
+        run("events_to_model_study", trials=3)
