@@ -1,3 +1 @@
 """Point-in-time customer features, profiling, model tuning and ranking on PySpark."""
-
-__version__ = "0.1.0"

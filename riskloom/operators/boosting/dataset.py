@@ -32,6 +32,7 @@ class Features:
 
     @classmethod
     def of_columns(cls, frame: DataFrame, exclude: Iterable[str]) -> Features:
+        """All of a table's columns but the excluded ones."""
         names = feature_columns(frame, exclude)
         types = {field.name: field.dataType for field in frame.schema}
         if wrong := [n for n in names if not isinstance(types[n], NumericType | BooleanType)]:
@@ -45,6 +46,7 @@ class Features:
         return cls(tuple(f"{column}[{position}]" for position in range(size)), column)
 
     def column(self) -> Column:
+        """The features as one ``ARRAY<DOUBLE>``."""
         if self.vector:
             return F.col(self.vector).cast("array<double>")
         return F.expr(double_array(self.names))
@@ -122,6 +124,10 @@ class TrainingSet:
         id_col: str = "id",
         max_bins: int = MAX_BINS,
     ) -> TrainingSet:
+        """Count the rows and find their bins. Without ``fold``, all rows are in fold 0.
+
+        :param max_bins: the most bins per feature; more allow finer splits, in slower passes
+        """
         rows = labelled.select(
             random_key(0, id_col).alias("key"),
             F.col(label).cast("int").alias("label"),

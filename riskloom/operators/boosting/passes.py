@@ -55,6 +55,8 @@ Parcels = Iterator[tuple[int, Any]]
 
 
 class Layout(NamedTuple):
+    """How the work is divided: there are ``stripes * teams`` partitions."""
+
     models: int
     stripes: int
     teams: int
@@ -76,6 +78,7 @@ class Layout(NamedTuple):
         return cls(models, max(stripes, min(whole_waves // teams, rows // BLOCK_ROWS)), teams)
 
     def members(self, team: int) -> range:
+        """The numbers of a team's models."""
         return range(team, self.models, self.teams)
 
 

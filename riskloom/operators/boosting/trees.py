@@ -28,6 +28,8 @@ Splits = tuple[tuple[int, Rule], ...]
 
 
 class Tree(NamedTuple):
+    """A finished tree, with one value per leaf, in margin units."""
+
     splits: Splits
     values: tuple[int, ...]
 
@@ -59,6 +61,7 @@ class Router:
         return total
 
     def leaves(self, splits: Splits) -> np.ndarray:
+        """Each row's leaf number."""
         if (known := self._known.get(splits)) is not None:
             return known
         if len(self._known) > self.REMEMBERED:

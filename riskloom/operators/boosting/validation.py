@@ -54,6 +54,8 @@ SEARCH_SPACE = {
     "colsample_bytree": Choice((0.7, 0.8, 0.9)),
 }
 SEARCH_PARAMS = TreeParams(tree_limit=2000, subsample=0.9, seed=0)
+# This many trials are proposed, and then fitted, together.
+WAVE = 25
 
 # The fold number of the validation rows in a hold-out set.
 HELD_OUT = 1
@@ -145,6 +147,8 @@ class FoldModels:
 
 
 class KFoldResult(NamedTuple):
+    """The ranked test table, the training rows' held-out scores, and the ranked features."""
+
     ranking: DataFrame
     out_of_fold: DataFrame
     importance: DataFrame
@@ -186,6 +190,8 @@ def rank_with(models: Sequence[BoostedModel], table: DataFrame, id_col: str = "i
 
 
 class GridResult(NamedTuple):
+    """One row of ``scores`` per setting, and the first setting with the highest mean AUC."""
+
     scores: DataFrame
     best_params: TreeParams
     best_auc: float | None
@@ -243,7 +249,7 @@ def tune(
     trials: int = 100,
     *,
     features: Features,
-    wave: int = 25,
+    wave: int = WAVE,
     trial_log: TrialLog | None = None,
     score: str = "accuracy",
     **options,

@@ -140,10 +140,12 @@ def window_aggregates(spec: FeatureSpec, units: Units) -> list[Column]:
 
 
 def ratio(numerator: str, denominator: str) -> str:
+    """SQL for a guarded quotient."""
     return f"try_divide(double({numerator}), double({denominator}) + {RATIO_GUARD}D)"
 
 
 def with_ratios(statistics: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Add the spec's ratios to aggregated window statistics."""
     quotients = (f"{ratio(quoted(a), quoted(b))} AS {quoted(name)}" for name, a, b in spec.ratios)
     return statistics.selectExpr("*", *quotients)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,7 +73,7 @@ class RollingFeatures:
             raise ValueError("distinct counts cannot be combined from daily summaries")
         self.spark = population.spine.sparkSession
         self.population = population
-        self.spec = spec
+        self.spec = replace(spec, keep_decimals=False)
         self.state_folder = folders.join(folder, "daily_summaries")
         self.snapshot_folder = folders.join(folder, "snapshots")
 

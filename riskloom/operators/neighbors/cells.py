@@ -51,6 +51,7 @@ class Cells:
 
     @classmethod
     def fit(cls, sample: np.ndarray, levels: int) -> Cells:
+        """``2 ** levels`` cells that each hold about as much of the sample."""
         centre = sample.mean(axis=0)
         centred = sample - centre
         axes = np.linalg.eigh(centred.T @ centred)[1][:, -MAX_AXES:]

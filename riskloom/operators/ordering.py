@@ -106,7 +106,8 @@ def top_k(
 ) -> DataFrame:
     """The first ``k`` rows of each group along ``order``, numbered from 1.
 
-    Every task drops all but its own first ``k`` before anything is shuffled.
+    Meant for short lists. Up to a ``k`` of 1,000, and at any ``k`` without groups, every task drops
+    all but its own first ``k`` before anything is shuffled.
     """
     if by:
         share = Window.partitionBy(*by, "_share").orderBy(*order)

@@ -22,6 +22,8 @@ Result = TypeVar("Result")
 # Recommended for any deployment. No result depends on them.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.python.unix.domain.socket.enabled": "true",
@@ -58,12 +60,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def at_most_shuffle_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
     """Lower the setting for a moment. A stream that starts meanwhile keeps the lower value."""
     with _resizing:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(_PARTITIONS_SETTING, min(usual, limit))
+        chosen = spark.conf.get(_PARTITIONS_SETTING, None)
+        spark.conf.set(_PARTITIONS_SETTING, min(shuffle_partitions(spark), limit))
         try:
             yield
         finally:
-            spark.conf.set(_PARTITIONS_SETTING, usual)
+            if chosen is None:
+                spark.conf.unset(_PARTITIONS_SETTING)
+            else:
+                spark.conf.set(_PARTITIONS_SETTING, chosen)
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -87,6 +87,7 @@ class KeyedTable:
         return bool(self._live_parts())
 
     def read(self) -> DataFrame:
+        """The table as of its last complete upsert."""
         parts = self._live_parts()
         if not parts:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")

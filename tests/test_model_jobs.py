@@ -12,6 +12,7 @@ import pytest
 from riskloom.cli import jobs, options_of
 from riskloom.operators.boosting.validation import GRID
 from riskloom.plans import models, studies
+from riskloom.plans.settings import OBSERVATION_DATE
 from riskloom.session import run_together
 from tests.support import brute_force_auc, files_under
 
@@ -209,3 +210,8 @@ def test_a_stopped_study_redoes_only_its_missing_steps(results, run, workdirs):
     assert kept < files_under(folder).items()
     with pytest.raises(ValueError, match="other settings"):
         run("events_to_model_study", trials=3)
+
+
+def test_models_may_not_learn_from_the_snapshot_they_score(run):
+    with pytest.raises(ValueError, match="before the one they score"):
+        run("events_to_ranking", trained_on=OBSERVATION_DATE)
