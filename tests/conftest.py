@@ -16,6 +16,7 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.maxMetadataStringLength": "1000",
+        "spark.stage.maxConsecutiveAttempts": "30",
         "spark.driver.memory": "6g",
         # The tests are many short queries, which the JVM's optimising compiler only slows down.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
