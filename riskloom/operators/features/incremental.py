@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from riskloom.operators.features import builder
 from riskloom.operators.features.population import Population
 from riskloom.operators.features.spec import AS_OF, FeatureSpec
 from riskloom.sources import folders
-from riskloom.sources.datasets import KeyedTable, overwriting
+from riskloom.sources.datasets import MAX_PARTS, KeyedTable, NumberedParts, overwriting
 
 # What is kept of one day's amounts; ``spread`` is the sum of squared distances from their mean.
 _DAILY = {
@@ -68,37 +69,40 @@ class RollingFeatures:
     for minima and maxima too.
     """
 
-    def __init__(self, population: Population, spec: FeatureSpec, folder: str) -> None:
+    def __init__(
+        self, population: Population, spec: FeatureSpec, folder: str, max_parts: int = MAX_PARTS
+    ) -> None:
         if spec.distinct:
             raise ValueError("distinct counts cannot be combined from daily summaries")
         self.spark = population.spine.sparkSession
         self.population = population
         self.spec = replace(spec, keep_decimals=False)
-        self.state_folder = folders.join(folder, "daily_summaries")
         self.snapshot_folder = folders.join(folder, "snapshots")
+        # Each advance adds a part, numbered by its day.
+        self._state = NumberedParts(self.spark, folders.join(folder, "daily_summaries"), max_parts)
 
     def advance(self, events: DataFrame, day: date) -> None:
         """Store the snapshot of ``day``. A day that is stored already is left as it is."""
         target = folders.join(self.snapshot_folder, f"{AS_OF}={day}")
         if folders.is_complete(self.spark, target):
             return
-        days = self._summarised_days()
-        if days and days[-1] > day and day not in days:
-            raise ValueError(f"cannot go back to {day}: the state has reached {days[-1]}")
-        earlier = [stored for stored in days if stored < day]
+        reached = max(map(date.fromordinal, self._state.live()), default=None)
+        if reached and reached > day:
+            raise ValueError(f"cannot go back to {day}: the state has reached {reached}")
+
         spec, population = self.spec.resolve(events.columns), self.population.on(day)
         observed = builder.observe(events, population, spec)
-        if earlier:
-            unseen = ~builder.has_happened(spec, date_literal(earlier[-1]))
-            observed = observed.filter(builder.is_since(spec, earlier[-1]) & unseen)
+        if reached:
+            unseen = ~builder.has_happened(spec, date_literal(reached))
+            observed = observed.filter(builder.is_since(spec, reached) & unseen)
         units = builder.Units(observed, spec)
-        added = _summarise(observed, day, spec, units)
-        if day not in days:
-            overwriting(added).parquet(self._state_path(day))
-        parts = map(self._state_path, [*earlier, day])
-        state = self.spark.read.schema(added.schema).parquet(*parts)
-        snapshot = _snapshot(state, population, spec, units)
-        overwriting(snapshot.drop(AS_OF)).parquet(target)
+        expired = date_literal(day - timedelta(spec.longest_window + 1))
+        added = _summarise(observed, expired, spec, units)
+        if reached != day:
+            self._state.add(added, day.toordinal(), partial(_condense, expired=expired, spec=spec))
+
+        state = self.spark.read.schema(added.schema).parquet(*self._state.live().values())
+        overwriting(_snapshot(state, population, spec, units).drop(AS_OF)).parquet(target)
 
     def snapshots(self) -> DataFrame:
         """All stored snapshots."""
@@ -106,19 +110,19 @@ class RollingFeatures:
         leading = self.population.spine.columns
         return stored.select(*leading, *(name for name in stored.columns if name not in leading))
 
-    def _state_path(self, day: date) -> str:
-        return folders.join(self.state_folder, day.isoformat())
 
-    def _summarised_days(self) -> list[date]:
-        days = map(date.fromisoformat, folders.list_names(self.spark, self.state_folder))
-        return [day for day in days if folders.is_complete(self.spark, self._state_path(day))]
+def _condense(state: DataFrame, expired: Column, spec: FeatureSpec) -> DataFrame:
+    """Of the days that no window will hold again, keep only each member's latest event."""
+    is_expired = F.col("day") <= expired
+    newest = F.max("day").alias("day"), F.max("latest").alias("latest")
+    remains = state.filter(is_expired).groupBy(*spec.keys).agg(*newest)
+    return state.filter(~is_expired).unionByName(remains, allowMissingColumns=True)
 
 
 def _summarise(
-    observed: DataFrame, day: date, spec: FeatureSpec, units: builder.Units
+    observed: DataFrame, expired: Column, spec: FeatureSpec, units: builder.Units
 ) -> DataFrame:
-    """One row per member and calendar day. Days that no window will hold again share one."""
-    expired = date_literal(day - timedelta(spec.longest_window + 1))
+    """One row per member and calendar day; all days up to ``expired`` share one."""
     calendar_day = F.greatest(F.col(spec.time).cast("date"), expired).alias("day")
     parts = [
         F.expr(f"{aggregate.format(**units.sql[amount])} AS {quoted(f'{part}_{amount}')}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Sequence
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql import quoted
 from riskloom.sources import folders
 
+MAX_PARTS = 16
+
 
 def overwriting(frame: DataFrame) -> DataFrameWriter:
     """A writer for results. These are mostly measures, on which dictionaries waste time."""
@@ -45,19 +48,47 @@ def newest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return rows.groupBy(*keys).agg(winner.alias("_row")).selectExpr(*columns)
 
 
-class KeyedTable:
-    """A Parquet table with one row per key, changed by numbered upserts.
+class NumberedParts:
+    """A Parquet table that grows by numbered parts, so that adding to it rewrites nothing.
+
+    A part counts once it is complete, and writing a number again replaces it, so a retry is
+    harmless. After ``max_parts`` parts the next one holds the whole table, condensed, which keeps
+    reads short. Older parts are then no longer read and can be left to a retention policy.
+    """
+
+    _NAME = re.compile(r"(\d+)-(changes|whole)")
+
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = MAX_PARTS) -> None:
+        self.spark = spark
+        self.path = path
+        self.max_parts = max_parts
+
+    def add(self, rows: DataFrame, number: int, condense: Callable[[DataFrame], DataFrame]) -> None:
+        earlier, kind = self.live(through=number - 1), "changes"
+        if len(earlier) >= self.max_parts:
+            rows = condense(self.spark.read.parquet(*earlier.values()).unionByName(rows))
+            kind = "whole"
+        overwriting(rows).parquet(folders.join(self.path, f"{number:019d}-{kind}"))
+
+    def live(self, through: float = math.inf) -> dict[int, str]:
+        """The paths, by number, of the parts that make up the table as of a number."""
+        paths = {}
+        for name in reversed(folders.list_names(self.spark, self.path)):
+            part, path = self._NAME.fullmatch(name), folders.join(self.path, name)
+            if part and int(part[1]) <= through and folders.is_complete(self.spark, path):
+                paths[int(part[1])] = path
+                if part[2] == "whole":
+                    break
+        return paths
 
-    An upsert writes only its own rows, as a new part, and readers take each key's newest row.
-    After ``max_parts`` parts the next upsert writes the whole table instead, which keeps reads
-    short; older parts are then no longer read and can be left to a retention policy. A part counts
-    once it is complete, and writing a version again replaces it, so a retry is harmless.
+
+class KeyedTable:
+    """A table with one row per key. An upsert stores only its own rows; readers take the newest.
 
     :param newest: columns that say which of a key's rows wins; by default, the last upserted
     """
 
     _VERSION = "_version"
-    _PART = re.compile(r"(\d+)-(changes|whole)")
 
     def __init__(
         self,
@@ -65,45 +96,27 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         newest: Sequence[str] = (),
-        max_parts: int = 16,
+        max_parts: int = MAX_PARTS,
     ) -> None:
-        self.spark = spark
-        self.path = path
         self.keys = list(keys)
         self.newest = list(newest)
-        self.max_parts = max_parts
+        self._parts = NumberedParts(spark, path, max_parts)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert or replace ``rows``, which hold each key at most once."""
-        rows = rows.withColumn(self._VERSION, F.lit(version).cast("bigint"))
-        earlier = self._live_parts(before=version)
-        kind = "changes"
-        if len(earlier) >= self.max_parts:
-            rows = self._newest_rows(self.spark.read.parquet(*earlier).unionByName(rows))
-            kind = "whole"
-        overwriting(rows).parquet(folders.join(self.path, f"{version:019d}-{kind}"))
+        """Insert or replace ``rows``, which hold each key at most once. Versions must not fall."""
+        versioned = rows.withColumn(self._VERSION, F.lit(version).cast("bigint"))
+        self._parts.add(versioned, version, self._newest_rows)
 
     def exists(self) -> bool:
-        return bool(self._live_parts())
+        return bool(self._parts.live())
 
     def read(self) -> DataFrame:
         """The table as of its last complete upsert."""
-        parts = self._live_parts()
-        if not parts:
-            raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        rows = self.spark.read.parquet(*parts)
-        return (rows if len(parts) == 1 else self._newest_rows(rows)).drop(self._VERSION)
-
-    def _live_parts(self, before: float = float("inf")) -> list[str]:
-        """The complete parts back to the last whole one."""
-        live = []
-        for name in reversed(folders.list_names(self.spark, self.path)):
-            part, path = self._PART.fullmatch(name), folders.join(self.path, name)
-            if part and int(part[1]) < before and folders.is_complete(self.spark, path):
-                live.append(path)
-                if part[2] == "whole":
-                    break
-        return live
+        paths = self._parts.live().values()
+        if not paths:
+            raise FileNotFoundError(f"nothing has been stored in {self._parts.path}")
+        rows = self._parts.spark.read.parquet(*paths)
+        return (rows if len(paths) == 1 else self._newest_rows(rows)).drop(self._VERSION)
 
     def _newest_rows(self, rows: DataFrame) -> DataFrame:
         return newest_rows(rows, self.keys, [*self.newest, self._VERSION])

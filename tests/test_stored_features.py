@@ -98,22 +98,27 @@ def test_late_rows_rewrite_only_their_customers_and_only_once(spark, awkward, tm
     assert files_under(first) == untouched
 
 
-@pytest.mark.parametrize("whole_day", [False, True])
-def test_rolling_forward_needs_only_new_events(spark, cohort, tmp_path, whole_day):
+@pytest.mark.parametrize(("whole_day", "max_parts"), [(False, 16), (True, 16), (False, 1)])
+def test_rolling_forward_needs_only_new_events(spark, cohort, tmp_path, whole_day, max_parts):
     # Large amounts that differ only in their last places, where a sum of squares would fail.
     rows = [
         (n % 3, datetime(2020, 7, 1) - n * timedelta(hours=8), 10**9 + Decimal(n % 7) / 100)
         for n in range(200)
     ]
+    # This customer's only event leaves the longest window on the way.
+    rows.append((7, datetime(2020, 5, 30), Decimal(5)))
     events = small_table(spark, rows, "cust_id BIGINT, event_tm TIMESTAMP_NTZ, txt_amt DEC(18,4)")
     spec = replace(TRANSACTIONS, windows=(7, 30), whole_day=whole_day, fill=None)
     members = Population.of_cohort(cohort, DAY)
-    rolling = RollingFeatures(members, spec, str(tmp_path))
+    rolling = RollingFeatures(members, spec, str(tmp_path), max_parts)
     rolling.advance(events, DAY - timedelta(2))
     rolling.advance(events.filter("event_tm > '2020-06-28'"), DAY)
     stored = files_under(tmp_path)
     rolling.advance(events, DAY)
     assert files_under(tmp_path) == stored
+    # A stop between storing the state and storing the snapshot must not count the day twice.
+    (tmp_path / "snapshots" / f"prt_dt={DAY}" / "_SUCCESS").unlink()
+    rolling.advance(events, DAY)
 
     rolled = sorted(rows_of(rolling.snapshots().filter("prt_dt = '2020-06-30'")))
     rebuilt = sorted(rows_of(build_features(events, members, spec)))
