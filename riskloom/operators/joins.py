@@ -52,13 +52,29 @@ def join_lookup(
         lookup, measured = pin_measured(lookup)
         lookup_rows = measured["rows"]
     if lookup_rows <= BROADCAST_ROWS:
-        lookup = F.broadcast(lookup)
-    else:
-        rows, lookup = _salt_heavy_keys(rows, lookup, keys)
-        keys = [*keys, "_salt"]
+        return _join(rows, F.broadcast(lookup), keys, how, match_nulls)
+    return join_salted(rows, lookup, keys, how, match_nulls=match_nulls)
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    match_nulls: bool = True,
+) -> DataFrame:
+    """The shuffled form of :func:`join_lookup`, also for lookups too wide to broadcast."""
+    rows, lookup = _salt_heavy_keys(rows, lookup, keys)
+    return _join(rows, lookup, [*keys, "_salt"], how, match_nulls).drop("_salt")
+
+
+def _join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, match_nulls: bool
+) -> DataFrame:
     if match_nulls:
-        return join_groups(rows, lookup, keys, how).drop("_salt")
-    return rows.join(lookup, list(keys), how).drop("_salt")
+        return join_groups(rows, lookup, keys, how)
+    return rows.join(lookup, list(keys), how)
 
 
 def _attach_constants(rows: DataFrame, totals: DataFrame, how: str) -> DataFrame:
