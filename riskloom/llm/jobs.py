@@ -12,14 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import packing, warc
+from riskloom.llm.decontamination import LeakFinder
 from riskloom.llm.exact_dedup import mark_exact_copies
 from riskloom.llm.language import LanguageModel
 from riskloom.llm.line_dedup import LineIndex, remove_common_lines
+from riskloom.llm.quality import QualityModel
 from riskloom.llm.simhash import near_copy_groups
+from riskloom.llm.suffix_dedup import remove_repeated_passages
+from riskloom.llm.toxicity import ToxicityModel
 from riskloom.sources.folders import work_folder
 from riskloom.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
+# A classifier predicts label 1 from this score on.
+THRESHOLD = 0.3
 
 
 def default_tokenizer() -> str:
@@ -32,6 +38,16 @@ def held_out(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
 
 
+def _training_labels(spark: SparkSession, data_dir: str, name: str, unseen: Column) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels").filter(~unseen)
+    return labels.select("doc_id", F.col(name).alias("label"))
+
+
+def _classified(docs: DataFrame, unseen: Column, score: Column) -> DataFrame:
+    scored = docs.select("doc_id", unseen, score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
 def archive_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive all pages as seekable WARC bundles, and describe each record as it is read back."""
     folder = folder or work_folder(spark, "archive")
@@ -59,6 +75,13 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    model = ToxicityModel.fit(docs, _training_labels(spark, data_dir, "toxic", held_out(4, 2)))
+    return _classified(docs, held_out(4, 2), model.assess()["score"])
+
+
 def common_lines(
     spark: SparkSession, data_dir: str, min_chars: int = 40, min_docs: int = 5
 ) -> DataFrame:
@@ -88,6 +111,42 @@ def packing_plan(
     return packed_pieces(docs, tokenizer_file or default_tokenizer(), with_ids=False)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 100) -> DataFrame:
+    """For each document, how many bytes repeat earlier text and the digest of what is left."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"), min_bytes).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it restates benchmark items, which ones, and how closely."""
+    docs = read_table(spark, data_dir, "documents")
+    finder = LeakFinder.fit(docs, read_table(spark, data_dir, "benchmark"))
+    return docs.select("doc_id", finder.leaks().alias("leaks")).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.coalesce(F.array_max("leaks.lcs_ratio"), F.lit(0.0)).alias("lcs_ratio"),
+        F.array_contains("leaks.answer_found", True).alias("answer_found"),
+        F.col("leaks.item_id").alias("item_ids"),
+    )
+
+
+def quality_model(spark: SparkSession, data_dir: str, unseen: Column) -> QualityModel:
+    """The quality classifier of the standard tables, blind to the labels of ``unseen`` ids."""
+    labels = _training_labels(spark, data_dir, "quality", unseen)
+    return QualityModel.fit(read_table(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from four fifths of the labels."""
+    model = quality_model(spark, data_dir, held_out(5, 0))
+    return _classified(read_table(spark, data_dir, "documents"), held_out(5, 0), model.score())
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from three quarters of them."""
     docs = read_table(spark, data_dir, "documents")

@@ -119,10 +119,16 @@ class Words:
     ends: np.ndarray
     # Text ``i`` has the words from ``offsets[i]`` up to ``offsets[i + 1]``.
     offsets: np.ndarray
+    # The lower-case characters of all texts, and where each word starts among them.
+    folded: np.ndarray
+    places: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
-        points, bounds = code_points(texts)
+        return cls.among(*code_points(texts))
+
+    @classmethod
+    def among(cls, points: np.ndarray, bounds: np.ndarray) -> Words:
         folded = _folding().take(points, mode="clip")
         inside = folded != 0
         joins = inside & ((folded < _UNSPACED.start) | (folded >= _UNSPACED.stop))
@@ -131,4 +137,10 @@ class Words:
         ends = np.flatnonzero(inside[:-1] & parted) + 1
         offsets = np.searchsorted(starts, bounds)
         origin = np.repeat(bounds[:-1] + 1, np.diff(offsets))
-        return cls(hash_spans(folded, starts, ends), starts - origin, ends - origin, offsets)
+        hashes = hash_spans(folded, starts, ends)
+        return cls(hashes, starts - origin, ends - origin, offsets, folded, starts)
+
+    def stems(self, length: int) -> np.ndarray:
+        """A hash of each word's first characters, unrelated to the hash of any whole word."""
+        ends = self.places + np.minimum(self.ends - self.starts, length)
+        return ~hash_spans(self.folded, self.places, ends)
