@@ -67,7 +67,7 @@ def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.nda
     schema = "slab BIGINT, cells BINARY"
     slabs = rows.mapInArrow(multiply, schema).groupBy("slab").applyInArrow(add_up, schema).toArrow()
     shared.destroy()
-    cells = b"".join(slabs.sort_by("slab")["cells"].to_pylist())
+    cells = b"".join(slabs.sort_by("slab")["cells"].to_pylist()) or bytes(4 * basis.size)
     return np.frombuffer(cells, np.float32).reshape(basis.shape).astype(np.float64)
 
 

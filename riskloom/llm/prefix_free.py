@@ -109,7 +109,15 @@ class Parser:
         last = np.minimum(at, offsets[text + 1] - self.depth) - at + self.reach
         return np.stack([at, text, first, last], axis=1, dtype=np.int32)[first <= last]
 
-    def blank_unused(self, occurrences: np.ndarray) -> np.ndarray:
+    def occurrences(self, data: np.ndarray, phrases: np.ndarray) -> np.ndarray:
+        """Some of the ``phrases`` as occurrences. Keys, ids and blocks are left for the caller."""
+        made = np.zeros(len(phrases), self.occurrence)
+        made["origin"]["at"], _, made["first"], made["last"] = phrases.T
+        padded = np.pad(data, (self.reach, self.depth))
+        made["context"] = sliding_window_view(padded, self.reach + self.depth)[phrases[:, 0]]
+        return self._blank_unused(made)
+
+    def _blank_unused(self, occurrences: np.ndarray) -> np.ndarray:
         """Zero the bytes that none of an occurrence's suffixes reads."""
         columns = np.arange(self.reach + self.depth, dtype=np.int16)
         first, last = (occurrences[end].astype(np.int16)[:, None] for end in ("first", "last"))
@@ -123,7 +131,7 @@ class Parser:
         singles["first"] = singles["last"] = singles["first"] + step
         starts = which * (self.reach + self.depth) + singles["first"]
         singles["key"] = hash_ranges(occurrences["context"].ravel(), starts, self.depth)
-        return self.blank_unused(singles)
+        return self._blank_unused(singles)
 
     def earliest_only(self, occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The earliest of all equal occurrences, sorted by key, and the spans of the others."""

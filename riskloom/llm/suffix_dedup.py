@@ -22,7 +22,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -142,8 +141,7 @@ class _Steps:
         docs = self._load(block)
         phrases, keys = self._parse(docs)
         kinds = np.frombuffer(answers, np.uint8)[np.unique(keys, return_inverse=True)[1]]
-        reach, depth = self.parser.reach, self.parser.depth
-        padded = np.pad(joined_bytes(docs["text"])[0], (reach, depth))
+        data, _ = joined_bytes(docs["text"])
         ids = docs["doc_id"].fill_null(0).to_numpy().view(np.uint64) ^ np.uint64(1 << 63)
         no_ids = docs["doc_id"].is_null().to_numpy(zero_copy_only=False)
         ties = np.fromiter(map(xxh3_64_intdigest, docs["text"].to_pylist()), np.uint64)
@@ -151,14 +149,11 @@ class _Steps:
             chosen = np.flatnonzero(kinds == kind)
             for start in range(0, len(chosen), _BUILT_AT_ONCE):
                 rows = chosen[start : start + _BUILT_AT_ONCE]
-                made = np.empty(len(rows), self.parser.occurrence)
-                at, text, made["first"], made["last"] = phrases[rows].T
-                made["key"] = keys[rows]
-                made["context"] = sliding_window_view(padded, reach + depth)[at]
+                made, text = self.parser.occurrences(data, phrases[rows]), phrases[rows, 1]
                 origin = made["origin"]
                 origin["no_id"], origin["id"], origin["tie"] = no_ids[text], ids[text], ties[text]
-                origin["block"], origin["at"] = block, at
-                yield kind, self.parser.blank_unused(made)
+                origin["block"], made["key"] = block, keys[rows]
+                yield kind, made
 
     def _reduced(self, block: int, answers: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The occurrences that must be sorted, and spans already known to repeat in this block."""
