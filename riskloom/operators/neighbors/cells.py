@@ -81,26 +81,36 @@ class Cells:
 
         return cell_of(vector)
 
-    def within(self, vectors: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All (row, cell) pairs in which the cell comes within the row's radius, by rising row."""
+    def within(
+        self, vectors: np.ndarray, radii: np.ndarray, limit: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ranges of cells that hold every cell within a row's radius: (row, first, last), in order.
+
+        No row gets more than ``limit`` ranges. Where that allows, each is one cell within the
+        radius; otherwise the row's walk down the tree ends early, at whole subtrees.
+        """
         centred = vectors - self.centre
         points = centred @ self.axes
         # The margin covers rounding in the projection, so that no cell is missed by a hair.
         limits = (radii + 1e-9 * (radii + np.abs(centred).sum(axis=1))) ** 2
         rows, nodes = np.arange(len(vectors)), np.ones(len(vectors), np.intp)
-        squared_gaps = np.zeros(points.shape)
-        for _ in range(len(self).bit_length() - 1):
+        squared_gaps, ended = np.zeros(points.shape), []
+        for height in range(len(self).bit_length() - 1, 0, -1):
             axis = self.cut_axis[nodes]
             offset = points[rows, axis] - self.cut_value[nodes]
             near = 2 * nodes + (offset > 0)
             beyond = squared_gaps.copy()
             beyond[np.arange(len(rows)), axis] = offset**2
             reached = beyond.sum(axis=1) <= limits[rows]
-            rows = np.concatenate([rows, rows[reached]])
-            nodes = np.concatenate([near, near[reached] ^ 1])
-            squared_gaps = np.concatenate([squared_gaps, beyond[reached]])
-        order = rows.argsort(kind="stable")
-        return rows[order], nodes[order] - len(self)
+            ends = (np.bincount(rows, 1 + reached) > limit)[rows]
+            ended.append((rows[ends], nodes[ends] << height, (nodes[ends] + 1 << height) - 1))
+            reached &= ~ends
+            rows = np.concatenate([rows[~ends], rows[reached]])
+            nodes = np.concatenate([near[~ends], near[reached] ^ 1])
+            squared_gaps = np.concatenate([squared_gaps[~ends], beyond[reached]])
+        rows, first, last = map(np.concatenate, zip(*ended, (rows, nodes, nodes)))
+        order = np.lexsort((first, rows))
+        return rows[order], first[order] - len(self), last[order] - len(self)
 
 
 def fit_cells(points: DataFrame, size: int, dimensions: int, depth: int) -> Cells:

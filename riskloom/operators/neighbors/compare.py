@@ -23,12 +23,16 @@ def places_in_runs(lengths: np.ndarray) -> np.ndarray:
 
 
 def nearest_in_block(
-    vectors: np.ndarray, folds: np.ndarray, bounds: np.ndarray, block: pa.Table, k: int
+    vectors: np.ndarray, apart: pa.Table, bounds: np.ndarray, block: pa.Table, k: int
 ) -> tuple[pa.ListArray, np.ndarray]:
-    """Each query's up to ``k`` nearest rows within its bound, and the bound that they tighten."""
+    """Each query's up to ``k`` nearest rows within its bound, and the bound that they tighten.
+
+    :param apart: columns of the queries in each of which a neighbour must differ from its query
+    """
     block = block.sort_by("id")
     known = to_matrix(block["vector"], vectors.shape[1])
-    rows, columns = _shortlist(vectors, folds, bounds, known, block["fold"].to_numpy(), k)
+    tags = [(apart[name].to_numpy(), block[name].to_numpy()) for name in apart.column_names]
+    rows, columns = _shortlist(vectors, bounds, known, tags, k)
     # Summed term by term, a pair's distance is the same in every block, so ties are real ties.
     squares = np.zeros(len(rows))
     for ours, theirs in zip(np.ascontiguousarray(vectors.T), np.ascontiguousarray(known.T)):
@@ -49,10 +53,9 @@ def nearest_in_block(
 
 def _shortlist(
     vectors: np.ndarray,
-    folds: np.ndarray,
     bounds: np.ndarray,
     known: np.ndarray,
-    known_folds: np.ndarray,
+    tags: list[tuple[np.ndarray, np.ndarray]],
     k: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The (query, known) pairs that may be among the nearest, in rising order.
@@ -69,10 +72,11 @@ def _shortlist(
         # Squared distances, less the query's own squared norm.
         estimates = (-2 * vectors[slab]) @ known.T
         estimates += known_norms
-        eligible = folds[slab, None] != known_folds
-        cut = limits[slab]
-        if len(known) > k and np.isinf(cut).any():
+        eligible = estimates <= (limits[slab] + errors[slab])[:, None]
+        for ours, theirs in tags:
+            eligible &= ours[slab, None] != theirs
+        if np.count_nonzero(eligible) > 2 * k * len(eligible):
             cut = np.partition(np.where(eligible, estimates, np.inf), k - 1, axis=1)[:, k - 1]
-        eligible &= estimates <= (cut + errors[slab])[:, None]
+            eligible &= estimates <= (cut + errors[slab])[:, None]
         pairs.append(np.flatnonzero(eligible) + slab.start * len(known))
     return np.divmod(np.concatenate(pairs), len(known))

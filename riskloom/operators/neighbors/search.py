@@ -4,12 +4,17 @@ Known rows are divided into blocks of bounded size: one per cell, or several for
 A query first searches one block of its own cell, which bounds the distance to its k-th neighbour.
 It then visits only the blocks of cells that come within that bound. A task meets one block with a
 bounded number of queries, and passes on at most k candidates for each.
+
+Where the bound rules out little, as among vectors without structure, exact search has to compare
+most pairs. Such a query lists no cells. It travels with many others to regions, which are large
+blocks of neighbouring cells, so that the comparisons are matrix products and few rows are shuffled.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -22,8 +27,8 @@ from pyspark.sql.types import StructType
 from riskloom.functions.vectors import to_lists, to_matrix
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.neighbors.cells import Cells, fit_cells
-from riskloom.operators.neighbors.compare import nearest_in_block, places_in_runs, slabs
-from riskloom.session import shuffle_partitions, task_slots
+from riskloom.operators.neighbors.compare import nearest_in_block, slabs
+from riskloom.session import shuffle_partitions
 from riskloom.sources.folders import pin, pin_measured
 
 # The aim for a cell's size. Smaller cells mean fewer comparisons, but more cells to visit.
@@ -32,8 +37,14 @@ CELL_ROWS_PER_NEIGHBOR = 20
 # The sizes beyond which a cell, or the queries that visit a block, are split up.
 BLOCK_ROWS = 4096
 TASK_QUERIES = 8192
+# Even a small table gets about this many cells.
+MIN_CELLS = 8
+# A query that reaches more cells than this, or over half of all, visits regions of about this size.
+MAX_VISITS = 128
+REGION_ROWS = 16_384
 
 _OWN_PART = "pmod(xxhash64(id), nvl(parts, 1))"
+_RANGES = "ARRAY<STRUCT<first: BIGINT, last: BIGINT>>"
 
 
 def nearest_neighbors(
@@ -62,9 +73,8 @@ def nearest_neighbors(
     candidate = f"STRUCT<distance: DOUBLE, neighbor_id: {id_type}, neighbor_label: {label_type}>"
     found = queries.selectExpr("id", "label", "fold", f"CAST(NULL AS ARRAY<{candidate}>) AS found")
     if shape["rows"]:
-        depth = _depth(shape["rows"], k, task_slots(known.sparkSession))
-        cells = fit_cells(known, shape["rows"], shape["dimensions"], depth)
-        found = _search(queries, known, cells, k, slack, found.schema.toNullable())
+        cells = fit_cells(known, shape["rows"], shape["dimensions"], _depth(shape["rows"], k))
+        found = _search(queries, known, shape["rows"], cells, k, slack, found.schema.toNullable())
 
     nearest_first = Window.partitionBy("id").orderBy(F.asc_nulls_last("distance"), "neighbor_id")
     return (
@@ -75,41 +85,79 @@ def nearest_neighbors(
     )
 
 
-def _depth(size: int, k: int, slots: int) -> int:
-    """How often to halve the known rows: enough to occupy the cluster, leaving well above ``k``."""
+def _depth(size: int, k: int) -> int:
+    """How often to halve the known rows, leaving well above ``k`` in a cell."""
     roomy = max(CELL_ROWS, CELL_ROWS_PER_NEIGHBOR * k)
-    cell_rows = max(roomy / 8, min(roomy, size / slots))
+    cell_rows = max(roomy / 8, min(roomy, size / MIN_CELLS))
     return max(1, int(math.log2(size / cell_rows)))
 
 
-def _in_blocks(known: DataFrame, cells: Cells) -> tuple[DataFrame, np.ndarray]:
-    """The known rows with their ``block``, and the number of blocks of each cell.
+@dataclass(frozen=True)
+class _Blocks:
+    """The known rows in blocks. Of n areas, area a has the blocks a, a + n, a + 2n and so on."""
 
-    Cell c has the blocks c, c + len(cells), c + 2 * len(cells) and so on.
-    """
-    placed = known.withColumn("block", cells.column("vector"))
-    crowded, size = _crowded(placed, BLOCK_ROWS)
-    shards = np.ones(len(cells), np.int32)
-    if size:
-        listed = crowded.toArrow()
-        shards[listed["block"].to_numpy()] = listed["parts"].to_numpy()
-        placed = join_lookup(placed, crowded, ["block"], "left", lookup_rows=size)
-        placed = placed.withColumn("block", F.expr(f"block + {len(cells)} * {_OWN_PART}"))
-    return placed.drop("parts"), shards
+    rows: DataFrame
+    areas: int
+    with_parts: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def of(cls, in_areas: DataFrame, areas: int, limit: int) -> _Blocks:
+        """Split the areas, which ``block`` numbers so far, that have more than ``limit`` rows."""
+        crowded, size = _crowded(in_areas, limit)
+
+        def with_parts(rows: DataFrame) -> DataFrame:
+            if not size:
+                return rows.withColumn("parts", F.lit(1))
+            return join_lookup(rows, crowded, ["block"], "left", lookup_rows=size)
+
+        rows = with_parts(in_areas).withColumn("block", F.expr(f"block + {areas} * {_OWN_PART}"))
+        return cls(rows.drop("parts"), areas, with_parts)
+
+    def visited_by(self, queries: DataFrame) -> DataFrame:
+        """The queries, once for each block of the areas in their ranges of ``visits``."""
+        blocks = f"sequence(block, block + {self.areas} * (nvl(parts, 1) - 1), {self.areas})"
+        in_areas = (
+            queries.withColumn("visits", F.explode("visits"))
+            .withColumn("block", F.expr("explode(sequence(visits.first, visits.last))"))
+            .drop("visits")
+        )
+        return self.with_parts(in_areas).withColumn("block", F.explode(F.expr(blocks))).drop("parts")
 
 
 def _search(
-    queries: DataFrame, known: DataFrame, cells: Cells, k: int, slack: float, schema: StructType
+    queries: DataFrame,
+    known: DataFrame,
+    size: int,
+    cells: Cells,
+    k: int,
+    slack: float,
+    schema: StructType,
 ) -> DataFrame:
     """Lists of candidates, as ``found``, that together hold each query's nearest rows."""
-    placed, shards = _in_blocks(known, cells)
-    extras = StructType.fromDDL("vector ARRAY<DOUBLE>, bound DOUBLE, visits ARRAY<BIGINT>")
+    blocks = _Blocks.of(known.withColumn("block", cells.column("vector")), len(cells), BLOCK_ROWS)
+    placed = blocks.rows.withColumn("home", F.col("block"))
+    extras = StructType.fromDDL(f"vector ARRAY<DOUBLE>, home BIGINT, bound DOUBLE, visits {_RANGES}")
     homes = queries.withColumn("block", cells.column("vector"))
-    search_home = partial(_search_home, cells, shards, k, slack)
-    at_home = pin(_meet(homes, placed, search_home, StructType(schema.fields + extras.fields)))
-    visits = at_home.withColumn("block", F.explode("visits")).drop("found", "visits")
-    elsewhere = _meet(visits, placed, partial(_search_elsewhere, cells.dimensions, k), schema)
-    return at_home.select(*schema.names).union(elsewhere)
+    search_home = partial(_search_home, cells, k, slack)
+    search_elsewhere = partial(_search_elsewhere, cells.dimensions, k)
+    roams = F.expr("visits[0].first < visits[0].last")
+    at_home, measured = pin_measured(
+        _meet(homes, placed, search_home, StructType(schema.fields + extras.fields)),
+        roaming=F.count_if(roams),
+    )
+    visitors = blocks.visited_by(at_home.drop("found").filter(~roams)).filter("block <> home")
+    found = at_home.select(*schema.names).union(_meet(visitors, placed, search_elsewhere, schema))
+    if not measured["roaming"]:
+        return found
+
+    halvings = min(len(cells).bit_length() - 1, max(1, math.ceil(math.log2(size / REGION_ROWS))))
+    span = len(cells) >> halvings
+    in_regions = placed.withColumn("block", F.expr(f"home % {len(cells)} DIV {span}"))
+    regions = _Blocks.of(in_regions, 2**halvings, 2 * REGION_ROWS)
+    coarse = f"named_struct('first', v.first DIV {span}, 'last', v.last DIV {span})"
+    visits = F.expr(f"array_distinct(transform(visits, v -> {coarse}))")
+    visitors = regions.visited_by(at_home.drop("found").filter(roams).withColumn("visits", visits))
+    return found.union(_meet(visitors, regions.rows, search_elsewhere, schema))
 
 
 def _crowded(rows: DataFrame, limit: int) -> tuple[DataFrame, int]:
@@ -149,26 +197,24 @@ def _meet(
 
 
 def _search_home(
-    cells: Cells, shards: np.ndarray, k: int, slack: float, queries: pa.Table, block: pa.Table
+    cells: Cells, k: int, slack: float, queries: pa.Table, block: pa.Table
 ) -> pa.Table:
-    """Add what the block holds, the ``bound`` that this gives, and the blocks left to visit."""
+    """Add what the block holds, the ``bound`` that this gives, and the cells left to visit."""
     vectors = to_matrix(queries["vector"], cells.dimensions)
     unbounded = np.full(len(queries), np.inf)
-    found, bounds = nearest_in_block(vectors, queries["fold"].to_numpy(), unbounded, block, k)
-    visits = []
+    found, bounds = nearest_in_block(vectors, queries.select(["fold"]), unbounded, block, k)
+    visits, limit = [], min(MAX_VISITS, max(MIN_CELLS, len(cells) // 2))
     for slab in slabs(len(queries)):
-        rows, near = cells.within(vectors[slab], bounds[slab] / (1 + slack))
-        rows, blocks = np.repeat(rows, shards[near]), np.repeat(near, shards[near])
-        blocks += len(cells) * places_in_runs(shards[near])
-        others = blocks != queries["block"][0].as_py()
-        visits.append(to_lists(blocks[others], np.bincount(rows, others).astype(int)))
+        rows, *ends = cells.within(vectors[slab], bounds[slab] / (1 + slack), limit)
+        ranges = pa.StructArray.from_arrays(ends, ["first", "last"])
+        visits.append(to_lists(ranges, np.bincount(rows)))
     added = {"found": found, "bound": bounds, "visits": pa.chunked_array(visits)}
-    return pa.table(dict(zip(queries.column_names, queries.columns)) | added)
+    given = queries.rename_columns({"block": "home"})
+    return pa.table(dict(zip(given.column_names, given.columns)) | added)
 
 
 def _search_elsewhere(dimensions: int, k: int, queries: pa.Table, block: pa.Table) -> pa.Table:
-    """The queries for which the block holds something within their bound, and what it holds."""
-    vectors = to_matrix(queries["vector"], dimensions)
-    folds, bounds = queries["fold"].to_numpy(), queries["bound"].to_numpy()
-    found, _ = nearest_in_block(vectors, folds, bounds, block, k)
+    """The queries for which the block holds something new within their bound, and what it is."""
+    vectors, bounds = to_matrix(queries["vector"], dimensions), queries["bound"].to_numpy()
+    found, _ = nearest_in_block(vectors, queries.select(["fold", "home"]), bounds, block, k)
     return queries.append_column("found", found).filter(found.value_lengths().to_numpy() > 0)

@@ -1,11 +1,15 @@
 """Nearest neighbours against a comparison of all pairs."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
 from riskloom.operators.neighbors import search
-from riskloom.operators.neighbors.cells import fit_cells
+from riskloom.operators.neighbors.cells import Cells, fit_cells
 from riskloom.operators.neighbors.classify import accuracy_by_k, classify, classify_out_of_fold
 from riskloom.plans import neighbors, neighbors_sql
 from riskloom.sources.tables import small_table
@@ -45,12 +49,56 @@ def test_cells_are_even_and_a_radius_misses_no_point_but_rules_out_most(spark, m
 
     distances = np.linalg.norm(queries[:, None] - points, axis=2)
     radii = np.sort(distances)[:, 10]
-    visited = set(zip(*cells.within(queries, radii)))
     rows, near = np.nonzero(distances <= radii[:, None])
-    assert set(zip(rows, cells.containing(points)[near])) <= visited
+    for limit in (1, 3, len(cells)):
+        ranges = cells.within(queries, radii, limit)
+        visited = {(row, c) for row, first, last in zip(*ranges) for c in range(first, last + 1)}
+        assert np.bincount(ranges[0]).max() <= limit
+        assert set(zip(rows, cells.containing(points)[near])) <= visited
     assert len(visited) < 0.05 * len(queries) * len(cells)
 
 
+def test_task_memory_does_not_grow_with_the_cells_even_if_none_is_ruled_out():
+    random, peaks = np.random.default_rng(0), []
+    vectors = pa.array(random.normal(size=(512, 16)).tolist())
+    rows = pa.table({n: range(512) for n in ("id", "label", "fold", "block")} | {"vector": vectors})
+    for size in (1024, 65_536):
+        cuts = (np.log2(np.arange(size).clip(1)).astype(np.int8), random.normal(0, 0.1, size))
+        tracemalloc.start()
+        search._search_home(Cells(np.zeros(16), np.eye(16), *cuts), 5, 0.0, rows, rows)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.1 * peaks[0] < 30 * 2**20
+
+
+@pytest.fixture(scope="module")
+def isotropic(spark):
+    vectors = np.random.default_rng(4).normal(size=(1500, 24))
+    rows = [(n, 0, n % 3, vector) for n, vector in enumerate(vectors.tolist())]
+    return vectors, small_table(spark, rows, POINTS)
+
+
+def test_queries_that_reach_most_cells_find_the_same_rows_in_regions(isotropic, monkeypatch):
+    vectors, table = isotropic
+    for name, value in {"CELL_ROWS": 20, "BLOCK_ROWS": 50, "REGION_ROWS": 300}.items():
+        monkeypatch.setattr(search, name, value)
+    meet, visits = search._meet, []
+    monkeypatch.setattr(search, "_meet", lambda v, *rest: visits.append(v.count()) or meet(v, *rest))
+    found = search.nearest_neighbors(table, table, 2).toPandas().sort_values(["id", "neighbor_no"])
+    distances = np.array([np.linalg.norm(vectors - vector, axis=1) for vector in vectors])
+    distances[np.arange(1500)[:, None] % 3 == np.arange(1500) % 3] = np.inf
+    assert list(found.neighbor_id) == list(distances.argsort()[:, :2].ravel())
+    # Each query visits its own block, none of the 32 cells, and the eight regions.
+    assert visits == [1500, 0, 8 * 1500]
+
+
+def test_approximate_neighbours_do_not_depend_on_the_cluster(isotropic, monkeypatch):
+    _, table = isotropic
+    expected = sorted(rows_of(search.nearest_neighbors(table, table, 2, slack=20)))
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4000)
+    assert sorted(rows_of(search.nearest_neighbors(table, table, 2, slack=20))) == expected
+
+
 @pytest.mark.parametrize("slack", [0.0, 1.0])
 def test_crowded_cells_are_split_without_changing_the_result(spark, monkeypatch, slack):
     monkeypatch.setattr(search, "BLOCK_ROWS", 30)
