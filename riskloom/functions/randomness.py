@@ -6,6 +6,7 @@ input is laid out differently or a lost task runs again.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +19,10 @@ def random_key(seed: int, *columns: Column | str) -> Column:
 def random_uniform(seed: int, *columns: Column | str) -> Column:
     """A number strictly between 0 and 1."""
     return (F.shiftrightunsigned(random_key(seed, *columns), 12) + 0.5) / float(1 << 52)
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Inside a task: scramble unsigned 64-bit integers one to one, with the SplitMix64 constants."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))

@@ -8,16 +8,18 @@ seeded from the data it resamples, so the bands do not depend on the table's lay
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.randomness import random_key
+from riskloom.functions.randomness import mix, random_key
 from riskloom.operators.joins import join_groups, join_lookup
 from riskloom.operators.metrics import auc_of_slices, class_counts
 from riskloom.operators.ordering import SLICE
@@ -28,6 +30,8 @@ RESAMPLES = 1000
 LEVEL = 0.95
 # A group with more distinct values is resampled in chunks of about this many.
 CHUNK_VALUES = 1024
+# Distinct scores get their weights this many at a time.
+SLAB_SCORES = 128
 
 
 def _tails(level: float) -> list[float]:
@@ -139,23 +143,54 @@ def mean_bands(
     return whole.select(*columns).union(chunked.select(*columns))
 
 
-def _resample_slice(
-    batches: Iterator[pa.RecordBatch], resamples: int
-) -> Iterator[pa.RecordBatch]:
+@lru_cache(128)
+def _poisson_quantiles(mean: int) -> np.ndarray:
+    """The Poisson draw that each 16-bit number stands for."""
+    reach = 10 + 6 * math.isqrt(mean)
+    values = np.arange(max(0, mean - reach), mean + reach, dtype=float)
+    log_odds = np.cumsum(np.log(mean / np.maximum(values, 1)))
+    below = np.cumsum(np.exp(log_odds - log_odds.max()))
+    return np.repeat(values, np.diff(np.rint(below / below[-1] * 2**16).astype(int), prepend=0))
+
+
+def _poisson_weights(keys: np.ndarray, counts: np.ndarray, resamples: int) -> np.ndarray:
+    """One row per key: its count, and then that many Poisson draws around it, hashed from the key."""
+    bits = mix(keys[:, None] + mix(np.arange(resamples // 4 + 1, dtype=np.uint64)))
+    uniform = bits.view(np.uint16)[:, : resamples + 1]
+    weights = _poisson_quantiles(1).take(uniform)
+    for count in np.unique(counts[counts > 1]).tolist():
+        weights[counts == count] = _poisson_quantiles(count).take(uniform[counts == count])
+    weights[:, 0] = counts
+    return weights
+
+
+def _add_slab(totals: np.ndarray, keys: np.ndarray, ups: np.ndarray, downs: np.ndarray) -> None:
+    """Add the positives and negatives at some rising scores to each resample's totals."""
+    (seen_up, seen_down, wins), resamples = totals, totals.shape[1] - 1
+    has_up, has_down = ups > 0, downs > 0
+    up = _poisson_weights(keys[has_up].view(np.uint64), ups[has_up], resamples)
+    down = _poisson_weights(~keys[has_down].view(np.uint64), downs[has_down], resamples)
+    # Positives beat the negatives at lower scores, and half of those at their own.
+    beats = (np.sign(np.flatnonzero(has_up)[:, None] - np.flatnonzero(has_down)) + 1) / 2
+    wins += np.einsum("ij,ij->j", up, beats @ down) + up.sum(axis=0) * seen_down
+    seen_up += up.sum(axis=0)
+    seen_down += down.sum(axis=0)
+
+
+def _resample_slice(batches: Iterator[pa.RecordBatch], resamples: int) -> Iterator[pa.RecordBatch]:
     """Walk up a sorted slice, keeping each resample's positives, negatives and wins.
 
     Resample 0 takes every row once, which gives the AUC itself.
     """
     totals = defaultdict(lambda: np.zeros((3, resamples + 1)))
     for batch in batches:
-        *group_columns, keys, positives, negatives = (c.to_pylist() for c in batch.columns)
-        for group, key, *found in zip(zip(*group_columns), keys, positives, negatives):
-            random = _generator(key)
-            up, down = (np.append(n, random.poisson(n, resamples)) if n else 0 for n in found)
-            seen_up, seen_down, wins = totals[group]
-            wins += up * (seen_down + down / 2)
-            seen_up += up
-            seen_down += down
+        *group_columns, keys, positives, negatives = batch.columns
+        scores = np.array([column.to_numpy() for column in (keys, positives, negatives)])
+        ends = sorted({e for c in group_columns for e in pc.run_end_encode(c).run_ends.to_pylist()})
+        for first, end in zip([0, *ends], ends):
+            group = tuple(column[first].as_py() for column in group_columns)
+            for start in range(first, end, SLAB_SCORES):
+                _add_slab(totals[group], *scores[:, start : min(start + SLAB_SCORES, end)])
     for group, sums in totals.items():
         fields = list(batch.schema)[: len(group)]
         columns = {f.name: pa.array([v] * (resamples + 1), f.type) for f, v in zip(fields, group)}

@@ -5,41 +5,55 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import is_finite
 from riskloom.functions.randomness import random_uniform
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.ordering import row_numbers, top_k
+from riskloom.sources.folders import pin_measured
 
-# Up to this many copies of one row are each given a waiting time.
-MANY_COPIES = 50_000
+# A row with more than ``_few`` copies is expected over 64 times in the probe. The chance that it is
+# seen there fewer than 10 times is about 1e-17.
+PROBE_SIGHTINGS = 64
+MIN_SIGHTINGS = 10
 
 
-def _with_waiting_times(frame: DataFrame, size: int, seed: int) -> DataFrame:
-    """Give rows independent, exponentially distributed times, as ``_wait``.
+def _waiting_time(seed: int, number: Column) -> Column:
+    """An exponentially distributed draw for each row key and number."""
+    return -F.log(random_uniform(seed, "_key", number))
 
-    A hash cannot tell copies of a row apart, so they are counted and numbered. Of very many copies
-    only the earliest ``size`` can be drawn, and just their times are made, in rising order: the
-    next of n copies arrives n times as soon as a single one would.
-    """
-    copies, copy = F.col("_copies"), F.col("_copy")
 
-    def wait(number: Column) -> Column:
-        return -F.log(random_uniform(seed, "_key", number))
+def _contenders(frame: DataFrame, size: int, by: Sequence[str], seed: int) -> DataFrame:
+    """All copies of the rows that may be drawn, picked in the tasks that read them.
 
-    are_many = copies > max(size, MANY_COPIES)
-    numbers = F.sequence(F.lit(1), F.when(are_many, size).otherwise(copies))
-    in_order = F.aggregate(
-        F.sequence(F.lit(1), copy), F.lit(0.0), lambda time, n: time + wait(n) / (copies - n + 1)
+    Every row waits an exponentially distributed time, and those up to the ``_deadline`` contend.
+    The first of c copies waits 1 / c of what the row's hash gives, so the hash alone rules out
+    nearly all rows with at most ``_few`` copies. A probe names the others. Both let through a number
+    of rows that grows only with the square root of the table.
+    """
+    # By the Chernoff bound, the chance that fewer than ``size`` rows are in time is below 1e-17.
+    plenty = math.ceil(size + 12 * math.sqrt(size) + 72)
+    groups, measured = pin_measured(
+        frame.groupBy(*by)
+        .agg(F.count("*").alias("n_rows"))
+        .selectExpr(
+            "*",
+            f"IF(n_rows > {plenty}, -log1p(-{plenty} / n_rows), double('inf')) AS _deadline",
+            f"sqrt({PROBE_SIGHTINGS} * n_rows / {plenty}) AS _few",
+        )
     )
-    return (
-        frame.groupBy(*frame.columns)
-        .agg(F.count("*").alias("_copies"), F.xxhash64(*frame.columns).alias("_key"))
-        .withColumn("_copy", F.explode(numbers))
-        .select(*frame.columns, F.when(are_many, in_order).otherwise(wait(copy)).alias("_wait"))
+    keyed = frame.withColumn("_key", F.xxhash64(*frame.columns))
+    keyed = join_lookup(keyed, groups, by, lookup_rows=measured["rows"])
+    copied = (
+        keyed.filter(F.rand(seed) * F.col("_few") < PROBE_SIGHTINGS)
+        .groupBy("_key")
+        .agg((F.count("*") >= MIN_SIGHTINGS).alias("_copied"))
+        .filter("_copied")
     )
+    may_be_early = _waiting_time(seed, F.lit(1)) <= F.col("_few") * F.col("_deadline")
+    return join_lookup(keyed, copied, ["_key"], "left").filter(may_be_early | F.col("_copied"))
 
 
 def sample_rows(frame: DataFrame, size: int, by: Sequence[str] = (), seed: int = 0) -> DataFrame:
@@ -47,12 +61,20 @@ def sample_rows(frame: DataFrame, size: int, by: Sequence[str] = (), seed: int =
 
     Adds ``pick_no`` and the group's size, ``n_rows``. The same rows and seed give the same draw.
     """
-    sizes = frame.groupBy(*by).agg(F.count("*").alias("n_rows"))
-    # Only about this many of a group's earliest rows are sorted. By the Chernoff bound, the chance
-    # that they number fewer than ``size`` is below 1e-17.
-    plenty = math.ceil(size + 12 * math.sqrt(size) + 72)
-    is_early = f"IF(n_rows > {plenty}, _wait <= -log1p(-{plenty} / n_rows), true)"
-    early = join_lookup(_with_waiting_times(frame, size, seed), sizes, by).filter(is_early)
+    # A hash cannot tell copies apart, so their times are made in rising order: the next of c copies
+    # arrives c times as soon as a single one would.
+    copy = F.col("_copy")
+    gap = _waiting_time(seed, copy) / (F.col("_copies") - copy + 1)
+    identity = [*frame.columns, "n_rows", "_deadline", "_key"]
+    early = (
+        _contenders(frame, size, by, seed)
+        .groupBy(*identity)
+        .agg(F.count("*").alias("_copies"))
+        .filter(_waiting_time(seed, F.lit(1)) / F.col("_copies") <= F.col("_deadline"))
+        .withColumn("_copy", F.expr(f"explode(sequence(1, int(least(_copies, {size}))))"))
+        .withColumn("_wait", F.sum(gap).over(Window.partitionBy(*identity).orderBy(copy)))
+        .filter("_wait <= _deadline")
+    )
     picks = top_k(early, ["_wait", *frame.columns], size, by, name="pick_no")
     others = [name for name in frame.columns if name not in by]
     return picks.select(*by, "pick_no", *others, "n_rows")

@@ -17,6 +17,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_table,
     data_dir,
+    physical_plan,
     rows_of,
     run_sql,
 )
@@ -155,7 +156,7 @@ def test_samples_are_uniform_draws_from_each_group(spark, tables, job, size, by,
             assert np.abs(shares[0] - shares[1]).max() <= 3 / math.sqrt(len(sample))
 
 
-@pytest.mark.parametrize("rows", [30_000, 4 * points.MANY_COPIES])
+@pytest.mark.parametrize("rows", [30_000, 200_000])
 def test_copies_are_drawn_like_any_other_rows_in_any_layout(spark, rows):
     table = spark.range(rows).selectExpr("IF(id % 3 = 0, -1, id) AS v")
     sample = points.sample_rows(table, 900).toArrow()
@@ -164,6 +165,17 @@ def test_copies_are_drawn_like_any_other_rows_in_any_layout(spark, rows):
     assert sorted(rows_of(points.sample_rows(table, 900, seed=1))) != sorted(rows_of(sample))
 
 
+def test_rows_with_few_or_many_copies_are_drawn_alike_from_a_small_share_of_the_table(spark):
+    copies = "element_at(array(1, 30, 400, 20000), int(id DIV 1000000) + 1)"
+    table = spark.range(4_000_000).selectExpr(f"{copies} AS copies", f"id DIV {copies} AS v")
+    drawn = Counter(points.sample_rows(table, 800).toArrow()["copies"].to_pylist())
+    assert len(drawn) == 4 and all(160 < count < 240 for count in drawn.values())
+
+    contenders = points._contenders(spark.range(4_000_000), 800, [], seed=0)
+    assert "Exchange hashpartitioning" not in physical_plan(contenders)
+    assert contenders.count() < 0.15 * 4_000_000
+
+
 def is_plausible_band(values, low, high) -> bool:
     means = np.random.default_rng(0).choice(values, (4000, len(values))).mean(axis=1)
     limits = np.percentile(means, [0.5, 6, 94, 99.5]) + [-1e-9, 1e-9, -1e-9, 1e-9]

@@ -122,3 +122,13 @@ def test_auc_bands_agree_with_plain_resampling_in_any_layout(spark):
     limits = np.percentile(truth, [0.5, 6, 94, 99.5])
     assert limits[0] < band.ci_low < limits[1] and limits[2] < band.ci_high < limits[3]
     assert bootstrap.auc_bands(scored.repartition(5)).first() == band
+
+
+@pytest.mark.parametrize("count", [1, 2, 7, 10**7])
+def test_resampling_weights_are_independent_poisson_draws(count):
+    keys = np.random.default_rng(0).integers(2**64, size=200, dtype=np.uint64)
+    weights = bootstrap._poisson_weights(keys, np.full(200, count), 1000)
+    assert weights.shape == (200, 1001) and (weights[:, 0] == count).all()
+    errors = (weights[:, 1:] - count) / np.sqrt(count)
+    assert abs(errors.mean()) < 0.01 and errors.var() == pytest.approx(1, abs=0.02)
+    assert errors.sum(axis=0).var() == pytest.approx(200, rel=0.15)
