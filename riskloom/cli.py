@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import date
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from riskloom.plans import (
     exploration,
     feature_review,
+    feature_runs,
     features,
     input_checks,
     models,
@@ -28,12 +30,13 @@ from riskloom.streaming import features as feature_streams
 from riskloom.streaming import ledger, profile, scoring
 
 JOB_MODULES = (
-    *(input_checks, features, feature_review, exploration, scores, models, neighbors, studies),
+    *(input_checks, features, feature_runs, feature_review, exploration),
+    *(scores, models, neighbors, studies),
     *(feature_streams, ledger, scoring, profile),
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that needs just a session and a data folder."""
 
     def is_job(function: Callable) -> bool:
@@ -42,7 +45,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_") and is_job(function)
     }
@@ -72,8 +75,10 @@ def parse_options(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
     return options
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    known = jobs()
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
+    known = jobs(modules)
     parser = argparse.ArgumentParser(prog="riskloom", description=__doc__)
     parser.add_argument("job", nargs="?", choices=known, metavar="job", help="omit to list them")
     parser.add_argument("data_dir", nargs="?", help="the folder of the input tables")

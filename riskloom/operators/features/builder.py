@@ -80,7 +80,8 @@ def is_since(spec: FeatureSpec, day: date) -> Column:
 def observe(events: DataFrame, population: Population, spec: FeatureSpec) -> DataFrame:
     """Events, each with every ``prt_dt`` on which it can be seen. See ``Population.narrow``."""
     past = prepare(events, spec).filter(has_happened(spec, date_literal(population.dates.last)))
-    return population.with_dates(past).filter(has_happened(spec, F.col(AS_OF)))
+    dated = population.with_dates(past.select(*map(quoted, spec.input_columns)))
+    return dated.filter(has_happened(spec, F.col(AS_OF)))
 
 
 def observe_all(events: DataFrame, as_of: date, spec: FeatureSpec) -> DataFrame:

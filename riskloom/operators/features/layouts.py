@@ -22,7 +22,10 @@ def _stack(rows: Sequence[Sequence[str]], names: Sequence[str]) -> str:
 
 
 def row_per_window(wide: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """One row per input row and window, with the all-history features repeated on each."""
+    """One row per input row and window, with the all-history features repeated on each.
+
+    A spec without windows gives one row per input row, with only those features.
+    """
     leading = feature_columns(wide, exclude=spec.feature_names)
     statistics = spec.window_statistics
     rows = [[str(w), *(quoted(spec.feature_name(s, w)) for s in statistics)] for w in spec.windows]
@@ -30,7 +33,8 @@ def row_per_window(wide: DataFrame, spec: FeatureSpec) -> DataFrame:
         f"{quoted(spec.feature_name(s, None))} AS {quoted(f'{s}_{period_name(None)}')}"
         for s in spec.history_statistics
     ]
-    return wide.selectExpr(*map(quoted, leading), _stack(rows, [WINDOW, *statistics]), *history)
+    windowed = [_stack(rows, [WINDOW, *statistics])] if rows else []
+    return wide.selectExpr(*map(quoted, leading), *windowed, *history)
 
 
 def row_per_statistic(wide: DataFrame, specs: Sequence[FeatureSpec]) -> DataFrame:

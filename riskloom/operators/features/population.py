@@ -13,9 +13,11 @@ from riskloom.functions.dates import as_date, date_literal
 from riskloom.functions.numeric import is_labelled
 from riskloom.operators import joins
 from riskloom.operators.features.spec import AS_OF, FeatureSpec
-from riskloom.sources.folders import pin_measured
+from riskloom.sources.folders import pin, pin_measured
 
 CUSTOMERS_PER_PARTITION = 100_000
+# Up to this many observation dates, aggregating an event under each is cheaper than shuffling it.
+FEW_DATES = 32
 
 
 class CohortError(ValueError):
@@ -23,18 +25,25 @@ class CohortError(ValueError):
 
 
 class Dates(NamedTuple):
-    """The range of a build's observation dates."""
+    """A build's observation dates, in rising order."""
 
-    first: date
-    last: date
+    each: tuple[date, ...]
 
     @classmethod
     def only(cls, day: date) -> Dates:
-        return cls(day, day)
+        return cls((day,))
+
+    @property
+    def first(self) -> date:
+        return self.each[0]
+
+    @property
+    def last(self) -> date:
+        return self.each[-1]
 
     @property
     def is_single(self) -> bool:
-        return self.first == self.last
+        return len(self.each) == 1
 
     def keys(self, spec: FeatureSpec) -> list[str]:
         """What to group and join by. A constant among the keys would cost extra shuffles."""
@@ -82,10 +91,10 @@ class Population:
     @classmethod
     def of_snapshots(cls, snapshots: DataFrame, entity: str = "cust_id") -> Population:
         """Rows that each bring their own ``prt_dt``. Their other columns are passed on."""
-        population, found = cls._measure(snapshots, entity, first=F.min(AS_OF), last=F.max(AS_OF))
-        if population.size == 0:
+        population, found = cls._measure(snapshots, entity, days=F.collect_set(AS_OF))
+        if not found["days"]:
             return population
-        return replace(population, dates=Dates(found["first"], found["last"]))
+        return replace(population, dates=Dates(tuple(sorted(found["days"]))))
 
     @classmethod
     def _measure(cls, rows: DataFrame, entity: str, **extra: Column) -> tuple[Population, dict]:
@@ -121,11 +130,18 @@ class Population:
         return aggregated.join(self.spine.select(self.entity), self.entity, "left_semi")
 
     def with_dates(self, events: DataFrame) -> DataFrame:
-        """Narrowed events, once for each ``prt_dt`` on which their entity is observed."""
+        """Narrowed events, once for each ``prt_dt`` on which their entity may be observed.
+
+        A large population's events get all its dates, without a join. Only if those are many do the
+        events meet their own entity's dates, in one salted shuffle that all later steps share.
+        """
         if self.dates.is_single:
             return self.dates.stamp(self.narrow(events))
+        if not self._is_small and len(self.dates.each) <= FEW_DATES:
+            return events.withColumn(AS_OF, F.explode(F.array(*map(date_literal, self.dates.each))))
         dates = self.spine.groupBy(self.entity).agg(F.collect_set(AS_OF).alias("_dates"))
         dated = self._join(events, dates, "inner")
+        dated = dated if self._is_small else pin(dated)
         return dated.withColumn(AS_OF, F.explode("_dates")).drop("_dates")
 
     @property

@@ -116,6 +116,13 @@ class FeatureSpec:
     def keys(self) -> list[str]:
         return [self.entity, *self.segments]
 
+    @property
+    def input_columns(self) -> list[str]:
+        """The given and derived columns that the features are computed from."""
+        ordering = self.time, self.tiebreak, self.date_partition
+        used = *self.keys, *ordering, *self.amounts, *self.distinct, *self.latest
+        return list(dict.fromkeys(filter(None, used)))
+
     @property
     def longest_window(self) -> int:
         return max(self.windows, default=0)

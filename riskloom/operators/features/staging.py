@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from riskloom.functions.dates import as_date
 from riskloom.operators.features import builder
 from riskloom.operators.features.population import Population
 from riskloom.operators.features.spec import (
@@ -21,6 +22,7 @@ from riskloom.operators.features.spec import (
     WINDOW,
     FeatureSpec,
 )
+from riskloom.operators.reshape import COLUMN_NO, melt, row_per_column
 from riskloom.session import run_together
 from riskloom.sources import folders
 from riskloom.sources.datasets import overwriting, replace_partitions
@@ -35,6 +37,11 @@ class EmptyWindowError(ValueError):
     """A look-back window holds no event of the cohort, which points to a gap in the feed."""
 
 
+def build_folder(staging: str, prefix: str, as_of: date | str) -> str:
+    """Where one build's data lies, apart from builds with another prefix or date."""
+    return folders.join(staging, f"{prefix}_{as_date(as_of)}")
+
+
 class StagedBuild:
     """One Parquet dataset ("block") per window and one for all history, in a staging folder."""
 
@@ -50,8 +57,8 @@ class StagedBuild:
         self.events = events
         self.population = population
         self.dates = population.dates
-        self.staging = staging
-        self._windows_path = folders.join(staging, f"{spec.prefix}_windows")
+        self.folder = build_folder(staging, spec.prefix, self.dates.last)
+        self._windows_path = folders.join(self.folder, "windows")
 
     @property
     def periods(self) -> list[int | None]:
@@ -60,7 +67,7 @@ class StagedBuild:
 
     def block_path(self, period: int | None) -> str:
         if period is None:
-            return folders.join(self.staging, f"{self.spec.prefix}_history")
+            return folders.join(self.folder, "history")
         return folders.join(self._windows_path, f"{WINDOW}={period}")
 
     def unfinished(self) -> list[int | None]:
@@ -102,6 +109,19 @@ class StagedBuild:
         history = self.spark.read.parquet(self.block_path(None))
         return builder.assemble(self.population, windows, history, self.spec)
 
+    def defined_counts(self) -> DataFrame:
+        """For each ``feature``, how many members have a value before filling: ``n_defined``."""
+        spec, per_window = self.spec, len(self.spec.window_statistics)
+        values = melt(self.spark.read.parquet(self.block_path(None)), spec.history_statistics)
+        values = values.withColumn(COLUMN_NO, F.col(COLUMN_NO) + len(spec.windows) * per_window)
+        if spec.windows and per_window:
+            before = F.array_position(F.lit(list(spec.windows)), F.col(WINDOW)).cast("int") - 1
+            windowed = melt(self.window_blocks(), spec.window_statistics, [WINDOW])
+            values = values.union(windowed.select(F.col(COLUMN_NO) + before * per_window, "value"))
+        defined = F.expr("count(nanvl(value, NULL)) AS n_defined")
+        counts = values.groupBy(COLUMN_NO).agg(defined)
+        return row_per_column(counts, spec.feature_names, "feature", ["n_defined"])
+
     def _manifest(self, block: str) -> dict:
         """What a finished block of this build records: what it was made for, and its files."""
         return {

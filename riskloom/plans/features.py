@@ -23,14 +23,15 @@ from riskloom.operators.features.spec import (
 )
 from riskloom.operators.features.staging import (
     StagedBuild,
+    build_folder,
     build_loan_features,
     build_transaction_features,
 )
 from riskloom.operators.joins import join_lookup
 from riskloom.plans.inputs import read_cohort, read_members, with_all_features
 from riskloom.plans.settings import OBSERVATION_DATE
-from riskloom.sources.datasets import KeyedTable, replace_partitions, store
-from riskloom.sources.folders import join, work_folder
+from riskloom.sources.datasets import KeyedTable, overwriting, replace_partitions, store
+from riskloom.sources.folders import exists, join, work_folder
 from riskloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -39,13 +40,19 @@ log = logging.getLogger(__name__)
 POSTING_CUTOFF = datetime(2024, 6, 30, 6)
 
 
-def deliver_by_window(wide: DataFrame, spec: FeatureSpec, workdir: str) -> DataFrame:
-    """Store the wide table as ``<prefix>_features`` and return it with one row per window."""
-    return layouts.row_per_window(store(wide, join(workdir, f"{spec.prefix}_features")), spec)
+def deliver_by_window(wide: DataFrame, spec: FeatureSpec, workdir: str, as_of: date) -> DataFrame:
+    """Store the wide table as ``<prefix>_<date>/features``; return it with one row per window."""
+    path = join(build_folder(workdir, spec.prefix, as_of), "features")
+    return layouts.row_per_window(store(wide, path), spec)
 
 
 def loan_features(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, as_of: date = OBSERVATION_DATE
+    spark: SparkSession,
+    data_dir: str,
+    workdir: str | None = None,
+    as_of: date = OBSERVATION_DATE,
+    max_window: int = MAX_WINDOW,
+    prefix: str = LOANS.prefix,
 ) -> DataFrame:
     """Build each cohort customer's 218 repayment features through staged blocks.
 
@@ -54,8 +61,9 @@ def loan_features(
     workdir = workdir or work_folder(spark, "loan-features")
     events = read_table(spark, data_dir, "loan_events")
     cohort = read_table(spark, data_dir, "cohort")
-    wide = build_loan_features(events, cohort, as_of, staging=workdir)
-    return deliver_by_window(wide, LOANS.resolve(events.columns), workdir)
+    wide = build_loan_features(events, cohort, as_of, max_window, prefix, staging=workdir)
+    spec = replace(LOANS, prefix=prefix).resolve(events.columns, max_window)
+    return deliver_by_window(wide, spec, workdir, as_of)
 
 
 def loan_features_wide(
@@ -68,13 +76,20 @@ def loan_features_wide(
 
 
 def txn_features(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, as_of: date = OBSERVATION_DATE
+    spark: SparkSession,
+    data_dir: str,
+    workdir: str | None = None,
+    as_of: date = OBSERVATION_DATE,
+    max_window: int = MAX_WINDOW,
+    prefix: str = TRANSACTIONS.prefix,
 ) -> DataFrame:
     """Build each cohort customer's 38 transaction features through staged blocks."""
     return build_transaction_features(
         read_table(spark, data_dir, "txn_events"),
         read_table(spark, data_dir, "cohort"),
         as_of,
+        max_window,
+        prefix,
         staging=workdir or work_folder(spark, "txn-features"),
     )
 
@@ -93,7 +108,7 @@ def loan_features_resume(
     first_run.stage([period for period in first_run.unfinished() if period in (7, 30, 60)])
     second_run = StagedBuild(events, cohort, LOANS, workdir)
     second_run.resume()
-    return deliver_by_window(second_run.wide_table(), second_run.spec, workdir)
+    return deliver_by_window(second_run.wide_table(), second_run.spec, workdir, as_of)
 
 
 def loan_window_blocks(
@@ -127,7 +142,7 @@ def legacy_loan_features(
     events = read_table(spark, data_dir, "legacy_repayments")
     spec = replace(LOANS, prefix="legacy").resolve(events.columns, max_window=90)
     wide = builder.build_features(events, read_cohort(spark, data_dir, as_of), spec)
-    return deliver_by_window(wide, spec, workdir or work_folder(spark, "legacy-features"))
+    return deliver_by_window(wide, spec, workdir or work_folder(spark, "legacy-features"), as_of)
 
 
 def per_loan_features(
@@ -137,7 +152,7 @@ def per_loan_features(
     events = read_table(spark, data_dir, "loan_events")
     spec = replace(LOANS, entity="loan_id").resolve(events.columns)
     wide = builder.build_active_features(events, as_of, spec)
-    return deliver_by_window(wide, spec, workdir or work_folder(spark, "per-loan-features"))
+    return deliver_by_window(wide, spec, workdir or work_folder(spark, "per-loan-features"), as_of)
 
 
 def txn_features_whole_day(
@@ -195,15 +210,14 @@ def txn_feature_backfill(
     """Build the transaction features of all requested runs together, one partition per run.
 
     Runs with a faulty sample are skipped and logged, and every verdict is stored in
-    ``run_verdicts``. Runs that share a customer and a date share the work.
+    ``run_verdicts``. Runs that share a customer and a date share the work. Repeating a run replaces
+    its stored rows, with none if its sample has become faulty. Runs that are no longer requested
+    stay stored, but only the valid requested ones are returned.
     """
     workdir = workdir or work_folder(spark, "backfill")
     members = read_table(spark, data_dir, "sample_members")
     verdicts = audit.sample_verdicts(read_table(spark, data_dir, "sample_runs"), members)
     verdicts = store(verdicts, join(workdir, "run_verdicts"))
-    for run in verdicts.filter("verdict <> 'ok'").toLocalIterator():
-        log.warning("skipping run %d: its sample is judged %s", run.run_id, run.verdict)
-
     valid = verdicts.filter("verdict = 'ok'")
     requests = join_lookup(
         members.select("run_id", "cust_id").distinct(),
@@ -214,7 +228,13 @@ def txn_feature_backfill(
     spec = TRANSACTIONS.resolve(events.columns)
     wide = builder.build_features(events, Population.of_snapshots(requests), spec)
     wanted = layouts.blank_windows_beyond(wide, spec, "max_window").drop("max_window")
-    return replace_partitions(wanted, join(workdir, "txn_features"), "run_id")
+    path = join(workdir, "txn_features")
+    for run in verdicts.filter("verdict <> 'ok'").toLocalIterator():
+        log.warning("skipping run %d: its sample is judged %s", run.run_id, run.verdict)
+        if exists(spark, partition := join(path, f"run_id={run.run_id:d}")):
+            overwriting(wanted.drop("run_id").limit(0)).parquet(partition)
+    stored = replace_partitions(wanted, path, "run_id")
+    return join_lookup(stored, valid.select("run_id"), ["run_id"], "left_semi")
 
 
 def txn_features_late_upsert(

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
 from typing import TypeVar
@@ -32,7 +31,6 @@ SETTINGS = {
 }
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_resizing = Lock()
 _shipped_to: set[str] = set()
 _shipping = Lock()
 
@@ -56,19 +54,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_PARTITIONS_SETTING))
 
 
-@contextmanager
-def at_most_shuffle_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Lower the setting for a moment. A stream that starts meanwhile keeps the lower value."""
-    with _resizing:
-        chosen = spark.conf.get(_PARTITIONS_SETTING, None)
-        spark.conf.set(_PARTITIONS_SETTING, min(shuffle_partitions(spark), limit))
-        try:
-            yield
-        finally:
-            if chosen is None:
-                spark.conf.unset(_PARTITIONS_SETTING)
-            else:
-                spark.conf.set(_PARTITIONS_SETTING, chosen)
+def stream_session(spark: SparkSession, state_partitions: int = 0) -> SparkSession:
+    """A copy of the session for one stream, whose settings no other job can pick up.
+
+    :param state_partitions: how many partitions the stream's state has. Spark commits each in every
+        batch, and keeps their number for the life of a checkpoint. With 0 it is the number of
+        shuffle partitions if one was chosen, and otherwise that of the task slots.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    chosen = state_partitions or spark.conf.get(_PARTITIONS_SETTING, None) or task_slots(spark)
+    session.conf.set(_PARTITIONS_SETTING, chosen)
+    return session
 
 
 def ship_package(spark: SparkSession) -> None:

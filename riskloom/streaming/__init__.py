@@ -5,5 +5,7 @@ and returns a writer for the caller to give a checkpoint and a trigger. A ``stre
 over one of the standard tables, replayed as a stream, and returns what ends up stored.
 
 No stream here has a watermark: a row counts however late it comes. Every sink writes under its
-batch number, so a batch that runs again after a failure replaces its own output.
+batch number, so a batch that runs again after a failure replaces its own output. A job that is
+run again in the same ``workdir`` takes up the files that have arrived since. Those that keep state
+have a ``state_partitions`` argument; see :func:`riskloom.session.stream_session`.
 """

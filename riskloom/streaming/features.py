@@ -85,38 +85,49 @@ def maintain_weekly_lookback(
     return running.writeStream.outputMode("update").foreachBatch(table.upsert)
 
 
-def _replay_features(
-    spark: SparkSession, data_dir: str, source: str, spec: FeatureSpec, workdir: str, as_of: date
-) -> DataFrame:
-    cohort = read_members(spark, data_dir, as_of)
-    table = feature_store(spark, join(workdir, "running_features"), spec)
-    writer = partial(maintain_features, population=cohort, spec=spec, table=table)
-    Replay(spark, data_dir, source, workdir).run(writer)
+def _replay_features(source: Replay, cohort: Population, spec: FeatureSpec) -> DataFrame:
+    path = join(source.workdir, "running_features")
+    table = feature_store(cohort.spine.sparkSession, path, spec)
+    source.run(partial(maintain_features, population=cohort, spec=spec, table=table))
     return current_features(table, cohort, spec)
 
 
 def stream_txn_features(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, as_of: date = OBSERVATION_DATE
+    spark: SparkSession,
+    data_dir: str,
+    workdir: str | None = None,
+    as_of: date = OBSERVATION_DATE,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Keep the cohort's 38 transaction features current as transactions arrive."""
     workdir = workdir or work_folder(spark, "stream-txn-features")
-    return _replay_features(spark, data_dir, "txn_events", TRANSACTIONS, workdir, as_of)
+    source = Replay(spark, data_dir, "txn_events", workdir, state_partitions)
+    return _replay_features(source, read_members(spark, data_dir, as_of), TRANSACTIONS)
 
 
 def stream_loan_features(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, as_of: date = OBSERVATION_DATE
+    spark: SparkSession,
+    data_dir: str,
+    workdir: str | None = None,
+    as_of: date = OBSERVATION_DATE,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Keep the cohort's 218 repayment features, distinct loans included, current.
 
     Stores the final wide table and returns one row per customer and window.
     """
     workdir = workdir or work_folder(spark, "stream-loan-features")
-    wide = _replay_features(spark, data_dir, "loan_events", LOANS, workdir, as_of)
-    return deliver_by_window(wide, LOANS, workdir)
+    source = Replay(spark, data_dir, "loan_events", workdir, state_partitions)
+    wide = _replay_features(source, read_members(spark, data_dir, as_of), LOANS)
+    return deliver_by_window(wide, LOANS, workdir, as_of)
 
 
 def stream_txn_weekly_lookback(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, days: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    workdir: str | None = None,
+    days: int = 30,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Keep each cohort customer's 30-day transaction statistics for every Sunday current."""
     workdir = workdir or work_folder(spark, "stream-weekly")
@@ -127,7 +138,7 @@ def stream_txn_weekly_lookback(
         amounts = cohort.narrow(events.filter("txt_amt IS NOT NULL"))
         return maintain_weekly_lookback(amounts, TRANSACTIONS, days, table)
 
-    Replay(spark, data_dir, "txn_events", workdir).run(writer)
+    Replay(spark, data_dir, "txn_events", workdir, state_partitions).run(writer)
     doubles = set(TRANSACTIONS.window_statistics) - set(TRANSACTIONS.count_statistics)
     stored = cohort.trim(table.read())
     return stored.withColumns({name: F.expr(f"nvl(double({name}), 0)") for name in doubles})

@@ -49,13 +49,15 @@ def maintain_latest(events: DataFrame, table: KeyedTable) -> DataStreamWriter:
     return events.writeStream.foreachBatch(upsert)
 
 
-def stream_txn_landing(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
+def stream_txn_landing(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, state_partitions: int = 0
+) -> DataFrame:
     """Land each arriving transaction once, setting aside those without customer or time.
 
     Returns what was stored, summed up by status and date.
     """
     workdir = workdir or folders.work_folder(spark, "stream-landing")
-    source = Replay(spark, data_dir, "txn_events", workdir)
+    source = Replay(spark, data_dir, "txn_events", workdir, state_partitions)
 
     def stored(writer, name: str) -> DataFrame:
         path = folders.join(workdir, name)

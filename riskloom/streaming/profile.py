@@ -35,7 +35,11 @@ def binned_means(rows: DataFrame, x: str, y: str, width: float, by: Sequence[str
 
 
 def stream_bill_profile(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, width: float = 5.0
+    spark: SparkSession,
+    data_dir: str,
+    workdir: str | None = None,
+    width: float = 5.0,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Keep a histogram of bill totals, with the mean tip per bin, for each smoker category."""
     workdir = workdir or work_folder(spark, "stream-bills")
@@ -46,5 +50,5 @@ def stream_bill_profile(
         named = profile.withColumnsRenamed({"n_values": "n_tips", "mean": "mean_tip"})
         return named.writeStream.outputMode("update").foreachBatch(table.upsert)
 
-    Replay(spark, data_dir, "bills", workdir).run(writer)
+    Replay(spark, data_dir, "bills", workdir, state_partitions).run(writer)
     return table.read()

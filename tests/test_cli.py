@@ -12,8 +12,8 @@ from riskloom.plans import studies
 def test_without_a_job_all_jobs_are_listed(capsys):
     cli.main([])
     listing = capsys.readouterr().out
-    assert "loan_features(workdir, as_of)" in listing and "stream_top_300(" in listing
-    assert "read_" not in listing
+    assert "loan_features(workdir, as_of, max_window, prefix)" in listing
+    assert "stream_top_300(" in listing and "read_" not in listing
 
 
 def test_options_take_the_type_of_their_default():

@@ -1,5 +1,6 @@
 """The feature builder on small tables whose results can be worked out by hand."""
 
+import re
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -9,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riskloom.operators.features import population
 from riskloom.operators.features.builder import build_active_features, build_features
 from riskloom.operators.features.population import CohortError, Population
 from riskloom.operators.features.spec import LOANS, TRANSACTIONS, WINDOWS, FeatureSpec
@@ -144,6 +146,30 @@ def test_the_plan_prunes_pushes_down_and_stays_in_the_jvm(spark, supplied):
     assert plan.count("Exchange hashpartitioning") == 5
 
 
+@pytest.mark.parametrize(("table", "spec"), [("loan_events", LOANS), ("txn_events", TRANSACTIONS)])
+@pytest.mark.usefixtures("as_if_large")
+def test_several_dates_keep_the_pushdown_and_shuffle_no_raw_events(spark, supplied, table, spec):
+    outcomes = population.labelled_snapshots(read_table(spark, supplied, "outcomes"))
+    events = read_table(spark, supplied, table)
+    plan = physical_plan(build_features(events, Population.of_snapshots(outcomes), spec))
+    # Only the scan for the latest event reads the whole history.
+    assert plan.count("GreaterThanOrEqual(event_tm,2022-12-31") == plan.count("FileScan") - 1 > 0
+    steps = re.findall(r"Exchange|partial_|FileScan", plan)
+    assert all(above == "partial_" for above, step in zip(steps, steps[1:]) if step == "FileScan")
+
+
+def test_many_dates_give_the_same_features_from_a_single_scan(spark, awkward, request):
+    rows = [(6_000_000_001 + n % 9, date(2024, 6, 30) - timedelta(n)) for n in range(40)]
+    snapshots = Population.of_snapshots(small_table(spark, rows, "cust_id BIGINT, prt_dt DATE"))
+    assert len(snapshots.dates.each) > population.FEW_DATES
+    events = read_table(spark, awkward, "txn_events")
+    expected = build_features(events, snapshots, TRANSACTIONS).toArrow()
+    request.getfixturevalue("as_if_large")
+    wide = build_features(events, snapshots, TRANSACTIONS)
+    assert "FileScan" not in physical_plan(wide)
+    assert_same_table(wide, expected)
+
+
 def test_date_partitions_are_pruned(spark, transactions, tmp_path):
     dated = transactions.selectExpr("*", "event_tm AS event_dt")
     dated.write.partitionBy("event_dt").parquet(str(tmp_path / "events"))

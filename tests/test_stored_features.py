@@ -1,11 +1,13 @@
 """Feature builds that store their work: staging, resuming, publishing and refreshing."""
 
 import logging
+import shutil
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from riskloom.operators.features import population as populations
@@ -20,9 +22,9 @@ from riskloom.operators.features.staging import (
     build_loan_features,
     build_transaction_features,
 )
-from riskloom.plans import features
-from riskloom.sources.tables import small_table
-from tests.support import assert_same_table, files_under, rows_of
+from riskloom.plans import feature_runs, features, features_sql
+from riskloom.sources.tables import read_table, small_table
+from tests.support import assert_matches_sql, assert_same_table, files_under, rows_of
 
 DAY = date(2020, 6, 30)
 
@@ -88,6 +90,93 @@ def test_resuming_keeps_finished_blocks_and_rebuilds_the_rest(events, cohort, tm
     assert_same_table(build.wide_table(), build_features(events, members, TRANSACTIONS))
 
 
+def changed_copy(spark, tables: str, target: Path, name: str, change) -> str:
+    """The tables, with ``change`` applied to the one of that name."""
+    shutil.copytree(tables, target, ignore=shutil.ignore_patterns(f"{name}.parquet"))
+    change(read_table(spark, tables, name)).write.parquet(str(target / f"{name}.parquet"))
+    return str(target)
+
+
+@pytest.fixture
+def a_day_earlier(spark, awkward, tmp_path) -> dict:
+    """Job arguments for a cohort of the day before."""
+
+    def earlier(cohort):
+        return cohort.selectExpr("cust_id", "prt_dt - 1 AS prt_dt")
+
+    tables = changed_copy(spark, awkward, tmp_path / "earlier", "cohort", earlier)
+    return {"data_dir": tables, "workdir": str(tmp_path), "as_of": date(2024, 6, 29)}
+
+
+@pytest.mark.parametrize("job", [features.txn_features, features.loan_features])
+def test_a_second_date_leaves_the_first_result_readable(spark, awkward, a_day_earlier, job):
+    first = job(spark, awkward, a_day_earlier["workdir"], max_window=7)
+    before = first.toArrow()
+    job(spark, **a_day_earlier, max_window=7)
+    assert_same_table(first.select("*"), before)
+
+
+def test_staged_jobs_take_a_window_limit_and_a_prefix(spark, awkward, tmp_path):
+    txns = features.txn_features(spark, awkward, max_window=30, prefix="app")
+    assert txns.columns[2:] == replace(TRANSACTIONS, prefix="app", windows=(7, 30)).feature_names
+    loans = features.loan_features(spark, awkward, str(tmp_path), max_window=30, prefix="car")
+    assert set(loans.toPandas().window_days) == {7, 30}
+    assert "car_min_real_prncp_7Days" in pd.read_parquet(tmp_path / "car_2024-06-30" / "features")
+
+
+def test_publishing_again_replaces_that_snapshot_only(spark, awkward, a_day_earlier, tmp_path):
+    features.customer_feature_table(spark, **a_day_earlier)
+    other = files_under(tmp_path / "customer_features" / "prt_dt=2024-06-29")
+    features.customer_feature_table(spark, awkward, str(tmp_path))
+    fewer = changed_copy(spark, awkward, tmp_path / "fewer", "cohort", lambda rows: rows.limit(5))
+    again = features.customer_feature_table(spark, fewer, str(tmp_path))
+    assert_matches_sql(again, features_sql.CUSTOMER_FEATURE_TABLE, fewer)
+    assert other and files_under(tmp_path / "customer_features" / "prt_dt=2024-06-29") == other
+
+
+def test_a_repeated_backfill_clears_a_spoilt_run_and_keeps_other_runs(spark, awkward, tmp_path):
+    first = features.txn_feature_backfill(spark, awkward, str(tmp_path))
+    spoilt, withdrawn, *rest = sorted(set(first.toPandas().run_id))
+    tables = awkward
+    for name, run in (("sample_members", spoilt), ("sample_runs", withdrawn)):
+        without = f"run_id <> {run}"
+        tables = changed_copy(spark, tables, tmp_path / name, name, lambda t: t.filter(without))
+    again = features.txn_feature_backfill(spark, tables, str(tmp_path))
+    assert_matches_sql(again, features_sql.TXN_FEATURE_BACKFILL, tables)
+    stored = spark.read.parquet(str(tmp_path / "txn_features"))
+    assert set(stored.toPandas().run_id) == {withdrawn, *rest}
+
+
+def test_requested_runs_are_staged_side_by_side_and_reported(spark, events, tmp_path):
+    runs = [(1, DAY, 30), (2, DAY + timedelta(8), 7), (3, DAY, 7)]
+    members = [(n, str(day), run) for run, day, _ in runs[:2] for n in (0, 1, 1, 45, 60)]
+    tables = {
+        "txn_events": events.replace(0.0, None, "txt_amt"),
+        "loan_events": events.withColumnRenamed("txt_amt", "prncp_bal"),
+        "sample_runs": small_table(spark, runs, "run_id BIGINT, watch_time DATE, max_window INT"),
+        "sample_members": small_table(spark, members, "cust_id LONG, prt_dt STRING, run_id LONG"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    report = feature_runs.staged_feature_runs(spark, str(tmp_path), str(tmp_path)).toPandas()
+    assert report.groupby(["run_id", "source", "status"]).feature.count().to_dict() == {
+        (1, "loan", "built"): 10,
+        (1, "txn", "built"): 14,
+        (2, "loan", "empty_window"): 0,
+        (2, "txn", "built"): 8,
+        (3, "loan", "invalid_sample"): 0,
+        (3, "txn", "invalid_sample"): 0,
+    }
+    sample = Population.of_members(tables["sample_members"], DAY)
+    spec = replace(TRANSACTIONS, prefix="run1_txn", windows=(7, 30), fill=None)
+    unfilled = build_features(tables["txn_events"], sample, spec).toPandas()
+    for name in spec.feature_names:
+        values = unfilled[name]
+        defined = (values > 0).sum() if "count" in name else values.count()
+        expected = [4, defined, *values.fillna(0).agg(["min", "max", "mean"])]
+        assert report[report.feature == name].iloc[0, 4:].tolist() == pytest.approx(expected)
+
+
 def test_late_rows_rewrite_only_their_customers_and_only_once(spark, awkward, tmp_path):
     merged = features.txn_features_late_upsert(spark, awkward, str(tmp_path)).toArrow()
     first, changes = sorted((tmp_path / "txn_features").iterdir())

@@ -1,9 +1,12 @@
 """Streams must end where a batch job would, even if they fail on the way."""
 
+import shutil
 from dataclasses import replace
+from functools import partial, update_wrapper
 from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskloom.operators.boosting.model import load_models, predict
 from riskloom.plans import features_sql
 from riskloom.plans.models import FOLD_PARAMS
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import STREAM_SCHEMAS, read_table
 from riskloom.streaming import features, final_results_sql, ledger, profile, scoring
 from tests.support import assert_all_match_sql, assert_matches_sql, assert_same_table, files_under
 
@@ -59,6 +62,41 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, awkward, t
     assert_matches_sql(job(spark, awkward, str(tmp_path)), JOBS[job], awkward)
 
 
+def test_files_that_arrive_between_runs_are_taken_up(spark, awkward, tmp_path):
+    tables = tmp_path / "growing tables"
+    shutil.copytree(awkward, tables, ignore=lambda *_: [f"{t}.parquet" for t in STREAM_SCHEMAS])
+    resumed = {
+        update_wrapper(partial(job, workdir=str(tmp_path / job.__name__)), job): sql
+        for job, sql in JOBS.items()
+    }
+    for arriving in ([0], [1], [2, 3]):
+        for name in STREAM_SCHEMAS:
+            rows, folder = pq.read_table(f"{awkward}/{name}.parquet"), tables / f"{name}.parquet"
+            folder.mkdir(exist_ok=True)
+            for part in arriving:
+                pq.write_table(rows[part::4], folder / f"part-{part}.parquet")
+        assert_all_match_sql(spark, resumed, str(tables))
+        params = replace(FOLD_PARAMS, tree_limit=3)
+        streamed = scoring.stream_model_scoring(spark, str(tables), str(tmp_path), params)
+        models = load_models(spark, str(tmp_path / "models.json"))
+        batch = predict(read_table(spark, str(tables), "model_test"), models)
+        assert_same_table(streamed, batch.select("id", "label", "pred"))
+
+
+def test_state_is_partitioned_as_asked_and_the_session_left_alone(spark, awkward, tmp_path):
+    start, seen = DataStreamWriter.start, set()
+
+    def watching(writer, **options):
+        seen.add(spark.conf.get("spark.sql.shuffle.partitions"))
+        return start(writer, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataStreamWriter, "start", watching)
+        profile.stream_bill_profile(spark, awkward, str(tmp_path), state_partitions=3)
+    assert seen == {"8"}
+    assert len(list(tmp_path.glob("checkpoints/main/state/0/[0-9]*"))) == 3
+
+
 def test_rows_land_once_and_unchanged_and_the_rest_is_set_aside(spark, awkward, tmp_path):
     ledger.stream_txn_landing(spark, awkward, str(tmp_path))
     forget_the_last_commit(tmp_path)
