@@ -7,7 +7,7 @@ them over their own rows, Spark adds them up, and one pass over the data serves
 every setting at once.
 
 * ``dataset``: features, their bins and the training rows
-* ``trees``: the shape of a tree, and the choice of splits and leaf values from summed gradients
+* ``trees`` and ``growth``: finished trees, and the choice of their splits and leaf values
 * ``blocks`` and ``tally``: what a task measures
 * ``passes``: the Spark job around that
 * ``training``: the loop over passes, with early stopping

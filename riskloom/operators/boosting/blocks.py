@@ -1,4 +1,4 @@
-"""What a task measures on a block of rows, and what is concluded once all blocks are added up.
+"""What a task measures on a block of rows, for all the models of a team at once.
 
 Everything measured is a whole number. Totals, and so the fitted trees, are therefore the same
 however the rows are partitioned and in whatever order tasks finish or are run again.
@@ -6,34 +6,54 @@ however the rows are partitioned and in whatever order tasks finish or are run a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import cache, partial
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cache, lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from riskloom.operators.boosting import trees
 from riskloom.operators.boosting.params import TreeParams
-from riskloom.operators.boosting.tally import Scores, Tally
-from riskloom.operators.boosting.trees import MARGIN_UNITS, Proposal, Router, Splits, Tree
+from riskloom.operators.boosting.tally import Tally
+from riskloom.operators.boosting.trees import MARGIN_UNITS, Rule, probability
 
-# A row's gradient and hessian, in whole units, share one double, so one ``bincount`` adds both.
-# Over a block the hessians stay within the low 26 bits and the whole within a double's 53.
 BLOCK_ROWS = 8192
-HESSIAN_BITS = 26
-# Sums over this many blocks still fit 32 bits, which halves what tasks send.
-BLOCKS_PER_SUM = 16
+# Gradients and hessians are summed in whole units, of which this many stand for 1. That resolves a
+# probability of 1e-6 to one percent, and 64-bit sums hold any gradients of this many rows.
+UNITS = 2**26
+MAX_ROWS = 2**37 - 1
 # Beyond this margin, gradient and hessian no longer change by a unit.
-FLAT_MARGIN = 11 * MARGIN_UNITS
+FLAT_MARGIN = 19 * MARGIN_UNITS
+# Nodes are worked on in batches of about this many (node, row) pairs.
+_PAIRS_AT_ONCE = 2**18
+_NO_FOLD = -(2**15)
 
+# The conditions that a row must meet to reach a node.
+Path = tuple[int, ...]
 
-class Growth(NamedTuple):
-    """A tree that needs histograms at some of its leaves."""
 
-    number: int
-    splits: Splits
-    open_leaves: tuple[int, ...]
+def condition(rule: Rule) -> int:
+    """That a row goes left at ``rule``, as a number. The next number means that it goes right."""
+    feature, threshold, missing_right = rule
+    return feature << 10 | threshold << 2 | missing_right << 1
+
+
+_ALWAYS = condition((0, 255, False))
+
+
+class Leaves(NamedTuple):
+    """A finished tree as its leaves' paths end to end, their lengths and the leaves' values."""
+
+    conditions: np.ndarray
+    depths: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, paths: Sequence[Path], values: Sequence[int] = ()) -> Leaves:
+        parts = chain.from_iterable(paths), map(len, paths), values
+        return cls(*(np.fromiter(part, np.int32) for part in parts))
 
 
 class Request(NamedTuple):
@@ -41,59 +61,91 @@ class Request(NamedTuple):
 
     :param new_trees: finished trees that the stored margins do not include yet
     :param step: the number of finished trees, which seeds the row sample
-    :param closing: the splits of a tree that only lacks its leaf values
+    :param paths: the nodes that need histograms
     :param tallies: which of ``valid`` and ``train`` to score with the finished trees
     """
 
     params: TreeParams
     held_out: int | None
-    new_trees: tuple[Tree, ...]
+    new_trees: Sequence[Leaves]
     step: int
-    closing: Splits | None
-    growing: tuple[Growth, ...]
-    tallies: tuple[str, ...]
+    paths: Sequence[Path]
+    tallies: Sequence[str]
 
-    def answer_bytes(self, rows: float, bins: int) -> float:
-        """Roughly the most that its sums over this many rows can take up."""
-        nodes = sum(len(tree.open_leaves) for tree in self.growing)
-        return 8 * (nodes * bins + len(self.tallies) * min(rows, 4 * FLAT_MARGIN))
 
+class NewTrees(NamedTuple):
+    """The leaves of many trees, and the model of each leaf."""
 
-# Sums by name: ``leaves``, ``histograms``, ``node_rows``, ``valid`` and ``train``, as requested.
-Measurement = dict[str, np.ndarray | Tally]
+    leaves: Leaves
+    models: np.ndarray
 
+    @classmethod
+    def of(cls, by_model: Mapping[int, Sequence[Leaves]]) -> NewTrees:
+        trees = [Leaves.of(()), *chain.from_iterable(by_model.values())]
+        sizes = [sum(len(tree.values) for tree in own) for own in by_model.values()]
+        models = np.repeat(np.fromiter(by_model, np.int32), sizes)
+        return cls(Leaves(*map(np.concatenate, zip(*trees))), models)
 
-class Findings(NamedTuple):
-    """The answer to a ``Request``."""
 
-    leaf_values: tuple[int, ...] | None
-    proposals: list[Proposal | None]
-    scores: dict[str, Scores]
+@lru_cache(4096)
+def _sample_multiplier(seed: int, step: int) -> int:
+    return int(np.random.SeedSequence([seed, step]).generate_state(1)[0]) | 1
 
 
-def add_up(total: Measurement | None, part: Measurement) -> Measurement:
-    return part if total is None else {name: total[name] + part[name] for name in part}
+class Order(NamedTuple):
+    """A team's requests as a few arrays.
 
+    :param askers: for each node, its model, the fold that this holds out, and the multiplier and
+        greatest kept value of the hash of the row keys by which it samples
+    """
 
-def widened(part: Measurement) -> Measurement:
-    """The same sums in 64 bits, to which any number of blocks can be added."""
-    arrays = (name for name in part if not isinstance(part[name], Tally))
-    return part | {name: part[name].astype(np.int64) for name in arrays}
+    new_trees: NewTrees
+    nodes: Leaves
+    askers: np.ndarray
+    tallies: list[tuple[int, str, int]]
 
+    @classmethod
+    def of(cls, requests: Mapping[int, Request]) -> Order:
+        paths, askers, tallies = [], [], []
+        for model, (params, held_out, _, step, own_paths, sides) in requests.items():
+            fold = _NO_FOLD if held_out is None else held_out
+            sample = _sample_multiplier(params.seed, step), int(params.subsample * (2**32 - 1))
+            paths += own_paths
+            askers += [(model, fold, *sample)] * len(own_paths)
+            tallies += [(model, side, fold) for side in sides]
+        new_trees = NewTrees.of({model: request.new_trees for model, request in requests.items()})
+        return cls(new_trees, Leaves.of(paths), np.array(askers, np.int64).reshape(-1, 4), tallies)
+
+    def answer_bytes(self, rows: float, bins: int) -> float:
+        """Roughly the most that its sums over this many rows can take up."""
+        return 16 * len(self.askers) * bins + 8 * len(self.tallies) * min(rows, 4 * FLAT_MARGIN)
 
-@cache
-def _gradient_table() -> np.ndarray:
-    """The packed log-loss gradient and hessian of every ``2 * margin + label``."""
-    p = trees.probability(np.arange(-FLAT_MARGIN, FLAT_MARGIN + 1))[:, None]
-    gradient = np.rint((p - [0, 1]) * trees.GRADIENT_UNITS)
-    hessian = np.maximum(np.rint(p * (1 - p) * trees.HESSIAN_UNITS), 1)
-    return (gradient * 2**HESSIAN_BITS + hessian).ravel()
 
+@dataclass(frozen=True)
+class Sums:
+    """The answer to an order: each node's histograms and rows, and tallies by (model, side)."""
 
-def _unpack(packed: np.ndarray) -> np.ndarray:
-    whole, sums = packed.astype(np.int64), np.empty((2, *packed.shape), np.int32)
-    sums[0], sums[1] = whole >> HESSIAN_BITS, whole & (2**HESSIAN_BITS - 1)
-    return sums
+    histograms: np.ndarray
+    rows: np.ndarray
+    tallies: dict[tuple[int, str], Tally]
+
+    def __add__(self, other: Sums) -> Sums:
+        tallies = {key: tally + other.tallies[key] for key, tally in self.tallies.items()}
+        return Sums(self.histograms + other.histograms, self.rows + other.rows, tallies)
+
+    def accumulated(self, widths: Sequence[int]) -> Sums:
+        """With running sums within each feature, all of whose bins add up to the node's total."""
+        running = self.histograms.cumsum(axis=2)
+        running -= running[:, :, widths[0] - 1, None] * np.repeat(np.arange(len(widths)), widths)
+        return replace(self, histograms=running)
+
+
+@cache
+def _gradient_table() -> np.ndarray:
+    """The log-loss gradient and hessian of every ``2 * margin + label``, as one complex number."""
+    p = probability(np.arange(-FLAT_MARGIN, FLAT_MARGIN + 1))[:, None]
+    hessian = np.maximum(np.rint(p * (1 - p) * UNITS), 1)
+    return (np.rint((p - [0, 1]) * UNITS) + 1j * hessian).ravel()
 
 
 class Block(NamedTuple):
@@ -109,87 +161,82 @@ class Block(NamedTuple):
         narrow = labels.to_numpy().astype(np.int8), folds.to_numpy().astype(np.int16)
         return cls(codes, *narrow, keys.to_numpy().astype(np.uint32))
 
-    def add_trees(self, margins: np.ndarray, new_trees: Sequence[Sequence[Tree]]) -> np.ndarray:
-        """Each model's margins after its new trees."""
-        router = Router(self.codes)
-        return np.array([own + router.margins(some) for own, some in zip(margins, new_trees)])
-
-    def measure(
-        self, requests: Iterable[Request], margins: Iterable[np.ndarray], widths: Sequence[int]
-    ) -> Iterator[Measurement]:
-        """This block's share of the sums that each model asks for, given its stored margins."""
-        router, without_fold = Router(self.codes), cache(partial(_TrainingRows, self))
-        for request, stored in zip(requests, margins):
-            training = without_fold(request.held_out)
-            keys = 2 * (stored + router.margins(request.new_trees)) + self.labels
-            sides = {"train": keys.take(training.rows), "valid": keys.take(training.others)}
-            sums = {side: Tally.of(sides[side]) for side in request.tallies}
-            weights = training.weights(sides["train"], request)
-            if request.closing is not None:
-                leaves = training.router.leaves(request.closing)
-                sums["leaves"] = _unpack(np.bincount(leaves, weights, len(request.closing) + 1))
-            if request.growing:
-                sums |= training.histograms(weights, request.growing, widths)
-            yield sums
-
-
-class _TrainingRows:
-    """The part of a block outside one fold, laid out once for all models that hold it out."""
-
-    def __init__(self, block: Block, held_out: int | None) -> None:
-        self.rows = np.flatnonzero(block.folds != held_out)
-        self.others = np.flatnonzero(block.folds == held_out)
-        self.keys = block.keys.take(self.rows)
-        self.router = Router(block.codes.take(self.rows, axis=1))
-        self.codes = self.router.codes.astype(np.intp)
-
-    def weights(self, keys: np.ndarray, request: Request) -> np.ndarray:
-        """The packed gradients, with zeros for the rows that this step's sample leaves out."""
-        clipped = np.minimum(np.maximum((keys >> 1) + FLAT_MARGIN, 0), 2 * FLAT_MARGIN)
-        weights = _gradient_table().take(2 * clipped + (keys & 1))
-        if request.params.subsample < 1:
-            # A multiply-shift hash of the row keys, so that sampling needs no state.
-            seeds = np.random.SeedSequence([request.params.seed, request.step])
-            draws = self.keys * (seeds.generate_state(1)[0] | 1)
-            weights *= draws < int(request.params.subsample * 2**32)
-        return weights
-
-    def histograms(
-        self, weights: np.ndarray, growing: Sequence[Growth], widths: Sequence[int]
-    ) -> Measurement:
-        """Sums per open leaf and bin, with the features' bins side by side.
-
-        Rows that share a leaf in every growing tree form a group. Groups are few, so it pays to
-        sum each row into its group just once, and then the groups into the leaves.
+    @classmethod
+    def from_bytes(cls, *fields: bytes) -> Block:
+        codes, labels, *rest = map(np.frombuffer, fields, (np.uint8, np.int8, np.int16, np.uint32))
+        return cls(codes.reshape(-1, len(labels)), labels, *rest)
+
+    def members(
+        self, nodes: Leaves, held_out: np.ndarray | None = None
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For one batch of nodes after another: their numbers of rows, and those rows in turn.
+
+        Each distinct condition is tested once, into a bit per row; a path is the AND of such bits.
         """
-        leaves = np.array([self.router.leaves(tree.splits) for tree in growing])
-        order = np.lexsort(leaves)
-        leaves = leaves.take(order, axis=1)
-        starts_group = np.ones(len(order), bool)
-        starts_group[1:] = (leaves[:, 1:] != leaves[:, :-1]).any(axis=0)
-        groups = np.empty(len(order), np.intp)
-        groups[order] = starts_group.cumsum() - 1
-        holds = np.concatenate(
-            [np.equal.outer(t.open_leaves, of) for t, of in zip(growing, leaves[:, starts_group])],
-            dtype=float,
-        )
-
-        offsets, packed = {width: groups * width for width in set(widths)}, []
-        for codes, width in zip(self.codes, widths):
-            by_group = np.bincount(offsets[width] + codes, weights, holds.shape[1] * width)
-            packed.append(holds @ by_group.reshape(-1, width))
-        node_rows = (holds @ np.bincount(groups)).astype(np.int32)
-        return {"histograms": _unpack(np.hstack(packed)), "node_rows": node_rows}
-
-
-def conclude(request: Request, totals: Measurement, widths: tuple[int, ...]) -> Findings:
-    """Turn a model's sums over all rows into leaf values, split proposals and scores."""
-    params, values, proposals = request.params, None, []
-    if request.closing is not None:
-        values = trees.leaf_values(totals["leaves"], params)
-    if request.growing:
-        masks = [trees.sampled_features(t.number, len(widths), params) for t in request.growing]
-        allowed = np.repeat(masks, [len(t.open_leaves) for t in request.growing], axis=0)
-        rows = totals["node_rows"] * params.subsample
-        proposals = trees.propose_splits(totals["histograms"], widths, rows, allowed, params)
-    return Findings(values, proposals, {side: totals[side].scores() for side in request.tallies})
+        on_path = np.arange(nodes.depths.max(initial=1)) < nodes.depths[:, None]
+        tests, test_no = np.unique(np.append(nodes.conditions, _ALWAYS), return_inverse=True)
+        paths = np.full(on_path.shape, test_no[-1])
+        paths[on_path] = test_no[:-1]
+        codes, tests = self.codes[tests >> 10], tests[:, None]
+        goes_right = (codes > (tests >> 2).astype(np.uint8)) | (codes == 0) & (tests & 2 > 0)
+        meets = np.packbits(goes_right == (tests & 1 > 0), axis=1)
+        if held_out is not None:
+            folds, fold_no = np.unique(held_out, return_inverse=True)
+            paths = np.column_stack([paths, len(meets) + fold_no])
+            meets = np.vstack([meets, np.packbits(self.folds != folds[:, None], axis=1)])
+        width = 8 * meets.shape[1]
+        for start in range(0, len(paths), _PAIRS_AT_ONCE // width):
+            batch = slice(start, start + _PAIRS_AT_ONCE // width)
+            inside = np.bitwise_and.reduce(meets[paths[batch].T])
+            pairs = np.flatnonzero(np.unpackbits(inside).view(bool))
+            firsts = np.arange(len(inside) + 1) * width
+            sizes = np.diff(pairs.searchsorted(firsts))
+            yield batch, sizes, pairs - firsts[:-1].repeat(sizes)
+
+
+class Tile(NamedTuple):
+    """A block of rows, and its stored margins under each of some models, in rising order."""
+
+    models: np.ndarray
+    block: Block
+    margins: np.ndarray
+
+    def _first_cells(self, models: np.ndarray) -> np.ndarray:
+        return self.models.searchsorted(models) * len(self.block.labels)
+
+    def margins_after(self, new: NewTrees) -> np.ndarray:
+        # Unpickled arrays have dtype objects of their own, for which ``add.at`` is far slower.
+        margins, values = self.margins.view(np.int32).copy(), new.leaves.values.view(np.int32)
+        first_cells = self._first_cells(new.models)
+        for batch, sizes, rows in self.block.members(new.leaves):
+            cells = first_cells[batch].repeat(sizes) + rows
+            np.add.at(margins.ravel(), cells, values[batch].repeat(sizes))
+        return margins
+
+    def measure(self, order: Order, widths: Sequence[int]) -> Sums:
+        """This block's share of the sums, with the bins of all features side by side."""
+        block, margins = self.block, self.margins_after(order.new_trees)
+        tallies = {}
+        for model, side, fold in order.tallies:
+            keys = 2 * margins[self.models.searchsorted(model)] + block.labels
+            tallies[model, side] = Tally.of(keys.compress((block.folds == fold) == (side == "valid")))
+
+        models, held_out = order.askers.T[:2]
+        multipliers, kept_up_to = order.askers.T[2:].astype(np.uint32)
+        first_cells, bins = self._first_cells(models), sum(widths)
+        histograms = np.empty((len(models), 2, bins), np.int64)
+        node_rows = np.empty(len(models), np.int64)
+        for batch, sizes, rows in block.members(order.nodes, held_out):
+            node = np.arange(len(sizes)).repeat(sizes)
+            if kept_up_to[batch].min() < 2**32 - 1:
+                draws = block.keys.take(rows) * multipliers[batch].repeat(sizes)
+                sampled = np.flatnonzero(draws <= kept_up_to[batch].repeat(sizes))
+                node, rows = node.take(sampled), rows.take(sampled)
+            own = margins.take(first_cells[batch].take(node) + rows).clip(-FLAT_MARGIN, FLAT_MARGIN)
+            gradients = _gradient_table().take(2 * (own + FLAT_MARGIN) + block.labels.take(rows))
+            sums, first_bins = np.zeros(len(sizes) * bins, complex), node * bins
+            for codes, offset in zip(block.codes, np.cumsum(widths) - widths):
+                np.add.at(sums[offset:], first_bins + codes.take(rows), gradients)
+            histograms[batch] = sums.view(float).reshape(-1, bins, 2).transpose(0, 2, 1)
+            node_rows[batch] = np.diff(node.searchsorted(np.arange(len(sizes) + 1)))
+        return Sums(histograms, node_rows, tallies)

@@ -17,9 +17,9 @@ from riskloom.functions.randomness import random_key, random_uniform
 from riskloom.functions.sql import double_array
 from riskloom.functions.vectors import to_matrix
 from riskloom.operators.reshape import feature_columns
+from riskloom.session import ship_package
 
 MAX_BINS = 31
-# Bin edges, and nothing else, come from about this many rows, picked by a hash of their ids.
 EDGE_SAMPLE_ROWS = 20_000
 
 
@@ -52,6 +52,22 @@ class Features:
         return F.expr(double_array(self.names))
 
 
+def bin_edges(values: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:
+    """The greatest value of every bin but the last, given distinct rising values and their counts.
+
+    Few values get a bin each. Otherwise so does each dominant one, and the other rows are shared
+    evenly by the bins that are left.
+    """
+    if len(values) <= max_bins:
+        return values[:-1]
+    dominant = counts * max_bins > 2 * counts.sum()
+    ends_bin = dominant | np.append(dominant[1:], False)
+    spare = max_bins - ends_bin[:-1].sum()
+    running = np.cumsum(counts * ~dominant)
+    ends_bin[np.searchsorted(running, np.arange(1, spare) * running[-1] / spare)] = True
+    return values[:-1][ends_bin[:-1]]
+
+
 @dataclass(frozen=True)
 class Bins:
     """The rising bin edges of each feature. Bin 0 is kept for missing values."""
@@ -59,32 +75,37 @@ class Bins:
     edges: tuple[tuple[float, ...], ...]
 
     @classmethod
-    def measure(cls, rows: DataFrame, features: int, size: int, max_bins: int) -> Bins:
-        """Edges at evenly spaced quantiles of the ``vector`` column of ``size`` rows.
+    def measure(cls, rows: DataFrame, features: int, share: float, max_bins: int) -> Bins:
+        """Edges for the ``vector`` column, from a ``share`` of the rows picked by their keys.
 
-        Finer quantiles are thinned out, so that a very common value uses up only one bin.
+        Each feature's least and greatest value over all rows join the sample, so that even the
+        rarest flag keeps a bin of its own.
         """
         if not 2 <= max_bins <= 255:
             raise ValueError(f"max_bins must lie from 2 to 255, not at {max_bins}")
-        steps = 8 * max_bins
-        ranks = ", ".join(f"{step / steps}D" for step in range(1, steps))
-        # With an accuracy above the row count the sketch is exact, whatever the row order.
-        quantiles = F.expr(f"percentile_approx(value, array({ranks}), {9 * EDGE_SAMPLE_ROWS})")
+
+        def finite_values(some: DataFrame) -> DataFrame:
+            cells = some.selectExpr("posexplode(vector) AS (feature, value)")
+            return cells.filter(is_finite("value"))
+
+        def edges_of(counted: pa.Table) -> pa.Table:
+            values, value_no = np.unique(counted["value"].to_numpy(), return_inverse=True)
+            edges = bin_edges(values, np.bincount(value_no, counted["count"].to_numpy()), max_bins)
+            return pa.table({"feature": counted["feature"][:1], "edges": [edges]})
+
+        ship_package(rows.sparkSession)
+        sample = finite_values(rows.filter(random_uniform(0, "key") < share))
+        ends = F.array(F.min("value"), F.max("value")).alias("ends")
+        extremes = finite_values(rows).groupBy("feature").agg(ends)
         found = dict(
-            rows.filter(random_uniform(0, "key") < EDGE_SAMPLE_ROWS / size)
-            .selectExpr("posexplode(vector) AS (feature, value)")
-            .filter(is_finite("value"))
+            sample.groupBy("feature", "value")
+            .count()
+            .union(extremes.selectExpr("feature", "explode(ends)", "1L"))
             .groupBy("feature")
-            .agg(F.array_distinct(quantiles))
+            .applyInArrow(edges_of, "feature INT, edges ARRAY<DOUBLE>")
             .collect()
         )
-
-        def thinned(values: list[float]) -> tuple[float, ...]:
-            if len(values) < max_bins:
-                return tuple(values)
-            return tuple(values[step * len(values) // max_bins] for step in range(1, max_bins))
-
-        return cls(tuple(thinned(found.get(feature, [])) for feature in range(features)))
+        return cls(tuple(tuple(found.get(feature, ())) for feature in range(features)))
 
     @property
     def widths(self) -> tuple[int, ...]:
@@ -106,12 +127,14 @@ class TrainingSet:
 
     :param rows: ``key``, ``label``, ``fold`` and ``vector``
     :param counts: the number of rows for each (fold, label)
+    :param fingerprint: a hash of all the rows, by which stored results are recognised as theirs
     """
 
     rows: DataFrame
     features: Features
     bins: Bins
     counts: dict[tuple[int, int], int]
+    fingerprint: int
 
     @classmethod
     def prepare(
@@ -123,10 +146,12 @@ class TrainingSet:
         label: str = "label",
         id_col: str = "id",
         max_bins: int = MAX_BINS,
+        edge_sample_rows: int = EDGE_SAMPLE_ROWS,
     ) -> TrainingSet:
         """Count the rows and find their bins. Without ``fold``, all rows are in fold 0.
 
         :param max_bins: the most bins per feature; more allow finer splits, in slower passes
+        :param edge_sample_rows: bin edges, and nothing else, come from about this many rows
         """
         rows = labelled.select(
             random_key(0, id_col).alias("key"),
@@ -134,11 +159,14 @@ class TrainingSet:
             (F.lit(0) if fold is None else fold).cast("smallint").alias("fold"),
             features.column().alias("vector"),
         )
-        counts = {(f, y): n for f, y, n in rows.groupBy("fold", "label").count().collect()}
+        hashed = F.bit_xor(F.xxhash64(*rows.columns))
+        classes = rows.groupBy("fold", "label").agg(F.count("*"), hashed).collect()
+        counts = {(f, y): n for f, y, n, _ in classes}
         if not counts or any(y not in (0, 1) for _, y in counts):
             raise ValueError("training needs rows, all of them labelled 0 or 1")
-        bins = Bins.measure(rows, len(features.names), sum(counts.values()), max_bins)
-        return cls(rows, features, bins, counts)
+        share = edge_sample_rows / sum(counts.values())
+        bins = Bins.measure(rows, len(features.names), share, max_bins)
+        return cls(rows, features, bins, counts, sum(each[-1] for each in classes))
 
     @property
     def size(self) -> int:

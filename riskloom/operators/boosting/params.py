@@ -19,10 +19,9 @@ class TreeParams:
         share of the node's hessian
     :param subsample: the share of rows drawn for each boosting step
     :param colsample_bytree: the share of features drawn for each tree
-    :param overlap: how many trees may be under way at once. A pass deepens each of them by one
-        level, so a tree is finished in almost every pass. Its upper splits are then chosen a few
-        trees early, while its leaf values always follow from all trees before it. With 1, trees
-        are grown strictly one after another, in several times as many passes.
+    :param overlap: how many trees may be under way at once. With 1, this is plain boosting. More
+        finish a tree in almost every pass, but choose its upper splits from the gradients of a few
+        trees before, which costs some accuracy and most for deep trees.
     """
 
     learning_rate: float = 0.1
@@ -35,7 +34,7 @@ class TreeParams:
     subsample: float = 1.0
     colsample_bytree: float = 1.0
     seed: int = 2020
-    overlap: int = 12
+    overlap: int = 1
 
     def __post_init__(self) -> None:
         rules = {

@@ -2,38 +2,40 @@
 
 Rows are hashed into stripes and models dealt into teams. A partition holds one stripe for one
 team: blocks of binned rows, with each row's current margin under each of the team's models. A pass
-sends out only trees and brings back only sums, whose size does not grow with the number of rows.
+sends out only paths and brings back only sums, whose size does not grow with the number of rows.
+
+A fit takes a pass for every level of every tree. The blocks are therefore kept as an RDD, whose
+jobs need no query planning and start several times as fast.
 """
 
 from __future__ import annotations
 
+import gc
 import math
-import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import partial
-from itertools import islice
-from typing import Any, NamedTuple
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cache, partial, reduce
+from operator import add
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from riskloom.operators.boosting.blocks import (
     BLOCK_ROWS,
-    BLOCKS_PER_SUM,
+    MAX_ROWS,
     Block,
-    Findings,
-    Measurement,
+    Leaves,
+    NewTrees,
+    Order,
     Request,
-    add_up,
-    conclude,
-    widened,
+    Sums,
+    Tile,
 )
 from riskloom.operators.boosting.dataset import Bins, TrainingSet
-from riskloom.operators.boosting.trees import Tree
 from riskloom.session import ship_package, task_slots
 from riskloom.sources.folders import RollingCheckpoint
 
@@ -44,14 +46,13 @@ TEAM_MODELS = 256
 CELLS_PER_TASK = 600_000
 # With this many rows in a stripe, measuring them far outweighs sending their sums.
 AMPLE_ROWS = 100_000
-# No task adds up more than this many stripes' sums for one model.
+# No task adds up more than this many stripes' sums.
 FAN_IN = 32
-# Sums up to this size are fetched directly, which saves the pass a shuffle.
-FETCH_BYTES = 12 * 2**20
+# The stripes' sums are fetched directly up to this size, which saves the pass a shuffle.
+FETCH_BYTES = 192 * 2**20
 
-# Between tasks, arrays travel pickled. The key says which partition or model they belong to.
-_PARCELS = StructType().add("key", IntegerType()).add("content", BinaryType())
-Parcels = Iterator[tuple[int, Any]]
+_BLOCKS = "target INT, codes BINARY, labels BINARY, folds BINARY, keys BINARY"
+Content = TypeVar("Content")
 
 
 class Layout(NamedTuple):
@@ -67,8 +68,8 @@ class Layout(NamedTuple):
 
         Each stripe adds to the sums that are shuffled, and each team to the copies of the rows.
         """
-        # However few the rows, a model costs as much as about half a block of them.
-        cells = models * features * (rows + BLOCK_ROWS // 2)
+        # However few the rows, a model costs as much as a few hundred of them.
+        cells = models * features * (rows + BLOCK_ROWS // 16)
         slots = min(slots, math.ceil(cells / CELLS_PER_TASK))
         spare_slots = slots // max(2, rows // AMPLE_ROWS)
         teams = min(models, max(math.ceil(models / TEAM_MODELS), spare_slots))
@@ -82,85 +83,60 @@ class Layout(NamedTuple):
         return range(team, self.models, self.teams)
 
 
-class Tile(NamedTuple):
-    """A block of rows, and its margins under each model of a team."""
-
-    models: range
-    block: Block
-    margins: np.ndarray
-
-
 class Passes:
     """The partitioned rows and margins of a set of models that are numbered from 0."""
 
     def __init__(self, data: TrainingSet, models: int) -> None:
+        if data.size > MAX_ROWS:
+            raise ValueError(f"gradient sums over more than {MAX_ROWS} rows could overflow")
         spark = data.rows.sparkSession
         ship_package(spark)
-        self.bins = data.bins
+        self.widths = data.bins.widths
         self.rows = data.size
-        self.slots = task_slots(spark)
-        self.layout = layout = Layout.choose(models, data.size, len(data.bins.edges), self.slots)
+        self.layout = layout = Layout.choose(models, data.size, len(self.widths), task_slots(spark))
         stripe = F.expr(f"int(pmod(key, {layout.stripes}))")
-        pack = partial(_pack, data.bins, layout)
-        tiles = data.rows.repartitionById(layout.stripes, stripe)
-        tiles = tiles.mapInArrow(lambda rows: _send(pack(rows)), _PARCELS)
+        blocks = data.rows.repartitionById(layout.stripes, stripe)
+        blocks = blocks.mapInArrow(partial(_pack, data.bins, layout), _BLOCKS)
         if layout.teams > 1:
-            tiles = tiles.repartitionById(layout.stripes * layout.teams, "key")
+            blocks = blocks.repartitionById(layout.stripes * layout.teams, "target")
         self._state = RollingCheckpoint()
-        self._state.advance(tiles)
-
-    def run(self, requests: Mapping[int, Request]) -> dict[int, Findings]:
-        """Measure every block, add up each model's sums and draw its conclusions."""
-        widths, (_, parts, teams) = self.bins.widths, self.layout
-        sealed = _Sealed(requests)
-        sums = _map(self._state.frame, partial(_measure, sealed, widths))
-        while parts > FAN_IN:
-            parts = math.ceil(parts / FAN_IN)
-            part = f"spark_partition_id() DIV {teams} % {parts}"
-            addressed = sums.withColumn("target", F.expr(f"int({part} * {teams} + key % {teams})"))
-            sums = _map(addressed.repartitionById(parts * teams, "target"), _merge)
+        self._state.advance(blocks.rdd.map(partial(_first_tile, layout)))
+
+    def run(self, requests: Mapping[int, Request]) -> list[tuple[list[int], Sums]]:
+        """For each team that is asked anything: its models, and their sums over all rows."""
+        by_team, (_, parts, teams) = self._by_team(requests), self.layout
+        orders = {team: Order.of(own) for team, own in by_team.items()}
+        sums = self._state.rdd.mapPartitionsWithIndex(partial(_measure, orders, self.widths, teams))
 
-        rows, bins = self.rows / parts, sum(widths)
-        if parts * sum(r.answer_bytes(rows, bins) for r in requests.values()) <= FETCH_BYTES:
-            return dict(_conclude(requests, widths, _receive(sums.toArrow().to_batches())))
-        by_model = sums.repartitionById(max(teams, min(self.slots, len(requests))), "key")
-        findings = _map(by_model, partial(_conclude, sealed, widths))
-        return dict(_receive(findings.toArrow().to_batches()))
+        def is_too_much() -> bool:
+            size = sum(o.answer_bytes(self.rows / parts, sum(self.widths)) for o in orders.values())
+            return parts > FAN_IN or parts * size > FETCH_BYTES
 
-    def store_margins(self, new_trees: Mapping[int, tuple[Tree, ...]]) -> None:
-        """Add trees to the stored margins, so that later passes need not replay them."""
-        self._state.advance(_map(self._state.frame, partial(_add_trees, _Sealed(new_trees))))
+        while parts > 1 and is_too_much():
+            parts = math.ceil(parts / FAN_IN)
+            sums = sums.map(partial(_readdress, parts * teams)).reduceByKey(add, parts * teams, int)
+        totals = defaultdict(list)
+        for partition, part in sums.collect():
+            totals[partition % teams].append(part)
+        return [(list(own), reduce(add, totals[team])) for team, own in by_team.items()]
+
+    def store_margins(self, new_trees: Mapping[int, Sequence[Leaves]]) -> None:
+        """Add trees to the stored margins, and forget the margins of models that are not named."""
+        changes = {
+            team: (np.array(list(own)), NewTrees.of(own))
+            for team, own in self._by_team(new_trees).items()
+        }
+        update = partial(_add_trees, changes, self.layout.teams)
+        self._state.advance(self._state.rdd.mapPartitionsWithIndex(update))
 
     def close(self) -> None:
         self._state.close()
 
-
-class _Sealed(dict):
-    """Content by model, pickled separately so that a task opens only what it looks up."""
-
-    def __init__(self, by_model: Mapping[int, Any]) -> None:
-        self.pickled = {model: pickle.dumps(content) for model, content in by_model.items()}
-
-    def __missing__(self, model: int) -> Any:
-        self[model] = pickle.loads(self.pickled[model]) if model in self.pickled else None
-        return self[model]
-
-
-def _send(parcels: Parcels) -> Iterator[pa.RecordBatch]:
-    while some := [(key, pickle.dumps(content, 5)) for key, content in islice(parcels, 8)]:
-        keys, contents = zip(*some)
-        columns = [pa.array(keys, pa.int32()), pa.array(contents, pa.binary())]
-        yield pa.record_batch(columns, _PARCELS.names)
-
-
-def _receive(batches: Iterable[pa.RecordBatch]) -> Parcels:
-    for batch in batches:
-        for key, content in zip(batch["key"].to_pylist(), batch["content"]):
-            yield key, pickle.loads(content.as_buffer())
-
-
-def _map(parcels: DataFrame, step: Callable[[Parcels], Parcels]) -> DataFrame:
-    return parcels.mapInArrow(lambda batches: _send(step(_receive(batches))), _PARCELS)
+    def _by_team(self, by_model: Mapping[int, Content]) -> dict[int, dict[int, Content]]:
+        teams = defaultdict(dict)
+        for model in sorted(by_model):
+            teams[model % self.layout.teams][model] = by_model[model]
+        return teams
 
 
 def _full_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -174,40 +150,51 @@ def _full_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield rest
 
 
-def _pack(bins: Bins, layout: Layout, stripe: Iterator[pa.RecordBatch]) -> Parcels:
+def _pack(bins: Bins, layout: Layout, stripe: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first_partition = TaskContext.get().partitionId() * layout.teams
     for rows in _full_blocks(stripe):
         block = Block.of(bins.encode(rows["vector"]), rows["label"], rows["fold"], rows["key"])
-        for team in range(layout.teams):
-            models = layout.members(team)
-            yield first_partition + team, Tile(models, block, np.zeros((len(models), 1), np.int32))
-
-
-def _add_trees(new_trees: _Sealed, tiles: Parcels) -> Parcels:
-    for key, tile in tiles:
-        margins = tile.block.add_trees(tile.margins, [new_trees[m] or () for m in tile.models])
-        yield key, tile._replace(margins=margins)
-
-
-def _measure(requests: _Sealed, widths: tuple[int, ...], tiles: Parcels) -> Parcels:
-    totals: dict[int, Measurement] = {}
-    for blocks, (_, tile) in enumerate(tiles, 1):
-        asked = {m: own for m, own in zip(tile.models, tile.margins) if requests[m] is not None}
-        parts = tile.block.measure([requests[m] for m in asked], asked.values(), widths)
-        for model, part in zip(asked, parts):
-            totals[model] = add_up(totals.get(model), part)
-        if blocks == BLOCKS_PER_SUM:
-            totals = {model: widened(total) for model, total in totals.items()}
-    yield from totals.items()
-
-
-def _merge(parts: Parcels) -> Parcels:
-    totals: dict[int, Measurement] = {}
-    for model, part in parts:
-        totals[model] = add_up(totals[model], part) if model in totals else widened(part)
-    yield from totals.items()
-
-
-def _conclude(requests: Mapping[int, Request], widths: tuple[int, ...], parts: Parcels) -> Parcels:
-    for model, total in _merge(parts):
-        yield model, conclude(requests[model], total, widths)
+        content = {name: [array.tobytes()] for name, array in block._asdict().items()}
+        for partition in range(first_partition, first_partition + layout.teams):
+            yield pa.record_batch({"target": pa.array([partition], pa.int32())} | content)
+
+
+def _first_tile(layout: Layout, packed: Row) -> Tile:
+    models = np.array(layout.members(packed.target % layout.teams))
+    block = Block.from_bytes(*packed[1:])
+    return Tile(models, block, np.zeros((len(models), len(block.labels)), np.int32))
+
+
+@cache
+def _spare_the_collector() -> None:
+    """A worker collects garbage after each task; it need not search its modules every time."""
+    gc.collect()
+    gc.freeze()
+
+
+def _measure(
+    orders: Mapping[int, Order], widths: Sequence[int], teams: int, number: int, tiles: Iterable[Tile]
+) -> Iterator[tuple[int, Sums]]:
+    _spare_the_collector()
+    order, total = orders.get(number % teams), None
+    # A task that leaves its input unread loses its worker, so idle teams read theirs too.
+    for tile in tiles:
+        if order is not None:
+            part = tile.measure(order, widths)
+            total = part if total is None else total + part
+    if total is not None:
+        yield number, total.accumulated(widths)
+
+
+def _readdress(partitions: int, addressed: tuple[int, Sums]) -> tuple[int, Sums]:
+    return addressed[0] % partitions, addressed[1]
+
+
+def _add_trees(
+    changes: Mapping[int, tuple[np.ndarray, NewTrees]], teams: int, number: int, tiles: Iterable[Tile]
+) -> Iterator[Tile]:
+    for tile in tiles:
+        if number % teams in changes:
+            models, new_trees = changes[number % teams]
+            margins = tile.margins_after(new_trees)[np.searchsorted(tile.models, models)]
+            yield Tile(models, tile.block, margins)

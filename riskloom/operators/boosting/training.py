@@ -7,21 +7,23 @@ from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import islice
 from statistics import fmean
 from typing import NamedTuple
 
-from riskloom.operators.boosting.blocks import BLOCK_ROWS, Findings, Growth, Request
+from riskloom.operators.boosting.blocks import BLOCK_ROWS, Leaves, Request
 from riskloom.operators.boosting.dataset import TrainingSet
+from riskloom.operators.boosting.growth import Draft, Question, examine
 from riskloom.operators.boosting.model import BoostedModel
 from riskloom.operators.boosting.params import Stopping, TreeParams
 from riskloom.operators.boosting.passes import Passes
 from riskloom.operators.boosting.tally import Scores
-from riskloom.operators.boosting.trees import MARGIN_UNITS, Draft, Tree
+from riskloom.operators.boosting.trees import MARGIN_UNITS, Tree
 
 # Storing the margins costs a job and a checkpoint; not storing them makes every pass replay the
 # newer trees. They are stored after this many passes: the fewer, the busier the tasks.
-PASSES_PER_STORE = (6, 32)
+PASSES_PER_STORE = (6, 48)
+# Candidates share their passes while the histograms kept for their open nodes fit this many bytes.
+HISTOGRAM_BYTES = 384 * 2**20
 
 
 class Candidate(NamedTuple):
@@ -50,6 +52,11 @@ class Fit:
     def best(self) -> Scores:
         return self.valid[self.best_round - 1]
 
+    @property
+    def last_round(self) -> int:
+        """How many trees were grown before it stopped."""
+        return len(self.valid) or self.best_round
+
 
 class _Booster:
     """One model's finished trees, trees under way and scores so far."""
@@ -62,38 +69,35 @@ class _Booster:
         self.base = round(data.log_odds(held_out) * MARGIN_UNITS)
         self.finished = 0
         self.trees: list[Tree] = []
-        self.unstored = [Tree((), (self.base,))]
+        self.unstored = [Leaves.of([()], [self.base])]
         self.drafts: deque[Draft] = deque()
+        self.questions: list[Question] = []
         self.scores: dict[str, list[Scores]] = {side: [] for side in sides}
 
     def request(self) -> Request:
         drafts, params = self.drafts, self.params
         if len(drafts) < min(params.overlap, params.tree_limit - self.finished):
             drafts.append(Draft(self.finished + len(drafts), params))
-        growing = (draft for draft in drafts if draft.open_leaves)
+        self.questions = [each for draft in drafts for each in draft.questions(self.finished)]
         return Request(
             params,
             self.held_out,
-            new_trees=tuple(self.unstored),
+            new_trees=self.unstored,
             step=self.finished,
-            closing=drafts[0].splits if drafts and not drafts[0].open_leaves else None,
-            growing=tuple(Growth(tree.number, tree.splits, tree.open_leaves) for tree in growing),
-            tallies=tuple(side for side, seen in self.scores.items() if len(seen) < self.finished),
+            paths=[question.node.path for question in self.questions],
+            tallies=[side for side, seen in self.scores.items() if len(seen) < self.finished],
         )
 
-    def accept(self, findings: Findings, keep_trees: bool) -> None:
-        for side, scores in findings.scores.items():
-            self.scores[side].append(scores)
-        if findings.leaf_values is not None:
-            tree = Tree(self.drafts.popleft().splits, findings.leaf_values)
+    def advance(self, keep_trees: bool) -> None:
+        """Go on from the answered questions, and close the oldest tree if it has no more."""
+        for draft in self.drafts:
+            draft.regrow()
+        if self.drafts and not self.drafts[0].questions(self.finished):
+            tree, paths = self.drafts.popleft().finish()
             self.finished += 1
-            self.unstored.append(tree)
+            self.unstored.append(Leaves.of(paths, tree.values))
             if keep_trees:
                 self.trees.append(tree)
-        proposals = iter(findings.proposals)
-        for draft in self.drafts:
-            if draft.open_leaves:
-                draft.accept(list(islice(proposals, len(draft.open_leaves))))
 
 
 def _mean_over_folds(scores: Sequence[Scores]) -> Scores:
@@ -149,28 +153,39 @@ def fit_each(
     :param keep_models: if false, only the scores are kept, which spares memory in a large grid
     """
     sides = ["valid"] * bool(stopping) + ["train"] * track_training
-    running = {
-        position: _Progress([_Booster(data, params, fold, sides) for fold in folds], stopping)
-        for position, (params, folds) in enumerate(candidates)
-    }
+    node_bytes, running, held = 16 * sum(data.bins.widths), {}, 0
+    for position, (params, folds) in enumerate(candidates):
+        running[position] = _Progress([_Booster(data, params, f, sides) for f in folds], stopping)
+        held += 2 * params.num_leaves * len(folds) * node_bytes
+        if held >= HISTOGRAM_BYTES or position == len(candidates) - 1:
+            yield from _fit_together(data, running, keep_models)
+            running, held = {}, 0
+
+
+def _fit_together(
+    data: TrainingSet, running: dict[int, _Progress], keep_models: bool
+) -> Iterator[tuple[int, Fit]]:
     boosters = (booster for progress in running.values() for booster in progress.boosters)
     numbers = {booster: number for number, booster in enumerate(boosters)}
-
     with closing(Passes(data, len(numbers))) as passes:
-        layout, (fewest, most) = passes.layout, PASSES_PER_STORE
-        load = layout.models / layout.teams * math.ceil(data.size / layout.stripes / BLOCK_ROWS)
-        store_after, since_store = max(fewest, min(most, round(2 * most / math.sqrt(load)))), 0
+        layout, (fewest, most), since_store = passes.layout, PASSES_PER_STORE, 0
         while running:
             active = {numbers[b]: b for progress in running.values() for b in progress.boosters}
-            if since_store == store_after:
-                passes.store_margins({n: tuple(b.unstored) for n, b in active.items()})
+            load = len(active) / layout.teams * data.size / layout.stripes / BLOCK_ROWS
+            if since_store >= max(fewest, min(most, most / math.sqrt(load))):
+                passes.store_margins({number: b.unstored for number, b in active.items()})
                 for booster in active.values():
                     booster.unstored.clear()
                 since_store = 0
             findings = passes.run({number: booster.request() for number, booster in active.items()})
             since_store += 1
-            for number, booster in active.items():
-                booster.accept(findings[number], keep_models)
+            for models, sums in findings:
+                questions = [question for model in models for question in active[model].questions]
+                examine(questions, sums.histograms, sums.rows, data.bins.widths)
+                for (model, side), tally in sums.tallies.items():
+                    active[model].scores[side].append(tally.scores())
+            for booster in active.values():
+                booster.advance(keep_models)
             for position in [position for position in running if running[position].is_done()]:
                 yield position, _finish(data, running.pop(position), keep_models)
 

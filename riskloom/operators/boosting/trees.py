@@ -1,25 +1,15 @@
-"""Trees, and how summed gradients decide their splits and leaf values."""
+"""Finished trees, and the way of a row through them."""
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterable, Sequence
-from functools import lru_cache
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
-from riskloom.operators.boosting.params import TreeParams
-
 # Leaf values are whole multiples of 1 / MARGIN_UNITS in log-odds. Scores therefore add up exactly,
 # and take few enough distinct values to be tallied for an exact AUC after every tree.
 MARGIN_UNITS = 8192
-# Gradients and hessians are summed as whole numbers too: this many stand for 1.
-GRADIENT_UNITS = 2**14 - 1
-HESSIAN_UNITS = 4 * (2**13 - 1)
-# No leaf may have less hessian than this, nor step further than this before the learning rate.
-MIN_HESSIAN = 1e-3
-MAX_STEP = 10.0
 
 # (feature, bin, missing_right): rows above the bin go right; missing values go as the flag says.
 Rule = tuple[int, int, bool]
@@ -34,13 +24,6 @@ class Tree(NamedTuple):
     values: tuple[int, ...]
 
 
-class Proposal(NamedTuple):
-    """The best way to split one node."""
-
-    gain: float
-    rule: Rule
-
-
 class Router:
     """Finds the leaves of a batch of binned rows.
 
@@ -82,112 +65,6 @@ class Router:
         return self._known.setdefault(rule, (codes > threshold) | ((codes == 0) & missing_right))
 
 
-class Draft:
-    """A tree under way.
-
-    It keeps the best-first choice among all splits proposed so far, and asks for proposals at the
-    leaves that have none. When none is left to ask about, that choice is final. Nodes are numbered
-    as in a heap: the root is 1, and node n has the children 2n and 2n + 1.
-    """
-
-    def __init__(self, number: int, params: TreeParams) -> None:
-        self.number = number
-        self.splits: Splits = ()
-        self.open_leaves: tuple[int, ...] = (0,)
-        self._params = params
-        self._node_of_leaf = [1]
-        self._proposals: dict[int, Proposal | None] = {}
-
-    def accept(self, proposals: list[Proposal | None]) -> None:
-        """Take a proposal for each open leaf; ``None`` where no split is possible."""
-        known, params = self._proposals, self._params
-        known.update(zip((self._node_of_leaf[leaf] for leaf in self.open_leaves), proposals))
-        nodes, splits = [1], []
-        waiting = [(-known[1].gain, 1, 0)] if known[1] else []
-        while waiting and len(nodes) < params.num_leaves:
-            _, node, leaf = heapq.heappop(waiting)
-            splits.append((leaf, known[node].rule))
-            nodes[leaf] = 2 * node
-            nodes.append(2 * node + 1)
-            for child in (leaf, len(nodes) - 1):
-                if proposal := known.get(nodes[child]):
-                    heapq.heappush(waiting, (-proposal.gain, nodes[child], child))
-        # The split that spends the last of the budget leaves nothing for its own children.
-        spent = (splits[-1][0], len(splits)) if len(nodes) == params.num_leaves else ()
-        too_deep = 2 ** (params.max_depth or params.num_leaves)
-        self.splits, self._node_of_leaf = tuple(splits), nodes
-        self.open_leaves = tuple(
-            leaf
-            for leaf, node in enumerate(nodes)
-            if node < too_deep and node not in known and leaf not in spent
-        )
-
-
-def sampled_features(tree_number: int, features: int, params: TreeParams) -> np.ndarray:
-    """A mask of the features that one tree may split on."""
-    drawn = max(1, round(features * params.colsample_bytree))
-    return _feature_order(params.seed, tree_number, features) < drawn
-
-
-@lru_cache(256)
-def _feature_order(seed: int, tree_number: int, features: int) -> np.ndarray:
-    return np.random.default_rng([seed, tree_number]).permutation(features)
-
-
-def _worth(sums: np.ndarray, params: TreeParams) -> np.ndarray:
-    """The loss that the best value for a leaf with these sums would save, up to a fixed factor."""
-    gradient, hessian = sums
-    if params.reg_alpha:
-        penalty = params.reg_alpha * GRADIENT_UNITS
-        gradient = gradient - gradient.clip(-penalty, penalty)
-    return gradient * gradient / (hessian + (params.reg_lambda * HESSIAN_UNITS + 1e-12))
-
-
-def propose_splits(
-    histograms: np.ndarray,
-    widths: Sequence[int],
-    rows: np.ndarray,
-    allowed: np.ndarray,
-    params: TreeParams,
-) -> list[Proposal | None]:
-    """The best split of each node.
-
-    :param histograms: gradient and hessian sums, shaped (2, nodes, bins of all features)
-    :param widths: how many of those bins each feature has
-    :param rows: each node's row count
-    :param allowed: which features each node may use, shaped (nodes, features)
-    """
-    features = np.repeat(np.arange(len(widths)), widths)
-    first_bins = (np.cumsum(widths) - widths)[features]
-    # Each feature's bins add up to the node's total, so one running sum serves them all.
-    running = histograms.cumsum(axis=-1)
-    total = running[..., widths[0] - 1, None]
-    left = (running - total * features).astype(float)[:, :, None]
-    if (missing := histograms.take(first_bins, axis=-1)[:, :, None]).any():
-        left = np.concatenate([left, left - missing], axis=2)
-    total = total.astype(float)[..., None]
-    right = total - left
-
-    share = params.min_child_samples / np.maximum(rows, 1)[:, None, None]
-    least = np.maximum(total[1] * share * (1 - 1e-9), MIN_HESSIAN * HESSIAN_UNITS)
-    possible = (np.minimum(left[1], right[1]) >= least) & allowed.take(features, axis=1)[:, None]
-    worth = ((_worth(left, params) + _worth(right, params)) * possible).reshape(len(rows), -1)
-    best = worth.argmax(axis=1)
-    gains = worth[np.arange(len(rows)), best] - _worth(total, params).ravel() * (1 + 1e-12)
-    sides, bins = np.divmod(best, len(features))
-    rules = zip(features[bins].tolist(), (bins - first_bins[bins]).tolist(), (sides == 1).tolist())
-    return [Proposal(gain, rule) if gain > 0 else None for gain, rule in zip(gains.tolist(), rules)]
-
-
-def leaf_values(sums: np.ndarray, params: TreeParams) -> tuple[int, ...]:
-    """Each leaf's penalised Newton step, from gradient and hessian sums shaped (2, leaves)."""
-    gradient, hessian = sums[0] / GRADIENT_UNITS, sums[1] / HESSIAN_UNITS
-    shrunk = np.sign(gradient) * np.maximum(np.abs(gradient) - params.reg_alpha, 0)
-    steps = -shrunk / np.maximum(hessian + params.reg_lambda, MIN_HESSIAN)
-    scaled = steps.clip(-MAX_STEP, MAX_STEP) * params.learning_rate * MARGIN_UNITS
-    return tuple(np.rint(scaled).astype(int).tolist())
-
-
 def probability(margins: np.ndarray) -> np.ndarray:
     """The probability of label 1 at the given sums of leaf values."""
     return 1 / (1 + np.exp(np.minimum(-margins / MARGIN_UNITS, 700)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import is_labelled
 from riskloom.functions.sql import quoted
 from riskloom.operators import splits
-from riskloom.operators.boosting.dataset import MAX_BINS, Features, TrainingSet
+from riskloom.operators.boosting.dataset import EDGE_SAMPLE_ROWS, MAX_BINS, Features, TrainingSet
 from riskloom.operators.boosting.model import BoostedModel, predict, probabilities
 from riskloom.operators.boosting.params import AUC_STOPPING, LOSS_STOPPING, Stopping, TreeParams
 from riskloom.operators.boosting.training import Candidate, Fit, fit_all, fit_each
@@ -74,19 +74,21 @@ def folded_set(
     stratified: bool = False,
     *,
     id_col: str = "id",
-    max_bins: int = MAX_BINS,
+    **binning: int,
 ) -> tuple[DataFrame, TrainingSet]:
     """A table's labelled rows with a shuffled ``fold``, and the training set made from them.
 
     Features are all columns but the excluded ones; id, label and fold are never among them. The
     table is scanned several times, so one that is costly to compute should be stored or pinned.
+
+    :param binning: passed on to ``TrainingSet.prepare``
     """
     features = Features.of_columns(table, [*exclude, id_col, label, "fold"])
     kept = [id_col, label, *features.names]
     labelled = table.filter(is_labelled(label)).select(*map(quoted, kept))
     stratify = label if stratified else None
     rows = splits.shuffled_folds(labelled, folds, id_col=id_col, stratify=stratify)
-    options = {"label": label, "id_col": id_col, "max_bins": max_bins}
+    options = {"label": label, "id_col": id_col, **binning}
     return rows, TrainingSet.prepare(rows, features, F.col("fold"), **options)
 
 
@@ -115,7 +117,10 @@ class FoldModels:
     ) -> FoldModels:
         """Fit them together; each is cut where it does best on its own fold."""
         candidates = [Candidate(params, (fold,)) for fold in range(1, folds + 1)]
-        return cls(rows, fit_all(data, candidates, stopping, track_training=track_training))
+        fits = fit_all(data, candidates, stopping, track_training=track_training)
+        for fold, fit in enumerate(fits, 1):
+            log.info("fold %d: best round %d, last round %d", fold, fit.best_round, fit.last_round)
+        return cls(rows, fits)
 
     @property
     def models(self) -> list[BoostedModel]:
@@ -165,27 +170,42 @@ def kfold_score(
     stratified: bool = False,
     *,
     id_col: str = "id",
+    keep_features: bool = True,
+    max_bins: int = MAX_BINS,
+    edge_sample_rows: int = EDGE_SAMPLE_ROWS,
 ) -> KFoldResult:
     """Train fold models, and rank the test table by their mean probability of label 1.
 
-    The ranking keeps the test table's columns other than the features; it needs no label.
+    The test table needs no label.
+
+    :param keep_features: if false, the ranking has only the test table's other columns, which
+        makes it cheaper to sort
+    :param max_bins: the most bins per feature, up to 255
+    :param edge_sample_rows: the bins' edges come from about this many rows
     """
-    rows, data = folded_set(train, folds, exclude, label, stratified, id_col=id_col)
+    binning = {"max_bins": max_bins, "edge_sample_rows": edge_sample_rows}
+    rows, data = folded_set(train, folds, exclude, label, stratified, id_col=id_col, **binning)
     shapes = (data.size, len(train.columns)), (test.count(), len(test.columns))
     log.info("training table: %s rows by columns; test table: %s", *shapes)
     fitted = FoldModels.fit(rows, data, folds, params)
     return KFoldResult(
-        rank_with(fitted.models, test, id_col),
+        rank_with(fitted.models, test, id_col, keep_features),
         fitted.out_of_fold().select(id_col, label, "fold", "pred"),
         fitted.importance(),
         fitted.models,
     )
 
 
-def rank_with(models: Sequence[BoostedModel], table: DataFrame, id_col: str = "id") -> DataFrame:
-    """Replace a table's features by the models' predictions and its ``rank_no`` by their mean."""
+def rank_with(
+    models: Sequence[BoostedModel],
+    table: DataFrame,
+    id_col: str = "id",
+    keep_features: bool = False,
+) -> DataFrame:
+    """Add the models' predictions to a table, and its ``rank_no`` by their mean."""
+    unwanted = () if keep_features else models[0].features.names
     # Ranking samples its input before it sorts it; pinned, no row is scored twice.
-    scored = pin(predict(table, models).drop(*models[0].features.names))
+    scored = pin(predict(table, models).drop(*unwanted))
     return rank_by_score(scored, "pred", id_col)
 
 
@@ -206,12 +226,18 @@ def grid_cv(
     grid: Mapping[str, Sequence] = GRID,
     params: TreeParams = GRID_PARAMS,
     id_col: str = "id",
+    max_bins: int = MAX_BINS,
+    edge_sample_rows: int = EDGE_SAMPLE_ROWS,
 ) -> GridResult:
     """Score every combination of the grid by its mean AUC over the same stratified folds.
 
     A setting's fold models stop together, when their mean AUC no longer rises.
+
+    :param max_bins: the most bins per feature, up to 255
+    :param edge_sample_rows: the bins' edges come from about this many rows
     """
-    _, data = folded_set(table, folds, exclude, label, stratified=True, id_col=id_col)
+    binning = {"max_bins": max_bins, "edge_sample_rows": edge_sample_rows}
+    _, data = folded_set(table, folds, exclude, label, stratified=True, id_col=id_col, **binning)
     combinations = list(product(*grid.values()))
     settings = [replace(params, **dict(zip(grid, values))) for values in combinations]
     distinct = list(dict.fromkeys(setting.effective() for setting in settings))
@@ -252,7 +278,9 @@ def tune(
     wave: int = WAVE,
     trial_log: TrialLog | None = None,
     score: str = "accuracy",
-    **options,
+    max_bins: int = MAX_BINS,
+    edge_sample_rows: int = EDGE_SAMPLE_ROWS,
+    **columns: str,
 ) -> TuningResult:
     """Search ``space`` for the setting that, on top of ``params``, does best on ``valid``.
 
@@ -260,9 +288,12 @@ def tune(
     winner on other rows.
 
     :param score: ``accuracy`` or ``auc``, taken at the trial's lowest validation log-loss
-    :param options: passed on to ``TrainingSet.prepare``
+    :param max_bins: the most bins per feature, up to 255
+    :param edge_sample_rows: the bins' edges come from about this many rows
+    :param columns: the names of the ``label`` and the ``id_col``
     """
-    data = holdout_set(train, valid, features, **options)
+    binning = {"max_bins": max_bins, "edge_sample_rows": edge_sample_rows}
+    data = holdout_set(train, valid, features, **binning, **columns)
     models: dict[TreeParams, BoostedModel] = {}
 
     def objective(settings: list[Setting]) -> Iterator[tuple[int, float | None, dict]]:
@@ -274,7 +305,9 @@ def tune(
             sizes = {"tree_limit": fit.params.tree_limit, "best_round": fit.best_round}
             yield position, scores[score], sizes | {"n_valid": rows, "n_correct": correct}
 
-    finished = search(objective, space, trials, wave, seed=params.seed, trial_log=trial_log)
+    identity = {"params": repr(params), "score": score, "data": data.fingerprint, **binning}
+    options = {"seed": params.seed, "trial_log": trial_log, "identity": identity}
+    finished = search(objective, space, trials, wave, **options)
     best = best_trial(finished)
     best_params = replace(params, **best.setting)
 

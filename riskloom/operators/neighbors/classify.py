@@ -104,4 +104,6 @@ def search_k(
     def objective(settings):
         return ((position, accuracies[s["k"]], {}) for position, s in enumerate(settings))
 
-    return search(objective, {"k": Choice(range(1, max_k + 1))}, trials, 5, trial_log=trial_log)
+    space = {"k": Choice(range(1, max_k + 1))}
+    scores = [score and round(score, SCORE_DECIMALS) for _, score in sorted(accuracies.items())]
+    return search(objective, space, trials, 5, trial_log=trial_log, identity={"data": repr(scores)})

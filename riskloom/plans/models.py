@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import is_labelled
+from riskloom.functions.sql import quoted
 from riskloom.operators import metrics
 from riskloom.operators.boosting import validation
 from riskloom.operators.boosting.dataset import Features, TrainingSet
@@ -37,12 +38,13 @@ from riskloom.sources.tables import read_table, small_table
 
 log = logging.getLogger(__name__)
 
-# Default settings of the jobs: shallow trees, which suit noisy default labels.
-FOLD_PARAMS = TreeParams(learning_rate=0.15, tree_limit=60, num_leaves=8, max_depth=3)
-SAMPLED_PARAMS = replace(FOLD_PARAMS, subsample=0.9, colsample_bytree=0.8, seed=0)
-# Tuning jobs screen their settings at this many trees. For a full run, pass the ``tree_limit`` of
-# ``GRID_PARAMS`` or ``SEARCH_PARAMS``, and let early stopping end each model.
-SCREENING_TREES = 20
+# Default settings of the jobs: shallow trees, which suit noisy default labels. Patience ends them.
+FOLD_PARAMS = TreeParams(learning_rate=0.15, tree_limit=5000, num_leaves=8, max_depth=3)
+SAMPLED_PARAMS = replace(FOLD_PARAMS, tree_limit=2000, subsample=0.9, colsample_bytree=0.8, seed=0)
+# The size of a model that has no validation rows to stop it.
+FIXED_TREES = 60
+# A short search proposes this many trials at a time, so that most can learn from earlier ones.
+SHORT_WAVE = 5
 
 SETTING_COLUMNS = """
     learning_rate DOUBLE, reg_alpha DOUBLE, reg_lambda DOUBLE, num_leaves INT,
@@ -70,7 +72,7 @@ def boosted_fit_and_score(
     spark: SparkSession,
     data_dir: str,
     workdir: str | None = None,
-    params: TreeParams = SAMPLED_PARAMS,
+    params: TreeParams = replace(SAMPLED_PARAMS, tree_limit=FIXED_TREES),
 ) -> DataFrame:
     """Fit one model with row and feature sampling, store it, and score with the stored copy."""
     train = read_labelled_rows(spark, data_dir)
@@ -82,7 +84,7 @@ def boosted_fit_and_score(
 
 
 def boosted_auc_curves(
-    spark: SparkSession, data_dir: str, params: TreeParams = replace(FOLD_PARAMS, tree_limit=100)
+    spark: SparkSession, data_dir: str, params: TreeParams = FOLD_PARAMS
 ) -> DataFrame:
     """Trace each fold's training and validation AUC tree by tree, until it stops early."""
     fitted = fit_application_folds(spark, data_dir, params, track_training=True)
@@ -97,7 +99,7 @@ def boosted_auc_curves(
 
 
 def boosted_logloss_curve(
-    spark: SparkSession, data_dir: str, params: TreeParams = replace(SAMPLED_PARAMS, tree_limit=100)
+    spark: SparkSession, data_dir: str, params: TreeParams = SAMPLED_PARAMS
 ) -> DataFrame:
     """Trace training and hold-out log-loss on the specimens tree by tree, until it stops early."""
     train, valid = train_and_valid(read_measurements(spark, data_dir).filter(is_labelled()))
@@ -138,7 +140,7 @@ def kfold_test_ranking(
     """
     workdir = workdir or work_folder(spark, "kfold")
     train, test = (read_table(spark, data_dir, name) for name in ("model_train", "model_test"))
-    result = validation.kfold_score(train, test, FOLDS, params, NOT_FEATURES)
+    result = validation.kfold_score(train, test, FOLDS, params, NOT_FEATURES, keep_features=False)
     reports = [
         partial(store, result.out_of_fold, join(workdir, "out_of_fold")),
         partial(store, result.importance, join(workdir, "importance")),
@@ -148,6 +150,19 @@ def kfold_test_ranking(
     return result.ranking.drop("branch")
 
 
+def ranked_test_table(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, params: TreeParams = FOLD_PARAMS
+) -> DataFrame:
+    """Hand back the test table with all its own columns, scored and ranked by four fold models.
+
+    Each fold's best and last round are logged, and the feature ``importance`` is stored.
+    """
+    train, test = (read_table(spark, data_dir, name) for name in ("model_train", "model_test"))
+    result = validation.kfold_score(train, test, FOLDS, params, NOT_FEATURES)
+    store(result.importance, join(workdir or work_folder(spark, "kfold"), "importance"))
+    return result.ranking.select(*map(quoted, test.columns), "pred", "rank_no")
+
+
 def kfold_hit_report(
     spark: SparkSession, data_dir: str, params: TreeParams = FOLD_PARAMS
 ) -> DataFrame:
@@ -157,7 +172,7 @@ def kfold_hit_report(
 
 
 def boosted_grid_cv(
-    spark: SparkSession, data_dir: str, tree_limit: int = SCREENING_TREES
+    spark: SparkSession, data_dir: str, tree_limit: int = GRID_PARAMS.tree_limit
 ) -> DataFrame:
     """Cross-validate all 216 settings of the standard grid together, and mark the best."""
     train = read_table(spark, data_dir, "model_train")
@@ -169,7 +184,7 @@ def grid_best_then_rank(
     spark: SparkSession,
     data_dir: str,
     workdir: str | None = None,
-    tree_limit: int = SCREENING_TREES,
+    tree_limit: int = GRID_PARAMS.tree_limit,
 ) -> DataFrame:
     """Pick the best grid setting, then rank the test table with fold models that use it.
 
@@ -179,7 +194,8 @@ def grid_best_then_rank(
     params = replace(GRID_PARAMS, tree_limit=tree_limit)
     grid = validation.grid_cv(train, FOLDS, NOT_FEATURES, params=params)
     store(grid.scores, join(workdir or work_folder(spark, "grid"), "grid_scores"))
-    ranking = validation.kfold_score(train, test, FOLDS, grid.best_params, NOT_FEATURES).ranking
+    fitted = fit_application_folds(spark, data_dir, grid.best_params)
+    ranking = validation.rank_with(fitted.models, test)
     setting = [F.lit(getattr(grid.best_params, name)).alias(name) for name in [*GRID, "tree_limit"]]
     auc = F.lit(grid.best_auc).cast("double").alias("auc_mean")
     return ranking.select("id", "label", "pred", "rank_no", *setting, auc)
@@ -190,7 +206,7 @@ def boosted_search(
     data_dir: str,
     workdir: str | None = None,
     trials: int = 100,
-    tree_limit: int = SCREENING_TREES,
+    tree_limit: int = SEARCH_PARAMS.tree_limit,
 ) -> DataFrame:
     """Tune boosted trees on the specimens in guided trials, scored by hold-out accuracy."""
     train, valid = train_and_valid(read_measurements(spark, data_dir).filter(is_labelled()))
@@ -211,14 +227,14 @@ def boosted_search_resume(
     spark: SparkSession,
     data_dir: str,
     workdir: str | None = None,
-    tree_limit: int = SCREENING_TREES,
+    tree_limit: int = SEARCH_PARAMS.tree_limit,
 ) -> DataFrame:
     """Run a search of 20 trials in two attempts; the second finds the first ten in the log."""
     train, valid = train_and_valid(read_measurements(spark, data_dir).filter(is_labelled()))
     trial_log = TrialLog(spark, join(workdir or work_folder(spark, "search"), "trials"))
     params = replace(SEARCH_PARAMS, tree_limit=tree_limit)
     for stop_after in (10, 20):
-        options = {"features": MEASUREMENT_FEATURES, "trial_log": trial_log}
+        options = {"features": MEASUREMENT_FEATURES, "trial_log": trial_log, "wave": SHORT_WAVE}
         validation.tune(params, SEARCH_SPACE, train, valid, stop_after, **options)
     schema = f"trial_no INT, attempt INT, {SETTING_COLUMNS}, {OUTCOME_COLUMNS}"
     return trial_table(spark, trial_log.read(), schema)
@@ -229,7 +245,7 @@ def boosted_search_then_test(
     data_dir: str,
     workdir: str | None = None,
     trials: int = 100,
-    tree_limit: int = SCREENING_TREES,
+    tree_limit: int = SEARCH_PARAMS.tree_limit,
 ) -> DataFrame:
     """Tune on a hold-out of the training table, then judge the winner on the untouched test table.
 

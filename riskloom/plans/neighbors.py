@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from riskloom.operators.neighbors.classify import (
 from riskloom.operators.search import TrialLog, trial_table
 from riskloom.operators.splits import ordered_folds
 from riskloom.plans.inputs import read_measurements
-from riskloom.plans.models import FOLD_PARAMS
+from riskloom.plans.models import FIXED_TREES, FOLD_PARAMS
 from riskloom.plans.settings import EMBEDDING_SIZE, MEASUREMENT_SIZE
 from riskloom.session import run_together
 from riskloom.sources.folders import join, work_folder
@@ -99,7 +101,10 @@ def knn_multiclass_oof(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -
 
 
 def knn_versus_boosted(
-    spark: SparkSession, data_dir: str, k: int = NEIGHBORS, params: TreeParams = FOLD_PARAMS
+    spark: SparkSession,
+    data_dir: str,
+    k: int = NEIGHBORS,
+    params: TreeParams = replace(FOLD_PARAMS, tree_limit=FIXED_TREES),
 ) -> DataFrame:
     """Compare nearest neighbours and boosted trees specimen by specimen, on the same folds.
 

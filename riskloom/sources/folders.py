@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from typing import Any
 
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +81,15 @@ def read_json(spark: SparkSession, path: str) -> Any | None:
         stream.close()
 
 
+def claim(spark: SparkSession, path: str, settings: dict[str, Any]) -> None:
+    """Record at ``path`` what a folder's contents are made for, and refuse any other use of it."""
+    recorded = read_json(spark, path)
+    if recorded is None:
+        write_json(spark, path, settings)
+    elif changed := [key for key in recorded | settings if recorded.get(key) != settings.get(key)]:
+        raise ValueError(f"{path} records other settings for {', '.join(changed)}")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach, from ``spark.checkpoint.dir``.
 
@@ -124,19 +134,20 @@ class RollingCheckpoint:
     """
 
     def __init__(self) -> None:
-        self.frame: DataFrame | None = None
+        self.rdd: RDD | None = None
 
-    def advance(self, frame: DataFrame) -> None:
-        """Make ``frame``, which may be derived from the current state, the new state."""
-        pinned = pin(frame).persist()
+    def advance(self, rdd: RDD) -> None:
+        """Make ``rdd``, which may be derived from the current state, the new state."""
+        shared_root(SparkSession.active())
+        rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER).checkpoint()
+        rdd.count()
         self.close()
-        self.frame = pinned
+        self.rdd = rdd
 
     def close(self) -> None:
-        if self.frame is None:
+        if self.rdd is None:
             return
-        files = self.frame._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-        storage, location = _locate(self.frame.sparkSession, files)
-        self.frame.unpersist()
+        storage, location = _locate(SparkSession.active(), self.rdd.getCheckpointFile())
+        self.rdd.unpersist()
         storage.delete(location, True)
-        self.frame = None
+        self.rdd = None

@@ -7,12 +7,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.boosting import blocks, passes, training
-from riskloom.operators.boosting.dataset import Features, TrainingSet
+from riskloom.operators.boosting import blocks, growth, passes, training
+from riskloom.operators.boosting.dataset import Features, TrainingSet, bin_edges
 from riskloom.operators.boosting.model import load_models, predict, save_models
 from riskloom.operators.boosting.params import Stopping, TreeParams
 from riskloom.operators.boosting.training import Candidate, fit_all
-from riskloom.operators.boosting.trees import GRADIENT_UNITS, MARGIN_UNITS
+from riskloom.operators.boosting.trees import MARGIN_UNITS, probability
 from riskloom.operators.boosting.validation import folded_set, grid_cv, kfold_score
 from riskloom.sources.tables import small_table
 from tests.support import brute_force_auc, rows_of
@@ -84,10 +84,11 @@ def plain_boosting(x, y, edges, params: TreeParams) -> np.ndarray:
     return 1 / (1 + np.exp(-margins))
 
 
-def test_without_overlap_the_trees_are_those_of_plain_boosting(table, data, arrays):
-    strict = replace(SMALL, tree_limit=3, overlap=1)
+def test_by_default_the_trees_are_those_of_plain_boosting(table, arrays):
+    data = TrainingSet.prepare(table, FEATURES)
+    strict = replace(SMALL, tree_limit=3)
     penalised = replace(strict, reg_alpha=3.0, reg_lambda=9.0)
-    settings = [strict, penalised, replace(strict, max_depth=None)]
+    settings = [strict, penalised, replace(strict, max_depth=None), TreeParams(tree_limit=2)]
     for fit in fit_all(data, [Candidate(params) for params in settings]):
         expected = plain_boosting(*arrays[:2], data.bins.edges, fit.params)
         np.testing.assert_allclose(scores_of(table, fit.models), expected, atol=2e-4)
@@ -125,7 +126,7 @@ def test_models_depend_neither_on_the_layout_nor_on_cached_state(table, data, mo
     run = passes.Passes.run
 
     def run_after_losing_the_cache(self, requests):
-        table.sparkSession.catalog.clearCache()
+        self._state.rdd.unpersist(blocking=True)
         return run(self, requests)
 
     monkeypatch.setattr(passes.Passes, "run", run_after_losing_the_cache)
@@ -148,18 +149,72 @@ def test_trees_keep_to_their_limits_and_samples(data):
     assert model.split_counts()["constant"] == 0
 
 
+def root_sums(labels: list[int], margin: int, params: TreeParams = SMALL) -> blocks.Sums:
+    """The sums of one block whose rows all have the same margin."""
+    keys = pa.array(np.random.default_rng(0).integers(2**62, size=len(labels)))
+    codes = np.ones((1, len(labels)), np.uint8)
+    block = blocks.Block.of(codes, labels=pa.array(labels), folds=pa.array(labels), keys=keys)
+    order = blocks.Order.of({0: blocks.Request(params, None, (), 0, paths=[()], tallies=())})
+    margins = np.full((1, len(labels)), margin, np.int32)
+    return blocks.Tile(np.array([0]), block, margins).measure(order, widths=[2])
+
+
 def test_a_full_block_of_extreme_gradients_is_summed_exactly():
-    size = blocks.BLOCK_ROWS
-    keys = pa.array(np.random.default_rng(0).integers(2**62, size=size))
-    ones = pa.array([1] * size)
-    block = blocks.Block.of(np.ones((1, size), np.uint8), labels=ones, folds=ones, keys=keys)
-    whole = blocks.Request(SMALL, None, (), 0, closing=(), growing=(), tallies=())
-    sampled = whole._replace(params=replace(SMALL, subsample=0.9))
-    margins = np.full((2, size), -40 * MARGIN_UNITS, np.int32)
-    measured = block.measure([whole, sampled], margins, widths=[2])
-    everything, sample = (sums["leaves"].ravel() for sums in measured)
-    assert everything.tolist() == [-size * GRADIENT_UNITS, size]
-    assert sample[1] / size == pytest.approx(0.9, abs=0.01)
+    size, margin = blocks.BLOCK_ROWS, -40 * MARGIN_UNITS
+    everything = root_sums([1] * size, margin).histograms[0, :, 1]
+    assert everything.tolist() == [-size * blocks.UNITS, size]
+    sample = root_sums([1] * size, margin, replace(SMALL, subsample=0.9))
+    assert sample.histograms[0, 1, 1] == sample.rows[0] == pytest.approx(0.9 * size, rel=0.01)
+
+
+@pytest.mark.parametrize("start", [1e-4, 1e-5, 3e-6])
+def test_a_base_rate_of_one_in_a_hundred_thousand_is_reached_and_kept(start):
+    margin = round(np.log(start) * MARGIN_UNITS)
+    for _ in range(40):
+        negative, positive = (root_sums([y], margin).histograms[0, :, 1] for y in (0, 1))
+        margin += growth.leaf_value(growth.Node(1, (), *(99_999 * negative + positive)), SMALL)
+    assert probability(margin) == pytest.approx(1e-5, rel=0.005)
+
+
+def test_a_model_of_a_very_rare_label_stays_calibrated(spark):
+    rows = spark.range(400_000).selectExpr("id", "id % 2 AS a", "int(id < 4) AS label")
+    data = TrainingSet.prepare(rows, Features(("a",)))
+    models = fit_all(data, [Candidate(replace(SMALL, tree_limit=10))])[0].models
+    np.testing.assert_allclose(scores_of(rows.limit(2), models), 1e-5, rtol=0.005)
+
+
+@pytest.mark.parametrize("edge_sample_rows", [20_000, 50])
+@pytest.mark.parametrize("flag", ["label", "1 - label"])
+def test_a_rare_flag_is_learned_in_either_coding(spark, flag, edge_sample_rows):
+    rows = spark.range(40_000).selectExpr("id", "int(id % 400 = 0) AS label", f"{flag} AS flag")
+    data = TrainingSet.prepare(rows, Features(("flag",)), edge_sample_rows=edge_sample_rows)
+    models = fit_all(data, [Candidate(replace(SMALL, tree_limit=2))])[0].models
+    flagged, usual = scores_of(rows.filter("id < 2"), models)
+    assert flagged > 100 * usual
+
+
+@pytest.mark.parametrize("dominant", [0, 3, 50, 99])
+def test_a_dominant_value_has_a_bin_to_itself_and_the_others_are_even(dominant):
+    values = np.arange(100.0)
+    edges = bin_edges(values, np.where(values == dominant, 100_000, 1), max_bins=12)
+    bins = np.searchsorted(edges, values)
+    assert (bins == bins[dominant]).sum() == 1
+    assert 10 <= bins.max() < 12 and np.bincount(bins).max() <= 10
+
+
+def test_passes_measure_one_of_two_siblings_and_forget_finished_models(data, monkeypatch):
+    monkeypatch.setattr(training, "PASSES_PER_STORE", (1, 1))
+    run, measured, held = passes.Passes.run, [], []
+
+    def watched(self, requests):
+        measured.append(len(requests[1].paths))
+        held.append(sorted(self._state.rdd.flatMap(lambda tile: tile.models).distinct().collect()))
+        return run(self, requests)
+
+    monkeypatch.setattr(passes.Passes, "run", watched)
+    full = replace(SMALL, num_leaves=8)
+    fit_all(data, [Candidate(replace(full, tree_limit=trees)) for trees in (1, 2)])
+    assert measured == [1, 1, 2] * 2 and held == [[0, 1]] * 3 + [[1]] * 3
 
 
 def test_stored_models_come_back_unchanged(spark, data, tmp_path):
@@ -178,6 +233,7 @@ def test_random_labels_cannot_be_learned_and_scoring_needs_no_label(table):
     assert sorted(held_out.id) == list(range(1500))
     assert brute_force_auc(held_out.pred, held_out.label) < 0.57
     assert sorted(result.ranking.toPandas().rank_no) == list(range(1, 1501))
+    assert result.ranking.columns[:6] == noise.drop("label").columns
 
 
 def test_a_single_class_and_empty_folds_give_undefined_scores(table):

@@ -2,22 +2,35 @@
 
 import math
 import shutil
+from dataclasses import replace
 from functools import partial
 from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.cli import jobs, options_of
-from riskloom.operators.boosting.validation import GRID
+from riskloom.operators import search
+from riskloom.operators.boosting.validation import GRID, grid_cv
 from riskloom.plans import models, studies
-from riskloom.plans.settings import OBSERVATION_DATE
+from riskloom.plans.settings import NOT_FEATURES, OBSERVATION_DATE
 from riskloom.session import run_together
+from riskloom.sources.tables import read_table
 from tests.support import brute_force_auc, files_under
 
 MODULES = (models.__name__, studies.__name__)
 JOBS = {name: job for name, job in jobs().items() if job.__module__ in MODULES}
+# The tuning jobs fit hundreds of models, so most tests give them a smaller budget than their own.
+SHORTENED = {
+    "boosted_grid_cv": {"tree_limit": 20},
+    "grid_best_then_rank": {"tree_limit": 20},
+    "boosted_search": {"tree_limit": 20},
+    "boosted_search_resume": {"tree_limit": 20},
+    "boosted_search_then_test": {"tree_limit": 20},
+    "events_to_model_study": {"trials": 8, "params": replace(studies.STUDY_PARAMS, tree_limit=20)},
+}
 
 
 @pytest.fixture(scope="module")
@@ -27,12 +40,12 @@ def workdirs(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def run(spark, supplied, workdirs):
-    """Runs a job by name with its default settings, always in the same work folder."""
+    """Runs a job by name, always in the same work folder."""
 
     def run_job(name: str, **options) -> pd.DataFrame:
         if "workdir" in options_of(JOBS[name]):
             options["workdir"] = str(workdirs / name)
-        return JOBS[name](spark, supplied, **options).toPandas()
+        return JOBS[name](spark, supplied, **SHORTENED.get(name, {}) | options).toPandas()
 
     return run_job
 
@@ -66,7 +79,8 @@ def assert_ranked(ranking: pd.DataFrame, id_col: str = "id") -> None:
 
 def assert_stopped_in_time(curve: pd.DataFrame, gains: pd.Series, patience: int) -> None:
     best = int(np.argmax(gains)) + 1
-    assert list(curve.round_no) == list(range(1, min(best + patience, max(curve.tree_limit)) + 1))
+    assert list(curve.round_no) == list(range(1, best + patience + 1))
+    assert best + patience < min(curve.tree_limit)
     assert list(curve.round_no[curve.is_best]) == [best] and best > 1
 
 
@@ -137,6 +151,13 @@ def test_kfold_ranking_and_its_reports(results, workdirs, train, test):
     assert summary == [[hits, hits / 300, len(test), test.label.sum()]]
 
 
+def test_the_ranked_test_table_keeps_its_own_columns(results, test):
+    ranking = results["ranked_test_table"]
+    assert_ranked(ranking)
+    assert_same_rows(ranking.drop(columns=["pred", "rank_no"]), test)
+    assert_same_rows(ranking[["id", "pred"]], results["kfold_test_ranking"][["id", "pred"]])
+
+
 def test_hit_report(results, test):
     top = results["kfold_hit_report"]
     assert_ranked(top)
@@ -175,6 +196,40 @@ def test_guided_search(results, supplied):
     assert len(trials) == 100 and set(trials.n_valid) == {math.ceil(usable / 5)}
 
 
+def test_by_default_patience_and_no_limit_ends_the_tuning(spark, supplied):
+    budgets = [options_of(JOBS[name]) for name in SHORTENED]
+    limits = [each.get("tree_limit") or each["params"].tree_limit for each in budgets]
+    assert limits == [5000] * 2 + [2000] * 4 and budgets[-1]["trials"] == 100
+    one_setting = {"learning_rate": (0.05,), "max_depth": (4,), "num_leaves": (15,)}
+    table = read_table(spark, supplied, "model_train")
+    searches = [
+        partial(grid_cv, table, 4, NOT_FEATURES, grid=one_setting),
+        partial(models.boosted_search, spark, supplied, trials=1),
+    ]
+    grid, trials = run_together(spark, searches)
+    for found, patience in ((grid.scores.first(), 50), (trials.first(), 20)):
+        assert 20 < found.best_round < found.tree_limit - patience
+
+
+def test_a_search_refuses_the_trials_of_another(spark, results, run, workdirs, awkward):
+    with pytest.raises(ValueError, match="other settings for params"):
+        run("boosted_search", trials=2, tree_limit=2000)
+    with pytest.raises(ValueError, match="other settings for data"):
+        models.boosted_search(spark, awkward, str(workdirs / "boosted_search"), tree_limit=20)
+
+
+def test_a_short_search_learns_from_its_own_attempt(spark, awkward, monkeypatch):
+    propose, known = search.propose, []
+
+    def watched(space, finished, *rest):
+        known.append(len(finished))
+        return propose(space, finished, *rest)
+
+    monkeypatch.setattr(search, "propose", watched)
+    models.boosted_search_resume(spark, awkward, tree_limit=1)
+    assert len(known) == 20 and all(number - seen < 5 for number, seen in enumerate(known))
+
+
 def test_a_resumed_search_keeps_its_stored_trials(results, run, workdirs):
     trials, stored = results["boosted_search_resume"], files_under(workdirs)
     assert_sound_trials(trials)
@@ -199,6 +254,31 @@ def test_the_whole_cohort_is_ranked_from_raw_events(results, supplied, job):
     assert brute_force_auc(ranking.pred, ranking.label) >= 0.6
 
 
+def test_neither_current_labels_nor_later_events_reach_the_ranking(
+    spark, results, supplied, tmp_path
+):
+    flipped = F.expr(f"IF(prt_dt = '{OBSERVATION_DATE}', 1 - label, label)")
+    for name in ("loan_events", "txn_events", "outcomes", "cohort"):
+        table = read_table(spark, supplied, name)
+        if "event_tm" in table.columns:
+            table = table.filter(f"event_tm <= '{OBSERVATION_DATE}'")
+        if "label" in table.columns:
+            table = table.withColumn("label", flipped)
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    changed = studies.events_to_ranking(spark, str(tmp_path)).toPandas()
+    assert_same_rows(changed.assign(label=1 - changed.label), results["events_to_ranking"])
+
+
+def test_the_features_with_nine_tenths_of_the_splits_are_kept_and_refitted(results):
+    features = results["event_feature_selection"]
+    ordered = features.sort_values(["importance", "feature"], ascending=[False, True])
+    assert list(ordered.rank_no) == list(range(1, 257))
+    enough = 10 * ordered.importance.cumsum() >= 9 * ordered.importance.sum()
+    assert list(ordered.kept) == list(ordered.rank_no <= ordered.rank_no[enough].min())
+    assert (features.refit_importance.notna() == features.kept).all()
+    assert features[["auc_all", "auc_kept"]].min(axis=None) >= 0.6
+
+
 def test_a_stopped_study_redoes_only_its_missing_steps(results, run, workdirs):
     folder = workdirs / "events_to_model_study"
     assert len(pd.read_parquet(folder / "feature_profile")) == 256

@@ -34,12 +34,12 @@ def test_a_rolling_checkpoint_keeps_only_its_newest_state(spark):
     bystander = folders.pin(spark.range(3))
     root = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
     before, state = set(root.iterdir()), folders.RollingCheckpoint()
-    state.advance(spark.range(3))
+    state.advance(spark.sparkContext.range(3))
     for _ in range(3):
-        state.advance(state.frame.selectExpr("id + 1 AS id"))
+        state.advance(state.rdd.map(lambda number: number + 1))
     assert len(set(root.iterdir()) - before) == 1
-    state.frame.unpersist(blocking=True)
-    assert sorted(rows_of(state.frame)) == [(3,), (4,), (5,)]
+    state.rdd.unpersist(blocking=True)
+    assert state.rdd.collect() == [3, 4, 5]
     state.close()
     assert set(root.iterdir()) <= before and bystander.count() == 3
 
