@@ -2,4 +2,7 @@
 
 Documents are DataFrames with an integer ``doc_id`` and a ``text``. No operator reads any other
 column, whatever its name; those that return documents pass the other columns through untouched.
+
+The classifiers and the leak finder give a column that depends on the text alone. A null or repeated
+id therefore changes nothing, repeated rows each get the same answer, and no rows give no rows.
 """

@@ -1,4 +1,4 @@
-"""Small NumPy helpers for ragged data, runs of equal keys and hashing."""
+"""Small NumPy helpers for ragged data and runs of equal keys."""
 
 from __future__ import annotations
 
@@ -42,13 +42,6 @@ def stretches(offsets: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit integers one to one; the constants are those of SplitMix64."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
 def sliding_words(values: np.ndarray) -> np.ndarray:
     """The eight bytes from each element on as one integer, with zeros beyond the end."""
     padded = np.concatenate([values, np.zeros(8, values.dtype)])

@@ -31,9 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         ends = edges.select(F.explode(F.array("node", "root")).alias("hub"), "root")
         hubs, measured = pin_measured(
-            ends.groupBy("hub").agg(
-                F.min("root").alias("least"), F.count("*").alias("degree")
-            ).filter("least < hub AND degree > 1")
+            ends.groupBy("hub")
+            .agg(F.min("root").alias("least"), F.count("*").alias("degree"))
+            .filter("least < hub AND degree > 1")
         )
         if not measured["rows"]:
             return edges

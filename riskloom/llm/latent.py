@@ -35,6 +35,17 @@ def inverse_frequencies(counts: DataFrame, rows: int | None = None) -> np.ndarra
     return np.log1p((rows + 1) / (holding[:TERMS] + 1)).astype(np.float32)
 
 
+def count_terms(
+    row: np.ndarray, term: np.ndarray, n_rows: int, power: float = 1.0
+) -> pa.RecordBatch:
+    """Sightings of terms in numbered rows as ``TERM_ROW``s, each count raised to ``power``."""
+    cells, counts = np.unique(row * TERMS + term, return_counts=True)
+    offsets = np.searchsorted(cells, np.arange(n_rows + 1) * TERMS).astype(np.int32)
+    values = (cells % TERMS).astype(np.int16), counts.astype(np.float32) ** power
+    columns = [pa.ListArray.from_arrays(offsets, each) for each in values]
+    return pa.record_batch(columns, ["terms", "frequencies"])
+
+
 def sparse_rows(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The terms and frequencies of each ``TERM_ROW``."""
     for terms, frequencies in zip(rows["terms"], rows["frequencies"]):

@@ -7,6 +7,7 @@ a count array: about 3.5 bytes per key.
 
 While a worker can hold all shards, documents probe them in the task that reads them. Beyond that
 the hashes travel to the shards instead, and only line numbers come back. The result is the same.
+Hot keys form a small shard of their own, which any task can answer for.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ from riskloom.sources import folders
 # A shard has about this many keys, or 7 MB, and a worker holds at most this many shards.
 SHARD_KEYS = 2_000_000
 RESIDENT_SHARDS = 32
+# A key in more documents than this is hot; the hottest this many are set apart.
+HOT_DOCS = 500_000
+MAX_HOT_KEYS = 100_000
 # Counts stop at this value, to fit a byte.
 MAX_COUNT = 255
 # Stands for a null ``doc_id``, which loses to any other.
@@ -92,7 +96,7 @@ def _shard_file(keys: pa.Table, min_docs: int) -> bytes:
     return content.getvalue()
 
 
-@lru_cache(RESIDENT_SHARDS)
+@lru_cache(RESIDENT_SHARDS + 1)
 def _load_shard(uri: str) -> tuple[PerfectHash, dict[str, np.ndarray]]:
     with files.open_file(uri) as file:
         arrays = dict(np.load(io.BytesIO(file.read())))
@@ -101,10 +105,14 @@ def _load_shard(uri: str) -> tuple[PerfectHash, dict[str, np.ndarray]]:
 
 @dataclass(frozen=True)
 class LineIndex:
-    """In how many documents each long line occurs, and which of them keeps a common one."""
+    """In how many documents each long line occurs, and which of them keeps a common one.
+
+    :param hot: the first halves of the hashes that belong to the extra shard number ``shards``
+    """
 
     folder: str
     shards: int
+    hot: np.ndarray
     empty_shards: frozenset[int]
     min_chars: int
     min_docs: int
@@ -134,22 +142,32 @@ class LineIndex:
             docs.select(_rank(), utf8().alias("text"))
             .mapInArrow(keys_once_per_row, "high BIGINT, low BIGINT, owner BIGINT")
             .groupBy("high", "low")
-            .agg(F.count("*").alias("docs"), F.max("owner").alias("owner"))
+            .agg(F.count("*").alias("docs"), F.max("owner").alias("owner")),
+            hot=F.count_if(F.col("docs") > HOT_DOCS),
         )
         shards = max(-(-measured["rows"] // SHARD_KEYS), min(task_slots(spark), 8))
+        hot, shard = np.empty(0, np.int64), F.pmod("high", F.lit(shards))
+        if measured["hot"]:
+            hottest = counted.filter(F.col("docs") > HOT_DOCS).orderBy(F.desc("docs"))
+            hot = hottest.select("high").limit(MAX_HOT_KEYS).toArrow()["high"].to_numpy()
+            shard = F.when(F.expr(f"high IN ({', '.join(map(str, hot))})"), shards).otherwise(shard)
         written = (
-            counted.withColumn("shard", F.pmod("high", F.lit(shards)).cast("int"))
-            .repartitionById(shards, "shard")
+            counted.withColumn("shard", shard.cast("int"))
+            .repartitionById(shards + 1, "shard")
             .groupBy("shard")
             .applyInArrow(write_shard, "shard INT")
         )
         empty = frozenset(range(shards)).difference(written.toArrow()["shard"].to_pylist())
-        return cls(folder, shards, empty, min_chars, min_docs)
+        return cls(folder, shards, hot, empty, min_chars, min_docs)
+
+    def shard_of(self, hashes: np.ndarray) -> np.ndarray:
+        high = hashes[:, 0].view(np.int64)
+        return np.where(np.isin(high, self.hot), self.shards, high % self.shards)
 
     def is_dropped(self, hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
         """For each key, whether it is common and belongs to a document other than the one given."""
         dropped = np.zeros(len(hashes), bool)
-        for shard, asked in groups(hashes[:, 0].view(np.int64) % self.shards):
+        for shard, asked in groups(self.shard_of(hashes)):
             if shard in self.empty_shards:
                 continue
             perfect, arrays = _load_shard(f"{self.folder}/{shard}.npz")
@@ -195,11 +213,11 @@ def _probe_at_shards(rows: DataFrame, index: LineIndex) -> DataFrame:
     def probes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, 1 << 22):
             keys = _Keys.of(batch["text"], index.min_chars)
-            _, key_no, counts = np.unique(keys.hashes[:, 0], False, True, True)
             asker = {name: batch[name].to_numpy()[keys.text_no] for name in ("rank", "text_hash")}
-            # A line that repeats even within a slice may be hot, so its probes go to many tasks.
-            salt = np.where(counts[key_no] > 1, asker["text_hash"] % 64, 0)
-            yield pa.record_batch(keys.columns() | asker | {"line_no": keys.line_no, "salt": salt})
+            shard = index.shard_of(keys.hashes)
+            task = np.where(shard < index.shards, shard, asker["text_hash"] % index.shards)
+            route = {"line_no": keys.line_no, "task": task.astype(np.int32)}
+            yield pa.record_batch(keys.columns() | asker | route)
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,13 +227,11 @@ def _probe_at_shards(rows: DataFrame, index: LineIndex) -> DataFrame:
         return _without_lines(texts, numbers.to_pylist())
 
     rows = rows.withColumn("text_hash", F.xxhash64("rank", "text"))
-    schema = "high BIGINT, low BIGINT, rank BIGINT, text_hash BIGINT, line_no BIGINT, salt BIGINT"
-    shard = F.pmod("high", F.lit(index.shards))
+    schema = "high BIGINT, low BIGINT, rank BIGINT, text_hash BIGINT, line_no BIGINT, task INT"
     dropped = (
         rows.drop("row")
         .mapInArrow(probes, schema)
-        .repartition(index.shards, shard, "salt")
-        .sortWithinPartitions(shard)
+        .repartitionById(index.shards, "task")
         .mapInArrow(answer, schema)
         .groupBy("rank", "text_hash")
         .agg(F.collect_set("line_no").alias("numbers"))

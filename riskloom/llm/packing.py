@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from riskloom.llm.arrays import mix, offsets_of, spread
+from riskloom.functions.randomness import mix
+from riskloom.llm.arrays import offsets_of, spread
 from riskloom.llm.texts import id_and_bytes, sliced, split_bytes
 from riskloom.llm.tokens import Encoder
 from riskloom.session import ship_package

@@ -11,7 +11,8 @@ from functools import cached_property
 
 import numpy as np
 
-from riskloom.llm.arrays import mix, offsets_of
+from riskloom.functions.randomness import mix
+from riskloom.llm.arrays import offsets_of
 
 # Bits per remaining key at each level: more would need fewer levels but more space.
 _ROOM = 1.5

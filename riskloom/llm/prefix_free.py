@@ -17,7 +17,8 @@ from functools import cached_property
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from riskloom.llm.arrays import mix, run_bounds, sliding_words, spread
+from riskloom.functions.randomness import mix
+from riskloom.llm.arrays import run_bounds, sliding_words, spread
 
 # Where an occurrence lies. Big-endian, so that its bytes sort in corpus order.
 ORIGIN = np.dtype([("no_id", "u1"), ("id", ">u8"), ("tie", ">u8"), ("block", ">i8"), ("at", ">i4")])

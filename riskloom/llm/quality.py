@@ -12,8 +12,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.randomness import mix
 from riskloom.llm import latent
-from riskloom.llm.arrays import mix, spread
+from riskloom.llm.arrays import spread
 from riskloom.llm.examples import labelled_texts
 from riskloom.llm.texts import Words, code_points, hash_spans, map_texts
 from riskloom.sources.folders import pin_measured
@@ -53,11 +54,7 @@ def term_rows(texts: pa.Array) -> pa.RecordBatch:
 
     word_terms = _LAYOUT_TERMS + words.hashes % (latent.TERMS - _LAYOUT_TERMS)
     terms = np.stack([gaps % _LAYOUT_TERMS, shapes % _LAYOUT_TERMS, word_terms]).view(np.int64)
-    cells, counts = np.unique(text * latent.TERMS + terms, return_counts=True)
-    offsets = np.searchsorted(cells, np.arange(len(bounds)) * latent.TERMS).astype(np.int32)
-    values = (cells % latent.TERMS).astype(np.int16), np.sqrt(counts, dtype=np.float32)
-    columns = [pa.ListArray.from_arrays(offsets, each) for each in values]
-    return pa.record_batch(columns, ["terms", "frequencies"])
+    return latent.count_terms(text, terms, len(texts), power=0.5)
 
 
 def _embed(rows: pa.RecordBatch, term_vectors: np.ndarray) -> np.ndarray:
@@ -77,7 +74,8 @@ def vote(cosines: np.ndarray, labels: np.ndarray, neighbours: int, sharpness: fl
         floor = np.maximum(np.partition(cosines, last, axis=1)[:, last, None], np.float32(1e-6))
         row, column = np.divmod(np.flatnonzero(cosines >= floor), len(labels))
         weights = cosines[row, column].astype(np.float64) ** sharpness
-        total, ones = (np.bincount(row, w, len(scores)) for w in (weights, weights * labels[column]))
+        total = np.bincount(row, weights, len(scores))
+        ones = np.bincount(row, weights * labels[column], len(scores))
         np.divide(ones, total, out=scores, where=total > 0)
     return scores
 
@@ -102,7 +100,7 @@ class QualityModel:
         neighbours: int = 15,
         sharpness: float = 8.0,
     ) -> QualityModel:
-        """Learn from the whole texts of the documents that ``labels`` (``doc_id``, ``label``) names.
+        """Learn from the whole texts of the documents in ``labels`` (``doc_id``, ``label``).
 
         Labels that are null or contradict each other are ignored, and a repeated id is one example.
 
@@ -144,10 +142,8 @@ class QualityModel:
         rows = term_rows(texts)
         vectors = _embed(rows, self.term_vectors.value)
         step = max(1, _COSINES_AT_ONCE // max(1, len(labels)))
-        scores = [
-            vote(vectors[start : start + step] @ examples.T, labels, self.neighbours, self.sharpness)
-            for start in range(0, len(vectors), step)
-        ]
+        blocks = (vectors[at : at + step] @ examples.T for at in range(0, len(vectors), step))
+        scores = [vote(cosines, labels, self.neighbours, self.sharpness) for cosines in blocks]
         return np.concatenate(scores) * (rows["terms"].value_lengths().to_numpy() > 0)
 
     def score(self, text: Column | str = "text") -> Column:

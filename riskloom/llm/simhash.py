@@ -137,7 +137,7 @@ def _join_sorted(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterat
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4) -> DataFrame:
-    """Of distinct ``fingerprint`` values, each that reaches a smaller one, and the least ``root``."""
+    """Each distinct ``fingerprint`` that reaches a smaller one, with the least as its ``root``."""
     spark = fingerprints.sparkSession
     ship_package(spark)
     edges = (
@@ -156,7 +156,7 @@ def _identity() -> Column:
 
 
 def _with_winners(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``identity`` and ``fingerprint`` and, unless it is alone, its group's ``winner``."""
+    """Each row's ``identity``, ``fingerprint`` and, unless it is alone, its group's ``winner``."""
     rows = pin(docs.select(_identity(), fingerprint("text", shingle_words).alias("fingerprint")))
     distinct = pin(
         rows.groupBy("fingerprint").agg(F.min("identity").alias("first"), F.count("*").alias("n"))
@@ -175,7 +175,7 @@ def _with_winners(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
 
 
 def near_copy_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """For each row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id it reaches."""
+    """For each row: ``doc_id``, ``fingerprint`` and ``component_id``, the least id it reaches."""
     component = F.coalesce("winner", "identity")["doc_id"].alias("component_id")
     judged = _with_winners(docs, shingle_words, max_distance)
     return judged.select("identity.doc_id", "fingerprint", component)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from riskloom.functions.randomness import mix
 from riskloom.functions.sql import quoted
-from riskloom.llm.arrays import mix, offsets_of, sliding_words, spread, stretches
+from riskloom.llm.arrays import offsets_of, sliding_words, spread, stretches
 from riskloom.session import ship_package
 
 # Small enough for a slice and its working arrays to stay in the processor's cache.

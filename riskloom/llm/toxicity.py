@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import mix
+from riskloom.functions.randomness import mix
 from riskloom.llm.examples import labelled_texts
 from riskloom.llm.lexicon import Lexicon, TokenTest
 from riskloom.llm.segments import ExtremeValues, maximal_segments
@@ -48,8 +48,8 @@ def _scan_left_out(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
                 words = Words.of(own["text"])
                 texts = np.split(scorer(words), words.offsets[1:])[:-1]
                 found = [[segment.score for segment in maximal_segments(each)] for each in texts]
-                columns = own["label"], np.diff(words.offsets), pa.array(found, pa.list_(pa.float64()))
-                yield pa.record_batch(list(columns), ["label", "n", "scores"])
+                lengths, scores = np.diff(words.offsets), pa.array(found, pa.list_(pa.float64()))
+                yield pa.record_batch({"label": own["label"], "n": lengths, "scores": scores})
 
     return examples.mapInArrow(scan, "label INT, n BIGINT, scores ARRAY<DOUBLE>")
 

@@ -43,7 +43,8 @@ def test_merged_summaries_keep_the_frequent_and_undercount_within_their_bound(sp
     monkeypatch.setattr(exact_dedup, "FAN_IN", 3)
     items = words(0, 3000) + ["bunched at the end"] * 200
     rows = [(place // 320, item) for place, item in enumerate(items)]
-    summary = dict(rows_of(misra_gries(small_table(spark, rows, "part INT, digest STRING"), 10, 40)))
+    table = small_table(spark, rows, "part INT, digest STRING")
+    summary = dict(rows_of(misra_gries(table, parts=10, counters=40)))
     assert len(summary) <= 40
     for item, count in Counter(items).items():
         assert count - len(items) / 41 <= summary.get(item, 0) <= count

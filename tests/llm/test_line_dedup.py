@@ -37,6 +37,7 @@ def test_the_job_matches_sql_without_joining_or_shuffling_documents(spark, suppl
 @pytest.mark.usefixtures("as_if_large")
 def test_awkward_rows_match_sql(spark, monkeypatch, rows, resident_shards):
     monkeypatch.setattr(line_dedup, "RESIDENT_SHARDS", resident_shards)
+    monkeypatch.setattr(line_dedup, "HOT_DOCS", 30)
     docs = documents(spark, rows)
     edited = remove_common_lines(docs, LineIndex.build(docs))
     digest = F.sha2("row.text", 256).alias("kept_sha256")
