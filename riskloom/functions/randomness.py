@@ -22,7 +22,7 @@ def random_uniform(seed: int, *columns: Column | str) -> Column:
 
 
 def mix(values: np.ndarray) -> np.ndarray:
-    """Inside a task: scramble unsigned 64-bit integers one to one, with the SplitMix64 constants."""
+    """Inside a task: scramble unsigned 64-bit integers one to one, as SplitMix64 does."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> np.uint64(31))

@@ -74,17 +74,18 @@ class Request(NamedTuple):
 
 
 class NewTrees(NamedTuple):
-    """The leaves of many trees, and the model of each leaf."""
+    """Some models' numbers, the leaves of their new trees, and which of them has each leaf."""
 
-    leaves: Leaves
     models: np.ndarray
+    leaves: Leaves
+    owners: np.ndarray
 
     @classmethod
     def of(cls, by_model: Mapping[int, Sequence[Leaves]]) -> NewTrees:
         trees = [Leaves.of(()), *chain.from_iterable(by_model.values())]
         sizes = [sum(len(tree.values) for tree in own) for own in by_model.values()]
-        models = np.repeat(np.fromiter(by_model, np.int32), sizes)
-        return cls(Leaves(*map(np.concatenate, zip(*trees))), models)
+        owners = np.arange(len(sizes), dtype=np.int32).repeat(sizes)
+        return cls(np.fromiter(by_model, int), Leaves(*map(np.concatenate, zip(*trees))), owners)
 
 
 @lru_cache(4096)
@@ -95,8 +96,8 @@ def _sample_multiplier(seed: int, step: int) -> int:
 class Order(NamedTuple):
     """A team's requests as a few arrays.
 
-    :param askers: for each node, its model, the fold that this holds out, and the multiplier and
-        greatest kept value of the hash of the row keys by which it samples
+    :param askers: for each node, which of the models asks, the fold that it holds out, and the
+        multiplier and greatest kept value of the hash of the row keys by which it samples
     """
 
     new_trees: NewTrees
@@ -107,12 +108,12 @@ class Order(NamedTuple):
     @classmethod
     def of(cls, requests: Mapping[int, Request]) -> Order:
         paths, askers, tallies = [], [], []
-        for model, (params, held_out, _, step, own_paths, sides) in requests.items():
+        for place, (params, held_out, _, step, own_paths, sides) in enumerate(requests.values()):
             fold = _NO_FOLD if held_out is None else held_out
             sample = _sample_multiplier(params.seed, step), int(params.subsample * (2**32 - 1))
             paths += own_paths
-            askers += [(model, fold, *sample)] * len(own_paths)
-            tallies += [(model, side, fold) for side in sides]
+            askers += [(place, fold, *sample)] * len(own_paths)
+            tallies += [(place, side, fold) for side in sides]
         new_trees = NewTrees.of({model: request.new_trees for model, request in requests.items()})
         return cls(new_trees, Leaves.of(paths), np.array(askers, np.int64).reshape(-1, 4), tallies)
 
@@ -195,19 +196,18 @@ class Block(NamedTuple):
 
 
 class Tile(NamedTuple):
-    """A block of rows, and its stored margins under each of some models, in rising order."""
+    """A block of rows, and its stored margins under some models. Under any other they are zero."""
 
-    models: np.ndarray
     block: Block
-    margins: np.ndarray
-
-    def _first_cells(self, models: np.ndarray) -> np.ndarray:
-        return self.models.searchsorted(models) * len(self.block.labels)
+    margins: Mapping[int, np.ndarray]
 
     def margins_after(self, new: NewTrees) -> np.ndarray:
-        # Unpickled arrays have dtype objects of their own, for which ``add.at`` is far slower.
-        margins, values = self.margins.view(np.int32).copy(), new.leaves.values.view(np.int32)
-        first_cells = self._first_cells(new.models)
+        """One row of margins for each of the given models."""
+        margins = np.zeros((len(new.models), len(self.block.labels)), np.int32)
+        for own, model in zip(margins, new.models.tolist()):
+            own[:] = self.margins.get(model, 0)
+        # An unpickled array has a dtype object of its own, for which ``add.at`` is far slower.
+        values, first_cells = new.leaves.values.view(np.int32), new.owners * margins.shape[1]
         for batch, sizes, rows in self.block.members(new.leaves):
             cells = first_cells[batch].repeat(sizes) + rows
             np.add.at(margins.ravel(), cells, values[batch].repeat(sizes))
@@ -215,15 +215,15 @@ class Tile(NamedTuple):
 
     def measure(self, order: Order, widths: Sequence[int]) -> Sums:
         """This block's share of the sums, with the bins of all features side by side."""
-        block, margins = self.block, self.margins_after(order.new_trees)
-        tallies = {}
-        for model, side, fold in order.tallies:
-            keys = 2 * margins[self.models.searchsorted(model)] + block.labels
-            tallies[model, side] = Tally.of(keys.compress((block.folds == fold) == (side == "valid")))
+        block, margins, tallies = self.block, self.margins_after(order.new_trees), {}
+        for place, side, fold in order.tallies:
+            on_side = (block.folds == fold) ^ (side == "train")
+            keys = (2 * margins[place] + block.labels).compress(on_side)
+            tallies[int(order.new_trees.models[place]), side] = Tally.of(keys)
 
         models, held_out = order.askers.T[:2]
         multipliers, kept_up_to = order.askers.T[2:].astype(np.uint32)
-        first_cells, bins = self._first_cells(models), sum(widths)
+        first_cells, bins = models * margins.shape[1], sum(widths)
         histograms = np.empty((len(models), 2, bins), np.int64)
         node_rows = np.empty(len(models), np.int64)
         for batch, sizes, rows in block.members(order.nodes, held_out):

@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from riskloom.operators.boosting.trees import MARGIN_UNITS, Rule, Splits, Tree
 MIN_HESSIAN = 1e-3
 MAX_STEP = 10.0
 # Splits are weighed for about this many bins at a time, which fit the processor's cache.
-_BINS_AT_ONCE = 12_000
+_BINS_AT_ONCE = 7_000
 
 
 @dataclass(slots=True)
@@ -170,28 +171,32 @@ def _split(
     widths: tuple[int, ...],
 ) -> None:
     first_bins, rules = _bin_rules(widths)
-    settings = [
-        (d.params.reg_alpha * UNITS, d.params.reg_lambda * UNITS, d.params.min_child_samples / n.rows)
-        for d, n in zip(drafts, nodes)
-    ]
-    alpha, ridge, least_share = np.array(settings).T[:, :, None]
+    settings = attrgetter("params.reg_alpha", "params.reg_lambda", "params.min_child_samples")
+    alpha, ridge, least_rows = np.array(list(map(settings, drafts))).T[:, :, None]
 
     def worth(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         """The loss that the best value for such a leaf would save, up to a fixed factor."""
-        shrunk = np.maximum(np.abs(gradient) - alpha, 0) if alpha.any() else gradient
-        return shrunk * shrunk / (hessian + (ridge + 1e-12))
+        shrunk = np.abs(gradient)
+        if alpha.any():
+            shrunk -= alpha * UNITS
+            shrunk *= shrunk > 0
+        shrunk *= shrunk
+        shrunk /= hessian + (ridge * UNITS + 1e-12)
+        return shrunk
 
     left = np.stack(histograms, axis=1, dtype=float, casting="unsafe")
     total = left[:, :, widths[0] - 1, None]
     if (missing := left[:, :, first_bins]).any():
         left = np.concatenate([left, left - np.repeat(missing, widths, axis=2)], axis=2)
     right = total - left
-    least = np.maximum(total[1] * least_share * (1 - 1e-9), MIN_HESSIAN * UNITS)
-    possible = np.minimum(left[1], right[1]) >= least
+    least = total[1] * least_rows / [[node.rows] for node in nodes] * (1 - 1e-9)
+    possible = np.minimum(left[1], right[1]) >= np.maximum(least, MIN_HESSIAN * UNITS)
     for own, draft in zip(possible.reshape(len(nodes), -1, len(rules) // 2), drafts):
         if (share := draft.params.colsample_bytree) < 1:
             own &= _allowed_bins(draft.params.seed, draft.number, share, widths)
-    worths = (worth(*left) + worth(*right)) * possible
+    worths = worth(*left)
+    worths += worth(*right)
+    worths *= possible
     each, best = np.arange(len(nodes)), worths.argmax(axis=1)
     gains = worths[each, best] - worth(*total).ravel() * (1 + 1e-12)
     sums = zip(left[:, each, best].T.tolist(), right[:, each, best].T.tolist())

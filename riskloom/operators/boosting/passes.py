@@ -78,13 +78,9 @@ class Layout(NamedTuple):
         whole_waves = slots * math.ceil(stripes * teams / slots)
         return cls(models, max(stripes, min(whole_waves // teams, rows // BLOCK_ROWS)), teams)
 
-    def members(self, team: int) -> range:
-        """The numbers of a team's models."""
-        return range(team, self.models, self.teams)
-
 
 class Passes:
-    """The partitioned rows and margins of a set of models that are numbered from 0."""
+    """The partitioned rows, with the margins of about ``models`` models that come and go."""
 
     def __init__(self, data: TrainingSet, models: int) -> None:
         if data.size > MAX_ROWS:
@@ -99,8 +95,16 @@ class Passes:
         blocks = blocks.mapInArrow(partial(_pack, data.bins, layout), _BLOCKS)
         if layout.teams > 1:
             blocks = blocks.repartitionById(layout.stripes * layout.teams, "target")
+        self._admitted = 0
         self._state = RollingCheckpoint()
-        self._state.advance(blocks.rdd.map(partial(_first_tile, layout)))
+        self._state.advance(blocks.rdd.map(_first_tile))
+
+    def admit(self, running: Iterable[int]) -> int:
+        """A number for a new model, which puts it into the team with the fewest running ones."""
+        teams = self.layout.teams
+        sizes = np.bincount(np.fromiter(running, int) % teams, minlength=teams)
+        self._admitted += 1
+        return (self._admitted - 1) * teams + int(sizes.argmin())
 
     def run(self, requests: Mapping[int, Request]) -> list[tuple[list[int], Sums]]:
         """For each team that is asked anything: its models, and their sums over all rows."""
@@ -122,10 +126,7 @@ class Passes:
 
     def store_margins(self, new_trees: Mapping[int, Sequence[Leaves]]) -> None:
         """Add trees to the stored margins, and forget the margins of models that are not named."""
-        changes = {
-            team: (np.array(list(own)), NewTrees.of(own))
-            for team, own in self._by_team(new_trees).items()
-        }
+        changes = {team: NewTrees.of(own) for team, own in self._by_team(new_trees).items()}
         update = partial(_add_trees, changes, self.layout.teams)
         self._state.advance(self._state.rdd.mapPartitionsWithIndex(update))
 
@@ -134,8 +135,8 @@ class Passes:
 
     def _by_team(self, by_model: Mapping[int, Content]) -> dict[int, dict[int, Content]]:
         teams = defaultdict(dict)
-        for model in sorted(by_model):
-            teams[model % self.layout.teams][model] = by_model[model]
+        for model, content in by_model.items():
+            teams[model % self.layout.teams][model] = content
         return teams
 
 
@@ -159,10 +160,8 @@ def _pack(bins: Bins, layout: Layout, stripe: Iterator[pa.RecordBatch]) -> Itera
             yield pa.record_batch({"target": pa.array([partition], pa.int32())} | content)
 
 
-def _first_tile(layout: Layout, packed: Row) -> Tile:
-    models = np.array(layout.members(packed.target % layout.teams))
-    block = Block.from_bytes(*packed[1:])
-    return Tile(models, block, np.zeros((len(models), len(block.labels)), np.int32))
+def _first_tile(packed: Row) -> Tile:
+    return Tile(Block.from_bytes(*packed[1:]), {})
 
 
 @cache
@@ -173,7 +172,7 @@ def _spare_the_collector() -> None:
 
 
 def _measure(
-    orders: Mapping[int, Order], widths: Sequence[int], teams: int, number: int, tiles: Iterable[Tile]
+    orders: dict[int, Order], widths: Sequence[int], teams: int, number: int, tiles: Iterable[Tile]
 ) -> Iterator[tuple[int, Sums]]:
     _spare_the_collector()
     order, total = orders.get(number % teams), None
@@ -191,10 +190,9 @@ def _readdress(partitions: int, addressed: tuple[int, Sums]) -> tuple[int, Sums]
 
 
 def _add_trees(
-    changes: Mapping[int, tuple[np.ndarray, NewTrees]], teams: int, number: int, tiles: Iterable[Tile]
+    changes: dict[int, NewTrees], teams: int, number: int, tiles: Iterable[Tile]
 ) -> Iterator[Tile]:
+    new = changes.get(number % teams)
     for tile in tiles:
-        if number % teams in changes:
-            models, new_trees = changes[number % teams]
-            margins = tile.margins_after(new_trees)[np.searchsorted(tile.models, models)]
-            yield Tile(models, tile.block, margins)
+        margins = {} if new is None else dict(zip(new.models.tolist(), tile.margins_after(new)))
+        yield Tile(tile.block, margins)

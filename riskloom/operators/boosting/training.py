@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from statistics import fmean
@@ -139,53 +139,77 @@ class _Progress:
         return _mean_over_folds([booster.scores[side][trees - 1] for booster in self.boosters])
 
 
+class _Trainer:
+    """The models that share the passes at present."""
+
+    def __init__(self, data: TrainingSet, models: int, keep_trees: bool) -> None:
+        self.passes = Passes(data, models)
+        self.keep_trees = keep_trees
+        self.numbers: dict[_Booster, int] = {}
+        self.since_store = 0
+
+    def run_pass(self, boosters: Sequence[_Booster]) -> None:
+        self.numbers = {b: self.numbers[b] for b in boosters if b in self.numbers}
+        for booster in boosters:
+            if booster not in self.numbers:
+                self.numbers[booster] = self.passes.admit(self.numbers.values())
+        active = {number: booster for booster, number in self.numbers.items()}
+        self._store_if_due(active)
+        for models, sums in self.passes.run({number: b.request() for number, b in active.items()}):
+            questions = [question for model in models for question in active[model].questions]
+            examine(questions, sums.histograms, sums.rows, self.passes.widths)
+            for (model, side), tally in sums.tallies.items():
+                active[model].scores[side].append(tally.scores())
+        for booster in boosters:
+            booster.advance(self.keep_trees)
+
+    def _store_if_due(self, active: dict[int, _Booster]) -> None:
+        (_, stripes, teams), (fewest, most) = self.passes.layout, PASSES_PER_STORE
+        load = len(active) / teams * self.passes.rows / stripes / BLOCK_ROWS
+        if self.since_store >= max(fewest, min(most, most / math.sqrt(2 * load))):
+            self.passes.store_margins({number: b.unstored for number, b in active.items()})
+            for booster in active.values():
+                booster.unstored.clear()
+            self.since_store = 0
+        self.since_store += 1
+
+    def close(self) -> None:
+        self.passes.close()
+
+
 def fit_each(
     data: TrainingSet,
-    candidates: Sequence[Candidate],
+    candidates: Iterable[Candidate],
     stopping: Stopping | None = None,
     *,
+    at_once: float = math.inf,
     track_training: bool = False,
     keep_models: bool = True,
 ) -> Iterator[tuple[int, Fit]]:
-    """Fit all candidates together, yielding each one's position and fit as soon as it is done.
+    """Fit candidates together, yielding each one's position and fit as soon as it is done.
 
     :param stopping: without it, every model gets ``tree_limit`` trees and is not validated
+    :param at_once: the most candidates under way; the next is taken only when one has finished
     :param keep_models: if false, only the scores are kept, which spares memory in a large grid
     """
     sides = ["valid"] * bool(stopping) + ["train"] * track_training
-    node_bytes, running, held = 16 * sum(data.bins.widths), {}, 0
-    for position, (params, folds) in enumerate(candidates):
-        running[position] = _Progress([_Booster(data, params, f, sides) for f in folds], stopping)
-        held += 2 * params.num_leaves * len(folds) * node_bytes
-        if held >= HISTOGRAM_BYTES or position == len(candidates) - 1:
-            yield from _fit_together(data, running, keep_models)
-            running, held = {}, 0
-
-
-def _fit_together(
-    data: TrainingSet, running: dict[int, _Progress], keep_models: bool
-) -> Iterator[tuple[int, Fit]]:
-    boosters = (booster for progress in running.values() for booster in progress.boosters)
-    numbers = {booster: number for number, booster in enumerate(boosters)}
-    with closing(Passes(data, len(numbers))) as passes:
-        layout, (fewest, most), since_store = passes.layout, PASSES_PER_STORE, 0
-        while running:
-            active = {numbers[b]: b for progress in running.values() for b in progress.boosters}
-            load = len(active) / layout.teams * data.size / layout.stripes / BLOCK_ROWS
-            if since_store >= max(fewest, min(most, most / math.sqrt(load))):
-                passes.store_margins({number: b.unstored for number, b in active.items()})
-                for booster in active.values():
-                    booster.unstored.clear()
-                since_store = 0
-            findings = passes.run({number: booster.request() for number, booster in active.items()})
-            since_store += 1
-            for models, sums in findings:
-                questions = [question for model in models for question in active[model].questions]
-                examine(questions, sums.histograms, sums.rows, data.bins.widths)
-                for (model, side), tally in sums.tallies.items():
-                    active[model].scores[side].append(tally.scores())
-            for booster in active.values():
-                booster.advance(keep_models)
+    waiting, running = enumerate(candidates), {}
+    most_leaves = HISTOGRAM_BYTES / (32 * sum(data.bins.widths))
+
+    def refilled() -> list[_Booster]:
+        boosters = [booster for progress in running.values() for booster in progress.boosters]
+        while len(running) < at_once and sum(b.params.num_leaves for b in boosters) < most_leaves:
+            if (taken := next(waiting, None)) is None:
+                break
+            position, (params, folds) = taken
+            own = [_Booster(data, params, fold, sides) for fold in folds]
+            running[position] = _Progress(own, stopping)
+            boosters += own
+        return boosters
+
+    with closing(_Trainer(data, max(1, len(refilled())), keep_models)) as trainer:
+        while boosters := refilled():
+            trainer.run_pass(boosters)
             for position in [position for position in running if running[position].is_done()]:
                 yield position, _finish(data, running.pop(position), keep_models)
 

@@ -54,7 +54,7 @@ SEARCH_SPACE = {
     "colsample_bytree": Choice((0.7, 0.8, 0.9)),
 }
 SEARCH_PARAMS = TreeParams(tree_limit=2000, subsample=0.9, seed=0)
-# This many trials are proposed, and then fitted, together.
+# This many trials share their passes; as one ends, the next is proposed and joins them.
 WAVE = 25
 
 # The fold number of the validation rows in a hold-out set.
@@ -296,9 +296,9 @@ def tune(
     data = holdout_set(train, valid, features, **binning, **columns)
     models: dict[TreeParams, BoostedModel] = {}
 
-    def objective(settings: list[Setting]) -> Iterator[tuple[int, float | None, dict]]:
-        candidates = [Candidate(replace(params, **setting), (HELD_OUT,)) for setting in settings]
-        for position, fit in fit_each(data, candidates, LOSS_STOPPING):
+    def objective(settings: Iterator[Setting]) -> Iterator[tuple[int, float | None, dict]]:
+        candidates = (Candidate(replace(params, **setting), (HELD_OUT,)) for setting in settings)
+        for position, fit in fit_each(data, candidates, LOSS_STOPPING, at_once=wave):
             models[fit.params] = fit.models[0]
             rows, correct, _, auc = fit.best
             scores = {"accuracy": correct / rows if rows else None, "auc": defined(auc)}

@@ -154,7 +154,7 @@ def _poisson_quantiles(mean: int) -> np.ndarray:
 
 
 def _poisson_weights(keys: np.ndarray, counts: np.ndarray, resamples: int) -> np.ndarray:
-    """One row per key: its count, and then that many Poisson draws around it, hashed from the key."""
+    """One row per key: its count, and then Poisson draws with that mean, hashed from the key."""
     bits = mix(keys[:, None] + mix(np.arange(resamples // 4 + 1, dtype=np.uint64)))
     uniform = bits.view(np.uint16)[:, : resamples + 1]
     weights = _poisson_quantiles(1).take(uniform)

@@ -29,7 +29,7 @@ from riskloom.operators.joins import join_lookup
 from riskloom.operators.neighbors.cells import Cells, fit_cells
 from riskloom.operators.neighbors.compare import nearest_in_block, slabs
 from riskloom.session import shuffle_partitions
-from riskloom.sources.folders import pin, pin_measured
+from riskloom.sources.folders import pin_measured
 
 # The aim for a cell's size. Smaller cells mean fewer comparisons, but more cells to visit.
 CELL_ROWS = 512
@@ -44,7 +44,8 @@ MAX_VISITS = 128
 REGION_ROWS = 16_384
 
 _OWN_PART = "pmod(xxhash64(id), nvl(parts, 1))"
-_RANGES = "ARRAY<STRUCT<first: BIGINT, last: BIGINT>>"
+_AFTER_HOME = """vector ARRAY<DOUBLE>, home BIGINT, bound DOUBLE,
+                 visits ARRAY<STRUCT<first: BIGINT, last: BIGINT>>"""
 
 
 def nearest_neighbors(
@@ -121,7 +122,8 @@ class _Blocks:
             .withColumn("block", F.expr("explode(sequence(visits.first, visits.last))"))
             .drop("visits")
         )
-        return self.with_parts(in_areas).withColumn("block", F.explode(F.expr(blocks))).drop("parts")
+        in_blocks = self.with_parts(in_areas).withColumn("block", F.explode(F.expr(blocks)))
+        return in_blocks.drop("parts")
 
 
 def _search(
@@ -136,7 +138,7 @@ def _search(
     """Lists of candidates, as ``found``, that together hold each query's nearest rows."""
     blocks = _Blocks.of(known.withColumn("block", cells.column("vector")), len(cells), BLOCK_ROWS)
     placed = blocks.rows.withColumn("home", F.col("block"))
-    extras = StructType.fromDDL(f"vector ARRAY<DOUBLE>, home BIGINT, bound DOUBLE, visits {_RANGES}")
+    extras = StructType.fromDDL(_AFTER_HOME)
     homes = queries.withColumn("block", cells.column("vector"))
     search_home = partial(_search_home, cells, k, slack)
     search_elsewhere = partial(_search_elsewhere, cells.dimensions, k)

@@ -30,8 +30,8 @@ def _contenders(frame: DataFrame, size: int, by: Sequence[str], seed: int) -> Da
 
     Every row waits an exponentially distributed time, and those up to the ``_deadline`` contend.
     The first of c copies waits 1 / c of what the row's hash gives, so the hash alone rules out
-    nearly all rows with at most ``_few`` copies. A probe names the others. Both let through a number
-    of rows that grows only with the square root of the table.
+    nearly all rows with at most ``_few`` copies. A probe names the others. Both let through a
+    number of rows that grows only with the square root of the table.
     """
     # By the Chernoff bound, the chance that fewer than ``size`` rows are in time is below 1e-17.
     plenty = math.ceil(size + 12 * math.sqrt(size) + 72)

@@ -68,5 +68,5 @@ def staged_feature_runs(
         return path
 
     runs = read_table(spark, data_dir, "sample_runs").toLocalIterator()
-    paths = run_together(spark, [partial(store_report, r, table) for r in runs for table in SOURCES])
-    return spark.read.schema(REPORT).parquet(*paths)
+    builds = [partial(store_report, run, table) for run in runs for table in SOURCES]
+    return spark.read.schema(REPORT).parquet(*run_together(spark, builds))

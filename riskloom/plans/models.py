@@ -43,7 +43,7 @@ FOLD_PARAMS = TreeParams(learning_rate=0.15, tree_limit=5000, num_leaves=8, max_
 SAMPLED_PARAMS = replace(FOLD_PARAMS, tree_limit=2000, subsample=0.9, colsample_bytree=0.8, seed=0)
 # The size of a model that has no validation rows to stop it.
 FIXED_TREES = 60
-# A short search proposes this many trials at a time, so that most can learn from earlier ones.
+# A short search runs this many trials at a time, so that most can learn from earlier ones.
 SHORT_WAVE = 5
 
 SETTING_COLUMNS = """

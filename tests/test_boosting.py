@@ -155,8 +155,7 @@ def root_sums(labels: list[int], margin: int, params: TreeParams = SMALL) -> blo
     codes = np.ones((1, len(labels)), np.uint8)
     block = blocks.Block.of(codes, labels=pa.array(labels), folds=pa.array(labels), keys=keys)
     order = blocks.Order.of({0: blocks.Request(params, None, (), 0, paths=[()], tallies=())})
-    margins = np.full((1, len(labels)), margin, np.int32)
-    return blocks.Tile(np.array([0]), block, margins).measure(order, widths=[2])
+    return blocks.Tile(block, {0: np.full(len(labels), margin)}).measure(order, widths=[2])
 
 
 def test_a_full_block_of_extreme_gradients_is_summed_exactly():
@@ -208,7 +207,7 @@ def test_passes_measure_one_of_two_siblings_and_forget_finished_models(data, mon
 
     def watched(self, requests):
         measured.append(len(requests[1].paths))
-        held.append(sorted(self._state.rdd.flatMap(lambda tile: tile.models).distinct().collect()))
+        held.append(sorted(self._state.rdd.flatMap(lambda t: t.margins).distinct().collect()))
         return run(self, requests)
 
     monkeypatch.setattr(passes.Passes, "run", watched)

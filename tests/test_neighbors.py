@@ -83,7 +83,7 @@ def test_queries_that_reach_most_cells_find_the_same_rows_in_regions(isotropic,
     for name, value in {"CELL_ROWS": 20, "BLOCK_ROWS": 50, "REGION_ROWS": 300}.items():
         monkeypatch.setattr(search, name, value)
     meet, visits = search._meet, []
-    monkeypatch.setattr(search, "_meet", lambda v, *rest: visits.append(v.count()) or meet(v, *rest))
+    monkeypatch.setattr(search, "_meet", lambda v, *a: visits.append(v.count()) or meet(v, *a))
     found = search.nearest_neighbors(table, table, 2).toPandas().sort_values(["id", "neighbor_no"])
     distances = np.array([np.linalg.norm(vectors - vector, axis=1) for vector in vectors])
     distances[np.arange(1500)[:, None] % 3 == np.arange(1500) % 3] = np.inf
