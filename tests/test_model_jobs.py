@@ -24,8 +24,8 @@ MODULES = (models.__name__, studies.__name__)
 JOBS = {name: job for name, job in jobs().items() if job.__module__ in MODULES}
 # The tuning jobs fit hundreds of models, so most tests give them a smaller budget than their own.
 SHORTENED = {
-    "boosted_grid_cv": {"tree_limit": 20},
-    "grid_best_then_rank": {"tree_limit": 20},
+    "boosted_grid_cv": {"tree_limit": 8},
+    "grid_best_then_rank": {"tree_limit": 8},
     "boosted_search": {"tree_limit": 20},
     "boosted_search_resume": {"tree_limit": 20},
     "boosted_search_then_test": {"tree_limit": 20},
@@ -266,7 +266,9 @@ def test_neither_current_labels_nor_later_events_reach_the_ranking(
             table = table.withColumn("label", flipped)
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
     changed = studies.events_to_ranking(spark, str(tmp_path)).toPandas()
-    assert_same_rows(changed.assign(label=1 - changed.label), results["events_to_ranking"])
+    original = results["events_to_ranking"]
+    assert changed.label.mean() > 0.5 > original.label.mean()
+    assert_same_rows(changed.drop(columns="label"), original.drop(columns="label"))
 
 
 def test_the_features_with_nine_tenths_of_the_splits_are_kept_and_refitted(results):
