@@ -60,7 +60,7 @@ def unit_length(vectors: np.ndarray) -> np.ndarray:
 
 def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """``A.T @ A @ basis``, where each row of ``A`` is a TF-IDF row as long as its ``weight``."""
-    shared = rows.sparkSession.sparkContext.broadcast(basis.astype(np.float32))
+    shared = rows.sparkSession.sparkContext.broadcast(basis)
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros_like(shared.value)
@@ -68,8 +68,8 @@ def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.nda
             for (terms, counts), weight in zip(sparse_rows(batch), batch["weight"].to_pylist()):
                 row = weight * unit_length(counts * idf[terms])
                 product[terms] += np.outer(row, row @ shared.value[terms])
-        slabs = [slab.tobytes() for slab in np.split(product, _SLABS)]
-        yield pa.record_batch({"slab": range(_SLABS), "cells": slabs})
+        for number, slab in enumerate(np.split(product, _SLABS)):
+            yield pa.record_batch({"slab": [number], "cells": [slab.tobytes()]})
 
     def add_up(parts: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(cells.as_buffer(), np.float32) for cells in parts["cells"])
@@ -78,15 +78,19 @@ def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.nda
     schema = "slab BIGINT, cells BINARY"
     slabs = rows.mapInArrow(multiply, schema).groupBy("slab").applyInArrow(add_up, schema).toArrow()
     shared.destroy()
-    cells = b"".join(slabs.sort_by("slab")["cells"].to_pylist()) or bytes(4 * basis.size)
-    return np.frombuffer(cells, np.float32).reshape(basis.shape).astype(np.float64)
+    total = np.zeros_like(basis)
+    for number, cells in zip(slabs["slab"].to_pylist(), slabs["cells"]):
+        np.split(total, _SLABS)[number].flat = np.frombuffer(cells.as_buffer(), np.float32)
+    return total
 
 
-def _whitening(gram: np.ndarray) -> np.ndarray:
-    """The map that makes columns with this Gram matrix orthonormal, strongest direction first."""
+def _whitening(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """What makes columns with Gram matrix ``left.T @ right`` orthonormal, strongest first."""
+    slabs = zip(np.split(left, _SLABS), np.split(right, _SLABS))
+    gram = sum(ours.T.astype(np.float64) @ theirs for ours, theirs in slabs)
     strengths, directions = np.linalg.eigh((gram + gram.T) / 2)
     real = np.flatnonzero(strengths > 1e-6 * strengths.max(initial=0))[::-1]
-    return directions[:, real] / np.sqrt(strengths[real])
+    return (directions[:, real] / np.sqrt(strengths[real])).astype(np.float32)
 
 
 def randomised_svd(
@@ -98,11 +102,11 @@ def randomised_svd(
     :param passes: each one after the first is a power iteration
     """
     rows = rows.coalesce(max(2, -(-n_rows // ROWS_PER_TASK)))
-    basis = np.random.default_rng(seed).standard_normal((TERMS, rank + _OVERSAMPLING))
+    basis = np.random.default_rng(seed).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
     for _ in range(passes):
         product = _gram_product(rows, idf, basis)
         # With Q an orthonormal basis of A @ basis, this is (Q.T @ A).T.
-        projected = product @ _whitening(basis.T @ product)
-        basis = projected @ _whitening(projected.T @ projected)
+        basis = product @ _whitening(basis, product)
+        basis = basis @ _whitening(basis, basis)
     missing = max(0, rank - basis.shape[1])
-    return np.pad(basis[:, :rank], ((0, 0), (0, missing))).astype(np.float32)
+    return np.pad(basis[:, :rank], ((0, 0), (0, missing)))
