@@ -85,7 +85,7 @@ def cut_documents(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen = _encoder(definition.value), Counter()
-        for batch in sliced(batches, 1 << 22):
+        for batch in sliced(batches, 1 << 20):
             ids, offsets = encoder.encode(batch["text"])
             checksums = (zlib.crc32(ids[a:b]) for a, b in zip(offsets[:-1], offsets[1:]))
             draws = _draws(zip(batch["doc_id"].to_pylist(), checksums), seen, seed)
@@ -107,7 +107,7 @@ def cut_documents(
     return id_and_bytes(docs).mapInArrow(cut, PIECES)
 
 
-def group_count(docs: DataFrame, capacity: int = 2048, group_pieces: int = 8192) -> int:
+def group_count(docs: DataFrame, capacity: int = 2048, group_pieces: int = 4096) -> int:
     """How many groups give about ``group_pieces`` pieces each, at three bytes to a token."""
     pieces = F.floor(F.length("text") / (3 * capacity)) + 1
     return max(1, -(-(id_and_bytes(docs).agg(F.sum(pieces)).first()[0] or 0) // group_pieces))
@@ -123,9 +123,10 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = 2048) -> DataFra
     names = carried.columns
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("draw", "ascending")])
-        bins, offsets = first_fit(group["length"].to_pylist(), capacity)
-        sequence_ids = group["group"][0].as_py() * GROUP_STRIDE + np.array(bins)
+        lengths = group["length"].to_numpy()
+        order = np.lexsort((group["draw"].to_numpy(), -lengths))
+        bins, offsets = np.array(first_fit(lengths[order].tolist(), capacity))[:, order.argsort()]
+        sequence_ids = group["group"][0].as_py() * GROUP_STRIDE + bins
         placed = group.select(names).append_column("sequence_id", [sequence_ids])
         return placed.append_column("offset", [offsets])
 

@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 from riskloom.llm.arrays import offsets_of
 from riskloom.llm.texts import joined_bytes, split_bytes
 
-# A worker remembers the ids of this many words of up to this many bytes: some 80 MB.
-REMEMBERED_WORDS = 500_000
+# A worker remembers the ids of this many words of up to this many bytes: some 40 MB.
+REMEMBERED_WORDS = 250_000
 REMEMBERED_BYTES = 24
 _WORDS_PER_CALL = 256
 
