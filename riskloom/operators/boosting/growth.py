@@ -22,8 +22,8 @@ from riskloom.operators.boosting.trees import MARGIN_UNITS, Rule, Splits, Tree
 # No leaf may have less hessian than this, nor step further than this before the learning rate.
 MIN_HESSIAN = 1e-3
 MAX_STEP = 10.0
-# Splits are weighed for about this many bins at a time, which fit the processor's cache.
-_BINS_AT_ONCE = 7_000
+# Splits are weighed for about this many bins at a time.
+_BINS_AT_ONCE = 30_000
 
 
 @dataclass(slots=True)
