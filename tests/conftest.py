@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,6 +11,8 @@ from riskloom.session import get_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import data_dir
 
+SHUFFLE_LOSSES = 25
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -56,6 +59,24 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Make shuffle output disappear again and again, as it does when executors are lost."""
+    environment, done = spark.sparkContext._jsc.sc().env(), Event()
+
+    def keep_losing() -> None:
+        for _ in range(SHUFFLE_LOSSES):
+            if done.wait(0.5):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = Thread(target=keep_losing)
+    saboteur.start()
+    yield
+    done.set()
+    saboteur.join()
+
+
 @pytest.fixture(params=["supplied", "awkward"])
 def tables(request: pytest.FixtureRequest) -> str:
     """The supplied tables, and then the awkward ones treated as if they were large."""

@@ -213,7 +213,7 @@ def test_passes_measure_one_of_two_siblings_and_forget_finished_models(data, mon
     monkeypatch.setattr(passes.Passes, "run", watched)
     full = replace(SMALL, num_leaves=8)
     fit_all(data, [Candidate(replace(full, tree_limit=trees)) for trees in (1, 2)])
-    assert measured == [1, 1, 2] * 2 and held == [[0, 1]] * 3 + [[1]] * 3
+    assert measured == [1, 1, 2] * 2 and held == [[], [0, 1], [0, 1], [1], [1], [1]]
 
 
 def test_stored_models_come_back_unchanged(spark, data, tmp_path):

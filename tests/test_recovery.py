@@ -1,8 +1,5 @@
 """Jobs whose shuffle output keeps disappearing, as it does when executors are lost."""
 
-from collections.abc import Iterator
-from threading import Event, Thread
-
 import pytest
 
 from riskloom.plans import (
@@ -26,24 +23,6 @@ JOBS = {
     exploration.smoker_box_stats: exploration_sql.SMOKER_BOX_STATS,
     neighbors.knn_classify: neighbors_sql.KNN_CLASSIFY,
 }
-LOSSES = 25
-
-
-@pytest.fixture
-def losing_shuffle_output(spark) -> Iterator[None]:
-    environment, done = spark.sparkContext._jsc.sc().env(), Event()
-
-    def keep_losing() -> None:
-        for _ in range(LOSSES):
-            if done.wait(0.5):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = Thread(target=keep_losing)
-    saboteur.start()
-    yield
-    done.set()
-    saboteur.join()
 
 
 @pytest.mark.usefixtures("as_if_large", "losing_shuffle_output")
