@@ -45,7 +45,8 @@ def assert_removes_like_the_scan(spark, rows, size: int) -> None:
     assert sorted(found, key=str) == sorted(plain_removal(rows, size), key=str)
 
 
-def test_the_job_matches_the_scan(spark, supplied):
+@pytest.mark.usefixtures("losing_shuffle_output")
+def test_the_job_matches_the_scan_even_if_stages_run_again(spark, supplied):
     rows = rows_of(read_table(spark, supplied, "documents").select("doc_id", "text"))
     expected = [
         (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
