@@ -5,17 +5,21 @@ from __future__ import annotations
 import math
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import closing
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
+from itertools import cycle
 from statistics import fmean
 from typing import NamedTuple
 
-from riskloom.operators.boosting.blocks import BLOCK_ROWS, Leaves, Request
+from pyspark import inheritable_thread_target
+
+from riskloom.operators.boosting.blocks import BLOCK_ROWS, Leaves, Request, Sums
 from riskloom.operators.boosting.dataset import TrainingSet
 from riskloom.operators.boosting.growth import Draft, Question, examine
 from riskloom.operators.boosting.model import BoostedModel
 from riskloom.operators.boosting.params import Stopping, TreeParams
-from riskloom.operators.boosting.passes import Passes
+from riskloom.operators.boosting.passes import TEAM_MODELS, Passes
 from riskloom.operators.boosting.tally import Scores
 from riskloom.operators.boosting.trees import MARGIN_UNITS, Tree
 
@@ -24,6 +28,9 @@ from riskloom.operators.boosting.trees import MARGIN_UNITS, Tree
 PASSES_PER_STORE = (6, 48)
 # Candidates share their passes while the histograms kept for their open nodes fit this many bytes.
 HISTOGRAM_BYTES = 384 * 2**20
+# More models than this need a second copy of the rows anyway, and work in two shifts: while tasks
+# measure for one, the other's splits are chosen. The models are the same either way.
+SHIFT_MODELS = TEAM_MODELS
 
 
 class Candidate(NamedTuple):
@@ -139,41 +146,62 @@ class _Progress:
         return _mean_over_folds([booster.scores[side][trees - 1] for booster in self.boosters])
 
 
-class _Trainer:
-    """The models that share the passes at present."""
+class _Shift:
+    """Models that share their passes. Between its start and finish, a pass runs on its own."""
 
     def __init__(self, data: TrainingSet, models: int, keep_trees: bool) -> None:
         self.passes = Passes(data, models)
         self.keep_trees = keep_trees
-        self.numbers: dict[_Booster, int] = {}
+        self.active: dict[int, _Booster] = {}
         self.since_store = 0
-
-    def run_pass(self, boosters: Sequence[_Booster]) -> None:
-        self.numbers = {b: self.numbers[b] for b in boosters if b in self.numbers}
+        self._thread = ThreadPoolExecutor(1)
+        self._job = inheritable_thread_target(data.rows.sparkSession)(self._store_and_measure)
+        self._answers: Future | None = None
+
+    def start_pass(self, boosters: Sequence[_Booster]) -> None:
+        staying = set(boosters)
+        self.active = {number: b for number, b in self.active.items() if b in staying}
+        known = set(self.active.values())
         for booster in boosters:
-            if booster not in self.numbers:
-                self.numbers[booster] = self.passes.admit(self.numbers.values())
-        active = {number: booster for booster, number in self.numbers.items()}
-        self._store_if_due(active)
-        for models, sums in self.passes.run({number: b.request() for number, b in active.items()}):
+            if booster not in known:
+                self.active[self.passes.admit(self.active)] = booster
+        if self.active:
+            new_trees = self._trees_to_store()
+            requests = {number: booster.request() for number, booster in self.active.items()}
+            self._answers = self._thread.submit(self._job, new_trees, requests)
+
+    def finish_pass(self) -> None:
+        if not (active := self.active):
+            return
+        for models, sums in self._answers.result():
             questions = [question for model in models for question in active[model].questions]
             examine(questions, sums.histograms, sums.rows, self.passes.widths)
             for (model, side), tally in sums.tallies.items():
                 active[model].scores[side].append(tally.scores())
-        for booster in boosters:
+        for booster in active.values():
             booster.advance(self.keep_trees)
 
-    def _store_if_due(self, active: dict[int, _Booster]) -> None:
+    def _trees_to_store(self) -> dict[int, list[Leaves]]:
+        """Take over every model's unstored trees, if it is time to store them."""
         (_, stripes, teams), (fewest, most) = self.passes.layout, PASSES_PER_STORE
-        load = len(active) / teams * self.passes.rows / stripes / BLOCK_ROWS
+        load = len(self.active) / teams * self.passes.rows / stripes / BLOCK_ROWS
+        taken = {}
         if self.since_store >= max(fewest, min(most, most / math.sqrt(2 * load))):
-            self.passes.store_margins({number: b.unstored for number, b in active.items()})
-            for booster in active.values():
-                booster.unstored.clear()
+            for number, booster in self.active.items():
+                taken[number], booster.unstored = booster.unstored, []
             self.since_store = 0
         self.since_store += 1
+        return taken
+
+    def _store_and_measure(
+        self, new_trees: dict[int, list[Leaves]], requests: dict[int, Request]
+    ) -> list[tuple[list[int], Sums]]:
+        if new_trees:
+            self.passes.store_margins(new_trees)
+        return self.passes.run(requests)
 
     def close(self) -> None:
+        self._thread.shutdown()
         self.passes.close()
 
 
@@ -207,11 +235,21 @@ def fit_each(
             boosters += own
         return boosters
 
-    with closing(_Trainer(data, max(1, len(refilled())), keep_models)) as trainer:
-        while boosters := refilled():
-            trainer.run_pass(boosters)
-            for position in [position for position in running if running[position].is_done()]:
+    models = max(1, len(refilled()))
+    turns = 2 if models > SHIFT_MODELS else 1
+    with ExitStack() as stack:
+        shifts = [
+            stack.enter_context(closing(_Shift(data, math.ceil(models / turns), keep_models)))
+            for _ in range(turns)
+        ]
+        for turn, shift in cycle(enumerate(shifts)):
+            shift.finish_pass()
+            for position in [at for at in running if at % turns == turn and running[at].is_done()]:
                 yield position, _finish(data, running.pop(position), keep_models)
+            if not refilled():
+                return
+            own = [progress for at, progress in running.items() if at % turns == turn]
+            shift.start_pass([booster for progress in own for booster in progress.boosters])
 
 
 def fit_all(

@@ -134,6 +134,15 @@ def test_models_depend_neither_on_the_layout_nor_on_cached_state(table, data, mo
     assert fit_all(scattered, candidates, Stopping("auc", 50)) == expected
 
 
+def test_two_shifts_fit_the_same_models_though_one_runs_out_of_work(data, monkeypatch):
+    limits = 1, 6, 2, 1, 1, 3, 2
+    candidates = [Candidate(replace(SMALL, tree_limit=limit), (0, 1)) for limit in limits]
+    expected = fit_all(data, candidates, Stopping("auc", 50))
+    monkeypatch.setattr(training, "SHIFT_MODELS", 1)
+    monkeypatch.setattr(training, "PASSES_PER_STORE", (3, 3))
+    assert fit_all(data, candidates, Stopping("auc", 50), at_once=2) == expected
+
+
 @pytest.mark.parametrize(("models", "rows"), [(1, 100), (4, 10**11), (864, 30_000), (864, 10**9)])
 def test_no_partition_holds_all_rows_or_outgrows_its_bound(models, rows):
     _, stripes, teams = passes.Layout.choose(models, rows, features=200, slots=4000)
