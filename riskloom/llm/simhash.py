@@ -5,6 +5,8 @@ some segment. Each fingerprint therefore gets 64 signatures: a segment with one
 A sort-merge join on equal signatures meets every near pair and verifies it. That join runs inside
 the tasks, which contract the pairs to a spanning forest as they go, so no group's pairs are ever
 listed. Equal fingerprints enter once, and a crowded signature is cut into tiles for many tasks.
+Signatures with neighbouring wildcards share most of their bits. They travel as one row, routed by
+those bits, and are unfolded on arrival: 9 shuffled rows instead of 64 at a distance of four.
 
 A null, empty or blank text has fingerprint zero and links like any other, and texts of any length
 count whole. A group is named by its smallest ``doc_id``, or null if it has only null ids. Repeated
@@ -14,8 +16,9 @@ rows share a group; a shared id alone links nothing. No rows give no rows.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import islice, repeat
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,8 @@ from riskloom.session import ship_package, shuffle_partitions
 from riskloom.sources.folders import pin
 
 SHINGLE_SEED = 42
+# At most this many signatures of a fingerprint are shuffled as one row.
+BUNDLE_MASKS = 8
 # A signature with more fingerprints is dealt into shares of about this many.
 SHARE_SIZE = 32_768
 # Crowded signatures are found from one fingerprint in this many. That only decides where rows go.
@@ -62,39 +67,73 @@ def fingerprint(text: Column | str = "text", shingle_words: int = 4) -> Column:
 
 def wildcard_masks(max_distance: int) -> list[int]:
     """For each bit, the other bits of its segment, as a signed 64-bit mask."""
-    if not 0 <= max_distance < 64:
-        raise ValueError("max_distance must be between 0 and 63")
-    segments = [part.tolist() for part in np.array_split(np.arange(64), max_distance // 2 + 1)]
+    segments = _segments(max_distance)
     masks = [sum(1 << bit for bit in bits if bit != wild) for bits in segments for wild in bits]
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _signatures(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    masks = F.array(*[F.lit(mask).cast("long") for mask in wildcard_masks(max_distance)])
-    variants = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
-    return variants.selectExpr("xxhash64(mask, fingerprint & mask) AS signature", "fingerprint")
+def _segments(max_distance: int) -> list[list[int]]:
+    if not 0 <= max_distance < 64:
+        raise ValueError("max_distance must be between 0 and 63")
+    return [part.tolist() for part in np.array_split(np.arange(64), max_distance // 2 + 1)]
+
+
+def mask_bundles(max_distance: int) -> list[list[int]]:
+    """The wildcard masks in bundles, each of which varies about a third of a segment or less."""
+    masks, bundles = wildcard_masks(max_distance), []
+    for bits in _segments(max_distance):
+        parts = np.array_split(bits, min(len(bits), max(3, -(-len(bits) // BUNDLE_MASKS))))
+        bundles += [[masks[bit] for bit in part] for part in parts]
+    return bundles
+
 
+def _long_array(values: Iterable[int]) -> str:
+    return f"array({', '.join(f'{value}L' for value in values)})"
 
-def _tiled_signatures(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """All signatures, each crowded one replaced by one for every pair of its shares."""
+
+def _routes(fingerprints: DataFrame, bundles: list[list[int]]) -> DataFrame:
+    """A row per fingerprint and ``bundle``, whose ``route`` hashes the bits all its masks keep."""
+    common = _long_array(reduce(and_, masks) for masks in bundles)
+    rows = fingerprints.selectExpr("fingerprint", f"posexplode({common}) AS (bundle, mask)")
+    return rows.selectExpr("xxhash64(bundle, fingerprint & mask) AS route", "bundle", "fingerprint")
+
+
+def _signatures(routes: DataFrame, bundles: list[list[int]]) -> DataFrame:
+    """Unfold each bundle into its variants. Equal signatures always have the same route."""
+    masks = f"array({', '.join(map(_long_array, bundles))})[bundle]"
+    variants = routes.selectExpr("route", "fingerprint", f"explode({masks}) AS mask")
+    return variants.withColumn("signature", F.expr("xxhash64(route, mask, fingerprint & mask)"))
+
+
+def _tiled_routes(fingerprints: DataFrame, bundles: list[list[int]]) -> DataFrame:
+    """All routes, each with a crowded signature replaced by one for every pair of its shares."""
     probe = fingerprints.filter(F.pmod(F.xxhash64("fingerprint"), F.lit(CROWD_PROBE)) == 0)
     crowded = (
-        _signatures(probe, max_distance)
-        .groupBy("signature")
+        _signatures(_routes(probe, bundles), bundles)
+        .groupBy("route", "signature")
         .agg(F.ceil(F.count("*") * CROWD_PROBE / SHARE_SIZE).alias("shares"))
         .filter("shares > 1")
+        .groupBy("route")
+        .agg(F.max("shares").alias("shares"))
     )
-    signatures = _signatures(fingerprints, max_distance)
-    tile = F.xxhash64("signature", F.least("share", "other"), F.greatest("share", "other"))
+    tile = F.xxhash64("route", F.least("share", "other"), F.greatest("share", "other"))
     return (
-        join_lookup(signatures, crowded, ["signature"], "left", match_nulls=False)
+        join_lookup(_routes(fingerprints, bundles), crowded, ["route"], "left", match_nulls=False)
         .fillna({"shares": 1})
         .withColumn("share", F.pmod(F.hash("fingerprint"), "shares"))
         .withColumn("other", F.expr("explode(sequence(0L, shares - 1))"))
-        .select(tile.alias("signature"), "fingerprint")
+        .select(tile.alias("route"), "bundle", "fingerprint")
     )
 
 
+def sorted_signatures(fingerprints: DataFrame, max_distance: int = 4) -> DataFrame:
+    """The index: each ``fingerprint`` under every ``signature``, equal ones side by side."""
+    bundles, partitions = mask_bundles(max_distance), shuffle_partitions(fingerprints.sparkSession)
+    arrived = _tiled_routes(fingerprints, bundles).repartition(partitions, "route")
+    signatures = _signatures(arrived, bundles).select("signature", "fingerprint")
+    return signatures.sortWithinPartitions("signature")
+
+
 def _near_pairs(
     signatures: np.ndarray, prints: np.ndarray, max_distance: int
 ) -> Iterator[np.ndarray]:
@@ -138,13 +177,9 @@ def _join_sorted(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterat
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4) -> DataFrame:
     """Each distinct ``fingerprint`` that reaches a smaller one, with the least as its ``root``."""
-    spark = fingerprints.sparkSession
-    ship_package(spark)
-    edges = (
-        _tiled_signatures(fingerprints, max_distance)
-        .repartition(shuffle_partitions(spark), "signature")
-        .sortWithinPartitions("signature")
-        .mapInArrow(partial(_join_sorted, max_distance=max_distance), "node BIGINT, root BIGINT")
+    ship_package(fingerprints.sparkSession)
+    edges = sorted_signatures(fingerprints, max_distance).mapInArrow(
+        partial(_join_sorted, max_distance=max_distance), "node BIGINT, root BIGINT"
     )
     return connected_components(edges).withColumnRenamed("node", "fingerprint")
 

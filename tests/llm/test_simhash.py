@@ -13,7 +13,7 @@ from riskloom.llm import jobs, simhash
 from riskloom.llm.components import connected_components
 from riskloom.sources.tables import read_table, small_table
 from tests.llm.corpora import assert_documents, assert_same_rows, documents, odd_rows, prose
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -93,3 +93,16 @@ def test_components_of_a_long_chain_and_of_a_hub(spark):
 
 def test_no_rows(spark):
     assert simhash.near_copy_groups(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("max_distance", [0, 4, 9, 63])
+def test_every_mask_lies_in_one_small_bundle(max_distance):
+    bundles = simhash.mask_bundles(max_distance)
+    assert [mask for masks in bundles for mask in masks] == simhash.wildcard_masks(max_distance)
+    assert all(1 <= len(masks) <= simhash.BUNDLE_MASKS for masks in bundles)
+
+
+def test_signatures_are_unfolded_after_the_shuffle(spark):
+    index = simhash.sorted_signatures(spark.range(50).selectExpr("xxhash64(id) AS fingerprint"))
+    assert "Generate" in physical_plan(index).partition("Exchange")[0]
+    assert len(simhash.mask_bundles(4)) == 9 and index.distinct().count() == 50 * 64
