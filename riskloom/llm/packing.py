@@ -24,7 +24,7 @@ from riskloom.functions.randomness import mix
 from riskloom.llm.arrays import offsets_of, spread
 from riskloom.llm.texts import id_and_bytes, sliced, split_bytes
 from riskloom.llm.tokens import Encoder
-from riskloom.session import ship_package
+from riskloom.session import ship_package, shuffle_partitions
 
 PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, draw BIGINT, ids BINARY"
 # Sequence ids are the group's number times this, plus the bin's number in the group.
@@ -117,7 +117,8 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = 2048) -> DataFra
     """Give each piece a ``sequence_id`` and its ``offset`` there, in place of its ``draw``.
 
     Only ``length`` and ``draw`` are read; the other columns travel along, so drop ``ids`` first if
-    the plan alone is wanted. Equal lengths are placed in the order of their draws.
+    the plan alone is wanted. Equal lengths are placed in the order of their draws. A large corpus
+    has millions of groups, so each task packs many, one at a time.
     """
     carried = pieces.drop("draw", "group", "sequence_id", "offset")
     names = carried.columns
@@ -134,7 +135,7 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = 2048) -> DataFra
     placed = carried.selectExpr("*", "0L AS sequence_id", "0L AS offset")
     return (
         pieces.select(*names, "draw", F.pmod("draw", F.lit(groups)).cast("int").alias("group"))
-        .repartitionById(groups, "group")
+        .repartitionById(min(groups, shuffle_partitions(pieces.sparkSession)), "group")
         .groupBy("group")
         .applyInArrow(pack, placed.schema)
     )

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from riskloom.llm import jobs, packing
 from riskloom.llm.tokens import Encoder
 from tests.llm.corpora import assert_same_rows, documents, odd_rows, prose
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 FRAGMENTS = [*"aZ7.'s \n\t\r\x00é日  \x1c", "'ll", "  ", " the", "<|endoftext|>"]
 
@@ -104,5 +104,15 @@ def test_groups_ignore_the_layout_and_spread_a_repeated_row(spark):
     assert groups.value_counts().between(70, 130).all()
 
 
+def test_millions_of_groups_share_the_partitions_of_one_shuffle(spark):
+    pieces = spark.range(200).selectExpr("id", "id % 9 + 1 AS length", "id % 50 * 99991 AS draw")
+    placed = packing.pack_pieces(pieces, groups=6_000_000, capacity=10)
+    assert physical_plan(placed).count("Exchange") == 1
+    found = placed.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert sorted(found.id) == list(range(200)) and set(found.task) == set(range(8))
+    assert (found.sequence_id // packing.GROUP_STRIDE == found.id % 50 * 99991).all()
+    assert_gapless(found, 10)
+
+
 def test_no_rows(spark):
     assert jobs.packed_pieces(documents(spark, []), jobs.default_tokenizer(), True).isEmpty()
