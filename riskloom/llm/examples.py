@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.texts import id_and_bytes
 
 
+def _draw(*keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(1 << 62)) / (1 << 62)
+
+
+def shortlist(rows: DataFrame, limit: int, population: int, *keys: str) -> DataFrame:
+    """Some ``2 * limit`` of about ``population`` rows, picked by hash where they are read."""
+    return rows.filter(_draw(*keys) < (2 * limit + 100) / max(population, 1))
+
+
 def bounded_sample(rows: DataFrame, limit: int, population: int, *keys: str) -> DataFrame:
     """The at most ``limit`` rows with the least hashes of ``keys``, out of about ``population``.
 
-    Rows whose hash is far too high to make it are dropped where they are read.
+    They meet in one task, so they should be narrow and have distinct keys.
     """
-    draw = F.pmod(F.xxhash64(*keys), F.lit(1 << 62)) / (1 << 62)
-    likely = rows.filter(draw < (2 * limit + 100) / max(population, 1))
-    return likely.orderBy(draw).limit(limit)
+    return shortlist(rows, limit, population, *keys).orderBy(_draw(*keys)).limit(limit)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
