@@ -37,7 +37,8 @@ def misra_gries(digests: DataFrame, parts: int, counters: int) -> DataFrame:
     """At most ``counters`` digests, among them all that exceed 1 / (counters + 1) of the rows.
 
     Each of the ``parts`` values of column ``part`` is summarised, and summaries merge up a tree.
-    Either step adds up the counters, and lowers all by the first that there is no room for.
+    Either step adds up the counters, and lowers all by the first that there is no room for. Copies
+    are added up in the task that reads them, so only their counter is shuffled.
     """
     by_weight = (
         Window.partitionBy("part")
@@ -47,8 +48,7 @@ def misra_gries(digests: DataFrame, parts: int, counters: int) -> DataFrame:
     decrement = F.coalesce(F.nth_value("weight", counters + 1).over(by_weight), F.lit(0))
 
     def summarise(weights: DataFrame) -> DataFrame:
-        added = weights.repartition("part").groupBy("part", "digest")
-        summed = added.agg(F.sum("weight").alias("weight"))
+        summed = weights.groupBy("part", "digest").agg(F.sum("weight").alias("weight"))
         return summed.withColumn("weight", F.col("weight") - decrement).filter("weight > 0")
 
     summary = summarise(digests.select("part", "digest", F.lit(1).alias("weight")))
@@ -72,9 +72,13 @@ def _digests_and_heavy_winners(
         ),
         last_part=F.max("part"),
     )
-    candidates = misra_gries(digests, (measured["last_part"] or 0) + 1, counters)
+    # Eight bytes will do for the summaries: a collision only adds a candidate to verify.
+    short = F.xxhash64("digest")
+    parts = (measured["last_part"] or 0) + 1
+    summary = misra_gries(digests.select("part", short.alias("digest")), parts, counters)
+    candidates = summary.select(F.col("digest").alias("candidate"))
     winners = (
-        digests.join(F.broadcast(candidates), "digest", "left_semi")
+        digests.join(F.broadcast(candidates), short == F.col("candidate"), "left_semi")
         .groupBy("digest")
         .agg(
             F.min("doc_id").alias("keep_id"),

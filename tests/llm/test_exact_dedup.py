@@ -50,6 +50,12 @@ def test_merged_summaries_keep_the_frequent_and_undercount_within_their_bound(sp
         assert count - len(items) / 41 <= summary.get(item, 0) <= count
 
 
+def test_copies_are_added_up_before_the_first_shuffle(spark):
+    digests = spark.range(0, 300, numPartitions=3).selectExpr("id DIV 100 AS part", "id % 2 digest")
+    below_all_shuffles = physical_plan(misra_gries(digests, 3, 8)).rpartition("Exchange")[2]
+    assert "partial_sum" in below_all_shuffles
+
+
 def test_no_rows(spark):
     assert drop_exact_copies(documents(spark, [])).isEmpty()
     assert mark_exact_copies(documents(spark, [])).isEmpty()
