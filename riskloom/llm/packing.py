@@ -29,6 +29,8 @@ from riskloom.session import ship_package, shuffle_partitions
 PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, draw BIGINT, ids BINARY"
 # Sequence ids are the group's number times this, plus the bin's number in the group.
 GROUP_STRIDE = 1 << 32
+# The most groups that one task packs: some 350 MB of ids at the default group size.
+GROUPS_PER_TASK = 32
 
 
 @lru_cache(1)
@@ -118,7 +120,7 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = 2048) -> DataFra
 
     Only ``length`` and ``draw`` are read; the other columns travel along, so drop ``ids`` first if
     the plan alone is wanted. Equal lengths are placed in the order of their draws. A large corpus
-    has millions of groups, so each task packs many, one at a time.
+    has millions of groups, so each task packs several, one at a time.
     """
     carried = pieces.drop("draw", "group", "sequence_id", "offset")
     names = carried.columns
@@ -132,10 +134,11 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = 2048) -> DataFra
         return placed.append_column("offset", [offsets])
 
     ship_package(pieces.sparkSession)
+    tasks = max(shuffle_partitions(pieces.sparkSession), -(-groups // GROUPS_PER_TASK))
     placed = carried.selectExpr("*", "0L AS sequence_id", "0L AS offset")
     return (
         pieces.select(*names, "draw", F.pmod("draw", F.lit(groups)).cast("int").alias("group"))
-        .repartitionById(min(groups, shuffle_partitions(pieces.sparkSession)), "group")
+        .repartitionById(min(groups, tasks), "group")
         .groupBy("group")
         .applyInArrow(pack, placed.schema)
     )

@@ -104,13 +104,16 @@ def test_groups_ignore_the_layout_and_spread_a_repeated_row(spark):
     assert groups.value_counts().between(70, 130).all()
 
 
-def test_millions_of_groups_share_the_partitions_of_one_shuffle(spark):
-    pieces = spark.range(200).selectExpr("id", "id % 9 + 1 AS length", "id % 50 * 99991 AS draw")
-    placed = packing.pack_pieces(pieces, groups=6_000_000, capacity=10)
+@pytest.mark.parametrize(("groups", "tasks"), [(3, 3), (100, 8), (384, 12)])
+def test_tasks_pack_several_groups_but_never_too_many(spark, groups, tasks):
+    pieces = spark.range(1000).selectExpr("id", "id % 9 + 1 AS length", "id AS draw")
+    placed = packing.pack_pieces(pieces, groups, capacity=10)
     assert physical_plan(placed).count("Exchange") == 1
     found = placed.selectExpr("*", "spark_partition_id() AS task").toPandas()
-    assert sorted(found.id) == list(range(200)) and set(found.task) == set(range(8))
-    assert (found.sequence_id // packing.GROUP_STRIDE == found.id % 50 * 99991).all()
+    group = found.sequence_id // packing.GROUP_STRIDE
+    assert sorted(found.id) == list(range(1000)) and (group == found.id % groups).all()
+    per_task = group.groupby(found.task).nunique()
+    assert len(per_task) == tasks and per_task.max() <= packing.GROUPS_PER_TASK
     assert_gapless(found, 10)
 
 
