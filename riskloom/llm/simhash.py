@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from riskloom.llm.arrays import run_bounds
+from riskloom.llm import hamming
 from riskloom.llm.components import connected_components, unite
 from riskloom.llm.texts import map_texts, utf8, whole_row
 from riskloom.operators.joins import join_lookup
@@ -134,25 +134,10 @@ def sorted_signatures(fingerprints: DataFrame, max_distance: int = 4) -> DataFra
     return signatures.sortWithinPartitions("signature")
 
 
-def _near_pairs(
-    signatures: np.ndarray, prints: np.ndarray, max_distance: int
-) -> Iterator[np.ndarray]:
-    """The row pairs with one signature and near fingerprints, by their gap in the sorted rows."""
-    sizes = np.diff(run_bounds(signatures))
-    run_size, gap = np.repeat(sizes, sizes), 1
-    while len(rows := np.flatnonzero(run_size > gap)):
-        keys, values = signatures[rows], prints[rows].view(np.uint64)
-        for step in range(gap, min(2 * gap, sizes.max())):
-            near = np.flatnonzero(np.bitwise_count(values[step:] ^ values[:-step]) <= max_distance)
-            near = near[keys[near] == keys[near + step]]
-            yield np.stack([rows[near], rows[near + step]])
-        gap *= 2
-
-
 def _spanning_forest(rows: np.ndarray, max_distance: int) -> pa.RecordBatch:
     nodes, node_of = np.unique(rows[1], return_inverse=True)
     roots, waiting, count = np.arange(len(nodes)), [], 0
-    for pairs in _near_pairs(rows[0], rows[1], max_distance):
+    for pairs in hamming.links(rows[0], rows[1].view(np.uint64), max_distance):
         left, right = ends = roots[node_of[pairs]]
         waiting.append(ends[:, left != right])
         count += len(left)
