@@ -57,14 +57,18 @@ def sliced(
 
 
 def map_texts(
-    function: Callable[[pa.Array], Iterable], text: Column | str, result_type: str
+    function: Callable[[pa.Array], Iterable],
+    text: Column | str,
+    result_type: str,
+    budget: int = SLICE_BYTES,
 ) -> Column:
     """A column made by ``function``, which gives one value for each text of a slice."""
     ship_package(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(function(texts[part]), arrow_type) for part in text_slices(texts)]
+        values = (function(texts[part]) for part in text_slices(texts, budget))
+        parts = [pa.array(each, arrow_type) for each in values]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     # The mark only keeps the optimiser from evaluating the function once for every use.
