@@ -15,9 +15,10 @@ Hashes only route the work. Repeats are decided on the bytes themselves, so the
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +36,11 @@ from riskloom.session import shuffle_partitions
 from riskloom.sources import folders
 
 BLOCK_BYTES = 1 << 23
-# What one task gets: this many trigger hashes to count, or phrase occurrences to sort.
+# What a task holds at once: this many trigger hashes to count, or phrase occurrences to sort.
 HASHES_PER_BUCKET = 2_000_000
 OCCURRENCES_PER_BUCKET = 200_000
+# A large corpus has a million buckets, so a task works through up to this many in turn.
+BUCKETS_PER_TASK = 16
 # A trigger that occurs this often is hot. Counts ride in the low bits of its hash.
 HOT_COUNT = 4095
 _COUNT_MASK = np.uint64(4095)
@@ -75,6 +78,23 @@ def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
         yield current, b"".join(parts)
 
 
+def _in_each_bucket(parcels: DataFrame, buckets: int, step: Callable, schema: str) -> DataFrame:
+    """Bring each bucket's parcels together, and give their batches to one call of ``step``."""
+
+    def in_turn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (
+            batch[start:stop]
+            for batch in batches
+            for start, stop in pairwise(run_bounds(batch["bucket"].to_numpy()))
+        )
+        for _, own in groupby(runs, lambda run: run["bucket"][0].as_py()):
+            yield from step(own)
+
+    tasks = max(shuffle_partitions(parcels.sparkSession), -(-buckets // BUCKETS_PER_TASK))
+    gathered = parcels.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
+    return gathered.mapInArrow(in_turn, schema)
+
+
 def _merged(spans: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The maximal runs that spans cover within each text: text number, start and stop."""
     spans = spans[np.argsort(spans["start"])]
@@ -241,29 +261,27 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame
     spark = docs.sparkSession
     steps = _Steps(folders.work_folder(spark, "text-blocks"), Parser(min_bytes))
 
-    def tasks_for(amount: int | None, per_task: int) -> int:
-        return max(shuffle_partitions(spark), -(-(amount or 0) // per_task))
+    def shares_of(amount: int | None, per_share: int) -> int:
+        return max(shuffle_partitions(spark), -(-(amount or 0) // per_share))
 
     stored = id_and_bytes(docs).mapInArrow(steps.store, "block BIGINT, size BIGINT")
     blocks, corpus = folders.pin_measured(stored, size=F.sum("size"))
-    block_tasks = tasks_for(corpus["rows"], 4)
+    block_tasks = shares_of(corpus["rows"], 4)
 
-    buckets = tasks_for(corpus["size"], HASHES_PER_BUCKET * (steps.parser.reach // 2 + 1))
+    buckets = shares_of(corpus["size"], HASHES_PER_BUCKET * (steps.parser.reach // 2 + 1))
+    hashes = blocks.mapInArrow(partial(steps.send_hashes, buckets), _PARCELS)
     answers, triggers = folders.pin_measured(
-        blocks.mapInArrow(partial(steps.send_hashes, buckets), _PARCELS)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(steps.count_hashes, f"{_PARCELS}, shared BIGINT"),
+        _in_each_bucket(hashes, buckets, steps.count_hashes, f"{_PARCELS}, shared BIGINT"),
         shared=F.sum("shared"),
     )
 
-    buckets = tasks_for(triggers["shared"], OCCURRENCES_PER_BUCKET)
-    spans = (
+    buckets = shares_of(triggers["shared"], OCCURRENCES_PER_BUCKET)
+    phrases = (
         answers.repartition(block_tasks, "block")
         .sortWithinPartitions("block", "bucket")
         .mapInArrow(partial(steps.send_phrases, buckets), _PARCELS)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(steps.sort_suffixes, _PARCELS)
     )
+    spans = _in_each_bucket(phrases, buckets, steps.sort_suffixes, _PARCELS)
     return (
         spans.select("block", "parcel")
         .union(blocks.select("block", F.lit(b"")))

@@ -10,7 +10,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.llm import jobs
+from riskloom.llm import jobs, suffix_dedup
 from riskloom.llm.prefix_free import Parser
 from riskloom.llm.suffix_dedup import HOT_COUNT, remove_repeated_passages
 from riskloom.sources.tables import read_table
@@ -78,6 +78,15 @@ def test_highly_repetitive_text_at_any_length(spark, size):
     assert_removes_like_the_scan(spark, list(zip(draw.sample(range(-50, 50), 80), texts)), size)
 
 
+def test_tasks_work_through_many_buckets_that_straddle_batches(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "HASHES_PER_BUCKET", 20)
+    monkeypatch.setattr(suffix_dedup, "OCCURRENCES_PER_BUCKET", 10)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    rows = [(n, f"{prose(n, 60)} {prose(n % 7, 80)} {prose(n, 30)}") for n in range(50)]
+    assert_removes_like_the_scan(session, rows, 100)
+
+
 def test_a_hot_trigger_in_ever_different_surroundings(spark):
     draw = random.Random(0)
 
