@@ -236,8 +236,9 @@ def _probe_at_shards(rows: DataFrame, index: LineIndex) -> DataFrame:
         .groupBy("rank", "text_hash")
         .agg(F.collect_set("line_no").alias("numbers"))
     )
-    joined = join_salted(rows, dropped, ["rank", "text_hash"], "left")
-    return joined.withColumn("edited", F.arrow_udf(edit, _EDITED)("text", "numbers"))
+    # The text is also inside ``row``, and should cross the shuffle only once.
+    joined = join_salted(rows.drop("text"), dropped, ["rank", "text_hash"], "left")
+    return joined.withColumn("edited", F.arrow_udf(edit, _EDITED)(utf8("row.text"), "numbers"))
 
 
 def remove_common_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
