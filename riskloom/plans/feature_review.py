@@ -12,6 +12,7 @@ from riskloom.operators.features.builder import build_features
 from riskloom.operators.features.population import Population
 from riskloom.operators.features.spec import LOANS, TRANSACTIONS
 from riskloom.operators.profiling import bins, columns, density, quantiles
+from riskloom.operators.profiling.correlations import pair_correlations
 from riskloom.operators.reshape import (
     COLUMN_NO,
     feature_columns,
@@ -68,7 +69,7 @@ def txn_feature_correlations(
 ) -> DataFrame:
     """Correlate every pair of transaction features, to show which windows repeat each other."""
     cohort = read_members(spark, data_dir, as_of)
-    pairs = columns.pair_correlations(*_event_features(spark, data_dir, "txn_events", cohort))
+    pairs = pair_correlations(*_event_features(spark, data_dir, "txn_events", cohort))
     return pairs.select("feature_x", "feature_y", "correlation")
 
 
@@ -107,4 +108,4 @@ def feature_pair_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give covariance and correlation of every pair of application features."""
     table = read_table(spark, data_dir, "model_train")
-    return columns.pair_correlations(table, feature_columns(table, NOT_FEATURES))
+    return pair_correlations(table, feature_columns(table, NOT_FEATURES))

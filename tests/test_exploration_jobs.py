@@ -35,10 +35,8 @@ JOBS = {
     feature_review.loan_feature_catalog: feature_review_sql.LOAN_FEATURE_CATALOG,
     feature_review.loan_feature_auc: feature_review_sql.LOAN_FEATURE_AUC,
     feature_review.txn_feature_boxes: feature_review_sql.TXN_FEATURE_BOXES,
-    feature_review.txn_feature_correlations: feature_review_sql.TXN_FEATURE_CORRELATIONS,
     feature_review.model_input_summary: feature_review_sql.MODEL_INPUT_SUMMARY,
     feature_review.feature_pair_bins: feature_review_sql.FEATURE_PAIR_BINS,
-    feature_review.feature_pair_correlations: feature_review_sql.FEATURE_PAIR_CORRELATIONS,
 }
 POINTS = "FROM bills WHERE isfinite(total_bill) AND isfinite(tip)"
 
