@@ -114,22 +114,16 @@ def loan_features_resume(
 def loan_window_blocks(
     spark: SparkSession, data_dir: str, workdir: str | None = None, as_of: date = OBSERVATION_DATE
 ) -> DataFrame:
-    """Stage the repayment statistics of each window and read them back, exact and unfilled."""
+    """Stage the repayment statistics of each window and read them back, exact and unfilled.
+
+    Shortfalls have one digit more than the ledger's amounts, so any difference of two fits.
+    """
     events = read_table(spark, data_dir, "loan_events")
     workdir = workdir or work_folder(spark, "loan-blocks")
     spec = replace(LOANS, keep_decimals=True)
     build = StagedBuild(events, read_cohort(spark, data_dir, as_of), spec, workdir)
     build.stage(build.spec.windows)
-    # Subtraction widens a decimal by one digit; report shortfalls in the ledger's own types.
-    blocks = build.window_blocks()
-    types = dict(blocks.dtypes)
-    return blocks.withColumns(
-        {
-            f"{statistic}_{name}": F.col(f"{statistic}_{name}").cast(types[f"{statistic}_{due}"])
-            for name, due, _ in build.spec.differences
-            for statistic in build.spec.statistics
-        }
-    )
+    return build.window_blocks()
 
 
 def legacy_loan_features(

@@ -1,8 +1,12 @@
 """The feature and input-check jobs against their statements in SQL."""
 
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.plans import features, features_sql, input_checks, input_checks_sql
+from riskloom.sources.tables import read_table
 from tests.support import assert_all_match_sql, assert_matches_sql, rows_of, run_sql
 
 JOBS = {
@@ -38,6 +42,19 @@ def test_jobs_match_sql_on_the_supplied_tables(spark, supplied):
     assert_all_match_sql(spark, JOBS, supplied)
 
 
+def test_window_blocks_hold_the_greatest_possible_shortfall(spark, supplied, tmp_path):
+    most = Decimal("99999999999999.9999")
+    entry = {"cust_id": 1, "event_tm": "2024-06-30", "shld_prncp": most, "real_prncp": -most}
+    for name, values in (("loan_events", entry), ("cohort", {"cust_id": 1})):
+        row = read_table(spark, supplied, name).limit(1)
+        typed = {key: F.lit(value).cast(row.schema[key].dataType) for key, value in values.items()}
+        row.withColumns(typed).write.parquet(str(tmp_path / f"{name}.parquet"))
+    blocks = features.loan_window_blocks(spark, str(tmp_path))
+    shortfalls = blocks.select("min_unpay_prncp", "max_unpay_prncp", "sum_unpay_prncp")
+    assert [kind for _, kind in shortfalls.dtypes] == ["decimal(19,4)"] * 2 + ["decimal(29,4)"]
+    assert rows_of(shortfalls) == [(2 * most,) * 3] * 6
+
+
 def test_daily_coverage_is_close_to_the_true_counts(spark, tables):
     estimates = sorted(rows_of(input_checks.loan_coverage_approx(spark, tables)))
     truths = sorted(rows_of(run_sql(input_checks_sql.EXACT_LOAN_COVERAGE, tables)))
