@@ -10,13 +10,14 @@ from riskloom.plans import feature_review, feature_review_sql
 from riskloom.sources.tables import small_table
 from tests.support import assert_all_match_sql, physical_plan, rows_of
 
+JOBS = {
+    feature_review.feature_pair_correlations: feature_review_sql.FEATURE_PAIR_CORRELATIONS,
+    feature_review.txn_feature_correlations: feature_review_sql.TXN_FEATURE_CORRELATIONS,
+}
+
 
 def test_both_jobs_match_their_sql(spark, tables):
-    jobs = {
-        feature_review.feature_pair_correlations: feature_review_sql.FEATURE_PAIR_CORRELATIONS,
-        feature_review.txn_feature_correlations: feature_review_sql.TXN_FEATURE_CORRELATIONS,
-    }
-    assert_all_match_sql(spark, jobs, tables)
+    assert_all_match_sql(spark, JOBS, tables)
 
 
 def test_offsets_gaps_and_outliers_over_many_batches_and_tasks(spark):
