@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import io
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import files, latent
+from riskloom.llm.arrays import run_bounds, spread
 from riskloom.llm.overlap import Item
-from riskloom.llm.passages import Passages
+from riskloom.llm.passages import Passages, terms_of
 from riskloom.llm.texts import Words
+from riskloom.llm.word_runs import RunIndex
 from riskloom.sources import folders
 
 # A worker keeps this many blocks in memory between batches.
@@ -40,10 +42,24 @@ class ItemBlock:
     directions: np.ndarray
     lengths: np.ndarray
     _unpacked: dict[tuple[int, int], Item] = field(default_factory=dict)
+    _runs: dict[int, RunIndex] = field(default_factory=dict)
 
     def __len__(self) -> int:
         return len(self.ids)
 
+    @cached_property
+    def terms(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each item's terms, sorted, and for each how often it came before in that item."""
+        item, _ = spread(np.diff(self.word_offsets))
+        cells = np.sort(item * latent.TERMS + terms_of(self.words))
+        return cells % latent.TERMS, spread(np.diff(run_bounds(cells)))[1]
+
+    def runs(self, run_words: int) -> RunIndex:
+        """The index of the items' runs of so many words."""
+        if run_words not in self._runs:
+            self._runs[run_words] = RunIndex.of(self.words, self.word_offsets, run_words)
+        return self._runs[run_words]
+
     def item(self, number: int, closing_words: int) -> Item:
         """One of the items. If it came without an answer, its ``closing_words`` are the answer."""
         if (number, closing_words) not in self._unpacked:

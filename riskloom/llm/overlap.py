@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
+import numpy as np
+
 
 class Match(NamedTuple):
     """The share of an item's words found in order, and the range of words where."""
@@ -62,6 +64,10 @@ class OverlapRule:
     min_words: int = 8
     closing_words: int = 4
 
+    def least_words(self, sizes: np.ndarray) -> np.ndarray:
+        """With fewer common words than these, items of the given sizes reach no ratio."""
+        return np.maximum(self.min_words, min(self.min_ratio, self.min_ratio_with_answer) * sizes)
+
     def best_match(self, item: Item, words: Sequence[int]) -> Match | None:
         """The window of ``words`` that restates most of the item, if any passes."""
         size = len(item.words)

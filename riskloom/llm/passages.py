@@ -15,6 +15,11 @@ TILE_WORDS = 32
 _TILES_AT_ONCE = 16
 
 
+def terms_of(hashes: np.ndarray) -> np.ndarray:
+    """The term of each word hash."""
+    return (hashes & np.uint64(TERMS - 1)).astype(np.int64)
+
+
 @dataclass(frozen=True)
 class Passages:
     """The passages of some texts."""
@@ -33,12 +38,16 @@ class Passages:
         first_tile = offsets_of(tile_counts + 1)
         tiles = np.full((first_tile[-1], TILE_WORDS), TERMS, np.int32)
         text, place = spread(lengths)
-        tiles.ravel()[first_tile[text] * TILE_WORDS + place] = words.hashes & np.uint64(TERMS - 1)
+        tiles.ravel()[first_tile[text] * TILE_WORDS + place] = terms_of(words.hashes)
         tiles.sort(axis=1)
         tiles[:, 1:][tiles[:, 1:] == tiles[:, :-1]] = TERMS
         text, number = spread(tile_counts - (tile_counts > 1))
         return cls(tiles, text, number, first_tile[text] + number)
 
+    def starts(self, words: Words) -> np.ndarray:
+        """Where each passage begins among the words that it was cut from."""
+        return words.offsets[self.text] + TILE_WORDS * self.number
+
     def terms(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
         return np.hstack([self.tiles[self.tile[chosen]], self.tiles[self.tile[chosen] + 1]])
 
