@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 from typing import NamedTuple
 
 import numpy as np
 
+from riskloom.llm.passages import TILE_WORDS
+
 
 class Match(NamedTuple):
     """The share of an item's words found in order, and the range of words where."""
@@ -35,6 +38,27 @@ class Item:
             masks[word] = masks.get(word, 0) | 1 << place
         return masks
 
+    @cached_property
+    def passages(self) -> tuple[Item, ...]:
+        """The overlapping passages that the item is searched by, if it has more than one."""
+        starts = range(0, len(self.words) - TILE_WORDS, TILE_WORDS)
+        cut = (Item(self.item_id, self.words[at : at + 2 * TILE_WORDS], ()) for at in starts)
+        return tuple(cut) if len(starts) > 1 else ()
+
+    def shared_runs(self, words: Sequence[int], size: int) -> list[list[int]]:
+        """The ranges of ``words`` covered by runs of ``size`` consecutive words of the item."""
+        masks, known = [self.places.get(word, 0) for word in words], 0
+        runs: list[list[int]] = []
+        for stop, mask in enumerate(masks, 1):
+            known = known + 1 if mask else 0
+            start = stop - size
+            if known >= size and reduce(and_, (masks[start + at] >> at for at in range(size))):
+                if runs and start <= runs[-1][1]:
+                    runs[-1][1] = stop
+                else:
+                    runs.append([start, stop])
+        return runs
+
     def common_subsequence(self, words: Sequence[int]) -> int:
         """The length of the longest common subsequence, bit-parallel (Crochemore et al., 2001)."""
         unmatched = everything = (1 << len(self.words)) - 1
@@ -53,22 +77,42 @@ class Item:
 class OverlapRule:
     """When a window of twice an item's length counts as a leak of it.
 
+    An excerpt is a leak as well: a long run of the item's words, or one of its passages restated
+    to ``min_ratio``.
+
     :param min_ratio: the share of the item's words that must appear in order
     :param min_ratio_with_answer: the share that is enough if the answer is there word for word
     :param min_words: fewer common words than this are chance, so a shorter item matches nothing
     :param closing_words: an item that comes without an answer has this many last words as one
+    :param min_run: this many consecutive words of an item are a leak, however long the item is
     """
 
     min_ratio: float = 0.6
     min_ratio_with_answer: float = 0.45
     min_words: int = 8
     closing_words: int = 4
+    min_run: int = 13
 
     def least_words(self, sizes: np.ndarray) -> np.ndarray:
         """With fewer common words than these, items of the given sizes reach no ratio."""
-        return np.maximum(self.min_words, min(self.min_ratio, self.min_ratio_with_answer) * sizes)
+        whole = min(self.min_ratio, self.min_ratio_with_answer) * sizes
+        last_passage = TILE_WORDS + 1 + (sizes - 1) % TILE_WORDS
+        return np.maximum(self.min_words, np.minimum(whole, self.min_ratio * last_passage))
 
     def best_match(self, item: Item, words: Sequence[int]) -> Match | None:
+        """The window of ``words`` that restates most of the item, or else the best excerpt."""
+        return self._best_window(item, words) or max(self._excerpts(item, words), default=None)
+
+    def _excerpts(self, item: Item, words: Sequence[int]) -> Iterator[Match]:
+        """The parts of the item that are leaks by themselves, with their share of the whole."""
+        spans = item.shared_runs(words, max(self.min_run, self.min_words))
+        windows = filter(None, (self._best_window(passage, words) for passage in item.passages))
+        for start, stop in spans + [[window.start, window.stop] for window in windows]:
+            ratio = item.common_subsequence(words[start:stop]) / len(item.words)
+            answered = item.is_answered_in(words[start : stop + len(item.words) + len(item.answer)])
+            yield Match(ratio, answered, start, stop)
+
+    def _best_window(self, item: Item, words: Sequence[int]) -> Match | None:
         """The window of ``words`` that restates most of the item, if any passes."""
         size = len(item.words)
         least = max(self.min_words, min(self.min_ratio, self.min_ratio_with_answer) * size)
