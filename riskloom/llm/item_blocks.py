@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import files, latent
 from riskloom.llm.arrays import run_bounds, spread
-from riskloom.llm.overlap import Item
+from riskloom.llm.overlap import Item, symbols_of
 from riskloom.llm.passages import Passages, terms_of
 from riskloom.llm.texts import Words
 from riskloom.llm.word_runs import RunIndex
@@ -38,6 +38,9 @@ class ItemBlock:
     word_offsets: np.ndarray
     answers: np.ndarray
     answer_offsets: np.ndarray
+    # How many of each item's words are its question, and a hash of the symbols between those.
+    question_words: np.ndarray
+    symbols: np.ndarray
     item_of: np.ndarray
     directions: np.ndarray
     lengths: np.ndarray
@@ -75,6 +78,9 @@ def _block_file(items: pa.Table, term_vectors: np.ndarray) -> bytes:
     texts, answers = (Words.of(items[name].combine_chunks()) for name in ("text", "answer"))
     passages = Passages.of(texts)
     vectors = passages.vectors(term_vectors)
+    asked, first = items["question_words"].to_numpy(), texts.offsets[:-1]
+    spans = zip(items["text"].to_pylist(), texts.starts[first], texts.ends[first + asked - 1])
+    symbols = [symbols_of(text.decode(errors="replace")[start:stop]) for text, start, stop in spans]
     content = io.BytesIO()
     np.savez(
         content,
@@ -84,6 +90,8 @@ def _block_file(items: pa.Table, term_vectors: np.ndarray) -> bytes:
         word_offsets=texts.offsets,
         answers=answers.hashes,
         answer_offsets=answers.offsets,
+        question_words=asked,
+        symbols=symbols,
         item_of=passages.text,
         directions=latent.unit_length(vectors),
         lengths=np.linalg.norm(vectors, axis=1),
@@ -94,7 +102,8 @@ def _block_file(items: pa.Table, term_vectors: np.ndarray) -> bytes:
 def write_blocks(items: DataFrame, term_vectors: Broadcast, blocks: int) -> tuple[str, ...]:
     """Deal items (``item_id``, ``text``, ``answer``) into blocks, and return the files written.
 
-    Every text must have a word. A block that gets no item is not written.
+    Every text must begin with its ``question_words``, one at least. A block that gets no item is
+    not written.
     """
     if not blocks:
         return ()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -13,6 +15,17 @@ import numpy as np
 from riskloom.llm.passages import TILE_WORDS
 
 
+def symbols_of(text: str) -> int:
+    """A hash of a text's symbols, such as ``+`` and ``$``; punctuation is not among them."""
+    return zlib.crc32("".join(c for c in text if unicodedata.category(c)[0] == "S").encode())
+
+
+def copies_of(run: tuple[int, ...], words: Sequence[int]) -> Iterator[int]:
+    """Each place where ``words`` hold the whole run; an empty run is nowhere."""
+    starts = (at for at, word in enumerate(words) if run and word == run[0])
+    return (at for at in starts if tuple(words[at : at + len(run)]) == run)
+
+
 class Match(NamedTuple):
     """The share of an item's words found in order, and the range of words where."""
 
@@ -68,9 +81,7 @@ class Item:
         return len(self.words) - unmatched.bit_count()
 
     def is_answered_in(self, words: Sequence[int]) -> bool:
-        size = len(self.answer)
-        starts = (at for at, word in enumerate(words) if size and word == self.answer[0])
-        return any(tuple(words[at : at + size]) == self.answer for at in starts)
+        return next(copies_of(self.answer, words), None) is not None
 
 
 @dataclass(frozen=True)
@@ -82,7 +93,8 @@ class OverlapRule:
 
     :param min_ratio: the share of the item's words that must appear in order
     :param min_ratio_with_answer: the share that is enough if the answer is there word for word
-    :param min_words: fewer common words than this are chance, so a shorter item matches nothing
+    :param min_words: fewer common words than this are chance, so a shorter item must be copied
+        exactly, which is for the caller to check
     :param closing_words: an item that comes without an answer has this many last words as one
     :param min_run: this many consecutive words of an item are a leak, however long the item is
     """
