@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.randomness import mix
+from riskloom.llm.arrays import groups, offsets_of, spread
 from riskloom.llm.examples import labelled_texts
 from riskloom.llm.lexicon import Lexicon, TokenTest
 from riskloom.llm.segments import ExtremeValues, maximal_segments
@@ -24,17 +25,56 @@ from riskloom.llm.texts import Words, map_texts, sliced
 from riskloom.sources.folders import pin, pin_measured
 
 _PASSAGE = "STRUCT<start: BIGINT, stop: BIGINT, log_odds: DOUBLE, expected: DOUBLE>"
+# Two examples are near copies if they agree in this share of so many min-hashes.
+NEAR_COPY_SHARE = 0.8
+MIN_HASHES = 64
 
 
-def _families(texts: pa.Array) -> np.ndarray:
-    """The least hash of each text's word triples, which its near copies are likely to share."""
+def _sketches(texts: pa.Array) -> list[bytes]:
+    """Each text's least word triple under each of ``MIN_HASHES`` hashes, as 32 bits apiece."""
     words = Words.of(texts)
-    triples = mix(mix(mix(words.hashes[:-2]) + words.hashes[1:-1]) + words.hashes[2:])
-    families = [
-        triples[start : stop - 2].min() if stop - start > 2 else words.hashes[start:stop].sum()
-        for start, stop in zip(words.offsets[:-1], words.offsets[1:])
-    ]
-    return np.array(families, np.uint64).view(np.int64)
+    lengths = np.diff(words.offsets)
+    # A text of under three words is filled up with zeros to one triple.
+    counts = np.maximum(lengths - 2, 1)
+    origins = offsets_of(counts + 2)
+    padded = np.zeros(origins[-1], np.uint64)
+    text, place = spread(lengths)
+    padded[origins[text] + place] = words.hashes
+    text, place = spread(counts)
+    at, first = origins[text] + place, offsets_of(counts)[:-1]
+    triples = mix(mix(mix(padded[at]) + padded[at + 1]) + padded[at + 2])
+    factors = mix(np.arange(MIN_HASHES, dtype=np.uint64)) | np.uint64(1)
+    least = np.stack([np.minimum.reduceat(triples * factor, first) for factor in factors], axis=1)
+    return [sketch.tobytes() for sketch in mix(least).astype(np.uint32)]
+
+
+def _near_copies(sketches: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Which rows are near copies of a kept row before them with their label and first min-hash."""
+    copied = np.zeros(len(sketches), bool)
+    for _, rows in groups(2 * sketches[:, 0].astype(np.int64) + labels):
+        while len(rows) > 1:
+            kept, rows = rows[0], rows[1:]
+            copied[rows] = (sketches[rows] == sketches[kept]).mean(axis=1) >= NEAR_COPY_SHARE
+            rows = rows[~copied[rows]]
+    return copied
+
+
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """One ``text`` and ``label`` for each set of near copies in a bounded sample.
+
+    Only the sketches are fetched, 256 bytes for each example.
+    """
+    sketched = pin(
+        examples.withColumn("sketch", map_texts(_sketches, "text", "BINARY"))
+        .groupBy("sketch", "label")
+        .agg(F.min("text").alias("text"))
+        .withColumn("key", F.xxhash64("sketch", "label"))
+    )
+    known = sketched.select("key", "sketch", "label").toArrow().sort_by("key")
+    sketches = np.frombuffer(b"".join(known["sketch"].to_pylist()), np.uint32)
+    copied = _near_copies(sketches.reshape(-1, MIN_HASHES), known["label"].to_numpy())
+    copies = examples.sparkSession.createDataFrame(known.select(["key"]).filter(copied))
+    return sketched.join(F.broadcast(copies), "key", "left_anti").select("text", "label")
 
 
 def _scan_left_out(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -105,12 +145,7 @@ class ToxicityModel:
         :param max_expected: a passage is significant if a clean text of the same length is expected
             to hold at most this many as good
         """
-        examples = pin(
-            labelled_texts(docs, labels, max_examples)
-            .withColumn("family", map_texts(_families, "text", "BIGINT"))
-            .groupBy("family", "label")
-            .agg(F.min("text").alias("text"))
-        )
+        examples = _without_near_copies(labelled_texts(docs, labels, max_examples))
         lexicon = Lexicon.count(examples, test)
 
         def when_clean(value: str) -> Column:

@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from riskloom.llm import jobs
+from riskloom.llm.lexicon import Lexicon
 from riskloom.llm.segments import ExtremeValues, maximal_segments
 from riskloom.llm.toxicity import ToxicityModel
 from tests.llm.corpora import documents, labels, odd_rows, prose, words
@@ -83,6 +84,22 @@ def test_awkward_rows_and_the_ordinary_words_of_a_copied_text_are_clean(spark, m
     assert all(0 <= each["score"] < 0.3 and not each["passages"] for (each,) in found)
 
 
+def test_texts_that_only_share_a_passage_are_all_learned_from(spark, monkeypatch):
+    learned, count = [], Lexicon.count
+
+    def recording(examples, test):
+        learned.extend(text.decode() for (text,) in rows_of(examples.select("text")))
+        return count(examples, test)
+
+    monkeypatch.setattr(Lexicon, "count", recording)
+    different = [f"{prose(1000, 100)} {prose(n, 60)}" for n in range(100)] + ["ba do", "do ba", ""]
+    copies = [f"{prose(2000, 2000)} copy{n // 2}" for n in range(20)]
+    rows = list(enumerate(different + copies))
+    ToxicityModel.fit(documents(spark, rows), labels(spark, [(n, 0) for n, _ in rows]))
+    assert sum(text in learned for text in different) == len(different)
+    assert len(learned) == len(different) + 1
+
+
 def test_without_rows_nothing_is_learned(spark):
     model = ToxicityModel.fit(documents(spark, []), labels(spark, []))
     assert documents(spark, []).select(model.assess()).isEmpty()
