@@ -1,10 +1,12 @@
 """Distributed boosting against a plain implementation, and its independence of the layout."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from riskloom.operators.boosting import blocks, growth, passes, training
@@ -225,6 +227,49 @@ def test_passes_measure_one_of_two_siblings_and_forget_finished_models(data, mon
     assert measured == [1, 1, 2] * 2 and held == [[], [0, 1], [0, 1], [1], [1], [1]]
 
 
+@pytest.fixture
+def fetched(monkeypatch) -> list[int]:
+    """The size in bytes of everything that is collected from an RDD."""
+    collect, sizes = RDD.collect, []
+
+    def watched(self):
+        found = collect(self)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", watched)
+    return sizes
+
+
+def noisy_set(spark, rows: int) -> TrainingSet:
+    columns = [f"pmod(hash(id, '{name}'), 8) AS {name}" for name in "abcde"]
+    label = "int(a + b + c + d + e > pmod(hash(id), 35)) AS label"
+    table = spark.range(rows).selectExpr("id", *columns, label)
+    return TrainingSet.prepare(table, Features(tuple("abcde")), F.col("id") % 2)
+
+
+def test_scoring_more_rows_fetches_no_more(spark, fetched, monkeypatch):
+    monkeypatch.setattr(passes, "task_slots", lambda _: 2)
+    candidates, totals = [Candidate(replace(SMALL, tree_limit=15), (0,))], []
+    for rows in (1000, 50_000):
+        fit_all(noisy_set(spark, rows), candidates, Stopping("auc", 50), track_training=True)
+        totals.append(sum(fetched) - sum(totals))
+    assert totals[1] < 1.2 * totals[0]
+
+
+def test_no_tree_is_finished_beyond_the_stop(data, monkeypatch):
+    run, steps = passes.Passes.run, []
+
+    def watched(self, requests):
+        steps.append(requests[0].step)
+        return run(self, requests)
+
+    monkeypatch.setattr(passes.Passes, "run", watched)
+    params = replace(SMALL, learning_rate=0.9, tree_limit=200)
+    (fit,) = fit_all(data, [Candidate(params, (1,))], Stopping("log_loss", 3))
+    assert steps[-2:] == [fit.best_round + 2, fit.best_round + 3]
+
+
 def test_stored_models_come_back_unchanged(spark, data, tmp_path):
     models = fit_all(data, [Candidate(SMALL, (0, 1))])[0].models
     save_models(spark, models, str(tmp_path / "models.json"))
