@@ -257,6 +257,15 @@ def test_scoring_more_rows_fetches_no_more(spark, fetched, monkeypatch):
     assert totals[1] < 1.2 * totals[0]
 
 
+def test_more_stripes_fetch_no_more(data, fetched, monkeypatch):
+    fits, totals = [], []
+    for stripes in (2, 12):
+        monkeypatch.setattr(passes.Layout, "choose", lambda *_, n=stripes: passes.Layout(1, n, 1))
+        fits.append(fit_all(data, [Candidate(replace(SMALL, tree_limit=2))]))
+        totals.append(sum(fetched) - sum(totals))
+    assert fits[1] == fits[0] and totals[1] <= totals[0]
+
+
 def test_no_tree_is_finished_beyond_the_stop(data, monkeypatch):
     run, steps = passes.Passes.run, []
 
