@@ -177,6 +177,29 @@ def test_a_full_block_of_extreme_gradients_is_summed_exactly():
     assert sample.histograms[0, 1, 1] == sample.rows[0] == pytest.approx(0.9 * size, rel=0.01)
 
 
+def test_large_nodes_are_summed_by_feature_pairs_and_as_exactly_as_small_ones(monkeypatch):
+    random, widths, size = np.random.default_rng(1), (32, 3, 17, 2, 32), 8001
+    codes = np.array([random.integers(width, size=size) for width in widths], np.uint8)
+    labels, folds = random.integers(2, size=size), random.integers(4, size=size)
+    block = blocks.Block.of(codes, *map(pa.array, (labels, folds, np.arange(size))))
+    rare, wide = blocks.condition((0, 30, True)) + 1, blocks.condition((2, 8, False))
+    nodes = {(): True, (rare,): np.isin(codes[0], (0, 31)), (wide,): codes[2] <= 8}
+    sums, paired = blocks._FeaturePairs.sums, []
+
+    def watched(self, rows, gradients):
+        paired.append(len(rows))
+        return sums(self, rows, gradients)
+
+    monkeypatch.setattr(blocks._FeaturePairs, "sums", watched)
+    order = blocks.Order.of({0: blocks.Request(SMALL, 3, (), 0, list(nodes), ())})
+    found = blocks.Tile(block, {}).measure(order, widths)
+    assert paired == [found.rows[0], found.rows[2]]
+    for histograms, inside in zip(found.histograms, nodes.values()):
+        for histogram, each in zip(histograms, (0.5 - labels, 0.25)):
+            weights = each * blocks.UNITS * (inside & (folds != 3))
+            assert (histogram == np.hstack([np.bincount(own, weights) for own in codes])).all()
+
+
 @pytest.mark.parametrize("start", [1e-4, 1e-5, 3e-6])
 def test_a_base_rate_of_one_in_a_hundred_thousand_is_reached_and_kept(start):
     margin = round(np.log(start) * MARGIN_UNITS)
