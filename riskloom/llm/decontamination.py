@@ -47,48 +47,55 @@ _WORDS_AT_ONCE = 1 << 18
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many tiles each term occurs; the term ``TERMS`` counts the tiles."""
+    """In how many of the background's tiles each term occurs; ``TERMS`` counts the tiles."""
     counts = np.zeros(TERMS + 1, np.int64)
-    for batch in sliced(batches):
-        tiles = Passages.of(Words.of(batch["text"])).tiles
-        counts[:TERMS] += np.bincount(tiles.ravel(), minlength=TERMS)[:TERMS]
-        counts[TERMS] += len(tiles) - len(batch)
+    for batch in filter(len, batches):
+        terms = latent.bag_terms(batch)
+        copies = batch["copies"].to_numpy().repeat(terms.shape[1])
+        counts[:TERMS] += np.bincount(terms.ravel(), copies, TERMS)[:TERMS].astype(np.int64)
+        counts[TERMS] += batch["tiles"].to_numpy().sum()
     yield pa.record_batch({"term": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
-def _passage_rows(texts: DataFrame, one_per_text: bool) -> DataFrame:
-    """The texts' passages as term rows: all of them, or one of each text, picked by its hash."""
+def _passage_rows(texts: DataFrame) -> DataFrame:
+    """All the texts' passages as term rows."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            passages = Passages.of(Words.of(batch["text"]))
-            terms = passages.terms()
-            if one_per_text:
-                draws = mix(terms.sum(axis=1, dtype=np.uint64))
-                terms = terms[[own[draws[own].argmin()] for _, own in groups(passages.text)]]
+            terms = Passages.of(Words.of(batch["text"])).terms()
             row, column = np.nonzero(terms < TERMS)
             yield latent.count_terms(row, terms[row, column], len(terms))
 
     return texts.select("text").mapInArrow(describe, latent.TERM_ROW)
 
 
-def background_passages(texts: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` distinct passages as term rows, each from another text.
+def background_passages(texts: DataFrame) -> DataFrame:
+    """Every whole text, cut end to end into passages, as the rows of :class:`latent.Bags`.
 
-    Passages are cut where their texts are read, so no text is shuffled, and copies count once.
+    Passages are cut where their texts are read, so no text is shuffled. Equal ones make one row,
+    which counts their ``copies`` and ``tiles``.
     """
-    passages = _passage_rows(shortlist(texts, limit, texts.count(), "text"), one_per_text=True)
-    return passages.distinct().orderBy(F.xxhash64("terms", "frequencies")).limit(limit)
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            terms, tiles = Passages.of(Words.of(batch["text"])).end_to_end()
+            bags = pa.array([bag.tobytes() for bag in terms.astype(np.int16)], pa.binary())
+            yield pa.record_batch({"terms": bags, "tiles": tiles})
+
+    passages = texts.select("text").mapInArrow(cut, "terms BINARY, tiles BIGINT")
+    return passages.groupBy("terms").agg(F.expr("count(*) copies"), F.expr("sum(tiles) tiles"))
 
 
 def _latent_space(texts: DataFrame, items: DataFrame, rank: int, background: int) -> np.ndarray:
-    """Each term's weighted latent vector, with IDF from the whole corpus."""
-    idf = latent.inverse_frequencies(texts.mapInArrow(_count_terms, "term BIGINT, n BIGINT"))
+    """Each term's weighted latent vector, from all the items and the whole corpus."""
+    passages, corpus = pin_measured(background_passages(texts))
+    idf = latent.inverse_frequencies(passages.mapInArrow(_count_terms, "term BIGINT, n BIGINT"))
+    own = _passage_rows(items).withColumn("weight", F.lit(1.0))
+    rows, measured = pin_measured(own.repartition(F.xxhash64("terms")))
     # The items must shape the space. The corpus only adds what very many of its passages share.
-    own = _passage_rows(items, one_per_text=False).withColumn("weight", F.lit(1.0))
-    other = background_passages(texts, background).withColumn("weight", F.lit(0.2))
-    rows, measured = pin_measured(own.union(other).repartition(F.xxhash64("terms")))
-    basis = latent.randomised_svd(rows, measured["rows"], idf, rank)
+    weight = 0.2 * math.sqrt(min(1, background / max(1, corpus["rows"])))
+    bags = latent.Bags(passages.select("terms"), corpus["rows"], weight)
+    basis = latent.randomised_svd(rows, measured["rows"], idf, rank, bags=bags)
     return np.pad(idf[:, None] * basis, ((0, 1), (0, 0)))
 
 
@@ -135,13 +142,15 @@ class LeakFinder:
         """Prepare the search of ``docs`` for items (``item_id``, ``text`` and maybe ``answer``).
 
         Term frequencies are counted over all documents. The SVD takes every passage of every item,
-        and one passage from each of at most ``background`` documents.
+        and every document whole.
 
         A question of under ``rule.min_words`` words counts together with its answer. If both are
         still too short, a text must hold their words in a row, and the same symbols between the
         question's words: "1 + 2" is no copy of "1 2".
 
         :param rank: by default it grows with the benchmark, which keeps chance candidates down
+        :param background: however many passages the corpus has, together they weigh at most as
+            much as this many, so that they do not crowd the items out of the space
         :param min_likeness: a candidate's cosine must reach this share of the one it would have if
             it held the item's passage word for word, so that short items are found as well
         """

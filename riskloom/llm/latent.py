@@ -7,7 +7,8 @@ added up and fetched.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,11 @@ TERMS = 1 << 14
 # A sparse row: its distinct terms and their frequencies, damped as the caller sees fit.
 TERM_ROW = "terms ARRAY<SMALLINT>, frequencies ARRAY<FLOAT>"
 ROWS_PER_TASK = 4096
+# A task takes this many bags for each column of the basis, so that they outweigh its product.
+_BAGS_PER_COLUMN = 768
+# Terms in over this share of a batch's bags are multiplied as a dense matrix.
+_DENSE_SHARE = 1 / 24
+_VECTORS_AT_ONCE = 256
 _OVERSAMPLING = 10
 _SLABS = 16
 
@@ -58,16 +64,71 @@ def unit_length(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(lengths, np.float32(1e-12))[..., None]
 
 
-def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``A.T @ A @ basis``, where each row of ``A`` is a TF-IDF row as long as its ``weight``."""
+class Bags(NamedTuple):
+    """Very many short rows of one ``weight``.
+
+    :param rows: ``terms``, as equally many sorted 16-bit numbers. They are filled up with
+        ``TERMS``, and hold any other term at most twice.
+    """
+
+    rows: DataFrame
+    n_rows: int
+    weight: float
+
+
+def _add_rows(total: np.ndarray, rows: pa.RecordBatch, idf: np.ndarray, basis: np.ndarray) -> None:
+    for (terms, counts), weight in zip(sparse_rows(rows), rows["weight"].to_pylist()):
+        row = weight * unit_length(counts * idf[terms])
+        total[terms] += np.outer(row, row @ basis[terms])
+
+
+def bag_terms(bags: pa.RecordBatch) -> np.ndarray:
+    """The terms of a batch of bags, as one row for each."""
+    return np.frombuffer(b"".join(bags["terms"].to_pylist()), np.int16).reshape(len(bags), -1)
+
+
+def _sums(
+    vectors: np.ndarray, picks: np.ndarray, sizes: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some lists' numbers and the sums of the vectors they pick, for lists that lie end to end."""
+    firsts = np.cumsum(sizes) - sizes
+    for size in np.unique(sizes[sizes > 0]):
+        lists, step = np.flatnonzero(sizes == size), max(1, _VECTORS_AT_ONCE // size)
+        own = picks[firsts[lists] + np.arange(size)[:, None]]
+        for start in range(0, len(lists), step):
+            some = slice(start, start + step)
+            yield lists[some], vectors.take(own[:, some], axis=0).sum(axis=0)
+
+
+def _add_bags(total: np.ndarray, bags: pa.RecordBatch, idf: np.ndarray, basis: np.ndarray) -> None:
+    """The IDF only sets the bags' lengths here; the caller weighs ``basis`` and ``total`` by it."""
+    terms = bag_terms(bags)
+    squares = np.pad(idf * idf, (0, 1))[terms]
+    squares[:, 1:][terms[:, 1:] == terms[:, :-1]] *= 3
+    counts = np.append(np.bincount(terms.ravel(), minlength=TERMS)[:TERMS], 0)
+    is_dense = counts > _DENSE_SHARE * len(terms)
+    dense, in_dense = np.zeros((len(terms), is_dense.sum()), np.float32), is_dense[terms]
+    cells = in_dense.nonzero()[0] * dense.shape[1] + (is_dense.cumsum() - 1)[terms[in_dense]]
+    np.add.at(dense.ravel(), cells, np.float32(1))
+    is_rare = ~in_dense & (terms < TERMS)
+    rare, vectors = terms[is_rare], dense @ basis[is_dense[:TERMS]]
+    for own, sums in _sums(basis, rare, is_rare.sum(axis=1)):
+        vectors[own] += sums
+    vectors /= squares.sum(axis=1, keepdims=True)
+    total[is_dense[:TERMS]] += dense.T @ vectors
+    holders = is_rare.nonzero()[0][rare.argsort(kind="stable")]
+    for own, sums in _sums(vectors, holders, counts * ~is_dense):
+        total[own] += sums
+
+
+def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray, add: Callable) -> np.ndarray:
+    """``A.T @ A @ basis`` for the TF-IDF rows ``A``, to which ``add`` adds each batch's share."""
     shared = rows.sparkSession.sparkContext.broadcast(basis)
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros_like(shared.value)
-        for batch in batches:
-            for (terms, counts), weight in zip(sparse_rows(batch), batch["weight"].to_pylist()):
-                row = weight * unit_length(counts * idf[terms])
-                product[terms] += np.outer(row, row @ shared.value[terms])
+        for batch in filter(len, batches):
+            add(product, batch, idf, shared.value)
         for number, slab in enumerate(np.split(product, _SLABS)):
             yield pa.record_batch({"slab": [number], "cells": [slab.tobytes()]})
 
@@ -94,17 +155,29 @@ def _whitening(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def randomised_svd(
-    rows: DataFrame, n_rows: int, idf: np.ndarray, rank: int, passes: int = 2, seed: int = 0
+    rows: DataFrame,
+    n_rows: int,
+    idf: np.ndarray,
+    rank: int,
+    passes: int = 2,
+    seed: int = 0,
+    bags: Bags | None = None,
 ) -> np.ndarray:
     """The leading right singular vectors as columns; those beyond the rows' own rank are zero.
 
     :param rows: ``TERM_ROW`` and a ``weight``; read once in each pass, so best pinned
     :param passes: each one after the first is a power iteration
+    :param bags: further rows of the same matrix, also read in each pass
     """
     rows = rows.coalesce(max(2, -(-n_rows // ROWS_PER_TASK)))
     basis = np.random.default_rng(seed).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
     for _ in range(passes):
-        product = _gram_product(rows, idf, basis)
+        product = _gram_product(rows, idf, basis, _add_rows)
+        if bags and bags.n_rows:
+            tasks = max(2, -(-bags.n_rows // (_BAGS_PER_COLUMN * (rank + _OVERSAMPLING))))
+            share = _gram_product(bags.rows.coalesce(tasks), idf, idf[:, None] * basis, _add_bags)
+            share *= bags.weight**2 * idf[:, None]
+            product += share
         # With Q an orthonormal basis of A @ basis, this is (Q.T @ A).T.
         basis = product @ _whitening(basis, product)
         basis = basis @ _whitening(basis, basis)

@@ -51,6 +51,14 @@ class Passages:
     def terms(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
         return np.hstack([self.tiles[self.tile[chosen]], self.tiles[self.tile[chosen] + 1]])
 
+    def end_to_end(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted terms and numbers of tiles of passages that together hold every tile once."""
+        is_empty, place = self.tiles[:, 0] == TERMS, np.arange(len(self.tiles))
+        since_empty = place - np.maximum.accumulate(np.where(is_empty, place, -1))
+        firsts = np.flatnonzero(since_empty % 2)
+        terms = np.sort(np.hstack([self.tiles[firsts], self.tiles[firsts + 1]]))
+        return terms, 2 - is_empty[firsts + 1]
+
     def vectors(self, term_vectors: np.ndarray, chosen: slice = slice(None)) -> np.ndarray:
         """The latent vectors of a range of passages. ``term_vectors`` ends in a row of zeros."""
         tile = self.tile[chosen]

@@ -5,16 +5,19 @@ import random
 import re
 from dataclasses import replace
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskloom.llm import decontamination, jobs
+from riskloom.llm import decontamination, jobs, latent
 from riskloom.llm.decontamination import LeakFinder
 from riskloom.llm.item_blocks import RESIDENT_BLOCKS
 from riskloom.llm.overlap import Item, OverlapRule
-from riskloom.llm.texts import id_and_bytes
+from riskloom.llm.passages import terms_of
+from riskloom.llm.texts import Words, id_and_bytes
 from riskloom.sources.tables import small_table
 from tests.llm.corpora import VOCABULARY, documents, odd_rows, prose, words
 from tests.support import rows_of
@@ -172,8 +175,31 @@ def test_more_blocks_than_a_worker_holds_are_all_searched(spark, monkeypatch):
 def test_a_much_copied_text_gives_one_background_passage(spark):
     rows = [(n, prose(min(n, 20), 100)) for n in range(100)]
     texts = id_and_bytes(documents(spark, rows))
-    assert decontamination.background_passages(texts, 50).count() == 21
-    assert decontamination.background_passages(texts, 10).distinct().count() == 10
+    passages = rows_of(decontamination.background_passages(texts))
+    assert len(passages) == len(set(passages)) == 21 * 2
+
+
+def test_every_word_of_every_document_shapes_the_space(spark):
+    # Made up for the test: texts that share a word in every tile, and no other.
+    texts = [" ".join(f"d{n}w{at}" if at % 32 else "the" for at in range(150)) for n in range(8)]
+    items = small_table(spark, [(1, " ".join(texts[0].split()[:64]), None)], ITEMS)
+    finder = LeakFinder.fit(documents(spark, list(enumerate(texts))), items, background=4)
+    terms = terms_of(Words.of(pa.array(texts, pa.binary())).hashes)
+    assert np.linalg.norm(finder.term_vectors.value[terms], axis=1).min() > 0.01
+    assert np.linalg.matrix_rank(finder.term_vectors.value) == 8 * 3
+
+
+def test_bags_give_the_singular_vectors_of_their_tf_idf_rows(spark):
+    draw = np.random.default_rng(0)
+    pool = np.append(np.arange(12).repeat(2), [latent.TERMS] * 3).astype(np.int16)
+    terms = [np.sort(draw.permutation(pool)[:8]) for _ in range(200)]
+    idf = draw.uniform(1, 2, latent.TERMS).astype(np.float32)
+    table = small_table(spark, [(bag.tobytes(),) for bag in terms], "terms BINARY")
+    rows = small_table(spark, [([3], [1.0], 1.0)], f"{latent.TERM_ROW}, weight DOUBLE")
+    found = latent.randomised_svd(rows, 1, idf, rank=4, bags=latent.Bags(table, 200, 0.2))
+    dense = np.array([np.bincount(bag, minlength=12)[:12] for bag in terms]) * idf[:12]
+    exact = np.linalg.svd(np.vstack([0.2 * latent.unit_length(dense), np.eye(12)[3]]))[2][:4]
+    np.testing.assert_allclose(np.abs(exact @ found[:12]), np.eye(4), atol=1e-3)
 
 
 def test_no_items_or_no_documents(spark):
