@@ -3,11 +3,13 @@
 Events are aggregated in long form, one row per entity and window, and widened last. That keeps
 the aggregate narrow enough for whole-stage code generation and lets every task combine a heavy
 entity's events before they are shuffled. The window statistics, the distinct counts and the latest
-event each scan only the columns and dates they need.
+event each scan only the columns and dates they need. Where a task reads more events than it can
+aggregate in little memory, they are first dealt into ranges of entity and time.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +29,9 @@ from riskloom.operators.features.spec import (
 )
 from riskloom.operators.joins import join_groups
 
+# An event can open a wide group in every window, so a task aggregates only about this many.
+EVENTS_PER_TASK = 150_000
+
 _AGGREGATES = {
     "min": "min({units}){to_amount}",
     "max": "max({units}){to_amount}",
@@ -151,11 +156,27 @@ def with_ratios(statistics: DataFrame, spec: FeatureSpec) -> DataFrame:
     return statistics.selectExpr("*", *quotients)
 
 
+def _tasks_needed(events: DataFrame) -> int | None:
+    """Over how many tasks to deal the events; ``None`` if no task reads too many as it is."""
+    sizes = events.groupBy(F.spark_partition_id()).count()
+    most, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    return math.ceil(total / EVENTS_PER_TASK) if most and most > EVENTS_PER_TASK else None
+
+
 def window_statistics(observed: DataFrame, spec: FeatureSpec, dates: Dates) -> DataFrame:
-    """One row per key and window that holds an event. Nulls are kept."""
+    """One row per key and window that holds an event. Nulls are kept.
+
+    The events are counted at once, to size the tasks.
+    """
     keys, units = dates.keys(spec), Units(observed, spec)
     recent = observed.filter(is_since(spec, dates.first - timedelta(spec.longest_window)))
-    rows = in_each_window(units.add_to(recent), spec)
+    tasks = _tasks_needed(recent)
+
+    def dealt(rows: DataFrame, within_key: str) -> DataFrame:
+        """Ranges keep a key's rows together, unless they are too many for one task."""
+        return rows.repartitionByRange(tasks, *keys, within_key) if tasks else rows
+
+    rows = in_each_window(dealt(units.add_to(recent), spec.time), spec)
     for column, marker in zip(spec.distinct, spec.distinct_counts):
         # A value is in a window if its latest sighting is, so one row per value serves them all.
         sightings = (
@@ -163,7 +184,7 @@ def window_statistics(observed: DataFrame, spec: FeatureSpec, dates: Dates) -> D
             .groupBy(*keys, column)
             .agg(F.max(spec.time).alias(spec.time), F.lit(True).alias(marker))
         )
-        markers = in_each_window(dates.stamp(sightings), spec)
+        markers = in_each_window(dates.stamp(dealt(sightings, column)), spec)
         rows = rows.unionByName(markers.select(*keys, WINDOW, marker), allowMissingColumns=True)
     if not spec.window_statistics:
         return rows.select(*keys, WINDOW).distinct()

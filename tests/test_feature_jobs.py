@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators.features import builder
 from riskloom.plans import features, features_sql, input_checks, input_checks_sql
 from riskloom.sources.tables import read_table
 from tests.support import assert_all_match_sql, assert_matches_sql, rows_of, run_sql
@@ -62,3 +63,18 @@ def test_daily_coverage_is_close_to_the_true_counts(spark, tables):
     for estimate, truth in zip(estimates, truths, strict=True):
         assert estimate[:3] == truth[:3]
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2 if truth[2] else 0)
+
+
+@pytest.mark.parametrize("job", [features.labelled_loan_features, features.loan_window_blocks])
+def test_a_task_aggregates_a_bounded_number_of_events(spark, supplied, monkeypatch, job):
+    in_each_window, fullest = builder.in_each_window, []
+
+    def watched(rows, spec):
+        sizes = rows.groupBy(F.spark_partition_id()).count()
+        fullest.append(sizes.agg(F.max("count")).first()[0])
+        return in_each_window(rows, spec)
+
+    monkeypatch.setattr(builder, "in_each_window", watched)
+    monkeypatch.setattr(builder, "EVENTS_PER_TASK", 1500)
+    assert_matches_sql(job(spark, supplied), JOBS[job], supplied)
+    assert len(fullest) == 2 and max(fullest) < 2250
