@@ -74,8 +74,10 @@ def maintain_weekly_lookback(
     weeks = ", ".join(map(str, range(days // 7 + 1)))
     events = builder.prepare(events, spec)
     units = builder.Units(events, spec)
+    # Each event opens several groups, so a batch is first dealt over the state's many partitions.
     running = (
         units.add_to(events)
+        .repartition(*spec.keys, F.expr(f"trunc({day}, 'month')"))
         .withColumn("_week", F.expr(f"explode(array({weeks}))"))
         .withColumn(AS_OF, F.expr(f"{day} + (6 - weekday({day}) + 7 * _week)"))
         .filter(builder.has_happened(spec, F.col(AS_OF)) & F.expr(f"{day} >= {AS_OF} - {days}"))

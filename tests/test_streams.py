@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskloom.operators.boosting.model import load_models, predict
 from riskloom.plans import features_sql
 from riskloom.plans.models import FOLD_PARAMS
+from riskloom.sources import folders, replay
 from riskloom.sources.tables import STREAM_SCHEMAS, read_table
 from riskloom.streaming import features, final_results_sql, ledger, profile, scoring
 from tests.support import assert_all_match_sql, assert_matches_sql, assert_same_table, files_under
@@ -97,6 +98,16 @@ def test_state_is_partitioned_as_asked_and_the_session_left_alone(spark, awkward
     assert len(list(tmp_path.glob("checkpoints/main/state/0/[0-9]*"))) == 3
 
 
+def test_the_state_grows_with_the_table_unless_it_exists(spark, awkward, tmp_path, monkeypatch):
+    size = folders.size_in_bytes(spark, f"{awkward}/txn_events.parquet")
+    for shares in (10.5, 20):
+        monkeypatch.setattr(replay, "STATE_PARTITION_BYTES", size / shares)
+        weekly = features.stream_txn_weekly_lookback(spark, awkward, str(tmp_path))
+        assert_matches_sql(weekly, final_results_sql.STREAM_TXN_WEEKLY_LOOKBACK, awkward)
+        assert len(list(tmp_path.glob("checkpoints/main/state/0/[0-9]*"))) == 11
+        forget_the_last_commit(tmp_path)
+
+
 def test_rows_land_once_and_unchanged_and_the_rest_is_set_aside(spark, awkward, tmp_path):
     ledger.stream_txn_landing(spark, awkward, str(tmp_path))
     forget_the_last_commit(tmp_path)
