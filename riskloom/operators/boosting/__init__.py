@@ -8,7 +8,7 @@ every setting at once.
 
 * ``dataset``: features, their bins and the training rows
 * ``trees`` and ``growth``: finished trees, and the choice of their splits and leaf values
-* ``blocks`` and ``tally``: what a task measures
+* ``blocks``, ``bundles`` and ``tally``: what a task measures
 * ``passes``: the Spark job around that
 * ``training``: the loop over passes, with early stopping
 * ``model``: scoring and storing fitted models

@@ -200,6 +200,32 @@ def test_large_nodes_are_summed_by_feature_pairs_and_as_exactly_as_small_ones(mo
             assert (histogram == np.hstack([np.bincount(own, weights) for own in codes])).all()
 
 
+@pytest.mark.parametrize("dense", [0, 3])
+def test_rows_in_the_usual_bins_of_sparse_features_are_summed_without_a_visit(monkeypatch, dense):
+    random, size = np.random.default_rng(2), 8001
+    recent, earlier = random.random((2, size)) < [[0.05], [0.2]]
+    kinds = [(recent, 1)] * 7 + [(earlier, 0), (earlier, 9)] * 3 + [(False, 4)]
+    kinds += [(True, 0)] * dense
+    codes = np.array([np.where(on, random.integers(16, size=size), rest) for on, rest in kinds])
+    codes, labels = random.permutation(codes).astype(np.uint8), random.integers(2, size=size)
+    block = blocks.Block.of(codes, *map(pa.array, (labels, np.arange(size) % 4, np.arange(size))))
+    first = passes._first_tile((0, *(array.tobytes() for array in block)))
+    (tile,) = passes._add_trees({}, 1, 0, [first])
+    singles, visits = blocks._FeaturePairs._singles, []
+
+    def watched(self, pairs, rows, gradients):
+        visits.append(len(pairs) * len(rows))
+        return singles(self, pairs, rows, gradients)
+
+    monkeypatch.setattr(blocks._FeaturePairs, "_singles", watched)
+    order = blocks.Order.of({0: blocks.Request(SMALL, 3, (), 0, [()], ())})
+    found = tile.measure(order, [16] * len(codes))
+    assert 0 < sum(visits) < (1 + (dense + 1) // 2) * found.rows[0]
+    for histogram, each in zip(found.histograms[0], (0.5 - labels, 0.25)):
+        weights = each * blocks.UNITS * (block.folds != 3)
+        assert (histogram == np.hstack([np.bincount(own, weights, 16) for own in codes])).all()
+
+
 @pytest.mark.parametrize("start", [1e-4, 1e-5, 3e-6])
 def test_a_base_rate_of_one_in_a_hundred_thousand_is_reached_and_kept(start):
     margin = round(np.log(start) * MARGIN_UNITS)
