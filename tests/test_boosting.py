@@ -2,6 +2,7 @@
 
 import pickle
 from dataclasses import replace
+from threading import Event
 
 import numpy as np
 import pyarrow as pa
@@ -328,6 +329,25 @@ def test_no_tree_is_finished_beyond_the_stop(data, monkeypatch):
     assert steps[-2:] == [fit.best_round + 2, fit.best_round + 3]
 
 
+def test_a_pass_does_not_wait_for_the_scores_of_earlier_trees(data, monkeypatch):
+    candidates = [Candidate(replace(SMALL, tree_limit=trees), (1,)) for trees in (1, 2)]
+    expected = fit_all(data, candidates, Stopping("log_loss", 3))
+    run, score, second_tree = passes.Passes.run, passes.Passes.score, Event()
+
+    def watched(self, requests):
+        if requests[1].step:
+            second_tree.set()
+        return run(self, requests)
+
+    def held_back(self, requests):
+        assert second_tree.wait(20)
+        return score(self, requests)
+
+    monkeypatch.setattr(passes.Passes, "run", watched)
+    monkeypatch.setattr(passes.Passes, "score", held_back)
+    assert fit_all(data, candidates, Stopping("log_loss", 3)) == expected
+
+
 def test_stored_models_come_back_unchanged(spark, data, tmp_path):
     models = fit_all(data, [Candidate(SMALL, (0, 1))])[0].models
     save_models(spark, models, str(tmp_path / "models.json"))
