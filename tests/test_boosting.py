@@ -11,6 +11,7 @@ from pyspark import RDD
 from pyspark.sql import functions as F
 
 from riskloom.operators.boosting import blocks, growth, passes, training
+from riskloom.operators.boosting.bundles import sparse_bundles
 from riskloom.operators.boosting.dataset import Features, TrainingSet, bin_edges
 from riskloom.operators.boosting.model import load_models, predict, save_models
 from riskloom.operators.boosting.params import Stopping, TreeParams
@@ -227,6 +228,28 @@ def test_rows_in_the_usual_bins_of_sparse_features_are_summed_without_a_visit(mo
         assert (histogram == np.hstack([np.bincount(own, weights, 16) for own in codes])).all()
 
 
+def test_nodes_with_the_same_rows_share_one_look_at_their_bins(monkeypatch):
+    random, widths, size = np.random.default_rng(3), [8] * 9, 5000
+    codes = random.integers(8, size=(9, size), dtype=np.uint8)
+    codes[2:] *= random.random(size) < 0.1
+    columns = random.integers(2, size=size), np.arange(size) % 2, np.arange(size)
+    block = blocks.Block.of(codes, *map(pa.array, columns))
+    margins = dict(enumerate(random.integers(-9000, 9000, size=(6, size))))
+    requests = {model: blocks.Request(SMALL, model % 2, (), 0, [()], ()) for model in margins}
+    orders = [blocks.Order.of({model: request}) for model, request in requests.items()]
+    alone = [blocks.Tile(block, margins).measure(order, widths).histograms for order in orders]
+    sums, looks = blocks._FeaturePairs.sums, []
+
+    def watched(self, rows, gradients):
+        looks.append(len(rows))
+        return sums(self, rows, gradients)
+
+    monkeypatch.setattr(blocks._FeaturePairs, "sums", watched)
+    tile = blocks.Tile(block, margins, sparse_bundles(codes))
+    together = tile.measure(blocks.Order.of(requests), widths)
+    assert looks == [size // 2] * 2 and (together.histograms == np.vstack(alone)).all()
+
+
 @pytest.mark.parametrize("start", [1e-4, 1e-5, 3e-6])
 def test_a_base_rate_of_one_in_a_hundred_thousand_is_reached_and_kept(start):
     margin = round(np.log(start) * MARGIN_UNITS)
