@@ -154,6 +154,14 @@ def test_no_partition_holds_all_rows_or_outgrows_its_bound(models, rows):
     assert rows / stripes * (200 + 4 * models / teams) <= passes.PARTITION_BYTES
 
 
+@pytest.mark.parametrize("rows", [1, 300, 20_000])
+def test_a_tile_fills_a_tcp_segment_and_only_a_small_one_is_padded(rows):
+    block = blocks.Block.of(np.ones((3, rows), np.uint8), *[pa.array([1] * rows)] * 3)
+    fields = [array.tobytes() for array in block]
+    (tile,) = passes._add_trees({}, 1, 0, [passes._first_tile((0, *fields))])
+    assert 0 < len(pickle.dumps(tile)) - max(2**16, sum(map(len, fields))) < 2000
+
+
 def test_trees_keep_to_their_limits_and_samples(data):
     params = replace(SMALL, num_leaves=5, max_depth=None, colsample_bytree=0.5)
     (model,) = fit_all(data, [Candidate(params)])[0].models
