@@ -156,7 +156,8 @@ def test_no_partition_holds_all_rows_or_outgrows_its_bound(models, rows):
 
 @pytest.mark.parametrize("rows", [1, 300, 20_000])
 def test_a_tile_fills_a_tcp_segment_and_only_a_small_one_is_padded(rows):
-    block = blocks.Block.of(np.ones((3, rows), np.uint8), *[pa.array([1] * rows)] * 3)
+    codes = np.random.default_rng(0).integers(32, size=(3, rows), dtype=np.uint8)
+    block = blocks.Block.of(codes, *[pa.array([1] * rows)] * 3)
     fields = [array.tobytes() for array in block]
     (tile,) = passes._add_trees({}, 1, 0, [passes._first_tile((0, *fields))])
     assert 0 < len(pickle.dumps(tile)) - max(2**16, sum(map(len, fields))) < 2000
@@ -236,6 +237,27 @@ def test_rows_in_the_usual_bins_of_sparse_features_are_summed_without_a_visit(mo
         assert (histogram == np.hstack([np.bincount(own, weights, 16) for own in codes])).all()
 
 
+@pytest.mark.parametrize("dense", [0, 1])
+def test_a_sparse_tile_is_small_and_answers_like_a_full_one(dense):
+    random, size = np.random.default_rng(4), blocks.BLOCK_ROWS - dense
+    codes = random.integers(16, size=(20, size), dtype=np.uint8)
+    codes[dense:9] *= random.random(size) < 0.05
+    codes[9:, random.random(size) < 0.8] = 5
+    columns = random.integers(2, size=size), np.arange(size) % 4, np.arange(size)
+    block = blocks.Block.of(random.permutation(codes), *map(pa.array, columns))
+    sent = pickle.dumps(passes._first_tile((0, *(array.tobytes() for array in block))))
+    assert len(sent) < 0.45 * len(pickle.dumps(block))
+
+    lefts = [blocks.condition((feature, 12, feature % 2)) for feature in range(20)]
+    trees = [blocks.Leaves.of([(left,), (left + 1,)], [-300, 700]) for left in lefts]
+    paths = [(), *((left,) for left in lefts), *((lefts[0] + 1, left + 1) for left in lefts)]
+    order = blocks.Order.of({0: blocks.Request(SMALL, 3, trees, 20, paths, ())})
+    tiles = pickle.loads(sent), blocks.Tile(block, {})
+    found, expected = (tile.measure(order, [16] * 20) for tile in tiles)
+    assert found.rows.min() < 1000 and (found.rows == expected.rows).all()
+    assert (found.histograms == expected.histograms).all()
+
+
 def test_nodes_with_the_same_rows_share_one_look_at_their_bins(monkeypatch):
     random, widths, size = np.random.default_rng(3), [8] * 9, 5000
     codes = random.integers(8, size=(9, size), dtype=np.uint8)

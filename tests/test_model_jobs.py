@@ -5,6 +5,7 @@ import shutil
 from dataclasses import replace
 from functools import partial
 from itertools import product
+from threading import Event
 
 import numpy as np
 import pandas as pd
@@ -281,6 +282,30 @@ def test_the_features_with_nine_tenths_of_the_splits_are_kept_and_refitted(resul
     assert features[["auc_all", "auc_kept"]].min(axis=None) >= 0.6
 
 
+def test_the_first_fit_is_judged_while_the_kept_features_are_refitted(spark, awkward, monkeypatch):
+    columns = "id AS cust_id", "current_date() AS prt_dt", "int(id % 2) AS label"
+    table = spark.range(400).selectExpr(*columns, "id % 2 AS telling", "0 AS constant")
+    fit, roc_auc, judging = studies._fit_customer_folds, studies.roc_auc, Event()
+
+    def held_back(training, params):
+        assert "constant" in training.columns or judging.wait(20)
+        return fit(training, params)
+
+    def watched(scored):
+        judging.set()
+        return roc_auc(scored)
+
+    monkeypatch.setattr(studies, "_build_together", lambda *_: [table, table])
+    monkeypatch.setattr(studies, "_fit_customer_folds", held_back)
+    monkeypatch.setattr(studies, "roc_auc", watched)
+    params = replace(models.FOLD_PARAMS, tree_limit=1)
+    found = studies.event_feature_selection(spark, awkward, params=params).orderBy("rank_no")
+    assert list(map(tuple, found.collect())) == [
+        ("telling", 4, 1, True, 4, 1.0, 1.0),
+        ("constant", 0, 2, False, None, 1.0, 1.0),
+    ]
+
+
 def test_a_stopped_study_redoes_only_its_missing_steps(results, run, workdirs):
     folder = workdirs / "events_to_model_study"
     assert len(pd.read_parquet(folder / "feature_profile")) == 256
