@@ -19,10 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.randomness import mix
 from riskloom.llm import latent
 from riskloom.llm.arrays import groups, offsets_of, spread, stretches
-from riskloom.llm.examples import shortlist
 from riskloom.llm.item_blocks import ItemBlock, read_block, write_blocks
 from riskloom.llm.latent import TERMS
 from riskloom.llm.overlap import Match, OverlapRule, copies_of, symbols_of

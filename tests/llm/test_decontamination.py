@@ -189,6 +189,22 @@ def test_every_word_of_every_document_shapes_the_space(spark):
     assert np.linalg.matrix_rank(finder.term_vectors.value) == 8 * 3
 
 
+def test_term_counts_are_exact_far_beyond_the_background_weight(spark, monkeypatch):
+    # Made up for the test: a word in every text, one in every seventh and one in a single text.
+    rows = [(n, "every" + " seventh" * (n % 7 == 0) + " single" * (n == 5)) for n in range(7000)]
+    inverse_frequencies, found = latent.inverse_frequencies, []
+
+    def watched(counts):
+        found.append(inverse_frequencies(counts))
+        return found[-1]
+
+    monkeypatch.setattr(latent, "inverse_frequencies", watched)
+    items = small_table(spark, [(1, prose(1, 20), None)], ITEMS)
+    LeakFinder.fit(documents(spark, rows), items, rank=4, background=4)
+    terms = terms_of(Words.of(pa.array([b"every seventh single"])).hashes)
+    np.testing.assert_allclose(found[0][terms], np.log1p(7001 / np.array([7001, 1001, 2])), 1e-6)
+
+
 def test_bags_give_the_singular_vectors_of_their_tf_idf_rows(spark):
     draw = np.random.default_rng(0)
     pool = np.append(np.arange(12).repeat(2), [latent.TERMS] * 3).astype(np.int16)
