@@ -108,10 +108,14 @@ def _join_short_questions(items: DataFrame, min_words: int) -> DataFrame:
         return map_texts(lambda texts: np.diff(Words.of(texts).offsets), column, "BIGINT")
 
     asked, joined = F.col("question_words"), F.concat("text", F.lit(b" "), "answer")
+    is_short = asked < max(1, min_words)
+    # Both counts are taken in one step. A second step would give each task a second Python worker,
+    # which the executor keeps, and which then loads its own copy of every later model.
     return (
-        items.withColumn("question_words", n_words("text"))
-        .withColumn("text", F.when(asked < max(1, min_words), joined).otherwise(F.col("text")))
-        .withColumn("n_words", n_words("text"))
+        items.withColumns({"question_words": n_words("text"), "answer_words": n_words("answer")})
+        .withColumn("text", F.when(is_short, joined).otherwise(F.col("text")))
+        .withColumn("n_words", asked + F.when(is_short, F.col("answer_words")).otherwise(0))
+        .drop("answer_words")
         .filter((asked > 0) | (F.col("n_words") >= max(1, min_words)))
         .withColumn("question_words", F.when(asked > 0, asked).otherwise(F.col("n_words")))
     )

@@ -221,3 +221,19 @@ def test_bags_give_the_singular_vectors_of_their_tf_idf_rows(spark):
 def test_no_items_or_no_documents(spark):
     assert leaks_of(spark, [(1, prose(1, 50))], []) == [(1, [])]
     assert leaks_of(spark, [], [(1, prose(1, 50), None)]) == leaks_of(spark, [], []) == []
+
+
+def test_questions_and_answers_are_counted_by_one_python_worker_a_task(spark, capsys):
+    # Made up for the test; the second question ends in half a character.
+    items = [
+        (1, b"one two three four", b"five"),
+        (2, b"one two\xe4\xb8", b"\xadthree"),
+        (3, b"", b"one two three four five"),
+        (4, b"", b"yes"),
+    ]
+    table = spark.createDataFrame(items, "item_id BIGINT, text BINARY, answer BINARY")
+    joined = decontamination._join_short_questions(table, min_words=4)
+    counts = joined.select("item_id", "question_words", "n_words")
+    assert rows_of(counts) == [(1, 4, 4), (2, 2, 3), (3, 5, 5)]
+    joined.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
