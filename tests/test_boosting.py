@@ -401,6 +401,31 @@ def test_a_pass_does_not_wait_for_the_scores_of_earlier_trees(data, monkeypatch)
     assert fit_all(data, candidates, Stopping("log_loss", 3)) == expected
 
 
+def test_margins_are_stored_by_a_pass_that_does_not_wait_for_scores(data, monkeypatch):
+    candidates = [Candidate(replace(SMALL, tree_limit=2), (1,))]
+    expected = fit_all(data, candidates, Stopping("log_loss", 3))
+    monkeypatch.setattr(training, "PASSES_PER_STORE", (1, 1))
+    run, score, count = passes.Passes.run, passes.Passes.score, RDD.count
+    first_tree_stored, counted = Event(), []
+
+    def watched(self, requests):
+        answers = run(self, requests)
+        assert self._state.rdd.isCheckpointed()
+        if requests[0].step:
+            first_tree_stored.set()
+        return answers
+
+    def held_back(self, requests):
+        assert first_tree_stored.wait(20)
+        return score(self, requests)
+
+    monkeypatch.setattr(passes.Passes, "run", watched)
+    monkeypatch.setattr(passes.Passes, "score", held_back)
+    monkeypatch.setattr(RDD, "count", lambda self: counted.append(count(self)))
+    assert fit_all(data, candidates, Stopping("log_loss", 3)) == expected
+    assert len(counted) == 1
+
+
 def test_stored_models_come_back_unchanged(spark, data, tmp_path):
     models = fit_all(data, [Candidate(SMALL, (0, 1))])[0].models
     save_models(spark, models, str(tmp_path / "models.json"))
