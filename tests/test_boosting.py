@@ -258,6 +258,32 @@ def test_a_sparse_tile_is_small_and_answers_like_a_full_one(dense):
     assert (found.histograms == expected.histograms).all()
 
 
+def test_a_small_node_adds_its_rows_in_usual_bins_as_one_entry(monkeypatch):
+    random, size = np.random.default_rng(5), 8001
+    codes = random.integers(32, size=(12, size), dtype=np.uint8)
+    codes[1:, random.random(size) < 0.95] = 7
+    labels = random.integers(2, size=size)
+    block = blocks.Block.of(codes, *map(pa.array, (labels, np.arange(size) % 4, np.arange(size))))
+    tile = passes._first_tile((0, *(array.tobytes() for array in block)))
+    low, high = blocks.condition((0, 9, False)), blocks.condition((0, 29, False)) + 1
+    nodes = {(low,): codes[0] <= 9, (low, high): False, (high,): codes[0] > 29}
+    entries, added = blocks.bin_entries, []
+
+    def watched(*arguments):
+        for feature, places, amounts in entries(*arguments):
+            added.append(len(places))
+            yield feature, places, amounts
+
+    monkeypatch.setattr(blocks, "bin_entries", watched)
+    order = blocks.Order.of({0: blocks.Request(SMALL, 3, (), 0, list(nodes), ())})
+    found = tile.measure(order, [32] * 12)
+    assert found.rows.sum() < sum(added) < 2 * found.rows.sum()
+    for histograms, inside in zip(found.histograms, nodes.values()):
+        for histogram, each in zip(histograms, (0.5 - labels, 0.25)):
+            weights = each * blocks.UNITS * (inside & (block.folds != 3))
+            assert (histogram == np.hstack([np.bincount(own, weights, 32) for own in codes])).all()
+
+
 def test_nodes_with_the_same_rows_share_one_look_at_their_bins(monkeypatch):
     random, widths, size = np.random.default_rng(3), [8] * 9, 5000
     codes = random.integers(8, size=(9, size), dtype=np.uint8)
