@@ -25,7 +25,7 @@ from riskloom.llm.item_blocks import ItemBlock, read_block, write_blocks
 from riskloom.llm.latent import TERMS
 from riskloom.llm.overlap import Match, OverlapRule, copies_of, symbols_of
 from riskloom.llm.passages import TILE_WORDS, Passages, terms_of
-from riskloom.llm.texts import Words, map_texts, sliced, text_slices, utf8
+from riskloom.llm.texts import Words, map_texts, sliced, split_bytes, text_slices, utf8
 from riskloom.session import ship_package
 from riskloom.sources.folders import pin_measured
 
@@ -77,8 +77,9 @@ def background_passages(texts: DataFrame) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             terms, tiles = Passages.of(Words.of(batch["text"])).end_to_end()
-            bags = pa.array([bag.tobytes() for bag in terms.astype(np.int16)], pa.binary())
-            yield pa.record_batch({"terms": bags, "tiles": tiles})
+            packed = terms.astype(np.int16).view(np.uint8)
+            bags = split_bytes(packed.ravel(), np.arange(len(packed) + 1) * packed.shape[1])
+            yield pa.record_batch({"terms": bags.cast(pa.binary()), "tiles": tiles})
 
     passages = texts.select("text").mapInArrow(cut, "terms BINARY, tiles BIGINT")
     return passages.groupBy("terms").agg(F.expr("count(*) copies"), F.expr("sum(tiles) tiles"))

@@ -15,6 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.panels import add_gram_product, from_panels, to_panels
+from riskloom.llm.texts import joined_bytes
+
 # Terms are hashed into this many columns, which bounds a basis of rank 256 to 17 MB.
 TERMS = 1 << 14
 # A sparse row: its distinct terms and their frequencies, damped as the caller sees fit.
@@ -22,9 +25,6 @@ TERM_ROW = "terms ARRAY<SMALLINT>, frequencies ARRAY<FLOAT>"
 ROWS_PER_TASK = 4096
 # A task takes this many bags for each column of the basis, so that they outweigh its product.
 _BAGS_PER_COLUMN = 768
-# Terms in over this share of a batch's bags are multiplied as a dense matrix.
-_DENSE_SHARE = 1 / 24
-_VECTORS_AT_ONCE = 256
 _OVERSAMPLING = 10
 _SLABS = 16
 
@@ -84,41 +84,16 @@ def _add_rows(total: np.ndarray, rows: pa.RecordBatch, idf: np.ndarray, basis: n
 
 def bag_terms(bags: pa.RecordBatch) -> np.ndarray:
     """The terms of a batch of bags, as one row for each."""
-    return np.frombuffer(b"".join(bags["terms"].to_pylist()), np.int16).reshape(len(bags), -1)
-
-
-def _sums(
-    vectors: np.ndarray, picks: np.ndarray, sizes: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Some lists' numbers and the sums of the vectors they pick, for lists that lie end to end."""
-    firsts = np.cumsum(sizes) - sizes
-    for size in np.unique(sizes[sizes > 0]):
-        lists, step = np.flatnonzero(sizes == size), max(1, _VECTORS_AT_ONCE // size)
-        own = picks[firsts[lists] + np.arange(size)[:, None]]
-        for start in range(0, len(lists), step):
-            some = slice(start, start + step)
-            yield lists[some], vectors.take(own[:, some], axis=0).sum(axis=0)
+    return joined_bytes(bags["terms"])[0].view(np.int16).reshape(len(bags), -1)
 
 
 def _add_bags(total: np.ndarray, bags: pa.RecordBatch, idf: np.ndarray, basis: np.ndarray) -> None:
-    """The IDF only sets the bags' lengths here; the caller weighs ``basis`` and ``total`` by it."""
+    """The IDF only sets the bags' lengths here; the caller weighs both sets of panels by it."""
     terms = bag_terms(bags)
-    squares = np.pad(idf * idf, (0, 1))[terms]
-    squares[:, 1:][terms[:, 1:] == terms[:, :-1]] *= 3
-    counts = np.append(np.bincount(terms.ravel(), minlength=TERMS)[:TERMS], 0)
-    is_dense = counts > _DENSE_SHARE * len(terms)
-    dense, in_dense = np.zeros((len(terms), is_dense.sum()), np.float32), is_dense[terms]
-    cells = in_dense.nonzero()[0] * dense.shape[1] + (is_dense.cumsum() - 1)[terms[in_dense]]
-    np.add.at(dense.ravel(), cells, np.float32(1))
-    is_rare = ~in_dense & (terms < TERMS)
-    rare, vectors = terms[is_rare], dense @ basis[is_dense[:TERMS]]
-    for own, sums in _sums(basis, rare, is_rare.sum(axis=1)):
-        vectors[own] += sums
-    vectors /= squares.sum(axis=1, keepdims=True)
-    total[is_dense[:TERMS]] += dense.T @ vectors
-    holders = is_rare.nonzero()[0][rare.argsort(kind="stable")]
-    for own, sums in _sums(vectors, holders, counts * ~is_dense):
-        total[own] += sums
+    squares = np.pad(idf * idf, (0, 1)).take(terms)
+    repeated = np.einsum("ij,ij->i", squares[:, 1:], terms[:, 1:] == terms[:, :-1])
+    weights = 1 / (squares.sum(axis=1) + 2 * repeated)
+    add_gram_product(total, terms, weights, basis)
 
 
 def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray, add: Callable) -> np.ndarray:
@@ -129,7 +104,7 @@ def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray, add: Call
         product = np.zeros_like(shared.value)
         for batch in filter(len, batches):
             add(product, batch, idf, shared.value)
-        for number, slab in enumerate(np.split(product, _SLABS)):
+        for number, slab in enumerate(product.reshape(_SLABS, -1)):
             yield pa.record_batch({"slab": [number], "cells": [slab.tobytes()]})
 
     def add_up(parts: pa.Table) -> pa.Table:
@@ -139,10 +114,10 @@ def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray, add: Call
     schema = "slab BIGINT, cells BINARY"
     slabs = rows.mapInArrow(multiply, schema).groupBy("slab").applyInArrow(add_up, schema).toArrow()
     shared.destroy()
-    total = np.zeros_like(basis)
+    total = np.zeros((_SLABS, basis.size // _SLABS), np.float32)
     for number, cells in zip(slabs["slab"].to_pylist(), slabs["cells"]):
-        np.split(total, _SLABS)[number].flat = np.frombuffer(cells.as_buffer(), np.float32)
-    return total
+        total[number] = np.frombuffer(cells.as_buffer(), np.float32)
+    return total.reshape(basis.shape)
 
 
 def _whitening(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -175,9 +150,10 @@ def randomised_svd(
         product = _gram_product(rows, idf, basis, _add_rows)
         if bags and bags.n_rows:
             tasks = max(2, -(-bags.n_rows // (_BAGS_PER_COLUMN * (rank + _OVERSAMPLING))))
-            share = _gram_product(bags.rows.coalesce(tasks), idf, idf[:, None] * basis, _add_bags)
+            share = to_panels(idf[:, None] * basis)
+            share = _gram_product(bags.rows.coalesce(tasks), idf, share, _add_bags)
             share *= bags.weight**2 * idf[:, None]
-            product += share
+            product += from_panels(share, basis.shape[1])
         # With Q an orthonormal basis of A @ basis, this is (Q.T @ A).T.
         basis = product @ _whitening(basis, product)
         basis = basis @ _whitening(basis, basis)

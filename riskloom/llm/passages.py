@@ -12,7 +12,7 @@ from riskloom.llm.texts import Words
 
 # A passage is two tiles of this many words, and starts one tile after the one before it.
 TILE_WORDS = 32
-_TILES_AT_ONCE = 16
+_TILES_AT_ONCE = 8
 
 
 def terms_of(hashes: np.ndarray) -> np.ndarray:
@@ -37,8 +37,8 @@ class Passages:
         tile_counts = -(-lengths // TILE_WORDS)
         first_tile = offsets_of(tile_counts + 1)
         tiles = np.full((first_tile[-1], TILE_WORDS), TERMS, np.int32)
-        text, place = spread(lengths)
-        tiles.ravel()[first_tile[text] * TILE_WORDS + place] = terms_of(words.hashes)
+        shifts = np.repeat(first_tile[:-1] * TILE_WORDS - words.offsets[:-1], lengths)
+        tiles.ravel()[np.arange(len(shifts)) + shifts] = terms_of(words.hashes)
         tiles.sort(axis=1)
         tiles[:, 1:][tiles[:, 1:] == tiles[:, :-1]] = TERMS
         text, number = spread(tile_counts - (tile_counts > 1))
@@ -63,8 +63,13 @@ class Passages:
         """The latent vectors of a range of passages. ``term_vectors`` ends in a row of zeros."""
         tile = self.tile[chosen]
         tiles = self.tiles[tile[0] : tile[-1] + 2]
-        sums = np.empty((len(tiles), term_vectors.shape[1]), np.float32)
-        for start in range(0, len(tiles), _TILES_AT_ONCE):
-            some = slice(start, start + _TILES_AT_ONCE)
-            term_vectors.take(tiles[some].T, axis=0).sum(axis=0, out=sums[some])
-        return sums[tile - tile[0]] + sums[tile - tile[0] + 1]
+        tiles = np.pad(tiles, ((0, -len(tiles) % _TILES_AT_ONCE), (0, 0)), constant_values=TERMS)
+        # With a group's first terms side by side, then its second, one product sums all its tiles.
+        groups = tiles.reshape(-1, _TILES_AT_ONCE, TILE_WORDS).mT.astype(np.intp, order="C")
+        picked = np.empty((TILE_WORDS, _TILES_AT_ONCE, term_vectors.shape[1]), term_vectors.dtype)
+        ones, layers = np.ones(TILE_WORDS, picked.dtype), picked.reshape(TILE_WORDS, -1)
+        sums = np.empty((len(tiles), term_vectors.shape[1]), picked.dtype)
+        for terms, own in zip(groups, sums.reshape(len(groups), -1)):
+            term_vectors.take(terms, axis=0, out=picked, mode="clip")
+            ones.dot(layers, out=own)
+        return (sums[:-1] + sums[1:]).take(tile - tile[0], axis=0)

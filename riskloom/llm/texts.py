@@ -24,6 +24,8 @@ from riskloom.session import ship_package
 SLICE_BYTES = 1 << 18
 # Kana and CJK ideographs are written without spaces, so each counts as a word.
 _UNSPACED = range(0x3040, 0xA000)
+# How many bits of four 16-bit units lie beyond a span that has 0, 1, 2, 3 or more units left.
+_EXCESS_BITS = np.array([64, 48, 32, 16, 0], np.uint64)
 
 
 def utf8(text: Column | str = "text") -> Column:
@@ -106,12 +108,19 @@ def _folding() -> np.ndarray:
 
 def hash_spans(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty span of 16-bit ``units``, taken four units at a time."""
-    lanes = (ends - starts + 3) >> 2
-    span, lane = spread(lanes)
-    at = starts[span] + (lane << 2)
-    excess_bits = (np.maximum(at + 4 - ends[span], 0) << 4).view(np.uint64)
-    parts = mix(sliding_words(units)[at] << excess_bits) * (2 * lane + 1).view(np.uint64)
-    return mix(np.diff(np.cumsum(parts)[offsets_of(lanes)[1:] - 1], prepend=np.uint64(0)))
+    fours, sizes = sliding_words(units), ends - starts
+
+    def parts(spans: np.ndarray | slice, lane: np.ndarray | np.int64) -> np.ndarray:
+        excess_bits = _EXCESS_BITS.take(sizes[spans] - 4 * lane, mode="clip")
+        return mix(fours[starts[spans] + 4 * lane] << excess_bits) * (2 * lane + 1).view(np.uint64)
+
+    # Most words end within two lanes, so only the longer ones are spread out into theirs.
+    total, long = parts(slice(None), np.int64(0)), np.flatnonzero(sizes > 4)
+    total[long] += parts(long, np.int64(1))
+    long = np.flatnonzero(sizes > 8)
+    span, lane = spread((sizes[long] - 5) >> 2)
+    np.add.at(total, long[span], parts(long[span], lane + 2))
+    return mix(total)
 
 
 @dataclass(frozen=True)

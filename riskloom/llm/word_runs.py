@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from riskloom.functions.randomness import mix
 from riskloom.llm.arrays import offsets_of, spread, stretches
 
 _HITS_AT_ONCE = 1 << 20
+_SLOTS_PER_RUN = 12
+# Word hashes are scrambled already, so a polynomial in them is enough to hash a short run.
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` words from each place on that has so many left."""
     hashes = words
     for shift in range(1, size):
-        hashes = mix(hashes[:-1]) + words[shift:]
+        hashes = hashes[:-1] * _BASE + words[shift:]
     return hashes
 
 
@@ -39,14 +42,25 @@ class RunIndex:
             runs[size] = hashes[order], item[order]
         return cls(runs)
 
+    @cached_property
+    def _endings(self) -> np.ndarray:
+        """Which last bits the runs' hashes have. A run that ends otherwise needs no search."""
+        count = sum(len(hashes) for hashes, _ in self.runs.values())
+        taken = np.zeros(1 << (_SLOTS_PER_RUN * count).bit_length(), bool)
+        for hashes, _ in self.runs.values():
+            taken[hashes.view(np.int64) & (len(taken) - 1)] = True
+        return taken
+
     def hits(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In portions, every place in ``words`` where an item's run starts, and that item."""
         for size, (hashes, items) in self.runs.items():
             wanted = _run_hashes(words, size)
-            first = np.searchsorted(hashes, wanted)
-            places = np.flatnonzero(hashes.take(first, mode="clip") == wanted)
-            counts = np.searchsorted(hashes, wanted[places], "right") - first[places]
+            endings = wanted.view(np.int64) & (len(self._endings) - 1)
+            places = np.flatnonzero(self._endings.take(endings))
+            first = np.searchsorted(hashes, wanted[places])
+            is_held = hashes.take(first, mode="clip") == wanted[places]
+            places, first = places[is_held], first[is_held]
+            counts = np.searchsorted(hashes, wanted[places], "right") - first
             for start, stop in stretches(offsets_of(counts), _HITS_AT_ONCE):
                 hit, number = spread(counts[start:stop])
-                place = places[start + hit]
-                yield place, items[first[place] + number]
+                yield places[start + hit], items[first[start + hit] + number]
