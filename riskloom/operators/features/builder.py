@@ -4,13 +4,14 @@ Events are aggregated in long form, one row per entity and window, and widened l
 the aggregate narrow enough for whole-stage code generation and lets every task combine a heavy
 entity's events before they are shuffled. The window statistics, the distinct counts and the latest
 event each scan only the columns and dates they need. Where a task reads more events than it can
-aggregate in little memory, they are first dealt into ranges of entity and time.
+aggregate in little memory, they are first dealt out by entity and time.
 """
 
 from __future__ import annotations
 
 import math
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -156,24 +157,41 @@ def with_ratios(statistics: DataFrame, spec: FeatureSpec) -> DataFrame:
     return statistics.selectExpr("*", *quotients)
 
 
-def _tasks_needed(events: DataFrame) -> int | None:
+class Activity(NamedTuple):
+    """How many ``events`` the longest window holds, and the ``heavy`` entities to spread out."""
+
+    events: int
+    heavy: list
+
+
+def _tasks_needed(events: DataFrame, activity: Activity | None) -> int | None:
     """Over how many tasks to deal the events; ``None`` if no task reads too many as it is."""
-    sizes = events.groupBy(F.spark_partition_id()).count()
-    most, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if activity:
+        # How they lie is unknown, so one task may read them all.
+        most = total = activity.events
+    else:
+        sizes = events.groupBy(F.spark_partition_id()).count()
+        most, total = sizes.agg(F.max("count"), F.sum("count")).first()
     return math.ceil(total / EVENTS_PER_TASK) if most and most > EVENTS_PER_TASK else None
 
 
-def window_statistics(observed: DataFrame, spec: FeatureSpec, dates: Dates) -> DataFrame:
+def window_statistics(
+    observed: DataFrame, spec: FeatureSpec, dates: Dates, activity: Activity | None = None
+) -> DataFrame:
     """One row per key and window that holds an event. Nulls are kept.
 
-    The events are counted at once, to size the tasks.
+    Unless their ``activity`` is known, the events are counted at once, to size the tasks, and
+    sampled later, to fill them evenly.
     """
     keys, units = dates.keys(spec), Units(observed, spec)
     recent = observed.filter(is_since(spec, dates.first - timedelta(spec.longest_window)))
-    tasks = _tasks_needed(recent)
+    tasks = _tasks_needed(recent, activity)
 
     def dealt(rows: DataFrame, within_key: str) -> DataFrame:
-        """Ranges keep a key's rows together, unless they are too many for one task."""
+        """A key's rows stay together, unless they are too many for one task."""
+        if tasks and activity:
+            spread = F.when(F.col(spec.entity).isin(activity.heavy), F.col(within_key))
+            return rows.repartition(tasks, *keys, spread)
         return rows.repartitionByRange(tasks, *keys, within_key) if tasks else rows
 
     rows = in_each_window(dealt(units.add_to(recent), spec.time), spec)
@@ -211,9 +229,12 @@ def describe_latest(latest: DataFrame, spec: FeatureSpec, dates: Dates) -> DataF
     )
 
 
-def history_statistics(observed: DataFrame, spec: FeatureSpec, dates: Dates) -> DataFrame:
-    """One row per key with any event: what its latest event says."""
-    return describe_latest(observed.groupBy(*dates.keys(spec)).agg(latest_event(spec)), spec, dates)
+def history_statistics(
+    observed: DataFrame, spec: FeatureSpec, dates: Dates, *aggregates: Column
+) -> DataFrame:
+    """One row per key with any event: what its latest event says, and any other ``aggregates``."""
+    latest = observed.groupBy(*dates.keys(spec)).agg(latest_event(spec), *aggregates)
+    return describe_latest(latest, spec, dates)
 
 
 def assemble(

@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 
 # Written into a block last; says what the block was made for.
 MANIFEST = "_block.json"
+# An entity whose events would fill more than this share of a task is spread over all tasks.
+HEAVY_SHARE = 0.1
 
 
 class EmptyWindowError(ValueError):
@@ -77,18 +79,18 @@ class StagedBuild:
     def stage(self, periods: Sequence[int | None], *, require_events: bool = False) -> None:
         """Overwrite the blocks of ``periods``. All windows come from one aggregation.
 
+        The pass over all history goes first, and also checks the windows and sizes their tasks.
+
         :param require_events: fail, before anything is written, if a window holds no event
         """
         observed = builder.observe(self.events, self.population, self.spec)
         spec = replace(self.spec, windows=tuple(w for w in self.spec.windows if w in periods))
-        if require_events and spec.windows:
-            # Windows are nested: if the shortest holds an event, they all do.
-            shortest = spec.windows[0]
-            recent = observed.filter(builder.is_since(spec, self.dates.last - timedelta(shortest)))
-            if self.population.trim(recent.select(spec.entity).distinct()).isEmpty():
-                raise EmptyWindowError(f"no cohort event in the last {shortest} days")
-        writes = [partial(self._write_windows, observed, spec)] if spec.windows else []
-        writes += [partial(self._write_history, observed)] if None in periods else []
+        if spec.windows and (None in periods or require_events):
+            history, activity = self._measure_history(observed, spec, require_events)
+        else:
+            history, activity = builder.history_statistics(observed, spec, self.dates), None
+        writes = [partial(self._write_windows, observed, spec, activity)] if spec.windows else []
+        writes += [partial(self._write_history, history)] if None in periods else []
         run_together(self.spark, writes)
 
     def resume(self) -> None:
@@ -139,13 +141,37 @@ class StagedBuild:
         members = self.population.trim(statistics.drop(AS_OF))
         return members.repartition(self.population.partitions, *self.spec.keys)
 
-    def _write_history(self, observed: DataFrame) -> None:
-        block = self._sized(builder.history_statistics(observed, self.spec, self.dates))
-        overwriting(block).parquet(self.block_path(None))
+    def _measure_history(
+        self, observed: DataFrame, spec: FeatureSpec, require_events: bool
+    ) -> tuple[DataFrame, builder.Activity]:
+        """Pin the history statistics, and take the activity in the windows from the same scan."""
+        shortest = spec.windows[0]
+        in_shortest, in_longest = (
+            builder.is_since(spec, self.dates.last - timedelta(days))
+            for days in (shortest, spec.longest_window)
+        )
+        measures = [F.count_if(in_longest).alias("_events")]
+        measures += [F.bool_or(in_shortest).alias("_active")] if require_events else []
+        is_heavy = F.col("_events") > HEAVY_SHARE * builder.EVENTS_PER_TASK
+        history, found = folders.pin_measured(
+            builder.history_statistics(observed, spec, self.dates, *measures),
+            events=F.sum("_events"),
+            heavy=F.collect_set(F.when(is_heavy, F.col(spec.entity))),
+        )
+        # Windows are nested: if the shortest holds an event, they all do.
+        if require_events and self.population.trim(history.filter("_active")).isEmpty():
+            raise EmptyWindowError(f"no cohort event in the last {shortest} days")
+        activity = builder.Activity(found["events"] or 0, found["heavy"])
+        return history.drop("_events", "_active"), activity
+
+    def _write_history(self, history: DataFrame) -> None:
+        overwriting(self._sized(history)).parquet(self.block_path(None))
         self._mark_finished(None)
 
-    def _write_windows(self, observed: DataFrame, spec: FeatureSpec) -> None:
-        blocks = self._sized(builder.window_statistics(observed, spec, self.dates))
+    def _write_windows(
+        self, observed: DataFrame, spec: FeatureSpec, activity: builder.Activity | None
+    ) -> None:
+        blocks = self._sized(builder.window_statistics(observed, spec, self.dates, activity))
         written = Observation()
         watched = blocks.observe(written, F.collect_set(WINDOW).alias("windows"))
         replace_partitions(watched, self._windows_path, WINDOW)

@@ -47,26 +47,37 @@ def staged_feature_runs(
     events = {table: read_table(spark, data_dir, table) for table in SOURCES}
     reports = folders.work_folder(spark, "feature-run-reports")
 
-    def report(run: Row, table: str) -> DataFrame:
+    def checked_sample(run: Row) -> Population | None:
+        try:
+            return Population.of_cohort(members[members.run_id == run.run_id], run.watch_time)
+        except CohortError as error:
+            log.warning("skipping run%s: %s", run.run_id, error)
+            return None
+
+    def report(run: Row, sample: Population | None, table: str) -> DataFrame:
         source = SOURCES[table].prefix
         spec = replace(SOURCES[table], prefix=f"run{run.run_id}_{source}")
         spec = spec.resolve(events[table].columns, run.max_window)
+        if sample is None:
+            return small_table(spark, [(run.run_id, source, "invalid_sample")], OUTCOME)
+        build = StagedBuild(events[table], sample, spec, staging)
         try:
-            sample = Population.of_cohort(members[members.run_id == run.run_id], run.watch_time)
-            build = StagedBuild(events[table], sample, spec, staging)
             build.stage(build.periods, require_events=source == LOANS.prefix)
-        except (CohortError, EmptyWindowError) as error:
+        except EmptyWindowError as error:
             log.warning("skipping %s: %s", spec.prefix, error)
-            status = "invalid_sample" if isinstance(error, CohortError) else "empty_window"
-            return small_table(spark, [(run.run_id, source, status)], OUTCOME)
+            return small_table(spark, [(run.run_id, source, "empty_window")], OUTCOME)
         outcome = F.lit(run.run_id).cast("bigint"), F.lit(source), F.lit("built")
         return _delivered(build).withColumns(dict(zip(("run_id", "source", "status"), outcome)))
 
-    def store_report(run: Row, table: str) -> str:
+    def store_report(run: Row, sample: Population | None, table: str) -> str:
         path = folders.join(reports, f"{table}-{run.run_id}")
-        report(run, table).write.parquet(path)
+        report(run, sample, table).write.parquet(path)
         return path
 
+    def store_reports(run: Row) -> list[str]:
+        sample = checked_sample(run)
+        return [store_report(run, sample, table) for table in SOURCES]
+
     runs = read_table(spark, data_dir, "sample_runs").toLocalIterator()
-    builds = [partial(store_report, run, table) for run in runs for table in SOURCES]
-    return spark.read.schema(REPORT).parquet(*run_together(spark, builds))
+    stored = run_together(spark, [partial(store_reports, run) for run in runs])
+    return spark.read.schema(REPORT).parquet(*(path for paths in stored for path in paths))

@@ -9,12 +9,14 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from riskloom.operators.features import builder
 from riskloom.operators.features import population as populations
 from riskloom.operators.features.builder import build_features
 from riskloom.operators.features.incremental import RollingFeatures
 from riskloom.operators.features.population import Population
-from riskloom.operators.features.spec import TRANSACTIONS
+from riskloom.operators.features.spec import LOANS, TRANSACTIONS
 from riskloom.operators.features.staging import (
     MANIFEST,
     EmptyWindowError,
@@ -72,6 +74,67 @@ def test_an_empty_window_replaces_its_older_block_with_zeros(events, cohort, tmp
     assert week == 0 < month
 
 
+@pytest.fixture
+def ledger(spark):
+    """Entries of which one customer has a third, with nulls in every column and repeated rows."""
+    rows = [(n % 50 if n % 3 else 7, n % 131, DAY - timedelta(n % 97), n / 4) for n in range(1200)]
+    rows += [(None, 1, DAY, 1.0), (1, None, DAY, 2.0), (2, 1, None, 3.0), (3, 1, DAY, None)] * 30
+    schema = "cust_id BIGINT, loan_id BIGINT, event_tm DATE, prncp_bal DOUBLE"
+    return small_table(spark, rows + rows[:50], schema)
+
+
+def test_a_build_scans_once_each_for_history_windows_and_distinct_counts(
+    spark, ledger, cohort, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(builder, "EVENTS_PER_TASK", 200)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    watched = ledger.mapInArrow(counted, ledger.schema)
+    build_loan_features(watched, cohort, DAY, staging=str(tmp_path))
+    assert rows_read.value == 3 * ledger.count()
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_a_heavy_customer_is_spread_and_odd_rows_count_as_without_staging(
+    ledger, cohort, tmp_path, monkeypatch, request, large
+):
+    expected = build_features(ledger, Population.of_cohort(cohort, DAY), LOANS).toArrow()
+    if large:
+        request.getfixturevalue("as_if_large")
+    in_each_window, fullest = builder.in_each_window, []
+
+    def watched(rows, spec):
+        sizes = rows.groupBy(F.spark_partition_id()).count()
+        fullest.append(sizes.agg(F.max("count")).first()[0])
+        return in_each_window(rows, spec)
+
+    monkeypatch.setattr(builder, "in_each_window", watched)
+    monkeypatch.setattr(builder, "EVENTS_PER_TASK", 200)
+    assert_same_table(build_loan_features(ledger, cohort, DAY, staging=str(tmp_path)), expected)
+    assert max(fullest) < 300
+
+
+@pytest.mark.parametrize("kept", ["false", "cust_id >= 40"])
+def test_a_cohort_without_events_gets_zeros_or_fails_a_loan_build(events, cohort, tmp_path, kept):
+    with pytest.raises(EmptyWindowError):
+        build_loan_features(events.filter(kept), cohort, DAY, staging=str(tmp_path))
+    wide = build_transaction_features(events.filter(kept), cohort, DAY, 7, staging=str(tmp_path))
+    assert sorted(rows_of(wide)) == [(n, DAY, *[0] * 8) for n in range(40)]
+
+
+def test_both_builds_of_a_run_share_one_check_of_its_sample(spark, awkward, tmp_path, monkeypatch):
+    tables = changed_copy(spark, awkward, tmp_path / "one", "sample_runs", lambda r: r.limit(1))
+    of_cohort, checks = Population.of_cohort, []
+    monkeypatch.setattr(Population, "of_cohort", lambda *a: checks.append(a) or of_cohort(*a))
+    report = feature_runs.staged_feature_runs(spark, tables).toPandas()
+    assert set(report.source) == {"loan", "txn"} and len(checks) == 1
+
+
 def test_resuming_keeps_finished_blocks_and_rebuilds_the_rest(events, cohort, tmp_path):
     members = Population.of_cohort(cohort, DAY)
     build = StagedBuild(events, members, TRANSACTIONS, str(tmp_path))
