knn_multiclass_oof: make the all-pairs step of a self-search cheaper

Symptom: Five times the embeddings took 60.8 instead of 9.4 CPU seconds and shuffled 325 instead of 40 MB.
Evidence: Distance bounds rule out almost nothing among these vectors, so one stage compared all pairs; it took 40 task seconds and read 218 MB, as rows were copied both as queries and as known rows.
Fix: Such a table is dealt into groups of bounded size, of which every two meet once with one copy of each row, as floats if that loses nothing. Pairs are shortlisted there in small single-precision tiles; distances stay exact doubles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 693 -> 360 s, shuffle 1.59 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 122 -> 113 MB; at 6 GB of input CPU 9970 -> 2689 s, shuffle 46.93 -> 9.45 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 65 -> 8 s, peak JVM execution memory of a task 604 -> 411 MB; with hot keys, at 1 GB of input CPU 445 -> 189 s, shuffle 0.44 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -54,7 +54,7 @@ def classify(known: DataFrame, queries: DataFrame, k: int, slack: float = 0.0) -
 
 def classify_out_of_fold(folded: DataFrame, k: int, slack: float = 0.0) -> DataFrame:
     """Like ``classify``, labelling each row from the rows outside its own ``fold``."""
-    return _vote(nearest_neighbors(folded, folded, k, slack))
+    return _vote(nearest_neighbors(folded, None, k, slack))
 
 
 def accuracy_by_k(
@@ -71,7 +71,7 @@ def accuracy_by_k(
     # Where the neighbours run out early, the last vote stands for all higher k.
     until = F.lead("neighbor_no", default=max_k + 1).over(nearest_first) - 1
     per_fold = (
-        _with_standing(nearest_neighbors(folded, folded, max_k, slack))
+        _with_standing(nearest_neighbors(folded, None, max_k, slack))
         .withColumns({"leader": F.min("standing").over(so_far), "until": until})
         .withColumn("k", F.expr("explode(sequence(neighbor_no, until))"))
         .groupBy("k", "fold")

@@ -9,12 +9,17 @@ import pyarrow as pa
 
 from riskloom.functions.vectors import to_lists, to_matrix
 
-# Queries are compared with a block this many at a time.
+# This many queries are compared with this many rows at a time, which a processor's cache can hold.
 SLAB_QUERIES = 256
+TILE_ROWS = 2048
+# Bounds that let more than this share of a tile's pairs pass are tightened before any is listed.
+WEAK_SHARE = 1 / 32
+# Squared norms between this and its inverse neither overflow nor vanish in single precision.
+SINGLE_RANGE = 1e24
 
 
-def slabs(size: int) -> Iterator[slice]:
-    return (slice(start, start + SLAB_QUERIES) for start in range(0, size, SLAB_QUERIES))
+def slabs(size: int, step: int = SLAB_QUERIES) -> Iterator[slice]:
+    return (slice(start, start + step) for start in range(0, size, step))
 
 
 def places_in_runs(lengths: np.ndarray) -> np.ndarray:
@@ -22,6 +27,15 @@ def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(lengths.cumsum() - lengths, lengths)
 
 
+def first_copies(block: pa.Table, dimensions: int, k: int) -> pa.Table:
+    """The rows that can be neighbours: of a vector's copies in one fold, the ``k`` lowest ids."""
+    block = block.sort_by("id")
+    folds = block["fold"].combine_chunks().dictionary_encode("encode").indices
+    rows = np.column_stack([to_matrix(block["vector"], dimensions), folds])
+    kinds = np.unique(rows, axis=0, return_inverse=True)[1].ravel()
+    return block.take(kinds.argsort(kind="stable")[places_in_runs(np.bincount(kinds)) < k])
+
+
 def nearest_in_block(
     vectors: np.ndarray, apart: pa.Table, bounds: np.ndarray, block: pa.Table, k: int
 ) -> tuple[pa.ListArray, np.ndarray]:
@@ -60,23 +74,66 @@ def _shortlist(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The (query, known) pairs that may be among the nearest, in rising order.
 
-    A matrix product estimates all distances quickly; the cut allows for its rounding error.
+    A matrix product estimates all distances quickly; the cut allows for its rounding error. Bounds
+    are tried in single precision first, and in double where that leaves too many pairs in doubt.
     """
     if len(known) == 0:
         return np.empty(0, np.intp), np.empty(0, np.intp)
-    vectors, known = vectors - known[0], known - known[0]
-    own_norms, known_norms = (vectors**2).sum(axis=1), (known**2).sum(axis=1)
-    limits, errors = bounds**2 - own_norms, 1e-12 * (own_norms + known_norms.max())
+    # With one more column, the product gives squared distances less the query's own squared norm.
+    left, right = (np.pad(side - known[0], [(0, 0), (0, 1)]) for side in (vectors, known))
+    own_norms, right[:, -1] = (left**2).sum(axis=1), (right**2).sum(axis=1)
+    left *= -2
+    left[:, -1] = 1
+    limits, scales = bounds**2 - own_norms, own_norms + right[:, -1].max()
+    attempts = [(right, 1e-12)]
+    if np.isfinite(bounds).any() and 1 / SINGLE_RANGE < scales.min() <= scales.max() < SINGLE_RANGE:
+        rounding = 4 * (right.shape[1] + 2) * float(np.finfo(np.float32).eps)
+        attempts.insert(0, (right.astype(np.float32), rounding))
     pairs = []
     for slab in slabs(len(vectors)):
-        # Squared distances, less the query's own squared norm.
-        estimates = (-2 * vectors[slab]) @ known.T
-        estimates += known_norms
-        eligible = estimates <= (limits[slab] + errors[slab])[:, None]
-        for ours, theirs in tags:
-            eligible &= ours[slab, None] != theirs
-        if np.count_nonzero(eligible) > 2 * k * len(eligible):
-            cut = np.partition(np.where(eligible, estimates, np.inf), k - 1, axis=1)[:, k - 1]
-            eligible &= estimates <= (cut + errors[slab])[:, None]
-        pairs.append(np.flatnonzero(eligible) + slab.start * len(known))
+        slab_tags = [(ours[slab], theirs) for ours, theirs in tags]
+        for factor, rounding in attempts:
+            found = _sift(left[slab], factor, limits[slab], rounding * scales[slab], slab_tags, k)
+            if found is not None:
+                break
+        pairs.append(found + slab.start * len(known))
     return np.divmod(np.concatenate(pairs), len(known))
+
+
+def _sift(
+    left: np.ndarray,
+    right: np.ndarray,
+    limits: np.ndarray,
+    errors: np.ndarray,
+    tags: list[tuple[np.ndarray, np.ndarray]],
+    k: int,
+) -> np.ndarray | None:
+    """Where ``left @ right.T`` may be within a row's limit and among its ``k`` least, flattened.
+
+    Gives ``None`` if ``right`` has single precision, and that is too coarse to tell.
+    """
+    left, limits = left.astype(right.dtype), limits + errors
+    is_coarse, plenty, passed = right.dtype == np.float32, 2 * k * len(left), []
+    for tile in slabs(len(right), TILE_ROWS):
+        estimates = left @ right[tile].T
+        eligible = estimates <= limits.astype(right.dtype)[:, None]
+        most = max(plenty, WEAK_SHARE * eligible.size)
+        if np.count_nonzero(eligible) > most:
+            for ours, theirs in tags:
+                eligible &= ours[:, None] != theirs[tile]
+            cut = np.partition(np.where(eligible, estimates, np.inf), k - 1, axis=1)[:, k - 1]
+            limits = np.minimum(limits, cut + errors)
+            eligible &= estimates <= limits.astype(right.dtype)[:, None]
+            if is_coarse and np.count_nonzero(eligible) > most:
+                return None
+        rows, columns = np.divmod(np.flatnonzero(eligible), eligible.shape[1])
+        for ours, theirs in tags:
+            differ = ours[rows] != theirs[tile][columns]
+            rows, columns = rows[differ], columns[differ]
+        passed.append((rows, columns + tile.start, estimates[rows, columns]))
+    rows, columns, estimates = map(np.concatenate, zip(*passed))
+    if len(rows) > plenty:
+        kth = np.lexsort((estimates, rows))[places_in_runs(np.bincount(rows)) == k - 1]
+        limits[rows[kth]] = estimates[kth] + errors[rows[kth]]
+    pairs = (rows * len(right) + columns)[estimates <= limits[rows]]
+    return None if is_coarse and len(pairs) > plenty else np.sort(pairs)

@@ -8,17 +8,20 @@ bounded number of queries, and passes on at most k candidates for each.
 Where the bound rules out little, as among vectors without structure, exact search has to compare
 most pairs. Such a query lists no cells. It travels with many others to regions, which are large
 blocks of neighbouring cells, so that the comparisons are matrix products and few rows are shuffled.
+If most rows of a table that is searched against itself are like that, they are dealt into groups.
+Every two groups meet once, and one copy of a row serves there both as a query and as a known row.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,7 +30,7 @@ from pyspark.sql.types import StructType
 from riskloom.functions.vectors import to_lists, to_matrix
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.neighbors.cells import Cells, fit_cells
-from riskloom.operators.neighbors.compare import nearest_in_block, slabs
+from riskloom.operators.neighbors.compare import first_copies, nearest_in_block, slabs
 from riskloom.session import shuffle_partitions
 from riskloom.sources.folders import pin_measured
 
@@ -42,6 +45,8 @@ MIN_CELLS = 8
 # A query that reaches more cells than this, or over half of all, visits regions of about this size.
 MAX_VISITS = 128
 REGION_ROWS = 16_384
+# Every meeting of two groups gets a task of its own, up to this many tasks.
+MAX_MEETING_TASKS = 100_000
 
 _OWN_PART = "pmod(xxhash64(id), nvl(parts, 1))"
 _AFTER_HOME = """vector ARRAY<DOUBLE>, home BIGINT, bound DOUBLE,
@@ -49,7 +54,7 @@ _AFTER_HOME = """vector ARRAY<DOUBLE>, home BIGINT, bound DOUBLE,
 
 
 def nearest_neighbors(
-    queries: DataFrame, known: DataFrame, k: int, slack: float = 0.0
+    queries: DataFrame, known: DataFrame | None, k: int, slack: float = 0.0
 ) -> DataFrame:
     """Rank each query's ``k`` nearest known rows in other folds; all of them, if there are fewer.
 
@@ -58,11 +63,14 @@ def nearest_neighbors(
     ``distance``, ``neighbor_id`` and ``neighbor_label``. Ties go to the lowest id. A query without
     any candidate gets one row, in which the last three are null.
 
+    :param known: ``None`` searches among the queries themselves, for less than passing them twice
     :param slack: 0 searches exactly. Otherwise fewer cells are visited, and the n-th neighbour
         found may be up to ``1 + slack`` times as far away as the true n-th.
     """
     if k < 1 or slack < 0:
         raise ValueError("k must be at least 1, and the slack must not be negative")
+    mutual = known is None
+    known = queries if mutual else known
     # Among copies of a vector the lowest ids come first, so a fold's further copies are never used.
     copies = Window.partitionBy(F.xxhash64("vector"), "fold", "vector")
     copy_no = F.row_number().over(copies.orderBy("id"))
@@ -75,7 +83,8 @@ def nearest_neighbors(
     found = queries.selectExpr("id", "label", "fold", f"CAST(NULL AS ARRAY<{candidate}>) AS found")
     if shape["rows"]:
         cells = fit_cells(known, shape["rows"], shape["dimensions"], _depth(shape["rows"], k))
-        found = _search(queries, known, shape["rows"], cells, k, slack, found.schema.toNullable())
+        schema = found.schema.toNullable()
+        found = _search(queries, known, shape["rows"], cells, k, slack, schema, mutual)
 
     nearest_first = Window.partitionBy("id").orderBy(F.asc_nulls_last("distance"), "neighbor_id")
     return (
@@ -134,6 +143,7 @@ def _search(
     k: int,
     slack: float,
     schema: StructType,
+    mutual: bool,
 ) -> DataFrame:
     """Lists of candidates, as ``found``, that together hold each query's nearest rows."""
     blocks = _Blocks.of(known.withColumn("block", cells.column("vector")), len(cells), BLOCK_ROWS)
@@ -147,6 +157,9 @@ def _search(
         _meet(homes, placed, search_home, StructType(schema.fields + extras.fields)),
         roaming=F.count_if(roams),
     )
+    if mutual and not slack and 2 * measured["roaming"] > measured["rows"]:
+        return _meet_in_pairs(at_home, measured["rows"], cells.dimensions, k, schema)
+
     visitors = blocks.visited_by(at_home.drop("found").filter(~roams)).filter("block <> home")
     found = at_home.select(*schema.names).union(_meet(visitors, placed, search_elsewhere, schema))
     if not measured["roaming"]:
@@ -198,6 +211,45 @@ def _meet(
     return dealt.cogroup(copied).applyInArrow(run, schema)
 
 
+def _meet_in_pairs(
+    rows: DataFrame, size: int, dimensions: int, k: int, schema: StructType
+) -> DataFrame:
+    """Search ``size`` rows among themselves, each within its ``bound``, two groups at a time."""
+    group_rows = (REGION_ROWS + TASK_QUERIES) // 2
+    # Where single precision loses nothing, as in most embeddings, twice the rows fit a task.
+    single = F.col("vector").cast("array<float>")
+    if rows.filter(single != F.col("vector")).isEmpty():
+        rows, group_rows = rows.withColumn("vector", single), 2 * group_rows
+    groups = max(2, math.ceil(size / group_rows))
+    low, high = F.least("own", "other"), F.greatest("own", "other")
+    entrants = (
+        rows.select("id", "label", "fold", "vector", "bound")
+        .withColumn("own", F.expr(f"pmod(xxhash64(id), {groups})"))
+        .withColumn("other", F.expr(f"explode(array_remove(sequence(0L, {groups - 1}), own))"))
+        .withColumn("meeting", F.shiftright(high * (high - 1), 1) + low)
+    )
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(met: pa.Table) -> pa.Table:
+        sides = {own: met.filter(pc.field("own") == own) for own in met["own"].unique().tolist()}
+        results = [arrow_schema.empty_table()]
+        for own, hosts in sides.items():
+            block, other = first_copies(hosts, dimensions, k), hosts["other"][0].as_py()
+            # A group is searched by its own rows only once: when it meets the next group.
+            for asking in sides if other == (own + 1) % groups else sides.keys() - {own}:
+                for some in slabs(len(sides[asking]), TASK_QUERIES):
+                    found = _search_elsewhere(dimensions, k, sides[asking][some], block, ["fold"])
+                    results.append(found.select(schema.names).cast(arrow_schema))
+        return pa.concat_tables(results)
+
+    tasks = min(math.comb(groups, 2), MAX_MEETING_TASKS)
+    dealt = entrants.withColumn("task", F.expr(f"int(meeting % {tasks})"))
+    meetings = dealt.repartitionById(tasks, "task").groupBy("task", "meeting")
+    # Only a row without a bound may have no neighbour at all, and it must still be listed.
+    unbounded = rows.filter(F.col("bound") == math.inf).select("id", "label", "fold")
+    return meetings.applyInArrow(run, schema).unionByName(unbounded, allowMissingColumns=True)
+
+
 def _search_home(
     cells: Cells, k: int, slack: float, queries: pa.Table, block: pa.Table
 ) -> pa.Table:
@@ -215,8 +267,14 @@ def _search_home(
     return pa.table(dict(zip(given.column_names, given.columns)) | added)
 
 
-def _search_elsewhere(dimensions: int, k: int, queries: pa.Table, block: pa.Table) -> pa.Table:
+def _search_elsewhere(
+    dimensions: int,
+    k: int,
+    queries: pa.Table,
+    block: pa.Table,
+    apart: Sequence[str] = ("fold", "home"),
+) -> pa.Table:
     """The queries for which the block holds something new within their bound, and what it is."""
     vectors, bounds = to_matrix(queries["vector"], dimensions), queries["bound"].to_numpy()
-    found, _ = nearest_in_block(vectors, queries.select(["fold", "home"]), bounds, block, k)
+    found, _ = nearest_in_block(vectors, queries.select(apart), bounds, block, k)
     return queries.append_column("found", found).filter(found.value_lengths().to_numpy() > 0)

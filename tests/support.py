@@ -99,3 +99,19 @@ def brute_force_auc(scores, labels) -> float:
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_by(frame: DataFrame, field: str) -> int:
+    """How many rows that hold ``field``, at any depth, were shuffled to collect ``frame``."""
+
+    def rows(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return rows(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return rows(node.plan())
+        below = sum(rows(node.children().apply(n)) for n in range(node.children().size()))
+        if node.nodeName() == "Exchange" and f'"{field}"' in node.schema().json():
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    return rows(frame._jdf.queryExecution().executedPlan())

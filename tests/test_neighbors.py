@@ -1,6 +1,7 @@
 """Nearest neighbours against a comparison of all pairs."""
 
 import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -8,12 +9,12 @@ import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 
-from riskloom.operators.neighbors import search
+from riskloom.operators.neighbors import compare, search
 from riskloom.operators.neighbors.cells import Cells, fit_cells
 from riskloom.operators.neighbors.classify import accuracy_by_k, classify, classify_out_of_fold
 from riskloom.plans import neighbors, neighbors_sql
 from riskloom.sources.tables import small_table
-from tests.support import assert_all_match_sql, assert_matches_sql, rows_of, run_sql
+from tests.support import assert_all_match_sql, assert_matches_sql, rows_of, run_sql, shuffled_by
 
 JOBS = {
     neighbors.knn_classify: neighbors_sql.KNN_CLASSIFY,
@@ -92,6 +93,68 @@ def test_queries_that_reach_most_cells_find_the_same_rows_in_regions(isotropic,
     assert visits == [1500, 0, 8 * 1500]
 
 
+@pytest.mark.parametrize(("precision", "groups"), [("double", 5), ("float", 3)])
+def test_a_table_searched_against_itself_sends_a_row_once_to_each_other_group(
+    isotropic, monkeypatch, precision, groups
+):
+    vectors, table = isotropic
+    vectors = vectors.astype({"double": np.float64, "float": np.float32}[precision]).astype(float)
+    rounded = table.vector.cast(f"array<{precision}>").cast("array<double>")
+    for name, value in {"CELL_ROWS": 20, "REGION_ROWS": 400, "TASK_QUERIES": 200}.items():
+        monkeypatch.setattr(search, name, value)
+    voted = classify_out_of_fold(table.withColumn("vector", rounded), 2)
+    found = [row.neighbor_ids for row in sorted(voted.collect())]
+    distances = np.array([np.linalg.norm(vectors - vector, axis=1) for vector in vectors])
+    distances[np.arange(1500)[:, None] % 3 == np.arange(1500) % 3] = np.inf
+    assert found == distances.argsort()[:, :2].tolist()
+    assert shuffled_by(voted, "vector") == (groups - 1) * 1500
+
+
+@pytest.mark.parametrize("folds", [1, 3])
+def test_groups_treat_copies_repeated_ids_and_nulls_as_regions_do(spark, monkeypatch, folds):
+    for name, value in {"CELL_ROWS": 20, "REGION_ROWS": 400, "TASK_QUERIES": 200}.items():
+        monkeypatch.setattr(search, name, value)
+    vectors = np.random.default_rng(5).normal(size=(1000, 24))
+    vectors[::5] = vectors[0]
+    rows = [(n, n % 4 or None, n % folds, vector) for n, vector in enumerate(vectors.tolist())]
+    table = small_table(spark, rows + rows[:40], POINTS)
+    mutual, twice = (search.nearest_neighbors(table, known, 3) for known in (None, table))
+    assert Counter(rows_of(mutual)) == Counter(rows_of(twice))
+
+
+def block_of(vectors: np.ndarray) -> pa.Table:
+    ids = np.arange(len(vectors))
+    return pa.table({"id": ids, "label": ids, "fold": ids % 3, "vector": vectors.tolist()})
+
+
+@pytest.mark.parametrize("scale", [1e-30, 1.0, 1e30])
+@pytest.mark.parametrize("oddity", [None, "outlier", "near copies"])
+def test_rounding_loses_no_neighbour_even_right_on_the_bound(scale, oddity):
+    known = np.random.default_rng(6).normal(size=(5000, 7))
+    if oddity == "outlier":
+        known[9] *= 1e4
+    if oddity == "near copies":
+        known[1::2] = known[1] + 1e-5 * known[1::2]
+    known, folds = scale * known, np.arange(5000) % 3
+    distances = np.array([np.linalg.norm(known - vector, axis=1) for vector in known[:300]])
+    distances[folds[:300, None] == folds] = np.inf
+    apart, block = pa.table({"fold": folds[:300]}), block_of(known)
+    for reach in (5, 50, 500):
+        bounds = np.sort(distances)[:, reach - 1] * (1 + 1e-15)
+        found, _ = compare.nearest_in_block(known[:300], apart, bounds, block, 5)
+        assert found.values.field("neighbor_id").tolist() == list(distances.argsort()[:, :5].flat)
+
+
+def test_comparing_with_a_large_block_takes_little_more_memory_than_its_vectors():
+    known = np.random.default_rng(7).normal(size=(16_384, 16))
+    block = block_of(known)
+    tracemalloc.start()
+    compare.nearest_in_block(known[:512], block.select(["fold"])[:512], np.full(512, 4.0), block, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 * known.nbytes
+
+
 def test_approximate_neighbours_do_not_depend_on_the_cluster(isotropic, monkeypatch):
     _, table = isotropic
     expected = sorted(rows_of(search.nearest_neighbors(table, table, 2, slack=20)))
