knn_tune_then_classify: keep vectors and neighbour lists where they are

Symptom: The job wrote and read 169 MB of shuffle for a table of 4 MB.
Evidence: One stage wrote 60 MB of candidate lists with a distance and an id for each of 49 neighbours. Whole tables of vectors also travelled again as queries, to drop spare copies and to form regions for a stray query.
Fix: Only the exceptions travel now: candidates from other blocks are brought to a row's own block, whose rows are also its queries; just much copied vectors are ranked, and a few stray queries visit cells. The vote then shuffles labels alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 738 -> 668 s, shuffle 2.67 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 772 -> 134 MB; at 6 GB of input CPU 2762 -> 2162 s, shuffle 21.10 -> 17.15 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 673 -> 718 s, shuffle 2.67 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 772 -> 134 MB.

@@ -65,6 +65,17 @@ def nearest_in_block(
     return to_lists(pa.StructArray.from_arrays([distances, *details], names), lengths), tightened
 
 
+def nearest_of_lists(lists: pa.ListArray, owners: np.ndarray, size: int, k: int) -> pa.ListArray:
+    """For each of ``size`` queries, the up to ``k`` nearest rows in the lists that it owns."""
+    rows = np.repeat(owners, lists.value_lengths())
+    candidates = pa.Table.from_struct_array(lists.flatten()).append_column("row", [rows])
+    ranked = candidates.sort_by([(key, "ascending") for key in ("row", "distance", "neighbor_id")])
+    lengths = np.bincount(rows, minlength=size)
+    nearest = ranked.drop_columns("row").filter(places_in_runs(lengths) < k)
+    details = [column.combine_chunks() for column in nearest.columns]
+    return to_lists(pa.StructArray.from_arrays(details, nearest.column_names), lengths.clip(max=k))
+
+
 def _shortlist(
     vectors: np.ndarray,
     bounds: np.ndarray,

@@ -5,6 +5,9 @@ A query first searches one block of its own cell, which bounds the distance to i
 It then visits only the blocks of cells that come within that bound. A task meets one block with a
 bounded number of queries, and passes on at most k candidates for each.
 
+In a table that is searched against itself, a block's rows are also its queries. If k is large, the
+long list from a query's own block is not shuffled: the few other candidates are brought to it.
+
 Where the bound rules out little, as among vectors without structure, exact search has to compare
 most pairs. Such a query lists no cells. It travels with many others to regions, which are large
 blocks of neighbouring cells, so that the comparisons are matrix products and few rows are shuffled.
@@ -30,9 +33,14 @@ from pyspark.sql.types import StructType
 from riskloom.functions.vectors import to_lists, to_matrix
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.neighbors.cells import Cells, fit_cells
-from riskloom.operators.neighbors.compare import first_copies, nearest_in_block, slabs
+from riskloom.operators.neighbors.compare import (
+    first_copies,
+    nearest_in_block,
+    nearest_of_lists,
+    slabs,
+)
 from riskloom.session import shuffle_partitions
-from riskloom.sources.folders import pin_measured
+from riskloom.sources.folders import pin, pin_measured
 
 # The aim for a cell's size. Smaller cells mean fewer comparisons, but more cells to visit.
 CELL_ROWS = 512
@@ -48,7 +56,9 @@ REGION_ROWS = 16_384
 # Every meeting of two groups gets a task of its own, up to this many tasks.
 MAX_MEETING_TASKS = 100_000
 
+_POINT = "id", "label", "fold", "vector"
 _OWN_PART = "pmod(xxhash64(id), nvl(parts, 1))"
+_ROAMS = "visits[0].first < visits[0].last"
 _AFTER_HOME = """vector ARRAY<DOUBLE>, home BIGINT, bound DOUBLE,
                  visits ARRAY<STRUCT<first: BIGINT, last: BIGINT>>"""
 
@@ -70,22 +80,43 @@ def nearest_neighbors(
     if k < 1 or slack < 0:
         raise ValueError("k must be at least 1, and the slack must not be negative")
     mutual = known is None
-    known = queries if mutual else known
-    # Among copies of a vector the lowest ids come first, so a fold's further copies are never used.
-    copies = Window.partitionBy(F.xxhash64("vector"), "fold", "vector")
-    copy_no = F.row_number().over(copies.orderBy("id"))
-    useful = known.withColumn("copy_no", copy_no).filter(F.col("copy_no") <= k)
-    # The aliases let Spark tell the two sides apart when both are the same table.
-    useful = useful.select(*[F.col(name).alias(name) for name in known.columns])
-    known, shape = pin_measured(useful, dimensions=F.max(F.size("vector")))
+    known, much_copied, shape = _without_spare_copies(queries if mutual else known, k)
     id_type, label_type = (known.schema[name].dataType.simpleString() for name in ("id", "label"))
     candidate = f"STRUCT<distance: DOUBLE, neighbor_id: {id_type}, neighbor_label: {label_type}>"
     found = queries.selectExpr("id", "label", "fold", f"CAST(NULL AS ARRAY<{candidate}>) AS found")
-    if shape["rows"]:
-        cells = fit_cells(known, shape["rows"], shape["dimensions"], _depth(shape["rows"], k))
-        schema = found.schema.toNullable()
-        found = _search(queries, known, shape["rows"], cells, k, slack, schema, mutual)
+    if not shape["rows"]:
+        return _merged(found, k)
+    cells = fit_cells(known, shape["rows"], shape["dimensions"], _depth(shape["rows"], k))
+    sides = (much_copied, known) if mutual else (queries, known.drop("asks"))
+    return _search(*sides, shape["rows"], cells, k, slack, found.schema.toNullable())
+
+
+def _without_spare_copies(rows: DataFrame, k: int) -> tuple[DataFrame, DataFrame, dict]:
+    """The rows that can be neighbours, the much copied rows, and the shape of the former.
+
+    Among copies of a vector the lowest ids come first, so a fold's further copies are never used.
+    Hashes are counted first, so that only the vectors with over ``k`` copies are shuffled. All
+    other rows are marked as ``asks``: together with the much copied ones they are the whole table.
+    """
+    rows, shape = pin_measured(rows.select(*_POINT), dimensions=F.max(F.size("vector")))
+    hashed = rows.withColumn("block", F.xxhash64("vector", "fold"))
+    crowded, size = _crowded(hashed, k)
+    if not size:
+        return rows.withColumn("asks", F.lit(True)), rows.limit(0), shape
+    counted = join_lookup(hashed, crowded, ["block"], "left", lookup_rows=size)
+    marked, measured = pin_measured(
+        counted.selectExpr(*_POINT, "parts IS NULL AS asks"), rare=F.count_if("asks")
+    )
+    much_copied = marked.filter("NOT asks")
+    copies = Window.partitionBy(F.xxhash64("vector"), "fold", "vector")
+    numbered = much_copied.withColumn("copy_no", F.row_number().over(copies.orderBy("id")))
+    first, kept = pin_measured(numbered.filter(F.col("copy_no") <= k).drop("copy_no"))
+    useful = marked.filter("asks").unionByName(first)
+    return useful, much_copied.drop("asks"), shape | {"rows": measured["rare"] + kept["rows"]}
 
+
+def _merged(found: DataFrame, k: int) -> DataFrame:
+    """A row per neighbour, from lists of candidates that together hold each query's nearest."""
     nearest_first = Window.partitionBy("id").orderBy(F.asc_nulls_last("distance"), "neighbor_id")
     return (
         found.repartition("id")
@@ -95,6 +126,19 @@ def nearest_neighbors(
     )
 
 
+def _numbered(found: DataFrame) -> DataFrame:
+    """A row per neighbour, from each query's final list. Unused details are not shuffled."""
+    details = "distance", "neighbor_id", "neighbor_label"
+    return (
+        found.select("id", "label", "fold", *(f"found.{name}" for name in details))
+        .repartition(shuffle_partitions(found.sparkSession), "id")
+        .select("*", F.posexplode_outer("neighbor_label").alias("place", "vote"))
+        .withColumns({name: F.get(name, "place") for name in details})
+        .withColumn("neighbor_no", F.expr("nvl(place, 0) + 1"))
+        .drop("place", "vote")
+    )
+
+
 def _depth(size: int, k: int) -> int:
     """How often to halve the known rows, leaving well above ``k`` in a cell."""
     roomy = max(CELL_ROWS, CELL_ROWS_PER_NEIGHBOR * k)
@@ -143,36 +187,79 @@ def _search(
     k: int,
     slack: float,
     schema: StructType,
-    mutual: bool,
 ) -> DataFrame:
-    """Lists of candidates, as ``found``, that together hold each query's nearest rows."""
-    blocks = _Blocks.of(known.withColumn("block", cells.column("vector")), len(cells), BLOCK_ROWS)
-    placed = blocks.rows.withColumn("home", F.col("block"))
-    extras = StructType.fromDDL(_AFTER_HOME)
-    homes = queries.withColumn("block", cells.column("vector"))
-    search_home = partial(_search_home, cells, k, slack)
-    search_elsewhere = partial(_search_elsewhere, cells.dimensions, k)
-    roams = F.expr("visits[0].first < visits[0].last")
+    """The ranked neighbours of the queries, and of the known rows that are marked as ``asks``."""
+    mutual = "asks" in known.columns
+    in_cells = known.withColumn("block", cells.column("vector"))
+    blocks = _Blocks.of(in_cells, len(cells), BLOCK_ROWS)
+    homes, hosts = queries.withColumn("block", cells.column("vector")), blocks.rows
+    if mutual:
+        # A query starts in the first block of its cell, so the rows of further blocks go there.
+        moved = blocks.with_parts(in_cells).filter(f"asks AND parts > 1 AND {_OWN_PART} > 0")
+        homes = homes.union(moved.select(*homes.columns))
+        hosts = hosts.withColumn("asks", F.expr(f"asks AND block < {len(cells)}"))
+    # The aliases let Spark tell the two sides apart when both are the same table.
+    homes = homes.select(*[F.col(name).alias(name) for name in homes.columns])
+    # A distance and an id for each neighbour can weigh more than sending the vector once more.
+    merge_at_home = mutual and 2 * k > cells.dimensions and _ids_are_unique(queries, known)
+
+    kept = [field for field in schema if not (merge_at_home and field.name == "found")]
+    after_home = StructType(kept + StructType.fromDDL(_AFTER_HOME).fields)
     at_home, measured = pin_measured(
-        _meet(homes, placed, search_home, StructType(schema.fields + extras.fields)),
-        roaming=F.count_if(roams),
+        _meet(homes, hosts, partial(_search_home, cells, k, slack), after_home),
+        roaming=F.count_if(F.expr(_ROAMS)),
     )
     if mutual and not slack and 2 * measured["roaming"] > measured["rows"]:
-        return _meet_in_pairs(at_home, measured["rows"], cells.dimensions, k, schema)
+        return _merged(_meet_in_pairs(at_home, measured["rows"], cells.dimensions, k, schema), k)
 
-    visitors = blocks.visited_by(at_home.drop("found").filter(~roams)).filter("block <> home")
-    found = at_home.select(*schema.names).union(_meet(visitors, placed, search_elsewhere, schema))
-    if not measured["roaming"]:
-        return found
+    visit = partial(_visit, at_home.drop("found"), measured["roaming"], blocks, size, cells, k)
+    if not merge_at_home:
+        return _merged(at_home.select(*schema.names).union(visit(schema)), k)
+    lists = pin(visit(StructType([schema["id"], after_home["home"], schema["found"]])))
+    back = homes.unionByName(lists.withColumnRenamed("home", "block"), allowMissingColumns=True)
+    return _numbered(_meet(back, hosts, partial(_merge_home, cells.dimensions, k), schema))
 
+
+def _ids_are_unique(queries: DataFrame, known: DataFrame) -> bool:
+    """Queries that share an id are ranked together, which their separate homes could not do."""
+    ids = queries.select("id").union(known.filter("asks").select("id"))
+    return ids.groupBy("id").count().filter("count > 1").isEmpty()
+
+
+def _visit(
+    queries: DataFrame,
+    roaming: int,
+    blocks: _Blocks,
+    size: int,
+    cells: Cells,
+    k: int,
+    schema: StructType,
+) -> DataFrame:
+    """The lists of candidates, as ``found``, that the queries get from their ``visits``."""
+    placed = blocks.rows.drop("asks").withColumn("home", F.col("block"))
+    search_elsewhere = partial(_search_elsewhere, cells.dimensions, k)
     halvings = min(len(cells).bit_length() - 1, max(1, math.ceil(math.log2(size / REGION_ROWS))))
     span = len(cells) >> halvings
+
+    def with_ranges(rows: DataFrame, first: str, last: str) -> DataFrame:
+        ranges = f"transform(visits, v -> named_struct('first', {first}, 'last', {last}))"
+        return rows.withColumn("visits", F.expr(f"array_distinct({ranges})"))
+
+    nearby = queries.filter(~F.expr(_ROAMS))
+    roamers = with_ranges(queries.filter(_ROAMS), f"v.first DIV {span}", f"v.last DIV {span}")
+    # Sending a few queries to every cell of their regions costs less than forming the regions.
+    needs_regions = roaming * len(cells) > size
+    if roaming and not needs_regions:
+        in_cells = with_ranges(roamers, f"v.first * {span}", f"(v.last + 1) * {span} - 1")
+        nearby = nearby.union(in_cells)
+    visitors = blocks.visited_by(nearby).filter("block <> home")
+    found = _meet(visitors, placed, search_elsewhere, schema)
+    if not needs_regions:
+        return found
+
     in_regions = placed.withColumn("block", F.expr(f"home % {len(cells)} DIV {span}"))
     regions = _Blocks.of(in_regions, 2**halvings, 2 * REGION_ROWS)
-    coarse = f"named_struct('first', v.first DIV {span}, 'last', v.last DIV {span})"
-    visits = F.expr(f"array_distinct(transform(visits, v -> {coarse}))")
-    visitors = regions.visited_by(at_home.drop("found").filter(roams).withColumn("visits", visits))
-    return found.union(_meet(visitors, regions.rows, search_elsewhere, schema))
+    return found.union(_meet(regions.visited_by(roamers), regions.rows, search_elsewhere, schema))
 
 
 def _crowded(rows: DataFrame, limit: int) -> tuple[DataFrame, int]:
@@ -188,17 +275,26 @@ def _meet(
     search: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
 ) -> DataFrame:
-    """Run ``search`` on each block and its visitors. A block in demand is copied to more tasks."""
-    crowded, size = _crowded(visitors, TASK_QUERIES)
+    """Run ``search`` on each block and its visitors. A block in demand is copied to more tasks.
+
+    A block's rows that are marked as ``asks`` count among its visitors, without being sent twice.
+    """
+    mutual = "asks" in placed.columns
+    crowded, size = _crowded(visitors, TASK_QUERIES // 2 if mutual else TASK_QUERIES)
     dealt = visitors.withColumn("part", F.lit(0))
     copied = placed.withColumn("part", F.lit(0))
     if size:
         join = partial(join_lookup, lookup=crowded, keys=["block"], how="left", lookup_rows=size)
         dealt = join(visitors).withColumn("part", F.expr(_OWN_PART))
         copied = join(placed).withColumn("part", F.expr("explode(sequence(0L, nvl(parts, 1) - 1))"))
+        if mutual:
+            copied = copied.withColumn("asks", F.expr(f"asks AND part = {_OWN_PART}"))
     arrow_schema = to_arrow_schema(schema)
 
     def run(queries: pa.Table, block: pa.Table) -> pa.Table:
+        if mutual:
+            own = block.filter(block["asks"])
+            queries = pa.concat_tables([queries, own], promote_options="permissive")
         if len(queries) == 0:
             return arrow_schema.empty_table()
         return search(queries, block).select(schema.names).cast(arrow_schema)
@@ -231,7 +327,7 @@ def _meet_in_pairs(
     arrow_schema = to_arrow_schema(schema)
 
     def run(met: pa.Table) -> pa.Table:
-        sides = {own: met.filter(pc.field("own") == own) for own in met["own"].unique().tolist()}
+        sides = {own: met.filter(pc.equal(met["own"], own)) for own in met["own"].unique().tolist()}
         results = [arrow_schema.empty_table()]
         for own, hosts in sides.items():
             block, other = first_copies(hosts, dimensions, k), hosts["other"][0].as_py()
@@ -278,3 +374,14 @@ def _search_elsewhere(
     vectors, bounds = to_matrix(queries["vector"], dimensions), queries["bound"].to_numpy()
     found, _ = nearest_in_block(vectors, queries.select(apart), bounds, block, k)
     return queries.append_column("found", found).filter(found.value_lengths().to_numpy() > 0)
+
+
+def _merge_home(dimensions: int, k: int, rows: pa.Table, block: pa.Table) -> pa.Table:
+    """Each query's final list. ``rows`` are the queries, and the lists ``found`` elsewhere."""
+    is_list = rows["found"].is_valid().to_numpy()
+    lists, queries = rows.filter(is_list), rows.filter(~is_list).drop_columns("found")
+    vectors, unbounded = to_matrix(queries["vector"], dimensions), np.full(len(queries), np.inf)
+    own, _ = nearest_in_block(vectors, queries.select(["fold"]), unbounded, block, k)
+    owners = np.append(np.arange(len(queries)), pc.index_in(lists["id"], queries["id"]))
+    candidates = pa.concat_arrays([own, *lists["found"].cast(own.type).chunks])
+    return queries.append_column("found", nearest_of_lists(candidates, owners, len(queries), k))

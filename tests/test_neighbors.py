@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from riskloom.operators.neighbors import compare, search
 from riskloom.operators.neighbors.cells import Cells, fit_cells
@@ -181,6 +182,61 @@ def test_crowded_cells_are_split_without_changing_the_result(spark, monkeypatch,
         assert list(found.neighbor_id) == list(distances.argsort(kind="stable")[:, :7].ravel())
 
 
+@pytest.fixture
+def plane(spark):
+    vectors = np.random.default_rng(8).random((2000, 2)).tolist()
+    return small_table(spark, [(n, n % 2, n % 5, v) for n, v in enumerate(vectors)], POINTS)
+
+
+def test_cross_validation_shuffles_distances_only_for_candidates_from_other_blocks(plane):
+    accuracies = accuracy_by_k(plane, folds=5, max_k=6)
+    assert [row.n_rows for row in accuracies.collect()] == [2000] * 6
+    lists = shuffled_by(accuracies, "distance")
+    assert 0 < lists < 1000
+    # The lists travel as queries without a vector.
+    assert shuffled_by(accuracies, "vector") == 2000 + lists
+
+
+def test_only_much_copied_vectors_are_ranked_to_drop_spare_copies(plane):
+    table = plane.withColumn("vector", F.expr("IF(id < 100, array(0.5D, 0.5D), vector)"))
+    useful, much_copied, shape = search._without_spare_copies(table, 3)
+    assert sorted(row.id for row in useful.collect()) == [*range(15), *range(100, 2000)]
+    assert (much_copied.count(), shape["rows"]) == (100, 1915)
+
+
+def test_a_few_queries_that_reach_most_cells_need_no_regions(isotropic, monkeypatch):
+    vectors, table = isotropic
+    for name, value in {"CELL_ROWS": 20, "BLOCK_ROWS": 40, "REGION_ROWS": 300}.items():
+        monkeypatch.setattr(search, name, value)
+    meet, meetings = search._meet, []
+    monkeypatch.setattr(search, "_meet", lambda *a: meetings.append(a) or meet(*a))
+    voted = classify(table.filter("id >= 5"), table.filter("id < 5"), 2)
+    nearest = np.linalg.norm(vectors[:5, None] - vectors[5:], axis=2).argsort()[:, :2] + 5
+    assert [row.neighbor_ids for row in sorted(voted.collect())] == nearest.tolist()
+    assert len(meetings) == 2
+
+
+@pytest.mark.parametrize(("repeated_ids", "slack"), [(False, 0.0), (True, 0.0), (False, 1.0)])
+def test_a_crowded_table_with_odd_rows_gives_the_same_alone_as_passed_twice(
+    spark, monkeypatch, repeated_ids, slack
+):
+    monkeypatch.setattr(search, "BLOCK_ROWS", 30)
+    monkeypatch.setattr(search, "TASK_QUERIES", 100)
+    random = np.random.default_rng(9)
+    vectors = (random.integers(9, size=(600, 3)) * (random.random((600, 1)) > 1 / 3) / 2).tolist()
+    ids = [n % 550 if repeated_ids else n for n in range(600)]
+    rows = [(n, n % 3 or None, n % 4, vector) for n, vector in zip(ids, vectors)]
+    table = small_table(spark, [*rows, (None, 1, 0, [99.0] * 3)], POINTS)
+    mutual, twice = (search.nearest_neighbors(table, known, 7, slack) for known in (None, table))
+    assert mutual.dtypes == twice.dtypes
+    assert Counter(rows_of(mutual)) == Counter(rows_of(twice))
+
+
+def test_a_single_fold_leaves_every_row_without_neighbours(plane):
+    voted = classify_out_of_fold(plane.filter("fold = 0"), 5).select("predicted", "votes")
+    assert rows_of(voted) == [(None, 0)] * 400
+
+
 def test_rows_with_few_or_no_neighbours(spark):
     rows = small_table(spark, [(1, 1, 1, [0.0]), (2, 0, 1, [1.0]), (3, 1, 2, [5.0])], POINTS)
     voted = classify_out_of_fold(rows, 5).select("id", "predicted", "votes", "neighbor_ids")
